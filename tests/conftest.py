@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables, write_data_folder
 from viewmart.operators import ordering, skew
 from viewmart.session import local_session
 from viewmart.sources.table import Table
@@ -25,6 +26,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def new_table(spark, tmp_path):
     return lambda name: Table(spark, str(tmp_path / name))

@@ -2,17 +2,23 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewmart.sources.extracts import BRONZE_SCHEMA, SCHEMAS
+from viewmart.sources.storage import Storage
+from viewmart.sources.table import Table
 from viewmart.sql_twins import sql_twin
 
 
@@ -52,6 +58,26 @@ def write_logs(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stop_before_publishing(table: Table) -> Iterator[None]:
+    """Expect a block to write to ``table``, and stop it when the files are written but not yet in force."""
+    create = Storage.create
+
+    def create_or_stop(storage: Storage, name: str, content: bytes) -> None:
+        if storage.folder == table.path:
+            raise InterruptedError
+        create(storage, name, content)
+
+    with patch.object(Storage, "create", create_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order, with floats equal to nine digits."""
     found, wanted = _in_order(actual), _in_order(expected)
