@@ -110,4 +110,4 @@ def test_box_activations(replay, new_table, batch_answer):
     table = new_table("activations")
     for changes, records, run in replay("device_changes", "watch_log"):
         devices.track_activations(changes, records, table, new_table("events"), run)
-    assert_rows(table.read(), batch_answer(queries.stream_box_activation))
+    assert_rows(table.read().drop("week"), batch_answer(queries.stream_box_activation))

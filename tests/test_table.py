@@ -5,7 +5,8 @@ import pytest
 from tests.helpers import april, assert_rows, frame, stop_before_publishing
 from viewmart.sources.exports import export
 from viewmart.sources.extracts import read_any
-from viewmart.sources.table import Batch, Layout, Table, TableExistsError
+from viewmart.sources.file_sets import Layout
+from viewmart.sources.table import Batch, Table, TableExistsError
 
 SCHEMA = "name string, day date"
 OLD = [("a", april(1)), ("", april(2)), (None, None)]

@@ -17,11 +17,13 @@ from viewmart.jobs import queries as job_queries
 from viewmart.models import queries as model_queries
 from viewmart.operators.history import Dimension
 from viewmart.plans import queries as plan_queries
+from viewmart.quality import deliveries
 from viewmart.quality import queries as quality_queries
 from viewmart.reports import queries as report_queries
 from viewmart.session import cluster_session, local_session
 from viewmart.sources.exports import export
 from viewmart.sources.extracts import read_any
+from viewmart.sources.log_files import Lines, read_lines
 from viewmart.sources.table import Table
 from viewmart.streaming import devices, viewing
 from viewmart.streaming import ingest as stream_ingest
@@ -31,8 +33,12 @@ from viewmart.streaming.runner import Run, Stream
 JOBS = (
     ingest.load_bronze,
     ingest.load_days,
+    ingest.read_records,
     ingest.read_days,
     ingest.read_nested,
+    deliveries.file_inventory,
+    deliveries.delivery_status,
+    deliveries.field_drift,
     profiles.build_silver,
     profiles.build_gold,
     profiles.logs_to_gold,
@@ -109,6 +115,7 @@ _VALUES = {
 _OPENERS = {
     Table: Table,
     DataFrame: read_any,
+    Lines: read_lines,
     Stream: lambda spark, path: spark.readStream.schema(spark.read.parquet(path).schema).parquet(path),
 }
 

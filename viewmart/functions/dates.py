@@ -86,7 +86,8 @@ def file_date(path: Column | str) -> Column:
     return F.try_to_date(F.regexp_extract(path, "0000[0-9]{4}|([0-9]{8})", 1), "yyyyMMdd")
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date | None) -> Column:
+    """The start of a day as a timestamp without a zone; null for ``None``."""
     return F.lit(day).cast("timestamp_ntz")
 
 

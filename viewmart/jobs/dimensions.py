@@ -17,36 +17,48 @@ from viewmart.operators.history import Dimension
 from viewmart.operators.validation import validate
 from viewmart.plans import gold
 from viewmart.plans.subscribers import CONTRACTS
-from viewmart.sources.table import Layout, Table, balanced
-from viewmart.workspace import cached, materialize
+from viewmart.sources.file_sets import Layout
+from viewmart.sources.table import Table
+from viewmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 class VersionCounts(NamedTuple):
+    """The versions that a job has opened and closed."""
+
     opened: int
     closed: int
 
 
 def store_history(versions: DataFrame, table: Table, dimension: Dimension = CONTRACTS, mode: str = "error") -> None:
-    """Store a history in the layout that the other jobs here maintain."""
-    layout = Layout(dimension.is_current)
-    table.save(balanced(versions, layout), mode, layout)
+    """Store a Type 2 history in the layout that the upsert jobs maintain."""
+    table.save(versions, mode, Layout(dimension.is_current))
 
 
 def upsert_dimension(
-    table: Table, updates: DataFrame, quarantine: Table, dimension: Dimension = CONTRACTS
+    table: Table,
+    updates: DataFrame,
+    quarantine: Table,
+    dimension: Dimension = CONTRACTS,
+    reopen_unchanged: bool = False,
 ) -> VersionCounts:
-    """Apply an extract to a stored history. Updates without key or time replace the quarantine table."""
-    dimension.check(table.read(), updates)
+    """Apply an extract to a stored history: close the versions that it changes and open their successors.
+
+    Only the latest update of a key counts. Updates without key or time replace the quarantine table. With
+    ``reopen_unchanged``, every listed key gets a new version, whether or not an attribute has changed.
+    """
+    current = _current_rows(table, dimension)
+    dimension.check(current, updates)
     quarantine.save(updates.where(~history.is_applicable(dimension)), "overwrite")
     latest = materialize(history.latest_updates(updates, dimension))
-    return _apply(table, history.upsert(_current_rows(table, dimension), latest, dimension))
+    return _replace_current(table, history.upsert(current, latest, dimension, reopen_unchanged), dimension)
 
 
 def close_missing(table: Table, extract: DataFrame, on: date, dimension: Dimension = CONTRACTS) -> VersionCounts:
     """Take an extract to be complete, and close the current versions of the keys that it lacks."""
-    return _apply(table, history.close_missing(_current_rows(table, dimension), extract, dimension, midnight(on)))
+    outcome = history.close_missing(_current_rows(table, dimension), extract, dimension, midnight(on))
+    return _replace_current(table, outcome, dimension)
 
 
 def rebuild_dimension(table: Table, updates: DataFrame, dimension: Dimension = CONTRACTS) -> None:
@@ -61,7 +73,8 @@ def refresh_profile_history(
     dimension = gold.profile_dimension(mapping)
     current = _current_rows(table, dimension)
     profiles = validate(gold.profiles(bronze, window, report_date, mapping), gold.gold_model(mapping))
-    return _apply(table, history.upsert(current, profiles.select(*dimension.update_columns), dimension))
+    outcome = history.upsert(current, profiles.select(*dimension.update_columns), dimension)
+    return _replace_current(table, outcome, dimension)
 
 
 def _current_rows(table: Table, dimension: Dimension) -> DataFrame:
@@ -70,11 +83,13 @@ def _current_rows(table: Table, dimension: Dimension) -> DataFrame:
     return table.read([True])
 
 
-def _apply(table: Table, outcome: DataFrame) -> VersionCounts:
-    with cached(outcome):
-        actions = dict(outcome.groupBy("action").count().collect())
-        counts = VersionCounts(actions.get("opened", 0), actions.get("closed", 0))
-        if any(counts):
-            table.replace_partitions(balanced(outcome.drop("action"), table.layout), [True])
+def _replace_current(table: Table, outcome: DataFrame, dimension: Dimension) -> VersionCounts:
+    """Store what has become of the current rows, unless that is no change. The files written give the counts."""
+    draft = table.draft(outcome)
+    rows_by_flag = dict(draft.rows().groupBy(dimension.is_current).count().collect())
+    added = sum(rows_by_flag.values()) - table.read([True]).count()
+    counts = VersionCounts(opened=added, closed=rows_by_flag.get(False, 0))
+    if any(counts):
+        table.replace_partitions(draft, [True])
     log.info("%s: opened %d versions and closed %d", table.path, *counts)
     return counts

@@ -1,15 +1,13 @@
 """Exports of log records to plain Parquet folders."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import DateWindow
-from viewmart.plans.bronze import accepted_records, parse_lines, volume
+from viewmart.plans.bronze import flat_records, volume
 from viewmart.sources.exports import export
 from viewmart.sources.log_files import lines_dated, read_lines
-from viewmart.workspace import cached
+from viewmart.workspace import materialize
 
 
 def export_durations(spark: SparkSession, log_folder: str, folder: str, window: DateWindow) -> DataFrame:
@@ -17,25 +15,25 @@ def export_durations(spark: SparkSession, log_folder: str, folder: str, window:
 
     Returns the volume of every date in the folder afterwards, and whether it was ``replaced``.
     """
-    records = accepted_records(parse_lines(lines_dated(read_lines(spark, log_folder), window)))
-    written = write_durations(records, folder)
-    exported = spark.read.schema("total_duration bigint, log_date date").parquet(folder)
+    records = flat_records(lines_dated(read_lines(spark, log_folder), window))
+    durations = materialize(records.select("log_date", "total_duration"))
+    write_durations(durations, folder)
+
+    written = [day for (day,) in durations.select("log_date").distinct().collect()]
+    exported = spark.read.schema(durations.schema).parquet(folder)
     return exported.groupBy("log_date").agg(*volume()).withColumn("replaced", F.col("log_date").isin(written))
 
 
-def write_durations(records: DataFrame, folder: str) -> list[date]:
-    """Write the dated ones of ``records`` to a duration export, and return the dates written."""
-    with cached(records.select("log_date", "total_duration").dropna(subset="log_date")) as durations:
-        dates = sorted(day for (day,) in durations.select("log_date").distinct().collect())
-        export(durations.hint("rebalance", "log_date"), folder, ["log_date"], mode="overwrite")
-    return dates
+def write_durations(records: DataFrame, folder: str) -> None:
+    """Write the dated ones of some bronze rows to a duration export, in place of what their dates had."""
+    durations = records.select("log_date", "total_duration").dropna(subset="log_date")
+    export(durations, folder, partition_by=["log_date"], mode="overwrite")
 
 
 def export_by_date(bronze: DataFrame, folder: str, compression: str = "zstd", mode: str = "error") -> DataFrame:
     """Export bronze without partition folders, with each date's rows together in a file. Returns the export.
 
-    A date too large for one task is split over several files.
+    Every task regroups the rows that it has read, so nothing is shuffled and a busy day spans many files.
     """
-    regrouped = bronze.hint("rebalance", "log_date").sortWithinPartitions("log_date")
-    export(regrouped, folder, mode=mode, compression=compression)
+    export(bronze.sortWithinPartitions("log_date"), folder, mode=mode, compression=compression)
     return bronze.sparkSession.read.schema(bronze.schema).parquet(folder)

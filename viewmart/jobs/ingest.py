@@ -1,31 +1,34 @@
-"""Loading log files into the bronze table: all at once, or day by day."""
+"""Reading log files, and loading them into the bronze table all at once or day by day."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import DateWindow, file_date
+from viewmart.functions.values import sum_or_zero
 from viewmart.plans.bronze import (
     BRONZE_COLUMNS,
     BY_DATE,
-    accepted_records,
+    flat_records,
     nested_records,
     parse_lines,
     rejected_lines,
     volume,
 )
+from viewmart.session import run_side_by_side
+from viewmart.sources.extracts import BRONZE_SCHEMA, LOG_SCHEMA
+from viewmart.sources.file_sets import FileSet, Layout
 from viewmart.sources.log_files import lines_dated, read_day_lines, read_lines
 from viewmart.sources.storage import Storage
-from viewmart.sources.table import Layout, Table, balanced
-from viewmart.workspace import cached
+from viewmart.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_DAILY_QUARANTINE_SCHEMA = "file_path string, raw_line string, reason string, file_date date"
 _BY_FILE_DATE = Layout("file_date")
 
 
@@ -33,9 +36,26 @@ class RejectedLinesError(ValueError):
     """A strict load met lines that cannot enter bronze. They are in the quarantine table."""
 
 
+class Landing(NamedTuple):
+    """Log lines sorted into a draft of bronze ``records`` and the ``rejected`` rest."""
+
+    records: FileSet
+    rejected: DataFrame
+
+
+def read_records(
+    spark: SparkSession, log_folder: str, names: Sequence[str] | None = None, schema: str = LOG_SCHEMA
+) -> DataFrame:
+    """The records of all files under a folder, or of those with the given names or glob patterns, made flat.
+
+    Lines that do not fit ``schema`` are skipped. Records of a file without a date have a null ``log_date``.
+    """
+    return flat_records(read_lines(spark, log_folder, names), schema)
+
+
 def read_days(spark: SparkSession, log_folder: str, window: DateWindow) -> DataFrame:
     """The records of a window's ``yyyyMMdd.json`` files as bronze rows. Bad lines and missing days are skipped."""
-    return accepted_records(parse_lines(read_day_lines(spark, log_folder, window).lines))
+    return flat_records(read_day_lines(spark, log_folder, window).lines)
 
 
 def read_nested(spark: SparkSession, log_folder: str) -> DataFrame:
@@ -43,29 +63,34 @@ def read_nested(spark: SparkSession, log_folder: str) -> DataFrame:
     return nested_records(read_lines(spark, log_folder))
 
 
-def quarantine_lines(parsed: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
-    """Replace the quarantine table with the rejected rows of ``parse_lines``, and return them."""
-    quarantine.save(balanced(rejected_lines(parsed)), "overwrite")
+def land(lines: DataFrame, bronze: Table) -> Landing:
+    """Parse and write log lines in one pass, without changing what ``bronze`` holds yet.
+
+    Nothing is shuffled, since a file has one date. Rejected lines have no ``log_date``, so they gather in a
+    partition of their own, which is read back for the quarantine and never put in force.
+    """
+    draft = bronze.draft(parse_lines(lines), BY_DATE)
+    return Landing(draft.without([None]).select(BRONZE_COLUMNS), rejected_lines(draft.only([None]).rows()))
+
+
+def quarantine_lines(rejected: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
+    """Replace the quarantine table with rejected lines and return them. ``strict`` then fails if there are any."""
+    quarantine.save(rejected, "overwrite")
     stored = quarantine.read()
     if strict and (reasons := dict(stored.groupBy("reason").count().collect())):
         raise RejectedLinesError(f"Lines were rejected: {reasons}; see {quarantine.path}")
     return stored
 
 
-@contextmanager
-def screened_records(
-    lines: DataFrame, quarantine: Table, strict: bool = False, columns: Sequence[str] = BRONZE_COLUMNS
-) -> Iterator[DataFrame]:
-    """Quarantine the bad lines and yield ``columns`` of the others. The files are parsed once for both."""
-    with cached(parse_lines(lines).drop(*set(BRONZE_COLUMNS) - set(columns))) as parsed:
-        quarantine_lines(parsed, quarantine, strict)
-        yield accepted_records(parsed)
-
-
 def load_bronze(log_folder: str, bronze: Table, quarantine: Table, strict: bool = False) -> DataFrame:
-    """Replace the bronze table with the records of all files under a folder, partitioned by date."""
-    with screened_records(read_lines(bronze.spark, log_folder), quarantine, strict) as records:
-        bronze.save(balanced(records, BY_DATE), "overwrite", BY_DATE)
+    """Replace the bronze table with the records of all files under a folder, partitioned by date.
+
+    Malformed lines and undated records replace the quarantine table. With ``strict``, any of those leaves
+    bronze as it was. Returns the stored rows.
+    """
+    landing = land(read_lines(bronze.spark, log_folder), bronze)
+    quarantine_lines(landing.rejected, quarantine, strict)
+    bronze.save(landing.records, "overwrite")
     return bronze.read()
 
 
@@ -78,32 +103,31 @@ class DailyLoad:
 
     def __init__(self, log_folder: str, bronze: Table, quarantine: Table | None = None):
         self._bronze, self._quarantine = bronze, quarantine
-        self._record = Storage(bronze.spark, f"{bronze.path}/_finished_days")
+        self._finished = Storage(bronze.spark, f"{bronze.path}/_finished_days")
         self._lines = read_lines(bronze.spark, log_folder)
-        parsed = parse_lines(self._lines)
-        bronze.create_if_absent(accepted_records(parsed).schema, BY_DATE)
+        bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
         if quarantine:
-            quarantine.create_if_absent(_dated_rejects(parsed).schema, _BY_FILE_DATE)
+            quarantine.create_if_absent(_DAILY_QUARANTINE_SCHEMA, _BY_FILE_DATE)
         if bronze.layout != BY_DATE or (quarantine and quarantine.layout != _BY_FILE_DATE):
             raise ValueError("A daily load needs tables that are partitioned by date")
 
     def finished_days(self) -> set[date]:
-        return {date.fromisoformat(name) for name in self._record.names("????-??-??")}
+        """The days that ``run`` has completed, in this or an earlier process."""
+        return {date.fromisoformat(name) for name in self._finished.names("????-??-??")}
 
     def write(self, day: date) -> None:
         """Replace the day's partition with the records of the day's files."""
-        parsed = parse_lines(lines_dated(self._lines, DateWindow(day, day)))
-        if self._quarantine is None:
-            self._bronze.replace_partitions(accepted_records(parsed), [day])
-            return
-        with cached(parsed):
-            self._quarantine.replace_partitions(balanced(_dated_rejects(parsed)), [day])
-            self._bronze.replace_partitions(accepted_records(parsed), [day])
+        landing = land(lines_dated(self._lines, DateWindow(day, day)), self._bronze)
+        if self._quarantine:
+            rejected = landing.rejected.withColumn("file_date", file_date("file_path"))
+            self._quarantine.replace_partitions(rejected, [day])
+        self._bronze.replace_partitions(landing.records, [day])
 
     def run(self, day: date) -> None:
+        """Write the day and record it as finished."""
         self.write(day)
-        if not self._record.exists(day.isoformat()):
-            self._record.create(day.isoformat(), b"")
+        if not self._finished.exists(day.isoformat()):
+            self._finished.create(day.isoformat(), b"")
         log.info("Loaded %s into %s", day, self._bronze.path)
 
 
@@ -122,8 +146,7 @@ def load_days(
     load = DailyLoad(log_folder, bronze, quarantine)
     finished = set() if redo else load.finished_days()
     pending = [day for day in days if day not in finished]
-    with ThreadPoolExecutor(parallel_days) as pool:
-        list(pool.map(load.run, pending))
+    run_side_by_side(bronze.spark, load.run, pending, parallel_days)
     return pending
 
 
@@ -131,12 +154,8 @@ def loaded_days_report(bronze: DataFrame, days: DateWindow) -> DataFrame:
     """Records, distinct contracts and watch time in bronze for every day of a window, empty ones too."""
     per_contract = bronze.where(days.contains()).groupBy("log_date", "contract").agg(*volume())
     every_day = per_contract.unionByName(days.calendar(bronze.sparkSession), allowMissingColumns=True)
-    return every_day.fillna(0).groupBy("log_date").agg(
-        F.sum("row_count").alias("row_count"),
+    return every_day.groupBy("log_date").agg(
+        sum_or_zero("row_count").alias("row_count"),
         F.count("contract").alias("contracts"),
-        F.sum("duration_sum").alias("duration_sum"),
+        sum_or_zero("duration_sum").alias("duration_sum"),
     )
-
-
-def _dated_rejects(parsed: DataFrame) -> DataFrame:
-    return rejected_lines(parsed).withColumn("file_date", file_date("file_path"))

@@ -9,7 +9,8 @@ from viewmart.operators import layout
 from viewmart.operators.ordering import with_position
 from viewmart.operators.sets import stack
 from viewmart.plans.bronze import volume
-from viewmart.sources.table import Layout, Table, TableExistsError, balanced
+from viewmart.sources.file_sets import Layout
+from viewmart.sources.table import Table, TableExistsError
 from viewmart.workspace import materialize
 
 BRONZE_FILTER_COLUMNS = ("log_date", "contract")
@@ -20,7 +21,7 @@ def store_table(
 ) -> None:
     """Write rows to a stored table, split by the value of a column or into ``buckets`` by its hash."""
     split = Layout(partition_by, buckets) if partition_by else None
-    table.save(balanced(rows, split) if split else rows, mode, split)
+    table.save(split.regroup(rows) if split else rows, mode, split)
 
 
 def audited_writes(table: Table, writes: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -57,7 +58,7 @@ def cluster_table(
     table: Table,
     columns: Sequence[str] = BRONZE_FILTER_COLUMNS,
     target_bytes: int = layout.TARGET_FILE_BYTES,
-    min_files: int = 16,
+    min_files: int = layout.MIN_CLUSTERED_FILES,
 ) -> DataFrame:
     """Z-order a table, and report each new file's row count and ranges of the columns."""
     layout.cluster(table, columns, target_bytes, min_files)
@@ -68,7 +69,7 @@ def optimize_and_measure(
     table: Table,
     columns: Sequence[str] = BRONZE_FILTER_COLUMNS,
     target_bytes: int = layout.TARGET_FILE_BYTES,
-    min_files: int = 16,
+    min_files: int = layout.MIN_CLUSTERED_FILES,
 ) -> DataFrame:
     """Compact and then z-order a table, and tell for each layout what an equality filter has to read.
 

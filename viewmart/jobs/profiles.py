@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.dates import DateWindow
-from viewmart.jobs.ingest import load_bronze, screened_records
+from viewmart.jobs.ingest import load_bronze, quarantine_lines
 from viewmart.operators import layout
 from viewmart.operators.validation import validate
 from viewmart.plans import gold as gold_plan
 from viewmart.plans import rfm
+from viewmart.plans.bronze import parse_lines, rejected_lines
 from viewmart.plans.silver import category_times
 from viewmart.sources.catalog import publish
+from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
 from viewmart.sources.log_files import read_lines
-from viewmart.sources.table import DEFAULT_BUCKETS, Layout, Table, balanced
+from viewmart.sources.table import Table
+from viewmart.workspace import materialize
 
 LAKEHOUSE_STAGES = ("land", "optimize", "gold")
 
@@ -26,7 +29,7 @@ def build_silver(
 ) -> DataFrame:
     """Replace the silver table, bucketed by contract for later refreshes. Returns it ordered by contract."""
     by_contract = Layout("contract", buckets)
-    silver.save(balanced(category_times(bronze, mapping), by_contract), "overwrite", by_contract)
+    silver.save(by_contract.regroup(category_times(bronze, mapping)), "overwrite", by_contract)
     return silver.read().orderBy("contract")
 
 
@@ -48,10 +51,15 @@ def logs_to_gold(
     mapping: AppMapping = DEFAULT_MAPPING,
     strict: bool = False,
 ) -> DataFrame:
-    """Build the gold table straight from log files, without a bronze table in between."""
+    """Build the gold table straight from log files, without a bronze table in between.
+
+    Malformed lines and undated records replace the quarantine table. With ``strict``, any of those leaves
+    gold as it was. The files are parsed once for both tables.
+    """
     lines = read_lines(gold.spark, log_folder)
-    with screened_records(lines, quarantine, strict, gold_plan.INPUT_COLUMNS) as records:
-        return build_gold(records, gold, window, report_date, mapping)
+    parsed = materialize(parse_lines(lines).select(*lines.columns, "reason", *gold_plan.INPUT_COLUMNS))
+    quarantine_lines(rejected_lines(parsed), quarantine, strict)
+    return build_gold(parsed.where(F.col("reason").isNull()), gold, window, report_date, mapping)
 
 
 def refresh_lakehouse(
@@ -100,7 +108,8 @@ def publish_gold(
 def backfill_segments(bronze: DataFrame, segments: Table, report_dates: Sequence[date], days: int = 30) -> DataFrame:
     """Store the RFM segments of some report dates, each from the ``days`` before it, in its own partition."""
     scored = rfm.with_scores_by(rfm.trailing_measures(bronze, report_dates, days), "reported_date")
-    rows, by_report = scored.select("reported_date", "contract", "rfm", "type_of_customers"), Layout("reported_date")
+    rows = scored.select("reported_date", "contract", "rfm", "type_of_customers")
+    by_report = Layout("reported_date")
     segments.create_if_absent(rows.schema, by_report)
-    segments.replace_partitions(balanced(rows, by_report), report_dates)
+    segments.replace_partitions(segments.draft(rows, by_report), report_dates)
     return segments.read()

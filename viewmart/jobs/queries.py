@@ -1,5 +1,7 @@
-"""Named queries that rehearse a job: it runs on working copies of a data folder's tables, and its outcome is
-returned. The data folder is not changed, and the copies last as long as the session.
+"""Named queries that rehearse a job on working copies of a data folder's tables, and return its outcome.
+
+The data folder is not changed, and the copies last as long as the session. To maintain real tables, call
+the job itself, which each docstring names.
 """
 
 import logging
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmart.functions.dates import DateWindow
 from viewmart.jobs import dimensions, exports, maintenance, profiles, resends
 from viewmart.operators.history import Dimension
-from viewmart.plans.bronze import flatten_resends
+from viewmart.plans.bronze import BY_DATE, flatten_resends
 from viewmart.plans.gold import profile_dimension
 from viewmart.plans.subscribers import CONTRACTS
 from viewmart.sources.extracts import DEFAULT_MONTH, load
@@ -21,81 +23,137 @@ log = logging.getLogger(__name__)
 
 
 def job_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table: each contract's watch time per category and its favourite."""
+    """The silver table: each contract's watch time per category and its favourite, ordered by contract.
+
+    Views of all dates count, undated ones too. A tie for the favourite goes to the alphabetically last
+    category. Rehearses ``build_silver``.
+    """
     return profiles.build_silver(load(spark, data_dir, "watch_log"), work_table(spark, "silver"))
 
 
 def job_bronze_to_gold(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """The month's validated gold profiles, built from bronze."""
-    return profiles.build_gold(load(spark, data_dir, "watch_log"), work_table(spark, "gold"), month, month.day_after)
+    """The month's validated gold profiles, built from bronze.
+
+    Every contract with a view gets its category times, favourite, RFM code and segment, as a version that
+    opens on the day after the month. Rehearses ``build_gold``.
+    """
+    bronze = load(spark, data_dir, "watch_log")
+    return profiles.build_gold(bronze, work_table(spark, "gold"), month, month.day_after)
 
 
 def rfm_weekly_backfill(
     spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH, weeks: int = 4
 ) -> DataFrame:
-    """Segments for the month's report date and the same weekday of the weeks before."""
+    """Segments for the month's report date and the same weekday of the weeks before, to show their course.
+
+    Each report sees only the thirty days before it, as if it had been run on time. Rehearses
+    ``backfill_segments``.
+    """
+    bronze = load(spark, data_dir, "watch_log")
     report_dates = [month.day_after - timedelta(weeks=back) for back in range(weeks)]
-    return profiles.backfill_segments(load(spark, data_dir, "watch_log"), work_table(spark, "segments"), report_dates)
+    return profiles.backfill_segments(bronze, work_table(spark, "segments"), report_dates)
+
 
+def job_scd2_upsert(spark: SparkSession, data_dir: str, reopen_unchanged: bool = False) -> DataFrame:
+    """The contract dimension after upserting the subscriber extract.
 
-def job_scd2_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract dimension after upserting the subscriber extract."""
+    A contract's latest update closes its current versions that differ and opens a new one. Earlier versions
+    stay, so that past viewing can still be told apart by plan. Rehearses ``upsert_dimension``.
+    """
     table = _history_copy(spark, data_dir, "contract_dim", CONTRACTS)
-    dimensions.upsert_dimension(table, load(spark, data_dir, "contract_updates"), work_table(spark, "quarantine"))
+    updates = load(spark, data_dir, "contract_updates")
+    dimensions.upsert_dimension(table, updates, work_table(spark, "quarantine"), CONTRACTS, reopen_unchanged)
     return table.read()
 
 
+def scd2_upsert_reopen_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract dimension after an upsert that gives every listed contract a new version, changed or not.
+
+    The history then also records when each contract was last confirmed. Rehearses ``upsert_dimension``.
+    """
+    return job_scd2_upsert(spark, data_dir, reopen_unchanged=True)
+
+
 def scd2_close_missing(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """The contract dimension after closing the contracts that the extract no longer lists."""
+    """The contract dimension after closing the contracts that the extract no longer lists.
+
+    The subscriber system sends no deletes, so absence is the only sign of one. The versions end on the day
+    after the month. Rehearses ``close_missing``.
+    """
     table = _history_copy(spark, data_dir, "contract_dim", CONTRACTS)
     dimensions.close_missing(table, load(spark, data_dir, "contract_updates"), month.day_after)
     return table.read()
 
 
 def scd2_rebuild_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract dimension rebuilt without gaps from its own rows and all updates."""
+    """The contract dimension rebuilt without gaps or overlaps from its own rows and all updates.
+
+    This repairs a history that back-dated updates have broken. Stored flags and end times are ignored, and
+    rows that change nothing are dropped. Rehearses ``rebuild_dimension``.
+    """
     table = _history_copy(spark, data_dir, "contract_dim", CONTRACTS)
     dimensions.rebuild_dimension(table, load(spark, data_dir, "contract_updates"))
     return table.read()
 
 
 def job_gold_history_upsert(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """The profile history after upserting the month's profiles."""
+    """The profile history after upserting the month's profiles as new versions.
+
+    Contracts that did not view in the month keep what they have. Rehearses ``refresh_profile_history``.
+    """
     table = _history_copy(spark, data_dir, "profile_history", profile_dimension())
     dimensions.refresh_profile_history(load(spark, data_dir, "watch_log"), table, month, month.day_after)
     return table.read()
 
 
 def merge_resends_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after merging the late and corrected records by their id."""
+    """Bronze after merging the late and corrected records by their id.
+
+    The newest resend of an id replaces every stored row with that id, or is inserted if there is none.
+    Rehearses ``merge_resends``.
+    """
     bronze = work_table(spark, "bronze")
-    maintenance.store_table(load(spark, data_dir, "watch_log"), bronze, partition_by="log_date")
+    bronze.save(load(spark, data_dir, "watch_log"), layout=BY_DATE)
     resends.merge_resends(bronze, load(spark, data_dir, "log_resends"), work_table(spark, "quarantine"))
     return bronze.read()
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows that the late and corrected records insert, update or delete."""
+    """The silver rows that the late and corrected records insert, update or delete.
+
+    Only the contracts that gain or lose a view are summed again. A deleted row has null durations. Rehearses
+    ``refresh_silver``.
+    """
     bronze, silver = load(spark, data_dir, "watch_log"), work_table(spark, "silver")
     profiles.build_silver(bronze, silver)
     return resends.refresh_silver(bronze, silver, load(spark, data_dir, "log_resends"))
 
 
 def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each save mode does when the resends are offered to a table that holds bronze."""
+    """What each save mode does when the resends are offered to a table that holds bronze.
+
+    One row per write, with the table's volume afterwards. Rehearses ``audited_writes``.
+    """
+    first = (load(spark, data_dir, "watch_log"), "error")
     resent = flatten_resends(load(spark, data_dir, "log_resends"))
     offers = [(resent, mode) for mode in ("error", "ignore", "append", "overwrite")]
-    first = (load(spark, data_dir, "watch_log"), "error")
     return maintenance.audited_writes(work_table(spark, "bronze"), [first, *offers])
 
 
 def regroup_by_date_export(spark: SparkSession, data_dir: str, compression: str = "zstd") -> DataFrame:
-    """Bronze as read back from a compressed, unpartitioned export that keeps each date's rows together."""
+    """Bronze as read back from a compressed, unpartitioned export that keeps each date's rows together.
+
+    The export suits consumers that cannot read partition folders. Rehearses ``export_by_date``.
+    """
     return exports.export_by_date(load(spark, data_dir, "watch_log"), work_folder(spark, "export"), compression)
 
 
 def zorder_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after clustering by date and contract together. The ranges of its files are stored beside it."""
+    """Bronze after clustering by date and contract together, so that a filter on either skips most files.
+
+    The rows are unchanged. The ranges of the new files are stored in a table of their own. Rehearses
+    ``cluster_table``.
+    """
     bronze, ranges = work_table(spark, "bronze"), work_table(spark, "file-ranges")
     bronze.save(load(spark, data_dir, "watch_log"))
     ranges.save(maintenance.cluster_table(bronze))

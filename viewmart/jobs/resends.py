@@ -9,7 +9,7 @@ from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.values import row_sum
 from viewmart.operators.merge import KeyRewrite, MergeCounts, merge_into
 from viewmart.operators.skew import lookup_join
-from viewmart.plans.bronze import latest_resends
+from viewmart.plans.bronze import latest_resends, resend_differences
 from viewmart.plans.silver import views
 from viewmart.sources.table import Table
 from viewmart.workspace import materialize
@@ -42,12 +42,12 @@ def refresh_silver(
     a corrected record is taken from. Sums are taken anew from bronze instead of being added to silver, so
     applying the same resends again finds nothing to change.
     """
-    sums = materialize(_corrected_sums(bronze, materialize(latest_resends(resends)), mapping))
     durations, old, new = F.struct(*mapping.columns), F.col("old"), F.col("new")
-    before = silver.read(silver.partitions_of(sums)).select("contract", durations.alias("old"))
+    sums = _corrected_sums(bronze, resends, mapping)
+    before = silver.read().select("contract", durations.alias("old"))
     after = sums.select("contract", F.when(row_sum(mapping.columns) > 0, durations).alias("new"))
-    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     differing = after.join(before, "contract", "left").where(~old.eqNullSafe(new))
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     changes = materialize(differing.select("contract", kind.alias("change_kind"), "new.*"))
 
     remaining = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
@@ -55,17 +55,12 @@ def refresh_silver(
     return changes
 
 
-def _corrected_sums(bronze: DataFrame, corrections: DataFrame, mapping: AppMapping) -> DataFrame:
-    """Category times of the contracts that gain or lose a view: bronze, less replaced rows, plus corrections."""
-    matched = lookup_join(bronze, corrections.select("log_id"), ["log_id"], "left_semi")
-    replaced = materialize(matched.groupBy("log_id", "contract", "app_name", "total_duration").count())
-    # A correction takes the place of every stored copy of its record, or else is one new row.
-    copies = replaced.groupBy("log_id").agg(F.sum("count").alias("count"))
-    added = corrections.join(copies, "log_id", "left").fillna(1, "count").select(*replaced.columns)
-    differences = views(added.union(replaced.withColumn("count", -F.col("count"))), mapping)
-
+def _corrected_sums(bronze: DataFrame, resends: DataFrame, mapping: AppMapping) -> DataFrame:
+    """The category times, after the resends, of the contracts that gain or lose a view by them."""
     seconds = F.col("total_duration")
-    deltas = materialize(differences.groupBy("contract").agg(*mapping.sums(seconds * F.col("count"))))
+    differences = views(resend_differences(bronze, resends, ["contract", "app_name", "total_duration"]), mapping)
+    deltas = materialize(differences.groupBy("contract").agg(*mapping.sums(seconds * F.col("copies"))))
+
     affected = lookup_join(views(bronze, mapping), deltas.select("contract"), ["contract"], "left_semi")
     parts = affected.groupBy("contract").agg(*mapping.sums(seconds)).unionByName(deltas)
     return parts.groupBy("contract").agg(*[F.sum(name).alias(name) for name in mapping.columns])

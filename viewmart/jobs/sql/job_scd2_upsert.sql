@@ -1,11 +1,5 @@
-WITH latest AS (
-    SELECT * FROM contract_updates
-    WHERE contract IS NOT NULL AND effective_time IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY contract
-        ORDER BY effective_time DESC, plan_code DESC NULLS LAST, area DESC NULLS LAST, status DESC NULLS LAST
-    ) = 1
-), paired AS (
+WITH latest AS ({{ latest_updates }}),
+paired AS (
     SELECT d.*, u.effective_time AS since,
            d.plan_code IS NOT DISTINCT FROM u.plan_code AND d.area IS NOT DISTINCT FROM u.area
            AND d.status IS NOT DISTINCT FROM u.status AS is_same,

@@ -1,5 +1,7 @@
 """Contracts whose viewing looks unlike a household's: resold access, shared logins or faulty boxes."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,47 @@ _NORMAL_LIMIT = 22.46
 _VARIANCE_FLOOR = 0.01
 
 
+@dataclass(frozen=True)
+class _Normal:
+    """Normal viewing, as the mean and covariance of the logarithms of the signals."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def fit(cls, signals: DataFrame) -> "_Normal":
+        def averages(values: list[Column]) -> Column:
+            return F.array(*[F.zeroifnull(F.avg(value)) for value in values])
+
+        logs = signals.select(*[F.log1p(name).alias(name) for name in SIGNALS])
+        columns = [F.col(name) for name in SIGNALS]
+        products = F.array(*[averages([a * b for b in columns]) for a in columns])
+        [(mean, moments)] = logs.agg(averages(columns), products).collect()
+        covariance = np.array(moments) - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(SIGNALS))
+        return cls(np.array(mean), covariance)
+
+    def squared_distance(self) -> Column:
+        """The squared Mahalanobis distance of a row's signals from the mean."""
+        offsets = self._offsets()
+        axes = [
+            row_sum(offset * weight for offset, weight in zip(offsets, weights, strict=True) if weight)
+            for weights in np.tril(np.linalg.inv(np.linalg.cholesky(self.covariance))).tolist()
+        ]
+        return row_sum(F.pow(axis, 2) for axis in axes)
+
+    def main_signal(self) -> Column:
+        """The signal of a row that lies the most standard deviations above its mean."""
+        deviations = np.sqrt(self.covariance.diagonal()).tolist()
+        excesses = [
+            F.struct((offset / deviation).alias("excess"), F.lit(name).alias("name"))
+            for name, offset, deviation in zip(SIGNALS, self._offsets(), deviations, strict=True)
+        ]
+        return F.greatest(*excesses)["name"]
+
+    def _offsets(self) -> list[Column]:
+        return [F.log1p(name) - centre for name, centre in zip(SIGNALS, self.mean.tolist(), strict=True)]
+
+
 def anomaly_scores(records: DataFrame, devices: DataFrame) -> DataFrame:
     """Every active contract's ``SIGNALS``, its ``score`` and ``place``, and the ``main_signal`` behind them.
 
@@ -26,52 +69,44 @@ def anomaly_scores(records: DataFrame, devices: DataFrame) -> DataFrame:
     from those that the first fit finds ordinary, so that outliers do not widen it and hide each other.
     """
     signals = materialize(viewing_signals(records, devices))
-    ordinary = signals.where(_squared_distance(*_fit(signals)) <= _NORMAL_LIMIT)
-    mean, covariance = _fit(ordinary)
-    excesses = [
-        F.struct(((F.log1p(name) - float(centre)) / float(np.sqrt(variance))).alias("excess"), F.lit(name).alias("name"))
-        for name, centre, variance in zip(SIGNALS, mean, covariance.diagonal(), strict=True)
-    ]
-    scored = signals.withColumns(
-        {"score": F.sqrt(_squared_distance(mean, covariance)), "main_signal": F.greatest(*excesses)["name"]}
-    )
+    normal = _Normal.fit(signals.where(_Normal.fit(signals).squared_distance() <= _NORMAL_LIMIT))
+    scored = signals.withColumns({"score": F.sqrt(normal.squared_distance()), "main_signal": normal.main_signal()})
     return with_position(scored, [F.desc("score"), "contract"], "place").withColumn("place", F.col("place") + 1)
 
 
 def viewing_signals(records: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per contract: its boxes, those of them not registered to it, its apps, its hours on an average and on
+    """The ``SIGNALS`` of each active contract.
+
+    They are its boxes, those of them that are not registered to it, its apps, its hours on an average and on
     its heaviest active day, and its records with a negative duration or one longer than a day.
     """
     active = activity(records)
-    held = devices.select("contract", box_address().alias("mac"), F.lit(True).alias("is_held"))
-    used = active.select("contract", box_address().alias("mac"), F.lit(False).alias("is_held"))
-    pairs = used.union(held).where(is_real_box()).groupBy("contract", "mac")
-    pairs = pairs.agg(F.bool_or(~F.col("is_held")).alias("is_used"), F.bool_or("is_held").alias("is_held"))
-    boxes = pairs.where("is_used").groupBy("contract")
-    boxes = boxes.agg(F.count("*").alias("boxes"), F.count_if(~F.col("is_held")).alias("foreign_boxes"))
     apps = active.groupBy("contract").agg(F.count_distinct("app_name").alias("apps"))
+    joined = _hour_signals(active).join(apps, "contract").join(_box_signals(active, devices), "contract", "left")
+    return joined.fillna(0).select("contract", *SIGNALS)
+
+
+def _box_signals(active: DataFrame, devices: DataFrame) -> DataFrame:
+    def sightings(rows: DataFrame, is_held: bool) -> DataFrame:
+        return rows.select("contract", box_address().alias("mac"), F.lit(is_held).alias("is_held"))
+
+    pairs = (
+        sightings(active, is_held=False)
+        .union(sightings(devices, is_held=True))
+        .groupBy("contract", "mac")
+        .agg((is_real_box() & F.bool_or(~F.col("is_held"))).alias("is_used"), F.bool_or("is_held").alias("is_held"))
+    )
+    foreign = F.count_if(~F.col("is_held"))
+    return pairs.where("is_used").groupBy("contract").agg(F.count("*").alias("boxes"), foreign.alias("foreign_boxes"))
+
+
+def _hour_signals(active: DataFrame) -> DataFrame:
     days = active.groupBy("contract", "log_date").agg(
         (F.sum(positive_seconds()) / 3600).alias("hours"),
         F.count_if(~F.col("total_duration").between(0, _DAY_SECONDS)).alias("faulty"),
     )
-    hours = days.groupBy("contract").agg(
+    return days.groupBy("contract").agg(
         F.avg("hours").alias("mean_daily_hours"),
         F.max("hours").alias("peak_daily_hours"),
         F.sum("faulty").alias("faulty_records"),
     )
-    return hours.join(apps, "contract").join(boxes, "contract", "left").fillna(0).select("contract", *SIGNALS)
-
-
-def _fit(signals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of the log signals."""
-    logs = signals.select(*[F.log1p(name).alias(name) for name in SIGNALS])
-    products = [F.array(*[F.zeroifnull(F.avg(F.col(a) * F.col(b))) for b in SIGNALS]) for a in SIGNALS]
-    [(mean, moments)] = logs.agg(F.array(*[F.zeroifnull(F.avg(a)) for a in SIGNALS]), F.array(*products)).collect()
-    return np.array(mean), np.array(moments) - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(SIGNALS))
-
-
-def _squared_distance(mean: np.ndarray, covariance: np.ndarray) -> Column:
-    offsets = [F.log1p(name) - centre for name, centre in zip(SIGNALS, mean.tolist(), strict=True)]
-    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(covariance))).tolist()
-    axes = [row_sum(offset * weight for offset, weight in zip(offsets, row, strict=True) if weight) for row in whitening]
-    return row_sum(F.pow(axis, 2) for axis in axes)

@@ -1,6 +1,6 @@
 """Customers with nearly the same taste."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
@@ -16,16 +16,25 @@ def lookalikes(records: DataFrame, k: int = 5, mapping: AppMapping = DEFAULT_MAP
     Very many contracts have the same taste, such as TV only. So the search runs once per distinct taste,
     which needs to bring only ``k + 1`` of its contracts to fill the list of anyone, even one of those.
     """
-    tastes = materialize(category_shares(records, mapping).select("contract", F.array(*mapping.columns).alias("point")))
-    # Spark applies a limit on row_number in every task before the shuffle, so no taste is gathered whole.
-    numbered = tastes.withColumn("number", F.row_number().over(Window.partitionBy("point").orderBy("contract")))
-    points = numbered.where(F.col("number") <= k + 1).groupBy("point").agg(F.collect_list("contract").alias("payload"))
-
-    def contracts_at(found):
-        return F.transform(found["payload"], lambda name: F.struct(found["distance"].alias("distance"), name.alias("neighbour")))
+    taste = F.array(*mapping.columns).alias("point")
+    tastes = materialize(category_shares(records, mapping).select("contract", taste))
+    nearest = nearest_points(_representatives(tastes, k + 1), k + 1)
+    candidates = F.slice(F.sort_array(F.flatten(F.transform("nearest", _contracts_at))), 1, k + 1)
+    lists = materialize(nearest.select("point", candidates.alias("candidates")))
 
-    candidates = F.slice(F.sort_array(F.flatten(F.transform("nearest", contracts_at))), 1, k + 1)
-    lists = materialize(nearest_points(points, k + 1).select("point", candidates.alias("candidates")))
     others = F.filter("candidates", lambda candidate: candidate["neighbour"] != F.col("contract"))
     ranked = lookup_join(tastes, lists, ["point"]).select("contract", F.posexplode(F.slice(others, 1, k)))
     return ranked.select("contract", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
+
+
+def _representatives(tastes: DataFrame, count: int) -> DataFrame:
+    """Each distinct ``point`` with its first ``count`` contracts as its ``payload``."""
+    # Spark applies a limit on row_number in every task before the shuffle, so no taste is gathered whole.
+    number = F.row_number().over(Window.partitionBy("point").orderBy("contract"))
+    first = tastes.withColumn("number", number).where(F.col("number") <= count)
+    return first.groupBy("point").agg(F.collect_list("contract").alias("payload"))
+
+
+def _contracts_at(found: Column) -> Column:
+    distance = found["distance"].alias("distance")
+    return F.transform(found["payload"], lambda contract: F.struct(distance, contract.alias("neighbour")))

@@ -15,43 +15,55 @@ from viewmart.sources.extracts import DEFAULT_MONTH, load
 
 
 def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five taste groups, learned from how customers split their time over the categories."""
+    """Five taste groups, learned from how customers split their time over the categories.
+
+    Unlike the favourite category, a group can stand for a mix. ``distance`` tells how untypical a member is.
+    """
     return clusters.taste_groups(load(spark, data_dir, "watch_log"))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Four customer segments, learned from recency, frequency and watch time."""
+    """Four customer segments learned from the month's recency, frequency and watch time, not from code ranges."""
     return clusters.activity_groups(load(spark, data_dir, "watch_log"), month)
 
 
 def lookalike_contracts(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """For every customer, the others whose taste is nearest."""
+    """For every customer, the others whose shares of the categories are nearest, to widen a campaign's audience."""
     return lookalikes.lookalikes(load(spark, data_dir, "watch_log"), neighbours)
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Each customer's risk of going silent in the month's last week, and whether they did."""
+    """Each customer's risk of going silent in the month's last week, and whether they did.
+
+    The risk is a probability, from a logistic regression on the activity of the two weeks before.
+    """
     return outlook.churn_risk(load(spark, data_dir, "watch_log"), _cutoff(month))
 
 
 def watch_time_forecast(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Each customer's forecast and true watch time in the month's last week."""
+    """Each customer's forecast and true watch time in the month's last week, and that of the week before."""
     return outlook.watch_time(load(spark, data_dir, "watch_log"), _cutoff(month))
 
 
 def app_recommendations(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Three apps for each customer that they had not used before the month's last week."""
+    """Three catalog apps for each customer that they had not used before the month's last week.
+
+    Apps rank by how many users of the customer's own apps use them too.
+    """
     earlier = load(spark, data_dir, "watch_log").where(F.col("log_date") <= _cutoff(month))
     return recommendations.recommend_apps(earlier, load(spark, data_dir, "app_catalog"))
 
 
 def viewing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts ranked by how unusual their boxes, apps and daily hours are."""
+    """Contracts ranked by how unusual their boxes, apps and daily hours are, to find resale and faulty boxes.
+
+    Each comes with its signals and the one that stands out most, so that an investigation knows where to start.
+    """
     return anomalies.anomaly_scores(load(spark, data_dir, "watch_log"), load(spark, data_dir, "devices"))
 
 
 def segment_mix_projection(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
-    """The mix of customer segments over the coming reports."""
+    """The mix of customer segments over the coming reports, if customers keep moving as they have."""
     return projection.project_segments(load(spark, data_dir, "profile_history"), steps)
 
 

@@ -18,24 +18,31 @@ def recommend_apps(records: DataFrame, catalog: DataFrame, places: int = 3) -> D
     also use the candidate. Contracts with the same apps get the same list, which is worked out once.
     """
     baskets = materialize(app_baskets(records, catalog))
-    pairs = materialize(shared_users(baskets))
-    # One row per app with a map over the other apps: both are bounded by the catalog.
-    neighbours = pairs.groupBy(F.col("app_a").alias("used")).agg(
-        F.max("users_a").alias("users"), F.map_from_entries(F.collect_list(F.struct("app_b", "users_both"))).alias("both")
-    )
-    popularity = F.struct(F.col("app_a").alias("app_name"), (F.col("users_a") / F.col("users")).alias("popularity"))
-    known_apps = pairs.where(F.col("app_a") == F.col("app_b")).agg(F.collect_list(popularity)).scalar()
-
     uses = baskets.select("apps").distinct().withColumn("used", F.explode("apps"))
-    evidence = (
-        lookup_join(uses, neighbours, ["used"])
-        .withColumn("known", known_apps)
-        .select("apps", "users", "both", F.inline("known"))
+    scored = (
+        lookup_join(uses, _chances(baskets), ["used"])
         .where(~F.array_contains("apps", F.col("app_name")))
+        .groupBy("apps", "app_name")
+        .agg(F.avg("chance").alias("score"))
     )
-    also_using = F.zeroifnull(F.col("both")[F.col("app_name")]) + _PRIOR_USERS * F.col("popularity")
-    scored = evidence.groupBy("apps", "app_name").agg(F.avg(also_using / (F.col("users") + _PRIOR_USERS)).alias("score"))
-    best = F.slice(F.sort_array(F.collect_list(F.struct("score", "app_name")), asc=False), 1, places)
-    lists = materialize(scored.groupBy("apps").agg(best.alias("best")))
+    best_first = F.sort_array(F.collect_list(F.struct("score", "app_name")), asc=False)
+    lists = materialize(scored.groupBy("apps").agg(F.slice(best_first, 1, places).alias("best")))
     ranked = lookup_join(baskets, lists, ["apps"]).select("contract", F.posexplode("best"))
     return ranked.select("contract", (F.col("pos") + 1).alias("place"), "col.app_name", "col.score")
+
+
+def _chances(baskets: DataFrame) -> DataFrame:
+    """For each ``used`` app and each ``app_name`` that anyone uses: the ``chance`` that a user has that too.
+
+    The map and the list below have at most an entry for each app of the catalog.
+    """
+    pairs = materialize(shared_users(baskets))
+    per_app = pairs.groupBy(F.col("app_a").alias("used"), "users_a").agg(
+        F.map_from_entries(F.collect_list(F.struct("app_b", "users_both"))).alias("users_both")
+    )
+    popularity = F.struct(F.col("app_a").alias("app_name"), (F.col("users_a") / F.col("users")).alias("popularity"))
+    known_apps = pairs.where(F.col("app_a") == F.col("app_b")).agg(F.collect_list(popularity)).scalar()
+
+    candidates = per_app.withColumn("known", known_apps).select(*per_app.columns, F.inline("known"))
+    also_using = F.zeroifnull(F.col("users_both")[F.col("app_name")]) + _PRIOR_USERS * F.col("popularity")
+    return candidates.select("used", "app_name", (also_using / (F.col("users_a") + _PRIOR_USERS)).alias("chance"))

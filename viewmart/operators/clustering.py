@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 Centres = dict[int, list[float]]
 
+# A squared distance below this is the rounding of a mean, not a different point.
+_SAME_POINT = 1e-18
+
 
 def refine_clusters(
     points: DataFrame,
@@ -30,18 +33,18 @@ def refine_clusters(
 ) -> DataFrame:
     """Add ``cluster_id``, from 0 to ``k - 1``, and the ``distance`` to the mean of that cluster.
 
-    ``start`` gives each row its first cluster. Every step is one aggregation over ``points``, which should
-    be stored. It ends when at most a ``tolerance`` share of the rows is nearer to another cluster's mean.
+    ``start`` gives each row its first cluster. Every step is one aggregation over ``points``, which should be
+    materialized. It ends when at most a ``tolerance`` share of the rows is nearer to another cluster's mean.
     """
     cluster = start
-    centres, _ = _means(points, features, cluster, cluster)
+    centres, _ = _means(points, features, cluster, before=cluster)
     if not centres:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    for _ in range(max_steps):
+    for step in range(max_steps):
         seeds = _reseeded(points, features, centres, k)
         nearest = _nearest(features, seeds)
-        means, moved = _means(points, features, nearest, cluster)
-        if moved <= tolerance and len(seeds) == len(centres) and cluster is not start:
+        means, moved = _means(points, features, nearest, before=cluster)
+        if step > 0 and moved <= tolerance and len(seeds) == len(centres):
             break
         cluster, centres = nearest, means
     else:
@@ -54,12 +57,15 @@ def refine_clusters(
 
 def _means(points: DataFrame, features: Sequence[str], cluster: Column, before: Column) -> tuple[Centres, float]:
     """The mean of each ``cluster``, and the share of rows that were in another one ``before``."""
-    assigned = points.select(*features, cluster.alias("_cluster"), before.alias("_before"))
-    moved = F.count_if(F.col("_cluster") != F.col("_before")).alias("moved")
-    mean = F.array(*map(F.avg, features)).alias("mean")
-    groups = assigned.groupBy("_cluster").agg(mean, moved, F.count("*").alias("size")).collect()
+    assigned = points.select(*features, cluster.alias("number"), before.alias("before"))
+    summary = assigned.groupBy("number").agg(
+        F.array(*map(F.avg, features)).alias("mean"),
+        F.count_if(F.col("number") != F.col("before")).alias("moved"),
+        F.count("*").alias("size"),
+    )
+    groups = sorted(summary.collect())
     share = sum(group.moved for group in groups) / max(1, sum(group.size for group in groups))
-    return {group[0]: group.mean for group in sorted(groups)}, share
+    return {group.number: group.mean for group in groups}, share
 
 
 def _reseeded(points: DataFrame, features: Sequence[str], centres: Centres, k: int) -> Centres:
@@ -68,8 +74,8 @@ def _reseeded(points: DataFrame, features: Sequence[str], centres: Centres, k: i
     if not empty:
         return centres
     gap = F.array_min(F.array(*_squared_distances(features, centres).values()))
-    [((widest, point),)] = points.agg(F.max(F.struct(gap, F.array(*features)))).collect()
-    return centres | {empty[0]: point} if widest > 1e-18 else centres
+    [(farthest,)] = points.agg(F.max(F.struct(gap.alias("gap"), F.array(*features).alias("point")))).collect()
+    return centres | {empty[0]: farthest.point} if farthest.gap > _SAME_POINT else centres
 
 
 def _nearest(features: Sequence[str], centres: Centres) -> Column:
@@ -79,7 +85,9 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
 
 
 def _squared_distances(features: Sequence[str], centres: Centres) -> dict[int, Column]:
-    return {
-        number: reduce(add, [F.pow(F.col(name) - at, 2) for name, at in zip(features, centre, strict=True)])
-        for number, centre in centres.items()
-    }
+    def to(centre: list[float]) -> Column:
+        # Unlike single numbers, an array is not compiled into the generated code, so all steps share that code.
+        at = array_literal(centre, "double")
+        return reduce(add, [F.pow(F.col(name) - F.get(at, axis), 2) for axis, name in enumerate(features)])
+
+    return {number: to(centre) for number, centre in centres.items()}

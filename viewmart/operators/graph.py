@@ -15,100 +15,125 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.operators.ordering import with_position
 from viewmart.operators.skew import lookup_join
-from viewmart.sources.table import empty_frame
-from viewmart.workspace import materialize, materialize_counted, ship_package
+from viewmart.sources.file_sets import empty_frame
+from viewmart.workspace import materialize, ship_package
 
 BLOCK_EDGES = 250_000
 
+_ENDS = ("a", "b")
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """``node`` and ``component`` for every node with an edge to another. A component is named by a member.
+    """``node`` and ``component`` for every node with an edge to another. A component is named by a member."""
+    return _ancestry(edges, block_edges).select("node", "component")
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """For each node reachable from ``sources`` (a ``node`` column): its ``steps`` and the nearest ``source``.
+
+    Of equally near sources the least is given. Neighbouring edges share a block, so a component within one
+    block is done in the first pass, and a path needs a further pass only where it crosses into another.
+    """
+    ship_package(edges.sparkSession)
+    labels = sources.distinct().select("node", F.lit(0).alias("steps"), F.col("node").alias("source"))
+    edges = materialize(edges.select(*_ENDS).where(F.col("a") != F.col("b")).distinct())
+    size = edges.count()
+    if size > block_edges:
+        edges = lookup_join(edges, _ancestry(edges, block_edges).withColumnRenamed("node", "a"), ["a"])
+
+    for settled_steps in count():
+        is_last = size <= block_edges
+        labels = materialize(labels)
+        blocks = edges.withColumn("block", F.lit(0)) if is_last else _in_blocks(edges, block_edges)
+        labelled = _with_labels(blocks, labels)
+        shorter = labelled.groupBy("block").applyInPandas(_block_paths, "node string, steps int, source string")
+        shorter = materialize(shorter)
+        labels = _least_per_node(labels.unionByName(shorter), "steps", "source")
+        if is_last or shorter.isEmpty():
+            return labels
+
+        # Labels of this many steps were final before the pass, so their edges have nothing more to pass on.
+        is_open = F.coalesce(F.least("steps_a", "steps_b") > settled_steps, F.lit(True))
+        unfinished = lookup_join(labelled.where(is_open), _split_components(labelled), ["component"], "left_semi")
+        edges = materialize(unfinished.select(*edges.columns))
+        size = edges.count()
+
+
+def _ancestry(edges: DataFrame, block_edges: int) -> DataFrame:
+    """Each linked ``node``, its ``component``, and its ``ancestors``: what it was merged into, last first.
+
+    Nodes that were merged early lie close together in the graph, and also in the order of ``ancestors``.
+    """
+    ancestry = empty_frame(edges.sparkSession, "node string, component string, ancestors array<bigint>")
+    # The last merges are the smallest, so they are composed from the back.
+    for depth, merges in enumerate(reversed(_contract(edges, block_edges))):
+        parent, own = F.col("parent"), F.array(F.xxhash64("parent"))
+        if depth == 0:
+            ancestry = merges.select("node", parent.alias("component"), own.alias("ancestors"))
+            continue
+        paired = lookup_join(merges, ancestry.withColumnRenamed("node", "parent"), ["parent"], "left")
+        component = F.coalesce("component", parent).alias("component")
+        ancestors = F.coalesce(F.concat("ancestors", own), own).alias("ancestors")
+        ancestry = materialize(paired.select("node", component, ancestors))
+    return ancestry
+
+
+def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
+    """Merge linked nodes until no edge is left. Returns the ``node`` and ``parent`` of each pass's merges.
 
     A pass merges each node into the node of least hash that it can reach within one of its blocks. With
     a fresh hash every pass, a constant share of the nodes is expected to go, even along a chain.
     """
     ship_package(edges.sparkSession)
-    merges = []
+    passes = []
     for seed in count():
         links = edges.where(F.col("a") != F.col("b"))
-        edges, size = materialize_counted(
-            links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
-        if size == 0:
-            break
-        blocks = ceil(size / block_edges)
-        lots = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        edges = materialize(links.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct())
+        blocks = ceil(edges.count() / block_edges)
+        if blocks == 0:
+            return passes
         proposals = (
-            lots.groupBy(F.pmod(F.xxhash64("lot_a", "lot_b"), F.lit(blocks)))
-            .applyInPandas(_block_components, "node string, lot bigint, component string")
-            .groupBy("node")
-            .agg(F.min(F.struct("lot", "component"))["component"].alias("component"))
+            edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+            .groupBy(F.pmod(F.xxhash64("lot_a", "lot_b"), F.lit(blocks)))
+            .applyInPandas(_block_components, "node string, lot bigint, parent string")
         )
-        merges.append(materialize(proposals))
+        merges = materialize(_least_per_node(proposals, "lot", "parent").drop("lot"))
+        passes.append(merges)
         if blocks == 1:
-            break
-        edges = _renamed(materialize(_renamed(edges, "a", merges[-1])), "b", merges[-1])
+            return passes
+        edges = _with_parent(materialize(_with_parent(edges, "a", merges)), "b", merges)
 
-    # The last merges are the smallest, so they are composed from the back.
-    final = merges.pop() if merges else empty_frame(edges.sparkSession, "node string, component string")
-    for earlier in reversed(merges):
-        final = materialize(_renamed(earlier, "component", final))
-    return final
 
+def _with_parent(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
+    paired = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
+    return paired.drop(end).withColumnRenamed("parent", end)
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """For each node reachable from ``sources`` (a ``node`` column): its ``steps`` and the nearest ``source``.
 
-    Of equally near sources the least is given. A component that fits a block is done in the first pass.
-    A larger one gains at least one step per pass, and sheds the edges of its settled nodes as it goes.
-    """
-    ship_package(edges.sparkSession)
-    labels = materialize(sources.distinct().select("node", F.lit(0).alias("steps"), F.col("node").alias("source")))
-    edges, size = materialize_counted(edges.select("a", "b").distinct())
-    for settled in count():
-        if size == 0:
-            break
-        labelled = _in_blocks(edges, size, block_edges)
-        for end in "ab":
-            known = labels.toDF(end, f"steps_{end}", f"source_{end}")
-            labelled = materialize(lookup_join(labelled, known, [end], "left"))
-        shorter, found = materialize_counted(
-            labelled.groupBy("block").applyInPandas(_block_paths, "node string, steps int, source string")
-        )
-        if found == 0:
-            break
-        best = labels.unionByName(shorter).groupBy("node").agg(F.min(F.struct("steps", "source")).alias("best"))
-        labels = best.select("node", "best.*")
-        if size <= block_edges:
-            break
-        labels = materialize(labels)
-        is_open = F.coalesce(F.least("steps_a", "steps_b") > settled, F.lit(True))
-        edges, size = materialize_counted(labelled.where(F.col("is_split") & is_open).select("a", "b"))
-    return labels
+def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        edges = materialize(lookup_join(edges, labels.toDF(end, f"steps_{end}", f"source_{end}"), [end], "left"))
+    return edges
+
+
+def _least_per_node(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("node").agg(F.min(F.struct(*columns)).alias("least")).select("node", "least.*")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    paired = lookup_join(rows, merges.select(F.col("node").alias(column), F.col("component").alias("_to")), [column], "left")
-    return paired.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
+def _in_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
+    numbered = with_position(edges, ["ancestors", *_ENDS])
+    return numbered.withColumn("block", F.floor(F.col("position") / block_edges))
 
 
-def _in_blocks(edges: DataFrame, size: int, block_edges: int) -> DataFrame:
-    """Add a ``block`` that keeps each component together, unless it is too large and ``is_split``."""
-    if size <= block_edges:
-        return edges.withColumns({"block": F.lit(0), "is_split": F.lit(False)})
-    components = connected_components(edges, block_edges).toDF("a", "component")
-    members = materialize(lookup_join(edges, components, ["a"]))
-    pieces = members.groupBy("component").agg(F.ceil(F.count("*") / block_edges).alias("pieces"))
-    sized = lookup_join(members, pieces.where(F.col("pieces") > 1), ["component"], "left")
-    piece = F.pmod(F.xxhash64("a", "b"), "pieces")
-    block = F.pmod(F.hash("component") + F.coalesce(piece, F.lit(0)), F.lit(ceil(size / block_edges)))
-    return sized.select("a", "b", block.alias("block"), piece.isNotNull().alias("is_split"))
+def _split_components(edges: DataFrame) -> DataFrame:
+    spans = edges.groupBy("component").agg((F.min("block") < F.max("block")).alias("is_split"))
+    return spans.where("is_split").select("component")
 
 
 def _block_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Map each node of a block to the node with the least lot in its part of the block."""
-    ends = pd.concat([edges[[end, f"lot_{end}"]].set_axis(["node", "lot"], axis=1) for end in "ab"])
+    ends = pd.concat([edges[[end, f"lot_{end}"]].set_axis(["node", "lot"], axis=1) for end in _ENDS])
     nodes = ends.drop_duplicates("node").sort_values(["lot", "node"])
     index = pd.Index(nodes["node"])
     a, b = index.get_indexer(edges["a"]), index.get_indexer(edges["b"])
@@ -117,26 +142,28 @@ def _block_components(edges: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": index, "lot": nodes["lot"].to_numpy()[root], "component": index[root]})
+    return pd.DataFrame({"node": index, "lot": nodes["lot"].to_numpy()[root], "parent": index[root]})
 
 
 def _block_paths(edges: pd.DataFrame) -> pd.DataFrame:
     """Spread the known ``(steps, source)`` labels over a block, and return those that got better."""
     neighbours, known = defaultdict(list), {}
-    for end, other in ("ab", "ba"):
-        columns = (edges[name] for name in (end, other, f"steps_{end}", f"source_{end}"))
-        for node, neighbour, steps, source in zip(*columns, strict=True):
+    for end, other in (_ENDS, reversed(_ENDS)):
+        columns = edges[[end, other, f"steps_{end}", f"source_{end}"]]
+        for node, neighbour, steps, source in columns.itertuples(index=False):
             neighbours[node].append(neighbour)
             if pd.notna(source):
                 known[node] = (int(steps), source)
 
-    queue, reached = sorted((*label, node) for node, label in known.items()), {}
+    queue = sorted((steps, source, node) for node, (steps, source) in known.items())
+    reached = {}
     while queue:
         steps, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = (steps, source)
-            for neighbour in neighbours[node]:
-                if neighbour not in reached:
-                    heapq.heappush(queue, (steps + 1, source, neighbour))
+        if node in reached:
+            continue
+        reached[node] = (steps, source)
+        for neighbour in neighbours[node]:
+            if neighbour not in reached:
+                heapq.heappush(queue, (steps + 1, source, neighbour))
     better = [(node, *label) for node, label in reached.items() if label != known.get(node)]
     return pd.DataFrame(better, columns=["node", "steps", "source"])

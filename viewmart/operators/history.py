@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import DateWindow, first_day_from
 from viewmart.operators.ordering import KeySequence, greatest_per_key
 from viewmart.operators.skew import lookup_join
+from viewmart.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -36,29 +37,34 @@ class Dimension:
         """The order that decides between rows of one key: the latest wins, then the greatest."""
         return [self.effective_time, *self.attributes]
 
-    def state(self) -> Column:
-        """The attributes as one value. Structs compare with null equal to null."""
-        return F.struct(*self.attributes)
-
     def check(self, history: DataFrame, updates: DataFrame) -> None:
         """Refuse missing or extra columns (``ValueError``) and times that are no timestamps (``TypeError``)."""
-        times = (self.effective_time, self.end_time)
-        for label, df, names in (("history", history, self.columns), ("updates", updates, self.update_columns)):
-            if sorted(df.columns) != sorted(names):
-                raise ValueError(f"The {label} must have exactly the columns {names}, not {df.columns}")
-            for name, data_type in df.dtypes:
-                if name in times and data_type not in ("timestamp", "timestamp_ntz"):
-                    raise TypeError(f"{name} of the {label} must be a timestamp, not {data_type}")
+        self._check_side("history", history, self.columns)
+        self._check_side("updates", updates, self.update_columns)
         stored = dict(history.dtypes)
         if differing := [name for name, data_type in updates.dtypes if data_type != stored[name]]:
             raise TypeError(f"History and updates differ in the types of {differing}")
 
+    def _check_side(self, label: str, df: DataFrame, expected: Sequence[str]) -> None:
+        if sorted(df.columns) != sorted(expected):
+            raise ValueError(f"The {label} must have exactly the columns {expected}, not {df.columns}")
+        for name, data_type in df.dtypes:
+            if name in (self.effective_time, self.end_time) and data_type not in ("timestamp", "timestamp_ntz"):
+                raise TypeError(f"{name} of the {label} must be a timestamp, not {data_type}")
+
 
 def current_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One current row per key, also where the history flags several."""
     return greatest_per_key(history.where(F.col(dimension.is_current)), [dimension.key], dimension.precedence)
 
 
+def versions_at(history: DataFrame, dimension: Dimension, moment: Column) -> DataFrame:
+    """The version of each key that was in force at ``moment``. Of overlapping ones, the latest."""
+    start, end = F.col(dimension.effective_time), F.col(dimension.end_time)
+    in_force = history.where((start <= moment) & (end.isNull() | (end > moment)))
+    return greatest_per_key(in_force, [dimension.key], dimension.precedence)
+
+
 def is_applicable(dimension: Dimension) -> Column:
     """Whether an update says what it is for and since when."""
     return F.col(dimension.key).isNotNull() & F.col(dimension.effective_time).isNotNull()
@@ -69,25 +75,29 @@ def latest_updates(updates: DataFrame, dimension: Dimension) -> DataFrame:
     return greatest_per_key(updates.where(is_applicable(dimension)), [dimension.key], dimension.precedence)
 
 
-def upsert(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
-    """The history after applying ``latest_updates``, with each row's ``action``: kept, closed or opened.
+def upsert(history: DataFrame, latest: DataFrame, dimension: Dimension, reopen_unchanged: bool = False) -> DataFrame:
+    """The history after applying ``latest_updates``.
 
     Current rows whose attributes differ from the update's are closed at its time. The update opens a
-    version unless a current row already has its attributes, so applying it twice changes nothing.
+    version unless a current row already has its attributes, so applying it twice changes nothing. With
+    ``reopen_unchanged``, a different effective time is enough of a difference.
     """
     dimension.check(history, latest)
-    key, state, is_current = dimension.key, dimension.state(), F.col(dimension.is_current)
+    key, is_current = dimension.key, F.col(dimension.is_current)
+    # Within a struct, null equals null.
+    state = F.struct(*(dimension.precedence if reopen_unchanged else dimension.attributes))
+
     offers = latest.select(key, state.alias("_offer"), F.col(dimension.effective_time).alias("_since"))
     paired = lookup_join(history, offers, [key], "left")
     existing = _close(paired, dimension, is_current & (state != F.col("_offer")), F.col("_since"))
 
     in_force = history.where(is_current).select(key, state.alias("_state")).distinct()
     fresh = latest.withColumn("_state", state).join(in_force, [key, "_state"], "left_anti")
-    return existing.unionByName(_open(fresh, history, dimension).withColumn("action", F.lit("opened")))
+    return existing.unionByName(_open(fresh, history, dimension).select(*dimension.columns))
 
 
 def close_missing(history: DataFrame, extract: DataFrame, dimension: Dimension, at: Column) -> DataFrame:
-    """The history with the current rows of keys that ``extract`` lacks closed, and each row's ``action``."""
+    """The history with the current rows of the keys that ``extract`` lacks closed ``at`` a moment."""
     dimension.check(history, extract)
     listed = extract.select(dimension.key, F.lit(True).alias("_listed")).distinct()
     paired = lookup_join(history, listed, [dimension.key], "left")
@@ -106,10 +116,7 @@ def change_classes(history: DataFrame, updates: DataFrame, dimension: Dimension)
 
     changed = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in dimension.attributes])
     kind = (
-        F.when(old.isNull(), "new")
-        .when(new.isNull(), "deleted")
-        .when(changed != "", "changed")
-        .otherwise("unchanged")
+        F.when(old.isNull(), "new").when(new.isNull(), "deleted").when(changed != "", "changed").otherwise("unchanged")
     )
     return sides.select(key, kind.alias("change_kind"), F.when(kind == "changed", changed).alias("changed_columns"))
 
@@ -121,34 +128,30 @@ def wide_change_set(history: DataFrame, updates: DataFrame, dimension: Dimension
     Updates of unknown keys are new; updates with a hit open; rows that are hit close at the update's time.
 
     Rows and updates are not paired. A value differs from some value of a set exactly if it differs from
-    the set's least or greatest, so each side meets only those extremes of the other.
+    the set's least or greatest, so each side meets only those extremes of the other. What remains is a
+    ``close`` row for each version and distinct update time, which is the size of the result itself.
     """
     dimension.check(history, updates)
-    key, time, is_current = dimension.key, dimension.effective_time, F.col("_is_current")
-    extremes = [
-        F.struct(F.min(name).alias("least"), F.max(name).alias("greatest")).alias(f"_{name}")
-        for name in dimension.attributes
-    ]
-    differences = [
-        F.col(name) != F.col(f"_{name}")[end] for name in dimension.attributes for end in ("least", "greatest")
-    ]
+    key, is_current = dimension.key, F.col("_is_current")
+    extremes, differences = [], []
+    for name in dimension.attributes:
+        extremes += [F.min(name).alias(f"_least_{name}"), F.max(name).alias(f"_greatest_{name}")]
+        differences += [F.col(name) != F.col(f"_least_{name}"), F.col(name) != F.col(f"_greatest_{name}")]
     is_hit = reduce(or_, differences, is_current)
     any_current = F.bool_or(dimension.is_current).alias("_is_current")
 
-    known = history.groupBy(key).agg(any_current, *extremes).withColumn("_known", F.lit(True))
+    known = materialize(history.groupBy(key).agg(any_current, *extremes).withColumn("_known", F.lit(True)))
     is_new = F.col("_known").isNull()
-    opening = lookup_join(updates.distinct(), known, [key], "left").where(is_new | is_hit)
-    opened = _open(opening, history, dimension, F.when(is_new, "new").otherwise("open").alias("change_kind"))
-
-    versions = history.groupBy(*dimension.update_columns).agg(any_current)
-    moments = updates.groupBy(key, F.col(time).alias(dimension.end_time)).agg(*extremes)
-    closed = (
-        lookup_join(versions, moments, [key])
-        .where(is_hit)
-        .withColumn(dimension.is_current, F.lit(False))
-        .select(F.lit("close").alias("change_kind"), *dimension.columns)
-    )
-    return closed.unionByName(opened)
+    opening = lookup_join(updates, known, [key], "left").where(is_new | is_hit)
+    opened = _open(opening, history, dimension).withColumn("change_kind", F.when(is_new, "new").otherwise("open"))
+
+    versions = materialize(history.groupBy(*dimension.update_columns).agg(any_current))
+    moment = F.col(dimension.effective_time).alias(dimension.end_time)
+    closing = lookup_join(versions, materialize(updates.groupBy(key, moment).agg(*extremes)), [key]).where(is_hit)
+    closed = closing.withColumns({"change_kind": F.lit("close"), dimension.is_current: F.lit(False)})
+
+    columns = ["change_kind", *dimension.columns]
+    return closed.select(*columns).union(opened.select(*columns).distinct())
 
 
 def rebuild_timeline(history: DataFrame, updates: DataFrame, dimension: Dimension) -> DataFrame:
@@ -167,7 +170,7 @@ def rebuild_timeline(history: DataFrame, updates: DataFrame, dimension: Dimensio
 
 def as_versions(observations: DataFrame, sequence: KeySequence, dimension: Dimension) -> DataFrame:
     """Keep the observations that change a key's attributes, each ending when the next takes effect."""
-    state, end_time = dimension.state(), dimension.end_time
+    state, end_time = F.struct(*dimension.attributes), dimension.end_time
     compared = sequence.with_adjacent(observations, {"_before": F.lag(state)})
     starts = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
     versions = sequence.with_adjacent(starts, {end_time: F.lead(dimension.effective_time)})
@@ -186,17 +189,14 @@ def with_days_in_force(history: DataFrame, dimension: Dimension, window: DateWin
 
 
 def _close(rows: DataFrame, dimension: Dimension, condition: Column, at: Column) -> DataFrame:
-    is_closed = F.col("action") == "closed"
     end_time = at.cast(rows.schema[dimension.end_time].dataType)
     changes = {
-        dimension.is_current: F.col(dimension.is_current) & ~is_closed,
-        dimension.end_time: F.when(is_closed, end_time).otherwise(F.col(dimension.end_time)),
+        dimension.is_current: F.when(condition, False).otherwise(F.col(dimension.is_current)),
+        dimension.end_time: F.when(condition, end_time).otherwise(F.col(dimension.end_time)),
     }
-    marked = rows.withColumn("action", F.when(condition, "closed").otherwise("kept"))
-    return marked.withColumns(changes).select(*dimension.columns, "action")
+    return rows.withColumns(changes).select(*dimension.columns)
 
 
-def _open(updates: DataFrame, history: DataFrame, dimension: Dimension, *extras: Column) -> DataFrame:
+def _open(updates: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     no_end = F.lit(None).cast(history.schema[dimension.end_time].dataType)
-    versions = updates.withColumns({dimension.is_current: F.lit(True), dimension.end_time: no_end})
-    return versions.select(*dimension.columns, *extras)
+    return updates.withColumns({dimension.is_current: F.lit(True), dimension.end_time: no_end})

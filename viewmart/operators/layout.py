@@ -1,70 +1,78 @@
 """Rewriting a stored table's files, never its rows, so that it reads faster."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.values import array_literal, sum_or_zero
+from viewmart.session import run_side_by_side
 from viewmart.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_CLUSTERED_FILES = 16
 
-# A z-value has about this many bits, shared among the columns: enough to tell a million files apart.
+# A z-value has at most this many bits, shared among the columns: enough to tell a million files apart.
 _MAX_CURVE_BITS = 24
+# Bits beyond those that number the files, so that a file's boundary can fall at a fine step of the curve.
+_SPARE_CURVE_BITS = 6
 _SAMPLE_ROWS_PER_SLICE = 16
 
 
 def file_counts(table: Table) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each ``partition``."""
-    return table.files().groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    files = table.content().files()
+    return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list:
+def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
+    """Each file's size, row count and the ``min_`` and ``max_`` of ``columns``: what a reader skips it by."""
+    extremes = []
+    for name in columns:
+        extremes += [F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")]
+    rows = table.content().rows_with_files()
+    return rows.groupBy("file_path", "file_size").agg(F.count("*").alias("row_count"), *extremes)
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, parallel_partitions: int = 8) -> list:
     """Rewrite fragmented partitions as files of about ``target_bytes``, and return those partitions.
 
-    A partition is left alone unless half its files would do. A large one is dealt out to as many tasks
-    as it gets files.
+    A partition is left alone unless half its files would do. No row is shuffled: each task joins a few
+    small files into one. Partitions are replaced one by one, so a stopped run keeps those that it finished.
     """
     sizes = file_counts(table).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     needed = dict(sizes.where(F.col("files") >= 2 * F.col("needed")).select("partition", "needed").collect())
-    if not needed:
-        return []
 
-    partitions = list(needed)
-    rows, partition = table.read_with_files(partitions), table.layout.partition()
-    keys = array_literal([_as_text(value) for value in partitions], "string")
-    key = F.coalesce(partition.cast("string"), F.lit(_as_text(None)))
-    *firsts, tasks = accumulate(needed.values(), initial=0)
-    first = F.map_from_arrays(keys, array_literal(firsts, "int"))[key]
-    files = F.map_from_arrays(keys, array_literal(list(needed.values()), "int"))[key]
-    task = first + F.pmod(F.hash("file_path", "row_index"), files)
-    table.replace_partitions(rows.repartitionById(tasks, task).drop(*Table.FILE_COLUMNS), partitions)
-    return partitions
+    def rewrite(partition) -> None:
+        table.replace_partitions(table.read([partition]).coalesce(needed[partition]), [partition])
+
+    run_side_by_side(table.spark, rewrite, needed, parallel_partitions)
+    return list(needed)
 
 
 def cluster(
-    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, min_files: int = 16
+    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, min_files: int = MIN_CLUSTERED_FILES
 ) -> None:
     """Rewrite the table in z-order of ``columns``, as at least ``min_files`` files of about ``target_bytes``.
 
     Each file then covers a narrow range of every one of the columns. This also compacts the table. A
     partition column needs no place on the curve, since folders already separate its values.
     """
-    rows, layout = table.read(), table.layout
-    if unknown := set(columns) - set(rows.columns):
+    content = table.content()
+    if unknown := set(columns) - set(content.schema.names):
         raise ValueError(f"{table.path} has no columns {sorted(unknown)}")
-    [(size,)] = table.files().agg(sum_or_zero("file_size")).collect()
+    [(size,)] = content.files().agg(sum_or_zero("file_size")).collect()
     files = max(min_files, ceil(size / target_bytes))
 
-    order = [name for name in columns if name != layout.folder_column]
+    rows = content.rows()
+    order = [name for name in columns if name != content.layout.folder_column]
     if len(order) > 1:
-        bits = max(1, min(files.bit_length() + 6, _MAX_CURVE_BITS) // len(order))
-        rows, order = with_z_value(rows, order, bits, "_z"), ["_z", *order]
-    if layout.column:
-        order = [layout.partition(), *order]
+        curve_bits = min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS)
+        rows = with_z_value(rows, order, max(1, curve_bits // len(order)), "_z")
+        order = ["_z", *order]
+    if content.layout.column:
+        order = [content.layout.partition(), *order]
     # Equal keys would share a range. Their source split as the last key lets a hot one fill many files.
     ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(files, *order, "_split")
     table.save(ranged.sortWithinPartitions(*order).drop("_z", "_split"), "overwrite")
@@ -76,33 +84,29 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int, name: str)
     Ranks count the ``2 ** bits`` equally filled slices of a column, whatever its type or distribution.
     Each step of the binary search for a row's slice yields the next bit. Nulls come first.
     """
-    slices, types = 2**bits, dict(rows.dtypes)
-    share = min(1.0, _SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1))
-    in_order = [F.sort_array(F.collect_list(column)).cast("array<string>") for column in columns]
-    [samples] = rows.select(*columns).sample(share, seed=0).agg(*in_order).collect()
-
-    starts = {}
-    for column, values in zip(columns, samples, strict=True):
-        picks = [values[number * len(values) // slices] for number in range(slices)] if values else []
-        starts[column] = array_literal(picks, types[column])
-
+    starts = _slice_starts(rows, columns, 2**bits)
     ranks = {column: f"_rank_{column}" for column in columns}
     rows = rows.withColumns({counter: F.lit(0) for counter in (name, *ranks.values())})
-    for step in (1 << bit for bit in reversed(range(bits))):
-        z_value, advanced = F.col(name), {}
+    for bit in reversed(range(bits)):
+        z_value, narrowed = F.col(name), {}
         for column, rank in ranks.items():
-            is_upper = F.when(F.col(column) >= F.get(starts[column], F.col(rank) + step), 1).otherwise(0)
-            z_value, advanced[rank] = z_value * 2 + is_upper, F.col(rank) + is_upper * step
-        rows = rows.withColumns({name: z_value, **advanced})
+            middle = F.col(rank) + (1 << bit)
+            is_upper = F.col(column) >= F.get(starts[column], middle)
+            z_value = z_value * 2 + F.when(is_upper, 1).otherwise(0)
+            narrowed[rank] = F.when(is_upper, middle).otherwise(F.col(rank))
+        rows = rows.withColumns({name: z_value, **narrowed})
     return rows.drop(*ranks.values())
 
 
-def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
-    """Each file's size, row count and the ``min_`` and ``max_`` of ``columns``: what a reader skips it by."""
-    extremes = [end(name).alias(f"{end.__name__}_{name}") for name in columns for end in (F.min, F.max)]
-    per_file = table.read_with_files().groupBy("file_path", "file_size")
-    return per_file.agg(F.count("*").alias("row_count"), *extremes)
-
+def _slice_starts(rows: DataFrame, columns: Sequence[str], slices: int) -> dict[str, Column]:
+    """For each column, an array of the values at which its slices start, from a sample sized by ``slices``."""
+    share = min(1.0, _SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1))
+    in_order = [F.sort_array(F.collect_list(column)).cast("array<string>").alias(column) for column in columns]
+    [sample] = rows.select(*columns).sample(share, seed=0).agg(*in_order).collect()
 
-def _as_text(partition) -> str:
-    return str(partition).lower()
+    starts = {}
+    for column, data_type in rows.select(*columns).dtypes:
+        values = sample[column]
+        picks = [values[number * len(values) // slices] for number in range(slices)] if values else []
+        starts[column] = array_literal(picks, data_type)
+    return starts

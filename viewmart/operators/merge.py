@@ -1,17 +1,18 @@
-"""Keyed changes to stored tables. Only the partitions that hold or receive a changed key are rewritten."""
+"""Keyed changes to stored tables. Only the partitions that hold a changed key are rewritten."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.values import sum_or_zero
-from viewmart.operators.skew import lookup_join
-from viewmart.sources.table import Batch, Table, balanced
+from viewmart.operators.skew import Lookup, lookup_join
+from viewmart.sources.table import Batch, Table
 from viewmart.workspace import materialize
 
 
 class MergeCounts(NamedTuple):
+    """The stored rows that a merge has updated, and the source rows that it has inserted."""
+
     updated: int
     inserted: int
 
@@ -26,52 +27,35 @@ def merge_into(table: Table, source: DataFrame, key: str) -> MergeCounts:
     if dict(source.dtypes) != dict(stored.dtypes):
         raise ValueError(f"Cannot merge {dict(source.dtypes)} into {dict(stored.dtypes)}")
     source = materialize(source)
-    places = stored.select(key, layout.partition().alias("_partition"))
-    matches = materialize(
-        lookup_join(places, source.select(key), [key], "left_semi")
-        .groupBy(key, "_partition")
-        .agg(F.count("*").alias("_stored"))
-    )
-    counts, touched = _count_changes(source.select(key, layout.partition().alias("_partition")), matches, key)
-    if not touched:
-        return counts
-
-    row = F.struct(*stored.columns)
-    paired = lookup_join(table.read(touched), source.select(key, row.alias("_new")), [key], "left")
-    updated = paired.select(F.coalesce("_new", row).alias("_row")).select("_row.*")
-    inserted = source.join(matches, key, "left_anti")
-    table.replace_partitions(balanced(updated.unionByName(inserted), layout), touched)
-    return counts
-
-
-def _count_changes(offers: DataFrame, matches: DataFrame, key: str) -> tuple[MergeCounts, list]:
-    """Count a merge's changes and list the partitions involved, refusing repeated and null source keys."""
-    per_key = (
-        offers.unionByName(matches, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.count_if(F.col("_stored").isNull()).alias("_offers"), F.sum("_stored").alias("_stored"))
-    )
-    is_ambiguous = (F.col("_offers") > 1) | F.col(key).isNull()
-    [(ambiguous, updated, inserted)] = per_key.agg(
-        F.count_if(is_ambiguous), sum_or_zero("_stored"), F.count_if(F.col("_stored").isNull())
-    ).collect()
-    if ambiguous:
-        raise ValueError(f"{ambiguous} values of {key} are null or occur more than once in the merge source")
-    partitions = offers.select("_partition").union(matches.select("_partition")).distinct()
-    return MergeCounts(updated, inserted), [row[0] for row in partitions.collect()]
+    [(offered, distinct_keys)] = source.agg(F.count("*"), F.count_distinct(key)).collect()
+    if offered != distinct_keys:
+        raise ValueError(f"Values of {key} are null or occur more than once in the merge source")
+
+    source_keys = Lookup(source.select(key), [key])
+    matches = materialize(source_keys.join(stored.select(key, layout.partition().alias("_partition")), "left_semi"))
+    matches_per_partition = dict(matches.groupBy("_partition").count().collect())
+    matched_keys = matches.select(key).distinct()
+
+    updated = lookup_join(matches.select(key), source, [key])
+    inserted = source.join(matched_keys, key, "left_anti")
+    kept = source_keys.join(table.read(matches_per_partition), "left_anti")
+    rows = kept.unionByName(updated).unionByName(inserted)
+    # After a broadcast join, the kept rows of a partition still lie together as they were read.
+    table.replace_partitions(rows if source_keys.is_broadcast else layout.regroup(rows), matches_per_partition)
+    return MergeCounts(sum(matches_per_partition.values()), offered - matched_keys.count())
 
 
 class KeyRewrite:
     """The part of a bucketed table that some keys lie in, to be read and then replaced.
 
-    ``keys`` has the table's bucket column. It is read several times, so it should be stored or cached.
+    ``keys`` has the table's bucket column. It is read several times, so it should be materialized.
     """
 
     def __init__(self, table: Table, keys: DataFrame):
         self._table, self._layout = table, table.layout
         if not self._layout.buckets:
             raise ValueError(f"{table.path} is not bucketed by a key")
-        self._keys = keys.select(self._layout.column).distinct()
+        self._keys = Lookup(keys.select(self._layout.column).distinct(), [self._layout.column])
         self._buckets = table.partitions_of(keys)
 
     def stored_rows(self) -> DataFrame:
@@ -82,7 +66,8 @@ class KeyRewrite:
         """Make ``rows`` the keys' only rows. A key that has none among them is deleted."""
         if self._buckets:
             content = self._stored("left_anti").unionByName(rows)
-            self._table.replace_partitions(balanced(content, self._layout), self._buckets, batch)
+            self._table.replace_partitions(self._layout.regroup(content), self._buckets, batch)
 
     def _stored(self, how: str) -> DataFrame:
-        return lookup_join(self._table.read(self._buckets), self._keys, [self._layout.column], how)
+        buckets = self._table.content().only(self._buckets)
+        return self._keys.join(buckets.rows(), how) if buckets.folders else buckets.rows()

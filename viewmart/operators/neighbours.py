@@ -5,6 +5,8 @@ within its own cell give a radius beyond which no better one can lie. The point
 cells that reach into that radius.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.skew import shuffle_partitions
-from viewmart.workspace import materialize, materialize_counted, ship_package
+from viewmart.workspace import materialize, ship_package
 
 CELL_POINTS = 512
 MAX_SAMPLE_POINTS = 2_000_000
 
 _SAMPLE_POINTS_PER_CELL = 32
-_DISTANCES_AT_ONCE = 2_000_000
+_DISTANCES_AT_ONCE = 50_000
+_LEAF = -1
 
 
 @dataclass(frozen=True)
@@ -32,23 +35,24 @@ class _Cells:
 
     @classmethod
     def around(cls, sample: np.ndarray, cell_size: int) -> "_Cells":
-        parts, nodes = [sample], []
-        while len(nodes) < len(parts):
-            part, parts[len(nodes)] = parts[len(nodes)], None
+        """Halve ``sample`` along its widest axis until each part has at most ``cell_size`` points."""
+        waiting, nodes = deque([sample]), []
+        while waiting:
+            part = waiting.popleft()
             if len(part) <= cell_size or not np.ptp(part, axis=0).any():
-                nodes.append((0, 0.0, -1))
+                nodes.append((0, 0.0, _LEAF))
                 continue
             axis = np.ptp(part, axis=0).argmax()
             values = part[:, axis]
             limit = min(np.median(values), values[values < values.max()].max())
-            nodes.append((axis, limit, len(parts)))
-            parts += [part[values <= limit], part[values > limit]]
+            nodes.append((axis, limit, len(nodes) + 1 + len(waiting)))
+            waiting += [part[values <= limit], part[values > limit]]
         return cls(*map(np.array, zip(*nodes, strict=True)))
 
     def near(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a cell that reaches into its radius. Radius 0 gives its own cell."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        while (inner := self.lower[nodes] >= 0).any():
+        while (inner := self.lower[nodes] != _LEAF).any():
             offset = points[rows, self.axis[nodes]] - self.limit[nodes]
             down, up = inner & (offset <= radii[rows]), inner & (offset > -radii[rows])
             rows = np.concatenate([rows[~inner], rows[down], rows[up]])
@@ -63,23 +67,26 @@ def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
     """
     spark = points.sparkSession
     ship_package(spark)
-    points, size = materialize_counted(points.select("point", "payload"))
-    share = min(1.0, _SAMPLE_POINTS_PER_CELL / cell_points, MAX_SAMPLE_POINTS / max(size, 1))
+    points = materialize(points.select("point", "payload"))
+    share = min(1.0, _SAMPLE_POINTS_PER_CELL / cell_points, MAX_SAMPLE_POINTS / max(points.count(), 1))
     sample = _coordinates(points.select("point").sample(share, seed=0).toArrow())
     cells = spark.sparkContext.broadcast(_Cells.around(sample, min(cell_points, _SAMPLE_POINTS_PER_CELL)))
 
-    def settle(batches):
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each point's own cell."""
         for batch in batches:
             rows, homes = cells.value.near(_coordinates(batch), np.zeros(len(batch)))
             yield batch.take(rows).append_column("cell", pa.array(homes))
 
     def plan_visits(residents: pa.Table) -> pa.Table:
+        """Send a cell's points to every cell that can hold one of their nearest."""
         own = _coordinates(residents)
         radii = _nearest(own, own, k)[1].max(axis=1) if len(own) >= k else np.full(len(own), np.inf)
         rows, visited = cells.value.near(own, radii)
         return pa.table({"visited": visited, "point": residents["point"].take(rows)})
 
     def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """The ``k`` residents of a cell that are nearest to each of its visitors."""
         found, distances = _nearest(_coordinates(visitors), _coordinates(residents), k)
         return pa.table(
             {

@@ -25,6 +25,9 @@ def exact_quantiles(
     With a group's ``n`` values in ascending order, a quantile lies at position ``fraction * (n - 1)``.
     Returns ``by``, ``n`` and for each fraction a struct: the values ``below`` and ``above`` that position
     and the ``weight`` of the upper one. See ``interpolated``.
+
+    Collect or materialize the result before joining it. Filters inferred from a join would reach only one
+    of the two uses of the counts, and ``df`` would then be read twice.
     """
     number = F.col("_value").cast("double")
     band = F.signum(number) * F.floor(F.log2(1 + F.abs(number)) * _BANDS_PER_DOUBLING)

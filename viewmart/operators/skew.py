@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,43 +12,62 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 1024
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+
+class Lookup:
+    """A table with few rows per key, to be joined to tables in which a key may be hot.
+
+    It is measured once, and broadcast if it is within the session's broadcast threshold. Otherwise the other
+    table's hot keys are salted, and only their lookup rows are copied to every salt. Either side may be
+    computed twice, so pass materialized rows where that is costly.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table, self._keys = table, list(keys)
+
+    @cached_property
+    def is_broadcast(self) -> bool:
+        """Whether ``join`` leaves the other table's rows where they are."""
+        return fits_broadcast(self._table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, with the lookup table."""
+        if how not in _JOIN_TYPES:
+            raise ValueError(f"A lookup join is one of {_JOIN_TYPES}, not {how!r}")
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        is_hot = hot_key_test(rows, self._keys)
+        if is_hot is None:
+            return rows.join(self._table, self._keys, how)
+
+        # The partition number spreads even identical rows and, unlike a random salt, is the same on a retry.
+        salts = min(MAX_SALTS, shuffle_partitions(rows.sparkSession))
+        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(is_hot, salts - 1).otherwise(0)
+        copied = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, with a ``Lookup`` that is needed only once."""
+    return Lookup(lookup, keys).join(rows, how)
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or ``None`` if no key is hot.
 
     One pass with a frequent-items sketch finds them without shuffling the rows. Null counts as a key.
     """
+    # The hash depends on the type, so the cast lets the condition be used on a table with narrower keys too.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(4 * MAX_HOT_KEYS))
-    enough = F.greatest(F.lit(HOT_KEY_ROWS), F.col("rows") / MAX_HOT_KEYS)
     summary = rows.agg(frequent.alias("frequent"), F.count("*").alias("rows"))
+    enough = F.greatest(F.lit(HOT_KEY_ROWS), F.col("rows") / MAX_HOT_KEYS)
     [(hashes,)] = summary.select(F.filter("frequent", lambda key: key["count"] >= enough)["item"]).collect()
     return key_hash.isin(hashes) if hashes else None
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, with ``lookup``, which has few rows per key.
-
-    ``lookup`` is measured, and broadcast if it is within the session's broadcast threshold. Otherwise the
-    hot keys of ``rows`` are salted and only their ``lookup`` rows are copied to every salt. Either side
-    may be computed twice, so pass stored or cached rows where that is costly.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup join cannot be {how!r}")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
-
-    # The partition number spreads even identical rows and, unlike a random salt, is the same on a retry.
-    salts = min(MAX_SALTS, shuffle_partitions(rows.sparkSession))
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
@@ -59,6 +79,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the deployment wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

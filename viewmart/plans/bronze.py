@@ -1,30 +1,37 @@
 """Bronze: log records made flat, with their values exactly as the boxes sent them."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmart.functions.dates import date_digits, file_date
 from viewmart.functions.json_text import is_blank, is_json_object, parsed_object
 from viewmart.functions.values import sum_or_zero
 from viewmart.operators.ordering import greatest_per_key
+from viewmart.operators.skew import lookup_join
 from viewmart.sources.extracts import LOG_SCHEMA
-from viewmart.sources.table import Layout
+from viewmart.sources.file_sets import Layout
+from viewmart.workspace import materialize
 
 BY_DATE = Layout("log_date")
 
-# The bronze columns, and where each is found in a log record. The date comes from the file's path.
-_ORIGINS = {
-    "log_id": "_id",
-    "log_date": None,
-    "log_index": "_index",
-    "log_type": "_type",
-    "score": "_score",
-    "contract": "_source.Contract",
-    "mac": "_source.Mac",
-    "total_duration": "_source.TotalDuration",
-    "app_name": "_source.AppName",
-}
-BRONZE_COLUMNS = tuple(_ORIGINS)
+BRONZE_COLUMNS = (
+    "log_id",
+    "log_date",
+    "log_index",
+    "log_type",
+    "score",
+    "contract",
+    "mac",
+    "total_duration",
+    "app_name",
+)
+
+# The columns of a record's envelope. Every other field keeps its own name, in snake case.
+_ENVELOPE_COLUMNS = {"_index": "log_index", "_type": "log_type", "_id": "log_id", "_score": "score"}
 
 # Of several rows with one id, the greatest in this order is taken for the true one.
 _COPY_PRECEDENCE = ("log_date", "total_duration", "contract", "mac", "app_name", "score", "log_type", "log_index")
@@ -35,31 +42,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines are dropped. The reasons, by precedence, are ``not_json_object``, ``wrong_type`` and
     ``no_date``. Only lines that do not fit the schema are parsed a second time, to tell the first two
-    apart, and only rejected lines keep their text.
+    apart. Only accepted lines have a ``log_date``, and only rejected ones keep their text.
     """
-    parsed = lines.where(~is_blank("raw_line")).select(
-        "*", F.explode_outer(parsed_object("raw_line", LOG_SCHEMA)).alias("record")
-    )
-    unfit = F.when(is_json_object("raw_line"), "wrong_type").otherwise("not_json_object")
-    reason = F.when(F.col("record").isNull(), unfit).when(F.col("log_date").isNull(), "no_date")
+    record = F.explode_outer(parsed_object("raw_line", LOG_SCHEMA))
+    fits = F.col("record").isNotNull()
+    misfit = F.when(is_json_object("raw_line"), "wrong_type").otherwise("not_json_object")
+    is_rejected = F.col("log_date").isNull()
     return (
-        parsed.select("*", *_flat_columns("record."))
-        .withColumn("reason", reason)
-        .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+        lines.where(~is_blank("raw_line"))
+        .withColumn("record", record)
+        .withColumns(_flat_fields(LOG_SCHEMA, F.col("record")))
+        .withColumn("log_date", F.when(fits, file_date("file_path")))
+        .withColumn("reason", F.when(~fits, misfit).when(is_rejected, "no_date"))
+        .withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
         .drop("record")
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The bronze rows among the result of ``parse_lines``."""
-    return parsed.where(F.col("reason").isNull()).select(*[c for c in BRONZE_COLUMNS if c in parsed.columns])
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other rows of ``parse_lines``, as they came in and with their ``reason``."""
+    """The rows of ``parse_lines`` that cannot enter bronze, as they came in and with their ``reason``."""
     return parsed.where(F.col("reason").isNotNull()).drop(*BRONZE_COLUMNS)
 
 
+def flat_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
+    """The lines that fit ``schema`` as bronze rows, dated by their file. Further fields of it follow those."""
+    fields = _flat_fields(schema, F.col("record")) | {"log_date": file_date("file_path")}
+    names = [name for name in dict.fromkeys([*BRONZE_COLUMNS, *fields]) if name in fields]
+    records = lines.withColumn("record", F.explode(parsed_object("raw_line", schema)))
+    return records.withColumns(fields).select(*names)
+
+
 def nested_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
     """The lines that fit ``schema``, neither renamed nor flattened, with the ``date_digits`` of their path."""
     return lines.select(F.inline(parsed_object("raw_line", schema)), date_digits("file_path").alias("date_digits"))
@@ -67,7 +79,8 @@ def nested_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
 
 def flatten_resends(resends: DataFrame, *keep: str) -> DataFrame:
     """Resent records as bronze rows, followed by the columns named in ``keep``."""
-    return resends.select(*_flat_columns(), *keep)
+    fields = _flat_fields(LOG_SCHEMA, resends) | {"log_date": file_date("file_path")}
+    return resends.withColumns(fields).select(*BRONZE_COLUMNS, *keep)
 
 
 def latest_resends(resends: DataFrame) -> DataFrame:
@@ -76,6 +89,20 @@ def latest_resends(resends: DataFrame) -> DataFrame:
     return greatest_per_key(identified, ["log_id"], ["resend_id"]).drop("resend_id")
 
 
+def resend_differences(records: DataFrame, resends: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What merging resends would do to bronze: ``columns`` of the rows involved, and the ``copies`` gained.
+
+    The rows that are replaced have negative ``copies``. A resend takes the place of every stored copy of its
+    record, or else is one new row. So any sum over bronze changes by that sum over these rows, weighted.
+    """
+    corrections = materialize(latest_resends(resends).select("log_id", *columns))
+    matched = lookup_join(records, corrections.select("log_id"), ["log_id"], "left_semi")
+    replaced = materialize(matched.groupBy("log_id", *columns).agg(F.count("*").alias("copies")))
+    stored_copies = replaced.groupBy("log_id").agg(F.sum("copies").alias("copies"))
+    added = corrections.join(stored_copies, "log_id", "left").fillna({"copies": 1})
+    return added.unionByName(replaced.withColumn("copies", -F.col("copies"))).drop("log_id")
+
+
 def deduplicate(records: DataFrame) -> DataFrame:
     """One row per record id, with its number of ``copies`` and whether they differ (``has_conflict``).
 
@@ -98,8 +125,16 @@ def volume() -> list[Column]:
     return [F.count("*").alias("row_count"), sum_or_zero("total_duration").alias("duration_sum")]
 
 
-def _flat_columns(prefix: str = "") -> list[Column]:
-    return [
-        (F.col(prefix + origin) if origin else file_date("file_path")).alias(name)
-        for name, origin in _ORIGINS.items()
-    ]
+def _flat_fields(schema: str, record: Column | DataFrame) -> dict[str, Column]:
+    """The fields of a record by their column names, with those of a nested object in the object's place."""
+    fields = {}
+    for field in StructType.fromDDL(schema):
+        if isinstance(field.dataType, StructType):
+            fields |= {name: record[field.name][name] for name in field.dataType.names}
+        else:
+            fields[field.name] = record[field.name]
+    return {_column_name(name): value for name, value in fields.items()}
+
+
+def _column_name(field: str) -> str:
+    return _ENVELOPE_COLUMNS.get(field) or re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field).lower()

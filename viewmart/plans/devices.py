@@ -1,8 +1,11 @@
-"""The register of set-top boxes and its change feed, which delivers at least once and out of order."""
+"""The register of set-top boxes and its change feed, which delivers at least once and out of order.
+
+Both are turned into *states*: what a box is like from a log position (``lsn``) on, or that it is deleted.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import midnight
@@ -13,13 +16,15 @@ BOX_COLUMNS = ("mac", "contract", "model", "firmware")
 
 # Being deleted is treated as one more state of a box, whose versions are left out at the end.
 _STATES = Dimension("device_id", ("is_deleted", *BOX_COLUMNS))
+_VERSION_NAMES = {"lsn": "start_lsn", "changed_at": "effective_time"}
+_VERSION_COLUMNS = ("device_id", "start_lsn", *BOX_COLUMNS, "is_current", "effective_time", "end_time")
 
 
 def states_after(changes: DataFrame) -> DataFrame:
-    """Each distinct change as the state it leaves its box in. A deleted box has null attributes."""
+    """Each change as the state it leaves its box in. A deleted box has null attributes."""
     is_deleted = F.col("op") == "d"
     attributes = [F.when(~is_deleted, F.col("new_row")[name]).alias(name) for name in BOX_COLUMNS]
-    return changes.select("device_id", "lsn", "changed_at", is_deleted.alias("is_deleted"), *attributes).distinct()
+    return changes.select("device_id", "lsn", "changed_at", is_deleted.alias("is_deleted"), *attributes)
 
 
 def snapshot_states(devices: DataFrame, since: date | None = None) -> DataFrame:
@@ -33,15 +38,24 @@ def snapshot_states(devices: DataFrame, since: date | None = None) -> DataFrame:
     )
 
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """The state of each box with the greatest log position, and the box's ``change_count``."""
-    return greatest_per_key(states, ["device_id"], ["lsn"], F.count("lsn").alias("change_count"))
+def latest_states(states: DataFrame, *extras: Column) -> DataFrame:
+    """The state of each box with the greatest log position, and further aggregates over the box's states."""
+    return greatest_per_key(states, ["device_id"], ["lsn"], *extras)
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each box's state after its last change, and its ``change_count``, in which redeliveries count once."""
+    return latest_states(states_after(changes).distinct(), F.count("*").alias("change_count"))
+
+
+def snapshot_versions(devices: DataFrame, since: date) -> DataFrame:
+    """A snapshot of the register as the start of a history: one open version for each box."""
+    versions = snapshot_states(devices, since).withColumnsRenamed(_VERSION_NAMES)
+    return versions.withColumns({"is_current": F.lit(True), "end_time": midnight(None)}).select(*_VERSION_COLUMNS)
 
 
 def device_versions(states: DataFrame) -> DataFrame:
-    """Distinct states as a Type 2 history in log order. A delete closes a version without opening one."""
-    observations = states.withColumnsRenamed({"lsn": "start_lsn", "changed_at": "effective_time"})
-    versions = as_versions(observations, KeySequence(observations, ["device_id"], ["start_lsn"]), _STATES)
-    return versions.where(~F.col("is_deleted")).select(
-        "device_id", "start_lsn", *BOX_COLUMNS, "is_current", "effective_time", "end_time"
-    )
+    """States, which may repeat, as a Type 2 history in log order. A delete closes a version and opens none."""
+    observations = states.withColumnsRenamed(_VERSION_NAMES)
+    versions = as_versions(observations.distinct(), KeySequence(observations, ["device_id"], ["start_lsn"]), _STATES)
+    return versions.where(~F.col("is_deleted")).select(*_VERSION_COLUMNS)

@@ -1,9 +1,13 @@
-"""Named queries on the layers, each over the tables of a data folder."""
+"""Named queries on the layers, each over the tables of a data folder.
+
+The RFM queries score all dated records of the log, by the rule in ``plans.rfm``. Their ``month`` gives the
+report date, which is the day after it, and the length of the period that frequency refers to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import DateWindow
+from viewmart.functions.dates import DateWindow, midnight
 from viewmart.functions.segments import segment_of, with_recent_best
 from viewmart.functions.values import sum_or_zero
 from viewmart.operators import history, sets
@@ -16,7 +20,10 @@ CATALOG_GROUPS = ("Demand", "Family", "Leisure", "Live", "Shop")
 
 
 def union_stored_and_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct stored or resent record once, with its copies in either source."""
+    """Each distinct stored or resent record once, with its copies in either source.
+
+    Records are the same only if all their columns are, so a resend with stored copies brings nothing new.
+    """
     return sets.distinct_with_counts(
         stored_copies=load(spark, data_dir, "watch_log"),
         resent_copies=bronze.flatten_resends(load(spark, data_dir, "log_resends")),
@@ -24,88 +31,128 @@ def union_stored_and_resent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_stored_and_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored and resent watch time per contract and day, side by side."""
+    """Stored and resent watch time per contract and day, side by side and in that order.
+
+    A side without records for the day is null. Records without a contract or date are left out.
+    """
 
     def daily(records: DataFrame, name: str) -> DataFrame:
         keys = ["contract", "log_date"]
         return records.dropna(subset=keys).groupBy(*keys).agg(sum_or_zero("total_duration").alias(name))
 
+    stored = load(spark, data_dir, "watch_log")
     resent = bronze.flatten_resends(load(spark, data_dir, "log_resends"))
-    return sets.align(daily(load(spark, data_dir, "watch_log"), "stored_duration"), daily(resent, "resent_duration"))
+    return sets.align(daily(stored, "stored_duration"), daily(resent, "resent_duration"))
 
 
 def dedup_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze without redelivered records, flagging the ids whose copies disagree."""
+    """Bronze without redelivered records, flagging the ids whose copies disagree.
+
+    Of an id's copies the latest is kept, and of those the longest. Rows without an id all stay.
+    """
     return bronze.deduplicate(load(spark, data_dir, "watch_log"))
 
 
 def pivot_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch time per contract by the analysts' own groups of apps."""
-    return silver.group_times(load(spark, data_dir, "watch_log"), load(spark, data_dir, "app_catalog"), CATALOG_GROUPS)
+    """Watch time per contract by the analysts' own groups of apps, instead of the built-in categories.
+
+    Every group has a column, used or not. Apps outside those groups do not count.
+    """
+    records, catalog = load(spark, data_dir, "watch_log"), load(spark, data_dir, "app_catalog")
+    return silver.group_times(records, catalog, CATALOG_GROUPS)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Every contract's RFM measures, code and segment, by exact terciles."""
+    """Every contract's RFM measures, code and segment, by exact terciles.
+
+    ``recency`` is the days since its last record, ``frequency`` its active days as a percentage of the
+    month, and ``monetary`` the sum of all its durations, in any app.
+    """
     frequency = rfm.frequency(F.col("active_days"), len(month)).alias("frequency")
     scored = rfm.with_scores(_measures(spark, data_dir, month))
     return scored.select("contract", "recency", frequency, "monetary", "rfm", "type_of_customers")
 
 
 def approx_rfm_segments(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Every contract's RFM measures, code and segment, by approximate terciles."""
+    """Every contract's RFM measures, code and segment, by approximate terciles.
+
+    The measures are exact. The cuts come from a single pass and may be off by a thousandth of the contracts.
+    """
     return rfm.with_approximate_scores(_measures(spark, data_dir, month))
 
 
 def rfm_segments_recent_best(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Segments when recent viewers score highest, and whose segment that changes."""
+    """Segments when recent viewers score highest, as is usual for RFM, and whose segment that changes."""
     scored = rfm.with_scores(_measures(spark, data_dir, month))
-    codes = scored.select("contract", F.col("rfm").alias("default_rfm"), with_recent_best("rfm").alias("rfm"))
-    segment = segment_of("rfm")
-    return codes.withColumns({"type_of_customers": segment, "segment_changed": segment != segment_of("default_rfm")})
+    return (
+        scored.select("contract", F.col("rfm").alias("default_rfm"), with_recent_best("rfm").alias("rfm"))
+        .withColumn("type_of_customers", segment_of("rfm"))
+        .withColumn("segment_changed", F.col("type_of_customers") != segment_of("default_rfm"))
+    )
 
 
 def rfm_cut_points(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """The tercile cut points behind the three scores."""
+    """The tercile cut points behind the three scores, to explain why a contract has its code."""
     return rfm.cut_points(_measures(spark, data_dir, month), len(month))
 
 
 def rfm_code_grid(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """All 27 RFM codes with their segment, customers and watch time."""
+    """All 27 RFM codes with their segment, customers and watch time. Unused codes have zeros."""
     return rfm.code_grid(rfm.with_scores(_measures(spark, data_dir, month)))
 
 
 def rfm_report_preview(
     spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH, rows: int = 100
 ) -> DataFrame:
-    """The first rows of the RFM report, stamped with the report date."""
+    """The first rows of the RFM report by code and contract, stamped with the report date.
+
+    The scores are those of the full report, not of a sample.
+    """
     return rfm.report_preview(rfm.with_scores(_measures(spark, data_dir, month)), month.day_after, rows)
 
 
 def rfm_by_area(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Segments with each customer scored against their own area."""
+    """Segments with each customer scored against their own area, so that quiet regions have champions too.
+
+    The area is that of the contract's current version. Contracts without one form an area of their own.
+    """
     measured = with_subscription(_measures(spark, data_dir, month), load(spark, data_dir, "contract_dim"), "area")
     return rfm.with_scores_by(measured, "area").select("contract", "area", "rfm", "type_of_customers")
 
 
 def scd2_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the subscriber extract would do to each contract, before it is applied."""
+    """What the subscriber extract would do to each contract, for a review before it is applied.
+
+    A contract is ``new``, ``changed`` (with the attributes that differ), ``unchanged`` or ``deleted``.
+    """
     updates = load(spark, data_dir, "contract_updates")
     return history.change_classes(load(spark, data_dir, "contract_dim"), updates, CONTRACTS)
 
 
 def scd2_change_set_any_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change set under which every matched current version is closed and reopened, changed or not."""
+    """The change set under which every matched current version is closed and reopened, changed or not.
+
+    Only the staged rows are returned, for a system that merges them itself. See ``wide_change_set``.
+    """
     updates = load(spark, data_dir, "contract_updates")
     return history.wide_change_set(load(spark, data_dir, "contract_dim"), updates, CONTRACTS)
 
 
+def contracts_at_month_start(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
+    """Each contract's version as the month began, for billing and for comparing with the month's end."""
+    return history.versions_at(load(spark, data_dir, "contract_dim"), CONTRACTS, midnight(month.start))
+
+
 def cdc_latest_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest change of every box in the feed, with deletes kept as markers."""
-    return devices.latest_states(devices.states_after(load(spark, data_dir, "device_changes")))
+    """The latest change of every box in the feed, with deletes kept as markers.
+
+    The log position decides, since changes arrive out of order and their times can be equal.
+    """
+    return devices.latest_changes(load(spark, data_dir, "device_changes"))
 
 
 def job_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and total value of the orders in each extract."""
+    """The number and total value of the orders in each extract. Both are null if its payload is not valid."""
     return orders.order_totals(load(spark, data_dir, "order_batches"))
 
 

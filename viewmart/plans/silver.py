@@ -45,9 +45,7 @@ def group_times(records: DataFrame, catalog: DataFrame, groups: Sequence[str]) -
     """Watch time per contract in each of ``groups``, by a table of ``app_name`` and ``app_group``."""
     listed = catalog.where(F.col("app_group").isin(*groups)).select("app_name", "app_group")
     sums = [
-        F.sum(F.when(F.col("app_group") == group, F.col("total_duration")).otherwise(0)).alias(
-            duration_column(group)
-        )
+        F.sum(F.when(F.col("app_group") == group, F.col("total_duration")).otherwise(0)).alias(duration_column(group))
         for group in groups
     ]
     return lookup_join(records.where(is_watching()), listed, ["app_name"]).groupBy("contract").agg(*sums)

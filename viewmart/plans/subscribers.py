@@ -9,4 +9,5 @@ CONTRACTS = Dimension("contract", ("plan_code", "area", "status"))
 
 def with_subscription(per_contract: DataFrame, contracts: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of each contract's current version, null without one, to one row per contract."""
-    return per_contract.join(current_versions(contracts, CONTRACTS).select("contract", *attributes), "contract", "left")
+    current = current_versions(contracts, CONTRACTS).select("contract", *attributes)
+    return per_contract.join(current, "contract", "left")

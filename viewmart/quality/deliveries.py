@@ -8,9 +8,10 @@ from viewmart.functions.dates import DateWindow, file_date
 from viewmart.functions.json_text import is_blank, parsed_object
 from viewmart.functions.values import sum_or_zero
 from viewmart.sources.extracts import LOG_SCHEMA
+from viewmart.sources.log_files import Lines
 
 
-def file_inventory(lines: DataFrame) -> DataFrame:
+def file_inventory(lines: Lines) -> DataFrame:
     """Each file's date, size, and its numbers of good, blank and malformed lines."""
     measured = lines.select(
         "file_path",
@@ -29,22 +30,26 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivery_status(lines: DataFrame, window: DateWindow) -> DataFrame:
+def delivery_status(lines: Lines, window: DateWindow) -> DataFrame:
     """For each day, whether its file is ``present``, its lines lie ``elsewhere``, or they are ``missing``."""
     files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), file_date("file_path").alias("log_date"))
-    every_day = files.where(window.contains()).unionByName(window.calendar(lines.sparkSession), True)
+    calendar = window.calendar(lines.sparkSession).withColumn("is_due", F.lit(True))
     expected = F.concat(F.date_format("log_date", "yyyyMMdd"), F.lit(".json"))
     in_place = sum_or_zero(F.when(F.col("file_path") == expected, F.col("lines")))
     elsewhere = sum_or_zero(F.when(F.col("file_path") != expected, F.col("lines")))
-    return every_day.groupBy("log_date").agg(
+    days = files.unionByName(calendar, allowMissingColumns=True).groupBy("log_date")
+    deliveries = days.agg(
         expected.alias("expected_path"),
         in_place.alias("lines_in_place"),
         elsewhere.alias("lines_elsewhere"),
         F.when(in_place > 0, "present").when(elsewhere > 0, "elsewhere").otherwise("missing").alias("delivery"),
+        F.bool_or("is_due").alias("is_due"),
     )
+    # A filter on the date itself would be pushed down, and parse the path of every line instead of every file.
+    return deliveries.where("is_due").drop("is_due")
 
 
-def field_drift(lines: DataFrame) -> DataFrame:
+def field_drift(lines: Lines) -> DataFrame:
     """Every key of the lines and of their ``_source``: how often, since when, and whether the schema has it."""
     objects = lines.select("*", F.explode(parsed_object("raw_line", "map<string, string>")).alias("top"))
     source = F.from_json("raw_line", "_source map<string, string>")["_source"]

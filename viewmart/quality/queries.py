@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.dates import DateWindow
 from viewmart.jobs.ingest import quarantine_lines
-from viewmart.operators.validation import rule_report
-from viewmart.plans.bronze import parse_lines
+from viewmart.operators.validation import rule_report, validate
+from viewmart.plans.bronze import parse_lines, rejected_lines
 from viewmart.plans.gold import profile_model
 from viewmart.plans.subscribers import CONTRACTS
 from viewmart.quality import deliveries, records, registers
@@ -14,58 +14,85 @@ from viewmart.workspace import work_table
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log file with its date and its counts of good, blank and malformed lines."""
+    """Every log file with its date, its size and its counts of good, blank and malformed lines."""
     return deliveries.file_inventory(load(spark, data_dir, "log_lines"))
 
 
 def expected_day_files(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Whether the file of each day of the month came, lies elsewhere or is missing."""
+    """Whether the file of each day of the month came, lies elsewhere or is missing.
+
+    Reading day files by name finds only those that came as ``yyyyMMdd.json`` at the top of the folder.
+    """
     return deliveries.delivery_status(load(spark, data_dir, "log_lines"), month)
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON keys occur in the raw logs, since when, and whether the log schema knows them."""
+    """Which JSON keys occur in the raw logs, since when, and whether the log schema knows them.
+
+    Loads ignore unknown keys, so a renamed field would otherwise only show as more and more nulls.
+    """
     return deliveries.field_drift(load(spark, data_dir, "log_lines"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The log lines that cannot enter bronze, as stored in a quarantine table. ``strict`` fails on any."""
-    parsed = parse_lines(load(spark, data_dir, "log_lines"))
-    return quarantine_lines(parsed, work_table(spark, "quarantine"), strict)
+    """The log lines that cannot enter bronze, with their reason, as stored in a quarantine table.
+
+    A line is rejected as ``not_json_object``, ``wrong_type`` or ``no_date``. ``strict`` fails on any.
+    """
+    rejected = rejected_lines(parse_lines(load(spark, data_dir, "log_lines")))
+    return quarantine_lines(rejected, work_table(spark, "quarantine"), strict)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and extremes of every bronze column."""
+    """Nulls, exact distinct values and extremes of every bronze column."""
     return records.column_profile(load(spark, data_dir, "watch_log"))
 
 
 def app_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every app name in the log with its category, if it has one, and its share of the viewing."""
+    """Every app name in the log with its category or ``Unknown``, and its share of the viewing.
+
+    Unknown apps never reach silver, so a large one is a reason to extend the mapping.
+    """
     return records.mapping_coverage(load(spark, data_dir, "watch_log"))
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze row accounted for on its way to silver, per day."""
+    """Every bronze row accounted for on its way to silver, per day: kept, or dropped for which reason."""
     return records.reconciliation(load(spark, data_dir, "watch_log"))
 
 
+def resend_impact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the resends would change each day's rows and watch time, to tell which reports to redo."""
+    return records.resend_impact(load(spark, data_dir, "watch_log"), load(spark, data_dir, "log_resends"))
+
+
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's log volume against that of the week before."""
+    """Each day's log volume against the median of the week before, to catch lost and doubled deliveries.
+
+    The alert is ``low`` below half that median and ``high`` above one and a half times it.
+    """
     return records.volume_alerts(load(spark, data_dir, "watch_log"))
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views that are implausibly long for their category."""
+    """Views that are implausibly long: over three interquartile ranges above their category's upper quartile."""
     return records.long_views(load(spark, data_dir, "watch_log"))
 
 
-def validate_profile_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the profile model with its violations among the current stored profiles."""
-    return rule_report(load(spark, data_dir, "profile_history").where("is_current"), profile_model())
+def validate_profile_model(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every rule of the profile model with its violations among the current stored profiles.
+
+    ``strict`` fails with all findings if there are any.
+    """
+    current, model = load(spark, data_dir, "profile_history").where("is_current"), profile_model()
+    return rule_report(validate(current, model) if strict else current, model)
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts whose version history has wrong flags, overlaps, gaps or reversed periods."""
+    """Contracts whose version history has wrong flags, overlaps, gaps or reversed periods.
+
+    One row per contract and kind of fault. ``rebuild_dimension`` repairs all of them.
+    """
     return registers.history_faults(load(spark, data_dir, "contract_dim"), CONTRACTS)
 
 
@@ -75,5 +102,6 @@ def contract_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unregistered_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boxes that send logs but were never registered."""
-    return registers.unknown_boxes(*[load(spark, data_dir, name) for name in ("watch_log", "devices", "device_changes")])
+    """Boxes that send logs but were never registered. Addresses are compared without separators and case."""
+    devices, changes = load(spark, data_dir, "devices"), load(spark, data_dir, "device_changes")
+    return registers.unknown_boxes(load(spark, data_dir, "watch_log"), devices, changes)

@@ -1,14 +1,15 @@
 """Checks on the bronze table."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
-from viewmart.functions.values import is_real_contract, positive_seconds, sum_or_zero
+from viewmart.functions.values import array_literal, is_real_contract, positive_seconds, sum_or_zero
 from viewmart.operators.quantiles import exact_quantiles, interpolated
-from viewmart.plans.bronze import volume
+from viewmart.plans.bronze import resend_differences, volume
 from viewmart.plans.silver import views
 
 
@@ -17,17 +18,21 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     Each cell becomes a narrow row with one slot per data type, so that values keep their own order.
     """
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(sorted(set(dict(table.dtypes).values())))}
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[(F.col(name) if kind == own else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items()],
-        )
-        for name, own in table.dtypes
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("column_name", *slots.values()).count()
+    data_types = sorted({data_type for _, data_type in table.dtypes})
+    slots = {f"slot_{number}": data_type for number, data_type in enumerate(data_types)}
+
+    def cell(name: str, own_type: str) -> Column:
+        filled = {slot: F.col(name) if kind == own_type else F.lit(None).cast(kind) for slot, kind in slots.items()}
+        return F.struct(F.lit(name).alias("column_name"), *[value.alias(slot) for slot, value in filled.items()])
+
+    def as_text(pick: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[pick(slot).cast("string") for slot in slots])
+
+    cells = table.select(F.inline(F.array(*[cell(name, data_type) for name, data_type in table.dtypes])))
+    values = cells.groupBy("column_name", *slots).count()
+    # An empty table has no cells, but its columns are still reported.
     names = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
-    has_value = F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()]).isNotNull()
+    has_value = as_text(F.col).isNotNull()
     return (
         values.unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
@@ -35,8 +40,8 @@ def column_profile(table: DataFrame) -> DataFrame:
             sum_or_zero("count").alias("row_count"),
             sum_or_zero(F.when(~has_value, F.col("count"))).alias("null_count"),
             F.count_if(has_value).alias("distinct_count"),
-            F.coalesce(*[F.min(slot).cast("string") for slot in slots.values()]).alias("min_value"),
-            F.coalesce(*[F.max(slot).cast("string") for slot in slots.values()]).alias("max_value"),
+            as_text(F.min).alias("min_value"),
+            as_text(F.max).alias("max_value"),
         )
     )
 
@@ -66,9 +71,20 @@ def reconciliation(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) ->
     return records.groupBy("log_date", outcome.alias("outcome")).agg(*volume())
 
 
+def resend_impact(records: DataFrame, resends: DataFrame) -> DataFrame:
+    """The dates whose volume a merge of ``resends`` would change, with the rows and seconds that they gain."""
+    differences = resend_differences(records, resends, ["log_date", "total_duration"])
+    changes = differences.groupBy("log_date").agg(
+        F.sum("copies").alias("row_change"),
+        sum_or_zero(F.col("copies") * F.col("total_duration")).alias("duration_change"),
+    )
+    return changes.where((F.col("row_change") != 0) | (F.col("duration_change") != 0))
+
+
 def volume_alerts(records: DataFrame, days: int = 7, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Flag dates whose row count is below ``low`` or above ``high`` times the median of the ``days`` before."""
     daily = records.where(F.col("log_date").isNotNull()).groupBy("log_date").count()
+    # Each day hands its count on to the days for which it is part of the baseline.
     ahead = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
     compared = ahead.groupBy(F.date_add("log_date", "age").alias("log_date")).agg(
         F.max(F.when(F.col("age") == 0, F.col("count"))).alias("row_count"),
@@ -84,10 +100,12 @@ def long_views(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING, spread
     watched = views(records, mapping)
     quartiles = exact_quantiles(watched, "total_duration", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}, ["category"])
     q1, q3 = interpolated("q1"), interpolated("q3")
-    fences = quartiles.select("category", (q3 + spreads * (q3 - q1)).alias("upper_fence"))
-    # There is at most one fence for each category of the mapping.
+    # There is at most one fence for each category of the mapping. The scan can already filter by the lowest.
+    fences = dict(quartiles.select("category", q3 + spreads * (q3 - q1)).collect())
+    fence_of = F.map_from_arrays(array_literal(list(fences), "string"), array_literal(list(fences.values()), "double"))
     return (
-        watched.join(F.broadcast(fences), "category")
+        watched.where(F.col("total_duration") > min(fences.values(), default=0))
+        .withColumn("upper_fence", fence_of[F.col("category")])
         .where(F.col("total_duration") > F.col("upper_fence"))
         .select("log_id", "log_date", "contract", "category", "total_duration", "upper_fence")
     )

@@ -1,5 +1,7 @@
 """Checks on the contract dimension and the box register, and on how well they cover the log."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def history_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
     sequence = KeySequence(history, [key], [start, end.asc_nulls_last()])
     paired = sequence.with_adjacent(periods, {"before": F.lag(F.struct(end.alias("end")))})
 
-    def pairs(is_fault) -> Column:
+    def pairs(is_fault: Callable[[Column], Column]) -> Column:
         """Faulty neighbours: a period with the one before it, and the copies of a period with each other."""
         across = F.count_if(F.col("before").isNotNull() & is_fault(F.col("before.end")))
         return across + F.sum(F.when(is_fault(end), F.col("copies") - 1).otherwise(0))
@@ -43,8 +45,11 @@ def history_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 def coverage_gaps(records: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contracts that view although ``unknown`` or ``closed``, and current ones that are ``dormant``."""
-    viewing = records.where(is_real_contract()).groupBy("contract")
-    viewing = viewing.agg(F.count("*").alias("row_count"), F.max("log_date").alias("last_date"))
+    viewing = (
+        records.where(is_real_contract())
+        .groupBy("contract")
+        .agg(F.count("*").alias("row_count"), F.max("log_date").alias("last_date"))
+    )
     listed = contracts.where(is_real_contract()).groupBy("contract").agg(F.bool_or("is_current").alias("is_open"))
     has_views, is_open = F.col("row_count").isNotNull(), F.col("is_open")
     gap = F.when(is_open.isNull(), "unknown").when(has_views & ~is_open, "closed").when(~has_views & is_open, "dormant")
@@ -56,12 +61,21 @@ def coverage_gaps(records: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def unknown_boxes(records: DataFrame, devices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Boxes that send logs but occur neither in the register nor in its change feed, with their activity."""
-    registered = devices.select("mac").union(changes.select("new_row.mac")).select(box_address().alias("mac"))
-    boxes = records.groupBy(box_address().alias("mac")).agg(
-        F.count("*").alias("row_count"),
+    """Boxes that send logs but occur neither in the register nor in its change feed, with their activity.
+
+    Log and register are aggregated together. Spark would move an anti join below the aggregation of the
+    log, where all rows of a busy box meet in one task.
+    """
+    logged = records.groupBy("mac", "contract").agg(
+        F.count("*").alias("rows"), F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")
+    )
+    registered = devices.select("mac").union(changes.select("new_row.mac")).withColumn("is_entry", F.lit(True))
+    both = logged.unionByName(registered, allowMissingColumns=True).withColumn("mac", box_address())
+    boxes = both.groupBy("mac").agg(
+        F.sum("rows").alias("row_count"),
         F.count_distinct(F.when(is_real_contract(), F.col("contract"))).alias("contracts"),
-        F.min("log_date").alias("first_date"),
-        F.max("log_date").alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        (is_real_box() & (F.count("is_entry") == 0)).alias("is_unknown"),
     )
-    return boxes.where(is_real_box()).join(registered.distinct(), "mac", "left_anti")
+    return boxes.where("is_unknown").drop("is_unknown")

@@ -80,11 +80,10 @@ def app_baskets(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def shared_users(baskets: DataFrame) -> DataFrame:
-    """For every ordered pair of apps with a common user, an app with itself included: the users of each,
-    of both, and of any app.
+    """For every ordered pair of apps with a common user: the users of each, of both, and of any app.
 
-    Contracts with the same apps are counted first, so pairs are formed once for each distinct basket. Their
-    number depends on the size of the catalog, not on that of the audience.
+    An app is also paired with itself. Contracts with the same apps are counted first, so pairs are formed
+    once for each distinct basket. Their number depends on the size of the catalog, not on the audience.
     """
     counted = baskets.groupBy("apps").count()
     pairs = counted.withColumn("app_a", F.explode("apps")).withColumn("app_b", F.explode("apps"))

@@ -24,7 +24,8 @@ def daily_reach_sketches(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPI
 def reach_by_period(sketches: DataFrame) -> DataFrame:
     """Views and estimated distinct viewers per day, week and month, from ``daily_reach_sketches`` alone."""
     starts = {"day": F.col("log_date"), "week": F.trunc("log_date", "week"), "month": F.trunc("log_date", "month")}
-    periods = sketches.withColumns(starts).unpivot(["category", "views", "viewers"], list(starts), "grain", "period_start")
+    carried = ["category", "views", "viewers"]
+    periods = sketches.withColumns(starts).unpivot(carried, list(starts), "grain", "period_start")
     return periods.groupBy("grain", "period_start", "category").agg(
         F.sum("views").alias("view_count"), F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("reach")
     )
@@ -34,7 +35,8 @@ def duration_quantiles(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING
     """The median, 90th and 99th percentile view per day and category, within ``1 / accuracy`` by rank."""
     quantiles = F.percentile_approx("total_duration", [0.5, 0.9, 0.99], accuracy)
     estimates = [quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))]
-    return dated_views(records, mapping).groupBy("log_date", "category").agg(F.count("*").alias("view_count"), *estimates)
+    groups = dated_views(records, mapping).groupBy("log_date", "category")
+    return groups.agg(F.count("*").alias("view_count"), *estimates)
 
 
 def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
@@ -45,7 +47,7 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -
     """
     reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(16 / share))
 
-    def of(column: str) -> DataFrame:
+    def heavy_values(column: str) -> DataFrame:
         frequent = F.call_function("approx_top_k", F.col(column).cast("string"), reported, tracked)
         summary = table.where(F.col(column).isNotNull()).agg(frequent.alias("top"), F.count("*").alias("total_rows"))
         return (
@@ -55,7 +57,7 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -
             .toDF("key_column", "key_value", "estimated_rows", "total_rows")
         )
 
-    return stack(*map(of, columns))
+    return stack(*map(heavy_values, columns))
 
 
 def returning_audience(records: DataFrame, window: DateWindow) -> DataFrame:

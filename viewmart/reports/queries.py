@@ -14,17 +14,20 @@ from viewmart.workspace import work_table
 
 
 def daily_category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, viewers and watch time per day and category, for the daily dashboard."""
+    """Views, viewers, watch time and the median view per day and category, for the daily dashboard."""
     return usage.daily_usage(load(spark, data_dir, "watch_log"))
 
 
 def contract_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that each customer watches, in order, and how much the favourite dominates."""
+    """The categories that each customer watches, in order, and how much the favourite dominates.
+
+    ``concentration`` is the sum of the squared shares: 1 for a single category, less for a wider taste.
+    """
     return usage.tastes(load(spark, data_dir, "watch_log"))
 
 
 def top_contracts_per_category(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
-    """The heaviest viewers of each category."""
+    """The heaviest viewers of each category, with their share of its watch time. Ties go by contract."""
     return usage.heaviest_viewers(load(spark, data_dir, "watch_log"), places)
 
 
@@ -34,71 +37,103 @@ def usage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_contract_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """A repeatable sample of the customers of each favourite category, for previews and control groups."""
+    """A repeatable sample of the customers of each favourite category, for previews and control groups.
+
+    Each category gives exactly its share, rounded up, so even the smallest is represented.
+    """
     total = row_sum(DEFAULT_MAPPING.columns).alias("sum_duration")
     customers = category_times(load(spark, data_dir, "watch_log")).select("contract", "most_watch", total)
     return stratified_sample(customers, "contract", "most_watch", one_in, seed)
 
 
 def rolling_active_contracts(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Daily and trailing seven-day active customers, with stickiness."""
+    """Exact daily and trailing seven-day active customers, and their ratio, the stickiness."""
     return audience.rolling_actives(load(spark, data_dir, "watch_log"), month)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the customers first seen in a week return in each later week."""
+    """How many of the customers first seen in a week return in each later week. Weeks start on Monday."""
     return audience.cohort_retention(load(spark, data_dir, "watch_log"))
 
 
 def last_day_activity(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """What each customer watched on their last active day, for win-back offers."""
+    """What each customer watched on their last active day, and how long ago that was, for win-back offers."""
     return audience.last_day(load(spark, data_dir, "watch_log"), month.day_after)
 
 
 def app_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which apps share an audience, as a basis for bundles and cross-promotion."""
+    """Which apps of the catalog share an audience, as a basis for bundles and cross-promotion.
+
+    A ``lift`` above 1 means that two apps have more users in common than chance would give them.
+    """
     return audience.affinity(load(spark, data_dir, "watch_log"), load(spark, data_dir, "app_catalog"))
 
 
 def daily_plan_headcount(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """Active subscribers per plan on each day of the month."""
+    """Active subscribers per plan at the start of each day of the month, from the version history."""
     return subscribers.plan_headcount(load(spark, data_dir, "contract_dim"), month)
 
 
 def usage_by_plan_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch time by the plan that each contract had on the day of viewing."""
+    """Watch time by the plan that each contract had on the day of viewing, not the one it has now.
+
+    Views without a version in force are reported under ``has_version`` false.
+    """
     return subscribers.usage_by_plan(load(spark, data_dir, "watch_log"), load(spark, data_dir, "contract_dim"))
 
 
 def area_plan_usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewers and watch time by area, plan and category, with all subtotals."""
+    """Viewers and watch time by current area, plan and category, with all subtotals, for dashboards.
+
+    ``rolled_up`` tells a subtotal from a value that is null; see ``usage_cube``.
+    """
     return subscribers.usage_cube(load(spark, data_dir, "watch_log"), load(spark, data_dir, "contract_dim"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """How customers moved between segments from their last stored profile to this month."""
-    return subscribers.segment_moves(load(spark, data_dir, "watch_log"), load(spark, data_dir, "profile_history"), month)
+    """How customers moved between segments from their last stored profile to this month.
+
+    Newcomers come from the segment ``none``, and customers who fell silent go to it.
+    """
+    profile_history = load(spark, data_dir, "profile_history")
+    return subscribers.segment_moves(load(spark, data_dir, "watch_log"), profile_history, month)
 
 
 def customer_360(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
     """One wide row per current subscriber: plan, boxes, this month's activity and how it has changed."""
-    tables = [load(spark, data_dir, name) for name in ("contract_dim", "devices", "watch_log", "profile_history")]
-    return subscribers.customer_overview(*tables, month)
+    return subscribers.customer_overview(
+        contracts=load(spark, data_dir, "contract_dim"),
+        devices=load(spark, data_dir, "devices"),
+        records=load(spark, data_dir, "watch_log"),
+        profile_history=load(spark, data_dir, "profile_history"),
+        window=month,
+    )
 
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts that share boxes, directly or through others, resolved into households."""
+    """Contracts that share boxes, directly or through others, resolved into households.
+
+    Every contract of the log gets its household's name, size and watch time. One that shares no box is a
+    household of its own.
+    """
     return households.households(load(spark, data_dir, "watch_log"))
 
 
 def hops_from_terminated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts tied to a terminated one through shared boxes: customers who may have left and come back."""
-    terminated = load(spark, data_dir, "contract_dim").where(F.col("is_current") & (F.col("status") == "terminated"))
+    """Contracts tied to a terminated one through shared boxes: customers who may have left and come back.
+
+    ``hops`` counts the shared boxes on the shortest way, and is 0 for the terminated contracts themselves.
+    """
+    is_terminated = F.col("is_current") & (F.col("status") == "terminated")
+    terminated = load(spark, data_dir, "contract_dim").where(is_terminated)
     return households.hops_from(load(spark, data_dir, "watch_log"), terminated)
 
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct viewers per category by day, week and month, from stored daily sketches."""
+    """Estimated distinct viewers per category by day, week and month, from stored daily sketches.
+
+    Daily counts of viewers cannot be added up, but their sketches can, without reading the log again.
+    """
     sketches = work_table(spark, "reach-sketches")
     sketches.save(estimates.daily_reach_sketches(load(spark, data_dir, "watch_log")))
     return estimates.reach_by_period(sketches.read())
@@ -110,10 +145,10 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts and boxes that dominate the log, placeholders included."""
+    """The contracts and boxes that fill 0.2 percent of the log or more, placeholders included."""
     return estimates.heavy_keys(load(spark, data_dir, "watch_log"), ["contract", "mac"])
 
 
 def approx_returning_audience(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """For every pair of days in the month, an estimate of how many customers watched on both."""
+    """For every pair of days in the month, an estimate of how many customers were active on both."""
     return estimates.returning_audience(load(spark, data_dir, "watch_log"), month)

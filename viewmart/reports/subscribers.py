@@ -47,9 +47,11 @@ def usage_by_plan(records: DataFrame, contracts: DataFrame, mapping: AppMapping
         .groupBy(F.col("contract").alias("holder"), "first_day", "last_day")
         .agg(F.max(F.struct("effective_time", "plan_code")).alias("version"))
     )
-    applies = (F.col("contract") == F.col("holder")) & F.col("log_date").between(F.col("first_day"), F.col("last_day"))
-    attributed = daily.join(spans, applies, "left").groupBy(*daily.columns).agg(F.max("version").alias("version"))
-    return attributed.groupBy(F.col("version").isNotNull().alias("has_version"), "version.plan_code", "category").agg(
+    is_in_force = F.col("log_date").between(F.col("first_day"), F.col("last_day"))
+    candidates = daily.join(spans, (F.col("contract") == F.col("holder")) & is_in_force, "left")
+    attributed = candidates.groupBy(*daily.columns).agg(F.max("version").alias("version"))
+    has_version = F.col("version").isNotNull().alias("has_version")
+    return attributed.groupBy(has_version, "version.plan_code", "category").agg(
         F.sum("views").alias("view_count"),
         F.count_distinct("contract").alias("contracts"),
         F.sum("seconds").alias("watch_seconds"),
@@ -63,10 +65,13 @@ def usage_cube(records: DataFrame, contracts: DataFrame, mapping: AppMapping = D
     one area and one plan, so its viewer counts simply add up over those, and only the small table of cells
     is cubed.
     """
-    totals = [F.count("*").alias("views"), F.sum("total_duration").alias("seconds")]
-    per_contract = views(records, mapping).groupingSets([["contract", "category"], ["contract"]], "contract", "category")
+    per_contract = (
+        views(records, mapping)
+        .groupingSets([["contract", "category"], ["contract"]], "contract", "category")
+        .agg(F.count("*").alias("views"), F.sum("total_duration").alias("seconds"))
+    )
     cells = (
-        with_subscription(per_contract.agg(*totals), contracts, "area", "plan_code")
+        with_subscription(per_contract, contracts, "area", "plan_code")
         .groupBy("area", "plan_code", "category")
         .agg(F.sum("views").alias("views"), F.count("*").alias("viewers"), F.sum("seconds").alias("seconds"))
     )
@@ -105,9 +110,11 @@ def customer_overview(
     All four tables are aggregated by contract, so the joins reuse that partitioning.
     """
     since = F.min("effective_time").alias("customer_since")
-    subscribers = greatest_per_key(contracts.drop("end_time"), ["contract"], ["is_current", *CONTRACTS.precedence], since)
+    current_first = ["is_current", *CONTRACTS.precedence]
+    subscribers = greatest_per_key(contracts.drop("end_time"), ["contract"], current_first, since)
     boxes = devices.groupBy("contract").agg(F.count("*").alias("boxes"))
-    viewing = rfm.measures_within(views(records, mapping), window, window.day_after, F.max("log_date").alias("last_date"))
+    last_date = F.max("log_date").alias("last_date")
+    viewing = rfm.measures_within(views(records, mapping), window, window.day_after, last_date)
     totals = profile_history.select("contract", "effective_time", row_sum(mapping.columns).alias("previous_seconds"))
     previous = greatest_per_key(totals, ["contract"], ["effective_time"]).drop("effective_time")
 

@@ -10,6 +10,7 @@ from viewmart.functions.values import row_sum
 from viewmart.operators.ordering import with_position
 from viewmart.operators.quantiles import exact_quantiles, interpolated
 from viewmart.plans.silver import category_times, dated_views, is_watching, views
+from viewmart.workspace import materialize
 
 
 def daily_usage(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -20,10 +21,10 @@ def daily_usage(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> Da
         F.count_distinct("contract").alias("contracts"),
         F.sum("total_duration").alias("watch_seconds"),
     )
-    medians = exact_quantiles(watched, "total_duration", {"median": Fraction(1, 2)}, keys)
+    middles = exact_quantiles(watched, "total_duration", {"median": Fraction(1, 2)}, keys)
+    medians = materialize(middles.select(*keys, interpolated("median").alias("median_seconds")))
     day_share = F.col("watch_seconds") / F.sum("watch_seconds").over(Window.partitionBy("log_date"))
-    usage = totals.join(medians.select(*keys, interpolated("median").alias("median_seconds")), keys)
-    return usage.withColumn("day_share", day_share)
+    return totals.join(medians, keys).withColumn("day_share", day_share)
 
 
 def tastes(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:

@@ -1,5 +1,9 @@
 """Spark sessions for the jobs, on a cluster or on one machine."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied unless the deployment has set the key itself.
@@ -7,6 +11,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond this many sketches in a task Spark sorts the task's input. A month has 150, and the default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Streams keep state for every contract, which would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,11 +35,27 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression dominates the planning of short jobs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job compiles more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark's defaults assume remote storage. A local disk lists and opens files at almost no cost.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        "spark.sql.files.openCostInBytes": "512k",
     }
     builder = SparkSession.builder.appName("viewmart").master(f"local[{cores}]")
     return _with_defaults(builder.config(map=local | (settings or {})).getOrCreate())
 
 
+def run_side_by_side(spark: SparkSession, job: Callable, items: Iterable, at_once: int) -> None:
+    """Call ``job`` for each item, ``at_once`` at a time, for Spark jobs too small to fill the cluster alone.
+
+    The jobs keep the caller's job group and scheduler pool. All are tried before the first failure is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    for run in runs:
+        run.result()
+
+
 def _with_defaults(spark: SparkSession) -> SparkSession:
     deployed = spark.sparkContext.getConf()
     for key, value in _SQL_DEFAULTS.items():

@@ -1,0 +1,112 @@
+"""Sets of Parquet folders that are read as one, and the ways to split rows into them."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# A keyed change rewrites whole buckets, so give large tables more: about one for each gigabyte.
+DEFAULT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows are split into folders: not at all, by a column's value, or into buckets by its hash."""
+
+    column: str | None = None
+    buckets: int | None = None
+
+    @property
+    def folder_column(self) -> str | None:
+        """The column that Spark names the folders after."""
+        return "key_bucket" if self.buckets else self.column
+
+    def partition(self) -> Column:
+        """The partition that a row belongs to. An unsplit table is one partition, null."""
+        if self.buckets:
+            return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
+        return F.col(self.column) if self.column else F.lit(None).cast("int")
+
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` for writing: a small partition becomes one file, a large one is split over tasks.
+
+        Without this every task writes a file for each partition that it has rows of. That is the cheaper way
+        where the partitions are few or the rows lie together already.
+        """
+        if self.column is None:
+            return rows.hint("rebalance")
+        return rows.withColumn("_partition", self.partition()).hint("rebalance", "_partition").drop("_partition")
+
+
+@dataclass(frozen=True)
+class FileSet:
+    """Parquet folders that never change. ``folders`` lists them by ``folder_value``, relative to ``root``."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    layout: Layout
+    folders: Mapping[str, Sequence[str]]
+
+    def only(self, partitions: Iterable) -> "FileSet":
+        """The folders of the given partitions."""
+        wanted = set(map(folder_value, partitions))
+        return replace(self, folders={value: names for value, names in self.folders.items() if value in wanted})
+
+    def without(self, partitions: Iterable) -> "FileSet":
+        """The folders of all other partitions."""
+        dropped = set(map(folder_value, partitions))
+        return replace(self, folders={value: names for value, names in self.folders.items() if value not in dropped})
+
+    def plus(self, other: "FileSet") -> "FileSet":
+        """The folders of both sets."""
+        added = {value: [*self.folders.get(value, []), *names] for value, names in other.folders.items()}
+        return replace(self, folders={**self.folders, **added})
+
+    def select(self, columns: Sequence[str]) -> "FileSet":
+        """The same folders, of whose files only ``columns`` are read."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
+    def paths(self) -> list[str]:
+        """The full path of every folder."""
+        return [f"{self.root}/{name}" for value in sorted(self.folders) for name in self.folders[value]]
+
+    def rows(self) -> DataFrame:
+        """The rows of all files."""
+        return self._scan().select(*self.schema.names)
+
+    def rows_with_files(self) -> DataFrame:
+        """``rows``, each with the ``file_path`` and ``file_size`` of its file."""
+        return self._scan().select(*self.schema.names, "_metadata.file_path", "_metadata.file_size")
+
+    def files(self) -> DataFrame:
+        """``partition``, ``file_path`` and ``file_size`` of every data file, without opening any."""
+        if not self.folders:
+            return empty_frame(self.spark, "partition int, file_path string, file_size bigint")
+        partition = Layout(self.layout.folder_column).partition()
+        listing = self.spark.read.load(self.paths(), format="binaryFile", basePath=self.root)
+        return listing.select(partition, "path", "length").toDF("partition", "file_path", "file_size")
+
+    def _scan(self) -> DataFrame:
+        if not self.folders:
+            no_file = F.lit(None).cast("struct<file_path: string, file_size: bigint>")
+            return empty_frame(self.spark, self.schema).withColumn("_metadata", no_file)
+        return self.spark.read.load(self.paths(), format="parquet", schema=self.schema, basePath=self.root)
+
+
+def folder_value(partition) -> str:
+    """A date, integer, boolean or null as Spark spells it in the name of a partition folder."""
+    return "__HIVE_DEFAULT_PARTITION__" if partition is None else str(partition).lower()
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer drops from joins and unions."""
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in as_struct(schema)]
+    return spark.range(0).select(*columns).limit(0)

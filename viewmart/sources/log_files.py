@@ -3,26 +3,31 @@
 Files are read as text and parsed afterwards (see ``plans.bronze``), because Spark's JSON reader accepts
 arrays and trailing text on a line, which have to be quarantined. ``file_path`` is relative to the log
 folder, so digits in the folder's own name are never taken for a date. A filter on it, such as
-``lines_dated``, is decided on the file listing, and the other files are not opened.
+``lines_dated``, is decided on the file listing, and the other files are not opened. As everywhere in Spark,
+files and folders whose names start with ``_`` or ``.`` are passed over, which suits unfinished uploads.
 """
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, NewType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import DateWindow, day_file_name, file_date
+from viewmart.functions.dates import DAY_FORMAT, DateWindow, date_digits, day_file_name
+from viewmart.sources.file_sets import empty_frame
 from viewmart.sources.storage import Storage
-from viewmart.sources.table import empty_frame
 
 log = logging.getLogger(__name__)
 
+Lines = NewType("Lines", DataFrame)
+
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 class DayFiles(NamedTuple):
+    """The lines of the day files that exist, and the names of those that do not."""
+
     lines: DataFrame
     missing: list[str]
 
@@ -56,9 +61,9 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _with_relative_path(reader.load(storage.folder), storage)
 
 
-def lines_dated(lines: DataFrame, window: DateWindow, keep_undated: bool = False) -> DataFrame:
-    """The lines of the files dated within ``window``, and optionally of files without a date."""
-    return lines.where(F.coalesce(window.contains(file_date("file_path")), F.lit(keep_undated)))
+def lines_dated(lines: DataFrame, window: DateWindow) -> DataFrame:
+    """The lines of the files dated within ``window``."""
+    return lines.where(date_digits("file_path").isin([day.strftime(DAY_FORMAT) for day in window]))
 
 
 def _with_relative_path(text: DataFrame, storage: Storage) -> DataFrame:

@@ -4,6 +4,8 @@ They go through the session's Hadoop configuration, so local, ``hdfs://`` and ``
 and endpoints and credentials stay in the deployment's settings.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -65,6 +67,16 @@ class Storage:
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new subfolder that is removed, with what it holds, at the end of the block."""
+        folder = self._hadoop_path(f"viewmart-{uuid4().hex}")
+        self._fs.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)
+
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
 

@@ -1,7 +1,7 @@
 """Parquet tables that change all at once.
 
 Spark's own overwrite deletes the old files before the new ones are complete, and cannot read the folder
-that it replaces. So every write here goes to a new folder, and then a small list of the folders in force
+that it replaces. So Spark writes every change to a new folder, and then a small list of the folders in force
 is published. A job that stops at any point leaves the old table or the new one::
 
     <table>/_data/write=<id>/[<partition>=<value>/]part-*.parquet
@@ -11,26 +11,22 @@ One process writes to a table at a time. Nothing is deleted; ``unused_folders``
 """
 
 import json
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
 
+from viewmart.sources.file_sets import FileSet, Layout, as_struct, folder_value
 from viewmart.sources.storage import Storage
 
 SAVE_MODES = ("append", "error", "ignore", "overwrite")
 
-# A keyed change rewrites whole buckets, so give large tables more: about one for each gigabyte.
-DEFAULT_BUCKETS = 8
-
 # Types whose values come back unchanged from a folder name.
-_PARTITION_TYPES = (T.BooleanType, T.DateType, T.IntegralType)
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_TYPES = (BooleanType, DateType, IntegralType)
 
 
 class TableExistsError(RuntimeError):
@@ -44,38 +40,18 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How rows are split into folders: not at all, by a column's value, or into buckets by its hash."""
-
-    column: str | None = None
-    buckets: int | None = None
-
-    @property
-    def folder_column(self) -> str | None:
-        return "key_bucket" if self.buckets else self.column
-
-    def partition(self) -> Column:
-        """The partition that a row belongs to. An unsplit table is one partition, null."""
-        if self.buckets:
-            return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
-        return F.col(self.column) if self.column else F.lit(None).cast("int")
-
+class _Version(NamedTuple):
+    number: int
+    content: FileSet | None
+    last_batches: dict[str, int]
 
-@dataclass
-class _Version:
-    schema: dict
-    layout: dict
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
 
 
 class Table:
     """A stored table at ``path``, which need not exist yet."""
 
-    FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._storage = Storage(spark, path)
@@ -85,33 +61,25 @@ class Table:
     def exists(self) -> bool:
         return self._storage.last_name("_versions/*.json") is not None
 
+    def content(self) -> FileSet:
+        """The files in force now. Later writes do not affect them."""
+        content = self._newest().content
+        if content is None:
+            raise FileNotFoundError(f"No stored table at {self.path}")
+        return content
+
     @property
     def layout(self) -> Layout:
-        return Layout(**self._current().layout)
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or of the given ones. Later writes do not affect them."""
-        return self._scan(partitions)
-
-    def read_with_files(self, partitions: Collection | None = None) -> DataFrame:
-        """``read``, with each row's ``file_path``, ``file_size`` and ``row_index`` in that file."""
-        return self._scan(partitions, **self.FILE_COLUMNS)
-
-    def files(self) -> DataFrame:
-        """``partition``, ``file_path`` and ``file_size`` of every data file, without opening any."""
-        version = self._current()
-        if not version.folders:
-            return empty_frame(self.spark, "partition int, file_path string, file_size bigint")
-        column = Layout(**version.layout).folder_column
-        return self._reader("binaryFile").load(self._paths(version)).select(
-            (F.col(column) if column else F.lit(None).cast("int")).alias("partition"),
-            F.col("path").alias("file_path"),
-            F.col("length").alias("file_size"),
-        )
+        return self.content().layout
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows as of now, of all partitions or of the given ones."""
+        content = self.content()
+        return (content if partitions is None else content.only(partitions)).rows()
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return self._paths(self._current())
+        return self.content().paths()
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no reader or writer is at work."""
@@ -123,137 +91,90 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions of this table that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.layout.partition()).distinct().collect()]
+        return [partition for (partition,) in rows.select(self.layout.partition()).distinct().collect()]
 
-    def has_batch(self, batch: Batch) -> bool:
-        return _holds(self._newest(), batch)
-
-    def create_if_absent(self, schema: T.StructType | str, layout: Layout | None = None) -> None:
+    def create_if_absent(self, schema: StructType | str, layout: Layout | None = None) -> None:
         """Make an empty table, unless there is one."""
-        if not self.exists():
-            self._publish(self._first_version(_as_struct(schema), layout or Layout()))
+        self.save(self._file_set(as_struct(schema), layout or Layout(), {}), "ignore")
 
     def save(
-        self, rows: DataFrame, mode: str = "append", layout: Layout | None = None, batch: Batch | None = None
+        self, rows: DataFrame | FileSet, mode: str = "append", layout: Layout | None = None, batch: Batch | None = None
     ) -> None:
-        """Store ``rows``. If the table exists, ``mode`` decides, as in ``DataFrameWriter.mode``.
+        """Store rows, or a ``draft``. If the table exists, ``mode`` decides, as in ``DataFrameWriter.mode``.
 
         ``layout`` applies when the table is made or overwritten; without one it keeps what it has.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
-        old = self._newest()
-        if old is None:
-            self._write(rows, self._first_version(rows.schema, layout or Layout()), batch)
-        elif mode == "error":
-            raise TableExistsError(self.path)
+        if mode == "overwrite" or not self.exists():
+            self._refuse_foreign_files()
+            self._publish(rows if isinstance(rows, FileSet) else self.draft(rows, layout), None, batch)
         elif mode == "append":
             self.replace_partitions(rows, [], batch)
-        elif mode == "overwrite" and not _holds(old, batch):
-            shape = asdict(layout) if layout else old.layout
-            self._write(rows, _Version(rows.schema.jsonValue(), shape, old.number, {}, old.batches), batch)
+        elif mode == "error":
+            raise TableExistsError(self.path)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> None:
-        """In one step, empty the given partitions and add ``rows`` wherever they belong.
+    def replace_partitions(self, rows: DataFrame | FileSet, partitions: Iterable, batch: Batch | None = None) -> None:
+        """In one step, empty the given partitions and add rows, or a ``draft``, wherever they belong.
 
         Threads may share a ``Table`` to replace different partitions side by side.
         """
-        version = self._current()
-        if _holds(version, batch):
-            return
-        stored, offered = _types(T.StructType.fromJson(version.schema)), _types(rows.schema)
-        if stored != offered:
-            raise ValueError(f"{self.path} has the columns {stored}, but was offered {offered}")
-        written = self._write_files(rows, Layout(**version.layout))
-        with self._publishing:
-            version = self._current()
-            for partition in partitions:
-                version.folders.pop(_folder_value(partition), None)
-            self._publish(version, written, batch)
-
-    def _first_version(self, schema: T.StructType, layout: Layout) -> _Version:
-        if self._storage.last_name("[!_.]*"):
-            raise FileExistsError(f"{self.path} holds files that are not a stored table")
-        return _Version(schema.jsonValue(), asdict(layout))
-
-    def _write(self, rows: DataFrame, version: _Version, batch: Batch | None) -> None:
-        self._publish(version, self._write_files(rows, Layout(**version.layout)), batch)
-
-    def _write_files(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
-        """Write ``rows`` as they are spread over tasks. Returns the new folder of each partition."""
+        stored = self.content()
+        if _types(rows.schema) != _types(stored.schema):
+            raise ValueError(f"{self.path} has the columns {_types(stored.schema)}, not {_types(rows.schema)}")
+        draft = rows if isinstance(rows, FileSet) else self.draft(rows, stored.layout)
+        if draft.layout != stored.layout:
+            raise ValueError(f"{self.path} has {stored.layout}, not {draft.layout}")
+        self._publish(draft, partitions, batch)
+
+    def draft(self, rows: DataFrame, layout: Layout | None = None) -> FileSet:
+        """Write ``rows``, as they are spread over tasks, without putting them in force.
+
+        The files can be inspected, and then be handed to ``save`` or ``replace_partitions``.
+        """
+        self._refuse_foreign_files()
+        layout = layout or (self.layout if self.exists() else Layout())
         name, column = f"write=w{uuid4().hex}", layout.folder_column
-        path = self._storage.path(f"_data/{name}")
-        if column is None:
-            rows.write.parquet(path, compression="zstd")
-            return {_NULL_FOLDER: name}
-        if layout.buckets:
-            rows = rows.withColumn(column, layout.partition())
-        if not isinstance(rows.schema[column].dataType, _PARTITION_TYPES):
+        labelled = rows.withColumn(column, layout.partition()) if layout.buckets else rows
+        if column and not isinstance(labelled.schema[column].dataType, _PARTITION_TYPES):
             raise TypeError(f"Partition by a date, integer or boolean column, or bucket by {column!r}")
-        rows.write.parquet(path, partitionBy=column, compression="zstd")
-        parts = self._storage.names(f"_data/{name}/{column}=*")
-        return {part.removeprefix(f"{column}="): f"{name}/{part}" for part in parts}
+        labelled.write.parquet(self._storage.path(f"_data/{name}"), partitionBy=column, compression="zstd")
 
-    def _publish(self, version: _Version, written: dict | None = None, batch: Batch | None = None) -> None:
-        for partition, folder in (written or {}).items():
-            version.folders.setdefault(partition, []).append(folder)
-        if batch:
-            version.batches[batch.stream] = batch.number
-        version.number += 1
-        self._storage.create(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)).encode())
+        if column is None:
+            return self._file_set(rows.schema, layout, {folder_value(None): [name]})
+        parts = self._storage.names(f"_data/{name}/{column}=*")
+        return self._file_set(rows.schema, layout, {part.split("=")[1]: [f"{name}/{part}"] for part in parts})
 
-    def _newest(self) -> _Version | None:
+    def _publish(self, draft: FileSet, replaced: Iterable | None, batch: Batch | None) -> None:
+        """Put ``draft`` in the place of the ``replaced`` partitions, or of the whole table if that is ``None``."""
+        with self._publishing:
+            old = self._newest()
+            if old.holds(batch):
+                return
+            content = draft if replaced is None else old.content.without(replaced).plus(draft)
+            record = {
+                "schema": content.schema.jsonValue(),
+                "layout": asdict(content.layout),
+                "folders": content.folders,
+                "batches": old.last_batches | ({batch.stream: batch.number} if batch else {}),
+            }
+            self._storage.create(f"_versions/{old.number + 1:010d}.json", json.dumps(record).encode())
+
+    def _newest(self) -> _Version:
         name = self._storage.last_name("_versions/*.json")
-        return _Version(**json.loads(self._storage.read_text(f"_versions/{name}"))) if name else None
-
-    def _current(self) -> _Version:
-        version = self._newest()
-        if version is None:
-            raise FileNotFoundError(f"No stored table at {self.path}")
-        return version
-
-    def _paths(self, version: _Version, partitions: Collection | None = None) -> list[str]:
-        wanted = version.folders if partitions is None else {_folder_value(value) for value in partitions}
-        names = [name for partition in sorted(wanted) for name in version.folders.get(partition, [])]
-        return [self._storage.path(f"_data/{name}") for name in names]
-
-    def _reader(self, file_format: str):
-        return self.spark.read.format(file_format).option("basePath", self._storage.path("_data"))
+        if name is None:
+            return _Version(0, None, {})
+        record = json.loads(self._storage.read_text(f"_versions/{name}"))
+        content = self._file_set(StructType.fromJson(record["schema"]), Layout(**record["layout"]), record["folders"])
+        return _Version(int(name.removesuffix(".json")), content, record["batches"])
 
-    def _scan(self, partitions: Collection | None, **metadata: str) -> DataFrame:
-        version = self._current()
-        schema, paths = T.StructType.fromJson(version.schema), self._paths(version, partitions)
-        if not paths:
-            blanks = [F.lit(None).cast(kind).alias(name) for name, kind in metadata.items()]
-            return empty_frame(self.spark, schema).select("*", *blanks)
-        rows = self._reader("parquet").schema(schema).load(paths)
-        return rows.select(*schema.names, *[f"_metadata.{name}" for name in metadata])
+    def _file_set(self, schema: StructType, layout: Layout, folders: dict[str, list[str]]) -> FileSet:
+        return FileSet(self.spark, self._storage.path("_data"), schema, layout, folders)
 
-
-def balanced(rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """Regroup ``rows`` for writing: a small partition becomes one file, a large one is split over tasks."""
-    if layout is None or layout.column is None:
-        return rows.hint("rebalance")
-    return rows.withColumn("_partition", layout.partition()).hint("rebalance", "_partition").drop("_partition")
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer drops from joins and unions."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in _as_struct(schema)]
-    return spark.range(0).select(*columns).limit(0)
-
-
-def _as_struct(schema: T.StructType | str) -> T.StructType:
-    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def _refuse_foreign_files(self) -> None:
+        if self._storage.last_name("[!_.]*") and not self.exists():
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
 
 
-def _types(schema: T.StructType) -> dict[str, str]:
+def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _folder_value(partition) -> str:
-    return _NULL_FOLDER if partition is None else str(partition).lower()
-
-
-def _holds(version: _Version | None, batch: Batch | None) -> bool:
-    return bool(version and batch) and version.batches.get(batch.stream, -1) >= batch.number

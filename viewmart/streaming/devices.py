@@ -1,6 +1,7 @@
 """Streams of the box register's change feed, which may repeat changes and deliver them out of order."""
 
-from datetime import date, timedelta
+from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +9,38 @@ from pyspark.sql import functions as F
 from viewmart.functions.values import box_address, is_real_box
 from viewmart.operators.merge import KeyRewrite
 from viewmart.operators.skew import lookup_join
-from viewmart.plans.devices import BOX_COLUMNS, device_versions, latest_states, snapshot_states, states_after
-from viewmart.sources.table import DEFAULT_BUCKETS, Batch, Layout, Table, balanced
+from viewmart.plans import devices
+from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
+from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
-from viewmart.workspace import cached
+from viewmart.workspace import materialize
 
+_ACTIVATION_SCHEMA = "lsn bigint, device_id bigint, first_view_date date, row_count bigint, watch_seconds bigint"
+_BY_WEEK = Layout("week")
 
-def mirror_register(changes: Stream, snapshot: DataFrame, mirror: Table, run: Run, buckets: int = DEFAULT_BUCKETS) -> None:
+
+def mirror_register(
+    changes: Stream, snapshot: DataFrame, mirror: Table, run: Run, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Keep a copy of the register, loaded from ``snapshot`` on the first run. Read it with ``present_devices``.
 
     Each row keeps the log position that it reflects, and deleted boxes stay as markers, so that a late
     older change can neither undo a newer one nor bring a box back.
     """
     layout = Layout("device_id", buckets)
-    mirror.save(balanced(snapshot_states(snapshot), layout), "ignore", layout)
+    mirror.save(layout.regroup(devices.snapshot_states(snapshot)), "ignore", layout)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        boxes = KeyRewrite(mirror, rows)
-        states = boxes.stored_rows().unionByName(states_after(rows))
-        boxes.replace_with(latest_states(states).drop("change_count"), batch)
+        arrived = materialize(devices.states_after(rows))
+        boxes = KeyRewrite(mirror, arrived)
+        boxes.replace_with(devices.latest_states(boxes.stored_rows().unionByName(arrived)), batch)
 
     run.each_batch(changes, merge)
 
 
 def present_devices(mirror: Table) -> DataFrame:
     """The boxes that exist according to a table kept by ``mirror_register``."""
-    return mirror.read().where(~F.col("is_deleted")).select("device_id", *BOX_COLUMNS)
+    return mirror.read().where(~F.col("is_deleted")).select("device_id", *devices.BOX_COLUMNS)
 
 
 def track_device_history(
@@ -47,38 +54,31 @@ def track_device_history(
 ) -> None:
     """Keep a Type 2 history of the register, starting from a snapshot taken at 00:00 of ``snapshot_date``.
 
-    A change that seemed to change nothing can matter once an earlier one turns up. So all changes are kept
+    A change that seemed to change nothing can matter once an earlier one turns up. So all states are kept
     in ``journal``, and the versions of each box that a micro-batch touches are derived anew from it.
     """
     layout = Layout("device_id", buckets)
-    first_states = snapshot_states(snapshot, snapshot_date)
-    if not history.exists():
-        history.save(balanced(device_versions(first_states), layout), "error", layout)
+    journal.save(layout.regroup(devices.snapshot_states(snapshot, snapshot_date)), "ignore", layout)
+    history.save(layout.regroup(devices.snapshot_versions(snapshot, snapshot_date)), "ignore", layout)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        journal.save(balanced(states_after(rows), layout), "append", layout, batch)
-        boxes = KeyRewrite(history, rows)
-        from_snapshot = snapshot_states(boxes.stored_rows().where(F.col("start_lsn").isNull()), snapshot_date)
-        from_feed = KeyRewrite(journal, rows).stored_rows().distinct()
-        boxes.replace_with(device_versions(from_snapshot.unionByName(from_feed)), batch)
+        arrived = journal.draft(journal.layout.regroup(devices.states_after(rows)))
+        journal.save(arrived, batch=batch)
+        touched = arrived.rows()
+        states = KeyRewrite(journal, touched).stored_rows()
+        KeyRewrite(history, touched).replace_with(devices.device_versions(states), batch)
 
     run.each_batch(changes, update)
 
 
 def track_activations(
-    changes: Stream,
-    records: Stream,
-    activations: Table,
-    events: Table,
-    run: Run,
-    days: int = 7,
-    buckets: int = DEFAULT_BUCKETS,
+    changes: Stream, records: Stream, activations: Table, events: Table, run: Run, days: int = 7
 ) -> None:
     """Keep the viewing of each newly registered box in its first ``days``, whichever stream is ahead.
 
     Without a watermark, Spark's stream-stream join would hold every log row in its state for good. Instead
-    ``events`` keeps the registrations and one total per box and day, by week, and each micro-batch joins
-    the two again for the boxes and weeks that it touches.
+    ``events`` keeps the registrations and one total per box and day. Both tables are partitioned by a
+    ``week`` number, and each micro-batch joins the two kinds of events again for the weeks that it affects.
     """
     registrations = changes.where(F.col("op") == "c").select(
         box_address("new_row.mac").alias("mac"), F.col("changed_at").cast("date").alias("day"), "lsn", "device_id"
@@ -86,34 +86,40 @@ def track_activations(
     viewing = records.where(F.col("log_date").isNotNull() & (F.col("total_duration") > 0)).select(
         box_address().alias("mac"), F.col("log_date").alias("day"), "total_duration"
     )
-    both = registrations.unionByName(viewing, allowMissingColumns=True).where(is_real_box())
-    by_week = Layout("week")
-    activations.create_if_absent(
-        "lsn bigint, device_id bigint, first_view_date date, row_count bigint, watch_seconds bigint",
-        Layout("lsn", buckets),
-    )
+    activations.create_if_absent(f"{_ACTIVATION_SCHEMA}, week bigint", _BY_WEEK)
+    weeks_reached = range(ceil((days - 1) / 7) + 1)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        totals = rows.groupBy("mac", "day", F.trunc("day", "week").alias("week"), "lsn", "device_id")
-        totals = totals.agg(F.count("*").alias("rows"), F.sum("total_duration").alias("seconds"))
-        events.save(balanced(totals, by_week), "append", by_week, batch)
-
-        touched = {day for (day,) in rows.select("day").distinct().collect()}
-        registered = {day - timedelta(back) for day in touched for back in range(days)}
-        watched = {day + timedelta(ahead) for day in registered for ahead in range(days)}
-        weeks = events.read({day - timedelta(day.weekday()) for day in watched})
-        known = lookup_join(weeks, rows.select("mac").distinct(), ["mac"], "left_semi")
-        affected = known.where(F.col("lsn").isNotNull() & F.col("day").isin(sorted(registered)))
-        with cached(_first_days(affected, known.where(F.col("lsn").isNull()), days)) as found:
-            KeyRewrite(activations, found).replace_with(found, batch)
-
-    run.each_batch(both, update)
-
-
-def _first_days(registrations: DataFrame, viewing: DataFrame, days: int) -> DataFrame:
-    daily = viewing.groupBy("mac", "day").agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
-    first_days = F.explode(F.sequence("day", F.date_add("day", days - 1)))
-    waiting = registrations.select("lsn", "device_id", "mac", "day").distinct().withColumn("day", first_days)
-    return lookup_join(waiting, daily, ["mac", "day"]).groupBy("lsn", "device_id").agg(
-        F.min("day").alias("first_view_date"), F.sum("rows").alias("row_count"), F.sum("seconds").alias("watch_seconds")
+        totals = rows.groupBy("mac", "day", "lsn", "device_id").agg(
+            F.count("*").alias("rows"), F.sum("total_duration").alias("seconds")
+        )
+        arrived = events.draft(totals.withColumn("week", F.floor(F.unix_date("day") / 7)), _BY_WEEK)
+        events.save(arrived, batch=batch)
+
+        affected = {week - step for week in events.partitions_of(arrived.rows()) for step in weeks_reached}
+        watched = {week + step for week in affected for step in weeks_reached}
+        activations.replace_partitions(_first_days(events.read(affected), events.read(watched), days), affected)
+
+    run.each_batch(registrations.where(is_real_box()).unionByName(viewing, allowMissingColumns=True), update)
+
+
+def _first_days(registration_events: DataFrame, viewing_events: DataFrame, days: int) -> DataFrame:
+    """Each registration with the totals of its box over its first ``days``, if there are any."""
+    is_registration = F.col("lsn").isNotNull()
+    registrations = registration_events.where(is_registration).drop("rows", "seconds").distinct()
+    new_boxes = registrations.select("mac").distinct()
+    daily = (
+        lookup_join(viewing_events.where(~is_registration), new_boxes, ["mac"], "left_semi")
+        .groupBy("mac", "day")
+        .agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
+    )
+    waiting = registrations.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    return (
+        lookup_join(waiting, materialize(daily), ["mac", "day"])
+        .groupBy("lsn", "device_id", "week")
+        .agg(
+            F.min("day").alias("first_view_date"),
+            F.sum("rows").alias("row_count"),
+            F.sum("seconds").alias("watch_seconds"),
+        )
     )

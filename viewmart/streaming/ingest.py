@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import file_date
-from viewmart.plans.bronze import BY_DATE, accepted_records, parse_lines, rejected_lines
+from viewmart.jobs.ingest import land
+from viewmart.plans.bronze import BY_DATE
+from viewmart.sources.extracts import BRONZE_SCHEMA
 from viewmart.sources.log_files import stream_lines
-from viewmart.sources.table import Batch, Table, balanced
+from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
 
+# A backlog is taken a terabyte at a time, so that a failure repeats no more than that.
+BATCH_BYTES = 2**40
 
-def ingest_log_files(log_folder: str, bronze: Table, quarantine: Table, run: Run, batch_bytes: int = 2**40) -> None:
+
+def ingest_log_files(
+    log_folder: str, bronze: Table, quarantine: Table, run: Run, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Append the records of each new file under a folder to bronze, and its bad lines to the quarantine, once."""
-    lines = parse_lines(stream_lines(bronze.spark, log_folder, maxBytesPerTrigger=str(batch_bytes)))
-    bronze.create_if_absent(accepted_records(lines).schema, BY_DATE)
+    bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
 
-    def append(parsed: DataFrame, batch: Batch) -> None:
-        quarantine.save(balanced(rejected_lines(parsed)), batch=batch)
-        bronze.save(balanced(accepted_records(parsed), BY_DATE), batch=batch)
+    def append(lines: DataFrame, batch: Batch) -> None:
+        landing = land(lines, bronze)
+        quarantine.save(landing.rejected, batch=batch)
+        bronze.save(landing.records, batch=batch)
 
-    run.each_batch(lines, append)
+    run.each_batch(stream_lines(bronze.spark, log_folder, maxBytesPerTrigger=str(batch_bytes)), append)
 
 
 def keep_distinct_records(records: Stream, distinct: Table, run: Run) -> None:
@@ -29,23 +36,26 @@ def keep_distinct_records(records: Stream, distinct: Table, run: Run) -> None:
     would hold the whole log in the state store, and send all copies of a record to one task.
     """
     distinct.create_if_absent(records.schema, BY_DATE)
-    record = F.struct(*records.columns).alias("record")
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        seen = distinct.read(distinct.partitions_of(rows)).select(record)
-        unseen = rows.select(record).distinct().join(seen, "record", "left_anti")
-        distinct.save(balanced(unseen.select("record.*"), BY_DATE), batch=batch)
+        seen = distinct.read(distinct.partitions_of(rows))
+        both = seen.withColumn("is_seen", F.lit(True)).unionByName(rows.withColumn("is_seen", F.lit(False)))
+        compared = both.groupBy(*rows.columns).agg(F.bool_or("is_seen").alias("is_seen"))
+        distinct.save(BY_DATE.regroup(compared.where(~F.col("is_seen")).drop("is_seen")), batch=batch)
 
     run.each_batch(records, append_unseen)
 
 
 def monitor_resends(resends: Stream, hourly: Table, run: Run, allowed_days: int = 2) -> None:
-    """Keep, per hour of arrival, the number of resends, of undated and of late ones, and the greatest lag."""
-    lags = resends.select("arrived_at", F.datediff(F.col("arrived_at").cast("date"), file_date("file_path")).alias("lag"))
+    """Keep, per hour of arrival, the number of resends, of undated and of late ones, and the greatest lag.
+
+    A resend's lag is the days from the date of its file to its arrival. It is late beyond ``allowed_days``.
+    """
+    lags = resends.withColumn("lag", F.datediff(F.col("arrived_at").cast("date"), file_date("file_path")))
     hours = lags.groupBy(F.window("arrived_at", "1 hour")["start"].alias("hour_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("lag").isNull()).alias("undated_rows"),
         F.count_if(F.col("lag") > allowed_days).alias("late_rows"),
         F.max("lag").alias("max_lag_days"),
     )
-    run.each_batch(hours, lambda rows, _: hourly.save(balanced(rows), "overwrite"), "complete")
+    run.each_batch(hours, lambda rows, _: hourly.save(rows, "overwrite"), "complete")

@@ -1,4 +1,8 @@
-"""Named queries that replay a data folder's tables as streams into working tables, and return the outcome."""
+"""Named queries that replay a data folder's tables as streams into working tables, and return the outcome.
+
+The outcome is the same however the input is cut into micro-batches. To keep real tables up to date, call
+the stream itself, which each docstring names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,56 +15,80 @@ from viewmart.workspace import work_folder, work_table
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the records that remain when redeliveries are dropped from the log stream."""
+    """Per day, the records that remain when redeliveries are dropped from the log stream.
+
+    A redelivery equals an earlier record in every column. Replays ``keep_distinct_records``.
+    """
     distinct = work_table(spark, "distinct-records")
     ingest.keep_distinct_records(load_stream(spark, data_dir, "watch_log"), distinct, _replay(spark))
     return distinct.read().groupBy("log_date").agg(*volume()).withColumnRenamed("row_count", "record_count")
 
 
 def stream_resend_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival, how many records are resent and how late they are."""
+    """Per hour of arrival, how many records are resent and how late they are.
+
+    This tells how long a day's figures stay open to change. Replays ``monitor_resends``.
+    """
     hourly = work_table(spark, "resend-lateness")
     ingest.monitor_resends(load_stream(spark, data_dir, "log_resends"), hourly, _replay(spark))
     return hourly.read()
 
 
 def stream_sliding_category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch time per category over seven-day windows that slide by a day."""
+    """Watch time per category over seven-day windows that slide by a day.
+
+    A window includes its start but not its end. Replays ``track_category_usage``.
+    """
     usage = work_table(spark, "category-usage")
     viewing.track_category_usage(load_stream(spark, data_dir, "watch_log"), usage, _replay(spark))
     return usage.read()
 
 
 def stream_contract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's category times and RFM measures, kept up to date from the log stream."""
+    """Each customer's category times and RFM measures, kept up to date between the monthly reports.
+
+    A customer who is active without a view has no favourite. Replays ``track_profiles``.
+    """
     profiles = work_table(spark, "profiles")
     viewing.track_profiles(load_stream(spark, data_dir, "watch_log"), profiles, _replay(spark))
     return profiles.read()
 
 
 def stream_viewing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's spells of viewing on consecutive days."""
+    """Each customer's spells of viewing on consecutive days, in any app.
+
+    One day without viewing ends a spell, until a late record fills it. Replays ``track_spells``.
+    """
     spells = work_table(spark, "spells")
     viewing.track_spells(load_stream(spark, data_dir, "watch_log"), spells, _replay(spark))
     return spells.read()
 
 
 def stream_blocked_viewing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for all viewing on days when the contract was suspended or terminated."""
+    """An alert for each record of viewing on a day when the contract was suspended or terminated.
+
+    Such viewing shows that a block has not reached the box. Replays ``alert_blocked_viewing``.
+    """
     alerts, contracts = work_table(spark, "alerts"), load(spark, data_dir, "contract_dim")
     viewing.alert_blocked_viewing(load_stream(spark, data_dir, "watch_log"), contracts, alerts, _replay(spark))
     return alerts.read()
 
 
 def stream_device_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving copy of the box register after its change feed."""
+    """The serving copy of the box register after its change feed.
+
+    For each box the change with the greatest log position decides. Replays ``mirror_register``.
+    """
     mirror, changes = work_table(spark, "mirror"), load_stream(spark, data_dir, "device_changes")
     devices.mirror_register(changes, load(spark, data_dir, "devices"), mirror, _replay(spark))
     return devices.present_devices(mirror)
 
 
 def stream_device_history(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
-    """The Type 2 history of the box register, from its snapshot at the month's start and its change feed."""
+    """The Type 2 history of the box register, from its snapshot at the month's start and its change feed.
+
+    Versions from the snapshot have no ``start_lsn``. Replays ``track_device_history``.
+    """
     history, journal = work_table(spark, "device-history"), work_table(spark, "device-journal")
     changes, snapshot = load_stream(spark, data_dir, "device_changes"), load(spark, data_dir, "devices")
     devices.track_device_history(changes, snapshot, month.start, history, journal, _replay(spark))
@@ -68,11 +96,14 @@ def stream_device_history(spark: SparkSession, data_dir: str, month: DateWindow
 
 
 def stream_box_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newly registered boxes that were used within a week, and how much."""
+    """The newly registered boxes that were used within a week, and how much.
+
+    A registration that is absent here may be an installation that failed. Replays ``track_activations``.
+    """
     activations, events = work_table(spark, "activations"), work_table(spark, "box-events")
     changes, records = load_stream(spark, data_dir, "device_changes"), load_stream(spark, data_dir, "watch_log")
     devices.track_activations(changes, records, activations, events, _replay(spark))
-    return activations.read()
+    return activations.read().drop("week")
 
 
 def _replay(spark: SparkSession) -> Run:

@@ -12,7 +12,7 @@ from typing import NewType
 from pyspark.sql import DataFrame
 
 from viewmart.sources.table import Batch
-from viewmart.workspace import cached
+from viewmart.workspace import short_lived_work
 
 Stream = NewType("Stream", DataFrame)
 
@@ -29,17 +29,20 @@ class Run:
     interval: str | None = None
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append") -> None:
-        """Call ``handle`` with each micro-batch, cached, and wait for the run to end.
+        """Call ``handle`` with each micro-batch, and wait for the run to end.
+
+        A micro-batch is computed again for every action on it, so ``handle`` should reduce and materialize
+        it first. Whatever it materializes is removed when it returns.
 
         After a failure Spark offers the last micro-batch again. ``handle`` must therefore be harmless to
         repeat, or pass the ``Batch`` to its writes, which tables then take only once.
         """
 
-        def handle_cached(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(rows):
-                handle(rows, Batch(stream_id, number))
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            spark = rows.sparkSession
+            with short_lived_work(spark):
+                handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle_cached).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
         writer.start(checkpointLocation=self.checkpoint).awaitTermination()

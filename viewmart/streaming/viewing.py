@@ -8,14 +8,13 @@ from viewmart.functions.dates import DateWindow
 from viewmart.functions.values import array_literal, positive_seconds, row_sum, sum_or_zero
 from viewmart.operators.history import with_days_in_force
 from viewmart.operators.merge import KeyRewrite
-from viewmart.operators.skew import lookup_join
+from viewmart.operators.skew import Lookup, lookup_join
 from viewmart.plans.silver import activity, dated_views, is_watching
 from viewmart.plans.subscribers import CONTRACTS
-from viewmart.sources.table import DEFAULT_BUCKETS, Batch, Layout, Table, balanced
+from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
+from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
-
-# The statuses under which a contract should not be watching.
-BLOCKED_STATUSES = ("suspended", "terminated")
+from viewmart.workspace import materialize
 
 
 def track_category_usage(
@@ -25,8 +24,11 @@ def track_category_usage(
 
     The state holds one total per day, and only those totals are copied into their windows.
     """
-    daily = dated_views(records, mapping).groupBy("log_date", "category")
-    daily = daily.agg(F.count("*").alias("views"), F.sum("total_duration").alias("seconds"))
+    daily = (
+        dated_views(records, mapping)
+        .groupBy("log_date", "category")
+        .agg(F.count("*").alias("views"), F.sum("total_duration").alias("seconds"))
+    )
 
     def store_windows(totals: DataFrame, _: Batch) -> None:
         window = F.window(F.col("log_date").cast("timestamp_ntz"), f"{days} days", "1 day")
@@ -42,11 +44,18 @@ def track_category_usage(
 def track_profiles(
     records: Stream, profiles: Table, run: Run, mapping: AppMapping = DEFAULT_MAPPING, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Keep each contract's category times and RFM measures, upserting the contracts that a micro-batch changes."""
-    totals = activity(records).groupBy("contract").agg(
-        *mapping.sums(positive_seconds()),
-        F.collect_set("log_date").alias("dates"),
-        sum_or_zero("total_duration").alias("monetary"),
+    """Keep each contract's category times and RFM measures, upserting the contracts that a micro-batch changes.
+
+    A contract's state is its sums and its set of active dates, whatever its number of records.
+    """
+    totals = (
+        activity(records)
+        .groupBy("contract")
+        .agg(
+            *mapping.sums(positive_seconds()),
+            F.collect_set("log_date").alias("dates"),
+            sum_or_zero("total_duration").alias("monetary"),
+        )
     )
     changed = totals.select(
         "contract",
@@ -57,13 +66,21 @@ def track_profiles(
         "monetary",
     )
     profiles.create_if_absent(changed.schema, Layout("contract", buckets))
-    run.each_batch(changed, lambda rows, _: KeyRewrite(profiles, rows).replace_with(rows), "update")
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(rows)
+        KeyRewrite(profiles, rows).replace_with(rows, batch)
+
+    run.each_batch(changed, upsert, "update")
 
 
 def track_spells(records: Stream, spells: Table, run: Run, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Keep each contract's spells of viewing on consecutive days. A late record can join two spells into one."""
-    watched = activity(records).where(is_watching())
-    one_day_spells = watched.select(
+    """Keep each contract's spells of viewing on consecutive days. A late record can join two spells into one.
+
+    Without a watermark, Spark's session windows could only put out all spells of all time in every
+    micro-batch. Here the stored spells of the contracts in a micro-batch are joined with its days.
+    """
+    one_day_spells = activity(records.where(is_watching())).select(
         "contract",
         F.col("log_date").alias("first_date"),
         F.col("log_date").alias("last_date"),
@@ -73,48 +90,57 @@ def track_spells(records: Stream, spells: Table, run: Run, buckets: int = DEFAUL
     spells.create_if_absent(one_day_spells.schema, Layout("contract", buckets))
 
     def extend(rows: DataFrame, batch: Batch) -> None:
-        contracts = KeyRewrite(spells, rows)
-        contracts.replace_with(_joined_spells(contracts.stored_rows().unionByName(rows)), batch)
+        days = materialize(_combined(rows.withColumn("spell", F.col("first_date"))))
+        contracts = KeyRewrite(spells, days)
+        contracts.replace_with(_joined_spells(contracts.stored_rows().unionByName(days)), batch)
 
     run.each_batch(one_day_spells, extend)
 
 
+def alert_blocked_viewing(records: Stream, contracts: DataFrame, alerts: Table, run: Run) -> None:
+    """Append an alert for each record of watching on a day that began with the contract blocked.
+
+    The alert's ``status`` is ``terminated`` if any version in force says so, and otherwise ``suspended``.
+    """
+    blocked = contracts.where(F.col("status").isin("suspended", "terminated"))
+    ever_blocked = Lookup(blocked.select("contract").distinct(), ["contract"])
+    watching = (
+        records.dropna(subset=["contract", "log_date"])
+        .where(F.col("total_duration") > 0)
+        .select("log_id", "log_date", "contract", "mac", "total_duration")
+    )
+    alerts.create_if_absent(watching.withColumn("status", F.lit("")).schema)
+
+    def append_alerts(rows: DataFrame, batch: Batch) -> None:
+        suspects = materialize(ever_blocked.join(rows, "left_semi"))
+        if days := [day for (day,) in suspects.select("log_date").distinct().collect()]:
+            alerts.save(lookup_join(suspects, _status_per_day(blocked, days), ["contract", "log_date"]), batch=batch)
+
+    run.each_batch(watching, append_alerts)
+
+
 def _joined_spells(spells: DataFrame) -> DataFrame:
-    """Join the spells of a contract that overlap or touch. The window sees at most one row per day."""
-    totals = [
-        F.max("last_date").alias("last_date"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("watch_seconds").alias("watch_seconds"),
-    ]
+    """Join the spells of a contract that overlap or touch. The window sees at most two rows per day."""
     in_order = Window.partitionBy("contract").orderBy("first_date")
     reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.groupBy("contract", "first_date")
-        .agg(*totals)
-        .withColumn("follows_gap", F.datediff("first_date", reached) > 1)
-        .withColumn("spell", F.count_if("follows_gap").over(in_order))
-        .groupBy("contract", "spell")
-        .agg(F.min("first_date").alias("first_date"), *totals)
-        .drop("spell")
-    )
+    marked = spells.withColumn("follows_gap", F.datediff("first_date", reached) > 1)
+    return _combined(marked.withColumn("spell", F.count_if("follows_gap").over(in_order)))
 
 
-def alert_blocked_viewing(records: Stream, contracts: DataFrame, alerts: Table, run: Run) -> None:
-    """Append an alert for each record of watching on a day that began with the contract blocked."""
-    blocked = contracts.where(F.col("status").isin(*BLOCKED_STATUSES))
-    watching = records.dropna(subset=["contract", "log_date"]).where(F.col("total_duration") > 0)
-    watching = watching.select("log_id", "log_date", "contract", "mac", "total_duration")
-    alerts.create_if_absent(watching.withColumn("status", F.lit("")).schema)
+def _combined(spells: DataFrame) -> DataFrame:
+    """One row for the rows of a contract that have the same ``spell``."""
+    combined = spells.groupBy("contract", "spell").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("watch_seconds").alias("watch_seconds"),
+    )
+    return combined.drop("spell")
 
-    def append_alerts(rows: DataFrame, batch: Batch) -> None:
-        days = [day for (day,) in rows.select("log_date").distinct().collect()]
-        if not days:
-            return
-        spans = with_days_in_force(blocked, CONTRACTS, DateWindow(min(days), max(days)))
-        covered = F.filter(array_literal(days, "date"), lambda day: day.between(F.col("first_day"), F.col("last_day")))
-        # One row per blocked day, so that no record is doubled. Terminated is the greater of the statuses.
-        blocked_days = spans.withColumn("log_date", F.explode(covered)).groupBy("contract", "log_date")
-        raised = lookup_join(rows, blocked_days.agg(F.max("status").alias("status")), ["contract", "log_date"])
-        alerts.save(balanced(raised), batch=batch)
 
-    run.each_batch(watching, append_alerts)
+def _status_per_day(blocked: DataFrame, days: list) -> DataFrame:
+    """One row for each contract and each of ``days`` that it began blocked, however many versions say so."""
+    spans = with_days_in_force(blocked, CONTRACTS, DateWindow(min(days), max(days)))
+    covered = F.filter(array_literal(days, "date"), lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    status = F.when(F.bool_or(F.col("status") == "terminated"), "terminated").otherwise("suspended")
+    return spans.withColumn("log_date", F.explode(covered)).groupBy("contract", "log_date").agg(status.alias("status"))

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from io import BytesIO
 from pathlib import Path
 from uuid import uuid4
@@ -15,6 +16,7 @@ from viewmart.sources.storage import Storage
 from viewmart.sources.table import Table
 
 _run_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -35,11 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own part of the shared folder, which goes when the run ends."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        _run_folders[run] = Storage(spark, shared).make_temporary_folder()
-    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def work_table(spark: SparkSession, label: str) -> Table:
@@ -47,11 +45,22 @@ def work_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, work_folder(spark, label))
 
 
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Let the work folders made within a block go at its end, so that a run of months does not pile them up."""
+    with Storage(spark, _run_folder(spark)).temporary_folder() as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it as read from the shared folder.
+    """Compute ``df`` once and return it as read from a ``work_folder``.
 
     This cuts the lineage. Parquet is used instead of ``checkpoint()`` so that later steps read only the
-    columns they need and plan their joins with the true size.
+    columns they need, count rows without reading any, and plan their joins with the true size.
     """
     spark = df.sparkSession
     path = work_folder(spark, "step")
@@ -59,22 +68,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which Parquet knows without reading a column."""
-    stored = materialize(df)
-    return stored, stored.count()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package, also on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parent
@@ -85,7 +78,15 @@ def ship_package(spark: SparkSession) -> None:
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    storage = Storage(spark, work_folder(spark, "code"))
+    storage = Storage(spark, _run_folder(spark))
     storage.create("viewmart.zip", content.getvalue())
     context.addPyFile(storage.path("viewmart.zip"))
     _shipped_to.add(context.applicationId)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = Storage(spark, shared).make_temporary_folder()
+    return _run_folders[run]
