@@ -18,18 +18,52 @@ CONTRACTS = ["HOTEL"] * 20 + [f"C{number:02d}" for number in range(32)] + ["c01"
 MACS = ["02AA00000000"] * 6 + [None] * 200 + ["02aa00000000", "02:aa:00:00:00:00", "", "000000000000", "é1", "É1"]
 APPS = ["CHANNEL", "KPLUS", "VOD", "FIMS", "BHD", "SPORT", "CHILD", "RELAX", "vod", "ARCADE", "Unknown", "", None]
 SECONDS = [60, 60, 60, 120, 300, 301, 3600, 0, -5, None]
-DAYS = [april(day) for day in range(1, 31) if day != 17] + [date(2021, 12, 31), date(2022, 3, 30), date(2022, 5, 2), None]
+STRAY_DAYS = [date(2021, 12, 31), date(2022, 3, 30), date(2022, 5, 2), None]
+DAYS = [april(day) for day in range(1, 31) if day != 17] + STRAY_DAYS
 PATHS = ["20220401.json", "20220402.json", "late/20220402.json", "a/dump 202204050930.json", "20220431.json", "x.json"]
-TIMES = [datetime(2021, 1, 1), datetime(2022, 4, 1), datetime(2022, 4, 1, 0, 0, 0, 1), datetime(2022, 4, 9, 12),
-         datetime(2022, 4, 20), datetime(2022, 4, 30), datetime(2022, 5, 1)]
-# Deliberately damaged lines and payloads.
-BROKEN_LINES = ["", " \t", '{"_id": "cut', "WARN not json", "[]", '[{"_id": "a"}]', "null", '{"_id": "a"} more',
-                '{"_id": "a"}{"_id": "b"}', '{"_score": "1"}', '{"_score": 1.0}', '{"_source": "text"}',
-                '{"_source": "{\\"Hidden\\": 1}"}', '{"_source": {"TotalDuration": 9223372036854775808}}']
+TIMES = [
+    datetime(2021, 1, 1),
+    datetime(2022, 4, 1),
+    datetime(2022, 4, 1, microsecond=1),
+    datetime(2022, 4, 9, 12),
+    datetime(2022, 4, 20),
+    datetime(2022, 4, 30),
+    datetime(2022, 5, 1),
+]
+# Lines and payloads made up for the tests, damaged on purpose.
+BROKEN_LINES = [
+    "",
+    " \t",
+    '{"_id": "cut',
+    "WARN not json",
+    "[]",
+    '[{"_id": "a"}]',
+    "null",
+    '{"_id": "a"} more',
+    '{"_id": "a"}{"_id": "b"}',
+    '{"_score": "1"}',
+    '{"_score": 1.0}',
+    '{"_source": "text"}',
+    '{"_source": "{\\"Hidden\\": 1}"}',
+    '{"_source": {"TotalDuration": 9223372036854775808}}',
+]
 SPARSE_LINES = ["{}", '{"_source": null}', '{"_source": {}}', '{"_ID": "a", "_source.Mac": 1, "_source": {"Mac": "m"}}']
-PAYLOADS = [None, "", "{}", "[1]", '{"1": 2', '{"1": 301.27, "2": 433.21, "3": -5}', '{"1": null}', '{"1": "5"}',
-            '{"1": 1, "2": 2, "1": 4}', '{"1": 3, "1": null}', '{"1": "void", "1": 1e2}', '{"1": true}',
-            '{"1": {"2": 3}}', '{"a": 1, "A": 2} ']
+PAYLOADS = [
+    None,
+    "",
+    "{}",
+    "[1]",
+    '{"1": 2',
+    '{"1": 12.75, "2": 0.1, "3": -5}',
+    '{"1": null}',
+    '{"1": "5"}',
+    '{"1": 1, "2": 2, "1": 4}',
+    '{"1": 3, "1": null}',
+    '{"1": "void", "1": 1e2}',
+    '{"1": true}',
+    '{"1": {"2": 3}}',
+    '{"a": 1, "A": 2} ',
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:

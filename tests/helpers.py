@@ -10,6 +10,8 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +104,22 @@ def assert_matches_twin(spark: SparkSession, query: Callable, data_dir: Path | s
     assert_rows(result, rows)
 
 
+def spread(points: pd.DataFrame, groups: pd.Series) -> float:
+    """The sum of the squared distances of points to the means of their groups."""
+    return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
+
+
+def share_at_nearest_mean(points: pd.DataFrame, groups: pd.Series) -> float:
+    means = points.groupby(groups).mean()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    return (means.index[distances.argmin(axis=1)] == groups[points.index]).mean()
+
+
+def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
+    positives, negatives = outcomes.sum(), (~outcomes).sum()
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple):
         exact = [repr(value) for value in row if not isinstance(value, float)]

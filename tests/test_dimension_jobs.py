@@ -55,6 +55,12 @@ def test_an_upsert_can_be_stopped_and_repeated(table, updates, new_table):
     assert closed_files < set(table.read().inputFiles())
 
 
+def test_unchanged_keys_can_be_reopened_once(table, updates, new_table):
+    for counts in ((3, 2), (0, 0)):
+        assert dimensions.upsert_dimension(table, updates, new_table("quarantine"), REMOTES, True) == counts
+    assert_rows(table.read().where("serial = 2"), [(2, "grey", None, False, T1, T2), (2, "grey", None, True, T2, None)])
+
+
 def test_updates_of_the_wrong_shape_are_refused_before_any_write(table, updates, new_table):
     quarantine = new_table("quarantine")
     wrong = [

@@ -74,7 +74,8 @@ def test_duration_quantiles_are_close_by_rank(spark):
 
 def test_approximate_scores_cut_close_to_the_terciles(spark):
     size = 30_000
-    measured = spark.range(0, size, 1, 5).selectExpr("7 AS recency", "id % 3 AS active_days", "id * 7919 % 30000 AS monetary")
+    measures = ["7 AS recency", "id % 3 AS active_days", "id * 7919 % 30000 AS monetary"]
+    measured = spark.range(0, size, 1, 5).selectExpr(*measures)
     by_score = defaultdict(list)
     for row in rfm.with_approximate_scores(measured).collect():
         assert row.rfm // 100 == 1

@@ -1,10 +1,12 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
 from tests.helpers import assert_rows, frame
+from viewmart.operators import graph
 from viewmart.operators.graph import connected_components, nearest_sources
 
 chance = random.Random(3)
@@ -49,3 +51,12 @@ def test_nearest_sources_equal_a_breadth_first_search(spark, block_edges):
     sources = frame(spark, "node string", [(source,) for source in SOURCES * 2])
     found = nearest_sources(frame(spark, "a string, b string", EDGES), sources, block_edges)
     assert_rows(found, [(node, *label) for node, label in breadth_first(SOURCES).items()])
+
+
+def test_a_chain_longer_than_a_block_takes_few_passes(spark):
+    chain = [f"link{number}" for number in random.Random(4).sample(range(10**6), 3000)]
+    edges, sources = frame(spark, "a string, b string", pairwise(chain)), frame(spark, "node string", [(chain[0],)])
+    # The tenth pass finds no side effect left and fails.
+    with patch.object(graph, "_with_labels", wraps=graph._with_labels, side_effect=[DEFAULT] * 9):
+        found = nearest_sources(edges, sources, block_edges=2000)
+    assert_rows(found, [(node, steps, chain[0]) for steps, node in enumerate(chain)])

@@ -75,6 +75,15 @@ def test_nested_records_keep_their_shape_and_impossible_dates(spark, logs):
     assert_rows(nested.select("_source", "date_digits"), expected)
 
 
+def test_records_are_read_by_pattern_with_a_schema_of_their_own(spark, tmp_path):
+    line = '{"_id": "a", "Region": "North", "_source": {"Contract": "C01", "ScreenSize": 55}}'
+    logs = write_logs(tmp_path, {"new/20220401.json": [line], "undated.json": [line], "20220402.json": [line]})
+    schema = "struct<Region: string, _id: string, _source: struct<ScreenSize: int, Contract: string>>"
+    records = ingest.read_records(spark, logs, ["new/*.json", "undated.json"], schema)
+    assert records.columns == ["log_id", "log_date", "contract", "region", "screen_size"]
+    assert_rows(records, [("a", april(1), "C01", "North", 55), ("a", None, "C01", "North", 55)])
+
+
 def test_compressed_files_are_found_by_pattern(spark, tmp_path):
     (tmp_path / "20220401.json.gz").write_bytes(gzip.compress(b"{}\n"))
     assert_rows(read_lines(spark, str(tmp_path), ["2022*.gz"]), [("20220401.json.gz", "{}")])

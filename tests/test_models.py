@@ -7,7 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import april, assert_rows, bronze_frame, frame, record
+from tests.helpers import (
+    april,
+    area_under_curve,
+    assert_rows,
+    bronze_frame,
+    frame,
+    record,
+    share_at_nearest_mean,
+    spread,
+)
 from viewmart.functions.categories import DEFAULT_MAPPING
 from viewmart.models import anomalies, clusters, lookalikes, outlook, recommendations
 from viewmart.operators.neighbours import nearest_points
@@ -45,21 +54,6 @@ def tastes(records) -> pd.DataFrame:
     return category_shares(records).toPandas().set_index("contract")
 
 
-def spread(points: pd.DataFrame, groups: pd.Series) -> float:
-    return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
-
-
-def share_at_nearest_mean(points: pd.DataFrame, groups: pd.Series) -> float:
-    means = points.groupby(groups).mean()
-    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    return (means.index[distances.argmin(axis=1)] == groups[points.index]).mean()
-
-
-def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
-    positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
-
-
 def test_taste_clusters_are_settled_and_tighter_than_favourites(records, tastes):
     found = clusters.taste_groups(records).toPandas().set_index("contract").loc[tastes.index]
     points = tastes[list(DEFAULT_MAPPING.columns)]
@@ -168,8 +162,9 @@ def test_planted_resellers_and_faulty_boxes_rank_first(spark):
     # Suspicious contracts made up for the test.
     reseller = [record("RESELLER", box % 30 + 1, mac=f"02FF{box:08d}") for box in range(60)]
     faulty = [record("FAULTY", day, seconds=-1, mac="02EE00000000") for day in range(1, 21)]
-    held = [(n, f"02:aa:{n:08d}", f"C{n:04d}", None, None) for n in range(1200)] + [(-1, "02EE00000000", "FAULTY", "M", "1")]
-    found = anomalies.anomaly_scores(bronze_frame(spark, RECORDS + reseller + faulty), frame(spark, SCHEMAS["devices"], held))
+    held = [(n, f"02:aa:{n:08d}", f"C{n:04d}", None, None) for n in range(1200)]
+    devices = frame(spark, SCHEMAS["devices"], [*held, (-1, "02EE00000000", "FAULTY", "M", "1")])
+    found = anomalies.anomaly_scores(bronze_frame(spark, RECORDS + reseller + faulty), devices)
     ranked = found.toPandas().sort_values("place")
     assert list(ranked.place) == list(range(1, len(ranked) + 1)) and ranked.score.is_monotonic_decreasing
     leaders = ranked.head(2)[["contract", "boxes", "foreign_boxes", "main_signal"]].to_numpy().tolist()

@@ -75,14 +75,19 @@ def test_quantiles_equal_those_of_the_sorted_values(spark):
         position, ordered = fraction * (len(values) - 1), sorted(values)
         return ordered[math.floor(position)], ordered[math.ceil(position)], float(position % 1)
 
-    expected = [(name, len(values), *[quantile(values, f) for f in fractions.values()]) for name, values in groups.items()]
-    assert_rows(exact_quantiles(frame(spark, "name string, value bigint", rows), "value", fractions, ["name"]), expected)
+    expected = [
+        (name, len(values), *[quantile(values, fraction) for fraction in fractions.values()])
+        for name, values in groups.items()
+    ]
+    found = exact_quantiles(frame(spark, "name string, value bigint", rows), "value", fractions, ["name"])
+    assert_rows(found, expected)
 
 
 @pytest.mark.usefixtures("no_coalescing")
 def test_a_stratified_sample_is_exact_repeatable_and_even(spark):
     sizes = {"huge": 3000, "ten": 10, "eleven": 11, None: 1}
-    rows = frame(spark, "key string, stratum string, n int", [(f"{s}{n}", s, n) for s in sizes for n in range(sizes[s])])
+    members = [(f"{stratum}{n}", stratum, n) for stratum, size in sizes.items() for n in range(size)]
+    rows = frame(spark, "key string, stratum string, n int", members)
     sample = stratified_sample(rows, "key", "stratum", 10).collect()
     assert Counter(row.stratum for row in sample) == {"huge": 300, "ten": 1, "eleven": 2, None: 1}
     assert all(row.stratum_size == sizes[row.stratum] for row in sample)

@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import april, assert_rows, bronze_frame, log_line, record, stop_before_publishing, write_logs
 from viewmart.functions.categories import AppMapping
 from viewmart.jobs import profiles
+from viewmart.jobs.ingest import RejectedLinesError
 from viewmart.operators.validation import ValidationError
 from viewmart.plans import gold
 from viewmart.sources.extracts import DEFAULT_MONTH
@@ -40,8 +41,10 @@ def bronze(spark):
 
 @pytest.fixture
 def logs(tmp_path):
-    files = {f"2022040{day}.json": [log_line(view[0], *view[2:]) for view in VIEWING if view[1] == day] for day in (1, 2)}
-    return write_logs(tmp_path / "logs", files | {"20220331.json": [log_line("C09")]})
+    files = {"20220331.json": [log_line("C09")]}
+    for contract, day, app, seconds in VIEWING:
+        files.setdefault(f"2022040{day}.json", []).append(log_line(contract, app, seconds))
+    return write_logs(tmp_path / "logs", files)
 
 
 def test_silver_follows_the_given_mapping_and_comes_back_ordered(bronze, new_table):
@@ -51,6 +54,17 @@ def test_silver_follows_the_given_mapping_and_comes_back_ordered(bronze, new_tab
     assert silver.collect() == [("C01", 0, 50, "Paid"), ("C02", 0, 70, "Paid"), ("C04", 30, 0, "Rest")]
 
 
+def test_a_strict_run_on_a_bad_line_leaves_the_gold_table_as_it_was(logs, new_table):
+    target, quarantine = new_table("gold"), new_table("quarantine")
+    assert_rows(profiles.logs_to_gold(logs, target, quarantine, DEFAULT_MONTH, REPORT_DATE, strict=True), GOLD)
+    # The cut-off line is made up for the test.
+    write_logs(Path(logs), {"20220403.json": [log_line("C07"), '{"_id": "cut']})
+    with pytest.raises(RejectedLinesError):
+        profiles.logs_to_gold(logs, target, quarantine, DEFAULT_MONTH, REPORT_DATE, strict=True)
+    assert_rows(target.read(), GOLD)
+    assert_rows(quarantine.read(), [("20220403.json", '{"_id": "cut', "not_json_object")])
+
+
 def test_the_lakehouse_refresh_resumes_at_the_stage_that_failed(logs, new_table):
     bronze, target, quarantine = map(new_table, ("bronze", "gold", "quarantine"))
     arguments = (bronze, target, quarantine, DEFAULT_MONTH, REPORT_DATE)

@@ -67,6 +67,16 @@ def test_a_stopped_write_leaves_the_old_table(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["day=2022-04-02"]
 
 
+def test_a_draft_can_be_read_before_it_is_put_in_force(spark, table):
+    draft = table.draft(frame(spark, SCHEMA, NEW))
+    assert_rows(draft.rows(), NEW)
+    assert_rows(table.read(), OLD)
+    table.save(draft)
+    assert_rows(table.read(), OLD + NEW)
+    with pytest.raises(ValueError, match="Layout"):
+        table.save(table.draft(frame(spark, SCHEMA, NEW), Layout()))
+
+
 def test_a_batch_is_taken_once_per_stream(spark, table):
     for batch in (Batch("first", 0), Batch("first", 0), Batch("second", 0)):
         table.save(frame(spark, SCHEMA, NEW), batch=batch)

@@ -10,7 +10,6 @@ from collections import defaultdict
 from itertools import count
 from math import ceil
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ _ENDS = ("a", "b")
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another. A component is named by a member."""
-    return _ancestry(edges, block_edges).select("node", "component")
+    return _placed_nodes(edges, block_edges).select("node", "component")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -41,7 +40,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
     edges = materialize(edges.select(*_ENDS).where(F.col("a") != F.col("b")).distinct())
     size = edges.count()
     if size > block_edges:
-        edges = lookup_join(edges, _ancestry(edges, block_edges).withColumnRenamed("node", "a"), ["a"])
+        edges = lookup_join(edges, _placed_nodes(edges, block_edges).withColumnRenamed("node", "a"), ["a"])
 
     for settled_steps in count():
         is_last = size <= block_edges
@@ -61,27 +60,25 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
         size = edges.count()
 
 
-def _ancestry(edges: DataFrame, block_edges: int) -> DataFrame:
-    """Each linked ``node``, its ``component``, and its ``ancestors``: what it was merged into, last first.
+def _placed_nodes(edges: DataFrame, block_edges: int) -> DataFrame:
+    """Each linked ``node``, its ``component``, and a ``place`` in it that is close to those of its neighbours.
 
-    Nodes that were merged early lie close together in the graph, and also in the order of ``ancestors``.
+    Both come from the last pass that the node, or what it was merged into, took part in.
     """
-    ancestry = empty_frame(edges.sparkSession, "node string, component string, ancestors array<bigint>")
+    passes = _contract(edges, block_edges)
+    if not passes:
+        return empty_frame(edges.sparkSession, "node string, component string, place bigint")
     # The last merges are the smallest, so they are composed from the back.
-    for depth, merges in enumerate(reversed(_contract(edges, block_edges))):
-        parent, own = F.col("parent"), F.array(F.xxhash64("parent"))
-        if depth == 0:
-            ancestry = merges.select("node", parent.alias("component"), own.alias("ancestors"))
-            continue
-        paired = lookup_join(merges, ancestry.withColumnRenamed("node", "parent"), ["parent"], "left")
-        component = F.coalesce("component", parent).alias("component")
-        ancestors = F.coalesce(F.concat("ancestors", own), own).alias("ancestors")
-        ancestry = materialize(paired.select("node", component, ancestors))
-    return ancestry
+    placed = passes.pop().withColumnRenamed("parent", "component")
+    for merges in reversed(passes):
+        paired = lookup_join(merges, placed.toDF("parent", "component", "later_place"), ["parent"], "left")
+        latest = {"component": F.coalesce("component", "parent"), "place": F.coalesce("later_place", "place")}
+        placed = materialize(paired.withColumns(latest).select("node", "component", "place"))
+    return placed
 
 
 def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
-    """Merge linked nodes until no edge is left. Returns the ``node`` and ``parent`` of each pass's merges.
+    """Merge linked nodes until no edge is left. Returns each pass's ``node``, ``parent`` and ``place``.
 
     A pass merges each node into the node of least hash that it can reach within one of its blocks. With
     a fresh hash every pass, a constant share of the nodes is expected to go, even along a chain.
@@ -97,9 +94,9 @@ def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
         proposals = (
             edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in _ENDS})
             .groupBy(F.pmod(F.xxhash64("lot_a", "lot_b"), F.lit(blocks)))
-            .applyInPandas(_block_components, "node string, lot bigint, parent string")
+            .applyInPandas(_block_components, "node string, lot bigint, parent string, place bigint")
         )
-        merges = materialize(_least_per_node(proposals, "lot", "parent").drop("lot"))
+        merges = materialize(_least_per_node(proposals, "lot", "parent", "place").drop("lot"))
         passes.append(merges)
         if blocks == 1:
             return passes
@@ -122,7 +119,7 @@ def _least_per_node(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _in_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
-    numbered = with_position(edges, ["ancestors", *_ENDS])
+    numbered = with_position(edges, ["component", "place", *_ENDS])
     return numbered.withColumn("block", F.floor(F.col("position") / block_edges))
 
 
@@ -132,28 +129,25 @@ def _split_components(edges: DataFrame) -> DataFrame:
 
 
 def _block_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Map each node of a block to the node with the least lot in its part of the block."""
-    ends = pd.concat([edges[[end, f"lot_{end}"]].set_axis(["node", "lot"], axis=1) for end in _ENDS])
-    nodes = ends.drop_duplicates("node").sort_values(["lot", "node"])
-    index = pd.Index(nodes["node"])
-    a, b = index.get_indexer(edges["a"]), index.get_indexer(edges["b"])
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": index, "lot": nodes["lot"].to_numpy()[root], "parent": index[root]})
+    """Walk each connected part of a block depth first from its node of least lot, which becomes the parent."""
+    neighbours, reached = _neighbours(edges), {}
+    lots = {pair for end in _ENDS for pair in zip(edges[f"lot_{end}"], edges[end], strict=True)}
+    for lot, parent in sorted(lots):
+        stack = [parent]
+        while stack:
+            node = stack.pop()
+            if node not in reached:
+                reached[node] = (node, lot, parent, len(reached))
+                stack += neighbours[node]
+    return pd.DataFrame(reached.values(), columns=["node", "lot", "parent", "place"])
 
 
 def _block_paths(edges: pd.DataFrame) -> pd.DataFrame:
     """Spread the known ``(steps, source)`` labels over a block, and return those that got better."""
-    neighbours, known = defaultdict(list), {}
-    for end, other in (_ENDS, reversed(_ENDS)):
-        columns = edges[[end, other, f"steps_{end}", f"source_{end}"]]
-        for node, neighbour, steps, source in columns.itertuples(index=False):
-            neighbours[node].append(neighbour)
-            if pd.notna(source):
-                known[node] = (int(steps), source)
+    neighbours, known = _neighbours(edges), {}
+    for end in _ENDS:
+        labelled = edges[[end, f"steps_{end}", f"source_{end}"]].dropna()
+        known |= {node: (int(steps), source) for node, steps, source in labelled.itertuples(index=False)}
 
     queue = sorted((steps, source, node) for node, (steps, source) in known.items())
     reached = {}
@@ -167,3 +161,11 @@ def _block_paths(edges: pd.DataFrame) -> pd.DataFrame:
                 heapq.heappush(queue, (steps + 1, source, neighbour))
     better = [(node, *label) for node, label in reached.items() if label != known.get(node)]
     return pd.DataFrame(better, columns=["node", "steps", "source"])
+
+
+def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
+    neighbours = defaultdict(list)
+    for a, b in zip(edges["a"], edges["b"], strict=True):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return neighbours
