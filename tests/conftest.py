@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables, write_data_folder
-from viewmart.operators import ordering, skew
+from tests.helpers import as_if_huge
 from viewmart.session import local_session
 from viewmart.sources.table import Table
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = local_session(memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -49,10 +51,6 @@ def new_table(spark, tmp_path):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Send a few rows down the paths meant for huge inputs: no broadcasts, salted joins, split keys."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def at_scale(spark):
+    with as_if_huge(spark):
+        yield

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from viewmart.operators import ordering, skew
 from viewmart.sources.extracts import BRONZE_SCHEMA, SCHEMAS
 from viewmart.sources.storage import Storage
 from viewmart.sources.table import Table
@@ -60,6 +61,17 @@ def write_logs(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Send a few rows down the paths meant for huge inputs: no broadcasts, salted joins, split keys."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.object(skew, "HOT_KEY_ROWS", 4), patch.object(ordering, "BLOCK_ROWS", 3):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @contextmanager
 def stop_before_publishing(table: Table) -> Iterator[None]:
     """Expect a block to write to ``table``, and stop it when the files are written but not yet in force."""

@@ -69,6 +69,17 @@ def test_z_ordering_spreads_a_third_of_identical_rows_over_files(spark, new_tabl
         layout.cluster(table, ["box"])
 
 
+def test_a_partitioned_table_is_clustered_a_few_partitions_at_a_time(spark, new_table, tmp_path):
+    table, rows = new_table("bronze"), [row for row in RECORDS if row[1] in (april(1), april(2), None)]
+    table.save(bronze_frame(spark, rows), layout=BY_DATE)
+    layout.cluster(table, ["log_date", "contract"], min_files=2, step_bytes=1)
+    assert_rows(table.read(), rows)
+    assert len(list(tmp_path.glob("bronze/_versions/*.json"))) == 1 + 3
+    files = layout.file_ranges(table, ["log_date", "contract"]).where("min_log_date = '2022-04-02'")
+    first, second = files.orderBy("min_contract").collect()
+    assert first.max_contract <= second.min_contract
+
+
 def test_a_duration_export_replaces_only_dates_with_new_rows(spark, tmp_path):
     folder = tmp_path / "export"
     exports.write_durations(bronze_frame(spark, [record("C01", day) for day in (1, 1, 2, 4, None)]), str(folder))

@@ -1,34 +1,61 @@
 """Every named query against its DuckDB twin: on the sample data, on awkward data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_data import write_data_folder
-from tests.helpers import assert_matches_twin
+from tests.helpers import as_if_huge, assert_matches_twin
 from viewmart.cli import QUERIES
 from viewmart.sql_twins import sql_twin
 
 WITH_TWIN = [query for query in QUERIES if sql_twin(query)]
 
 
+def check_selected(request, check) -> dict:
+    """Run ``check`` for the query of each selected test that uses the calling fixture. Returns their futures.
+
+    A query on a few rows keeps only one core busy, so several run side by side.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(check, query) for query in (test.callspec.params["query"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_root):
+    return check_selected(request, lambda query: assert_matches_twin(spark, query, data_root / "sf0.001"))
+
+
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+def on_awkward_data(request, spark, awkward_dir):
+    with as_if_huge(spark):
+        return check_selected(request, lambda query: assert_matches_twin(spark, query, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_no_data(request, spark, tmp_path_factory):
+    empty_dir = write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+    def check(query) -> None:
+        if sql_twin(query):
+            assert_matches_twin(spark, query, empty_dir)
+        else:
+            assert query(spark, str(empty_dir)).collect() == []
+
+    return check_selected(request, check)
 
 
 @pytest.mark.parametrize("query", WITH_TWIN)
-def test_sample_data(spark, data_root, query):
-    assert_matches_twin(spark, query, data_root / "sf0.001")
+def test_sample_data(on_sample_data, query):
+    on_sample_data[query].result()
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("query", [query for query in WITH_TWIN if "streaming" not in query.__module__])
-def test_awkward_data_with_hot_keys(spark, awkward_dir, query):
-    assert_matches_twin(spark, query, awkward_dir)
+@pytest.mark.parametrize("query", WITH_TWIN)
+def test_awkward_data_with_hot_keys(on_awkward_data, query):
+    on_awkward_data[query].result()
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_no_data(spark, empty_dir, query):
-    if sql_twin(query):
-        assert_matches_twin(spark, query, empty_dir)
-    else:
-        assert query(spark, str(empty_dir)).collect() == []
+def test_no_data(on_no_data, query):
+    on_no_data[query].result()

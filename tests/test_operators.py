@@ -1,18 +1,23 @@
 import math
 import random
 from collections import Counter
+from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame, plan_of
+from tests.helpers import april, assert_rows, frame, plan_of
+from viewmart.functions.dates import DateWindow
+from viewmart.operators.history import with_days_in_force
 from viewmart.operators.ordering import KeySequence, with_position
 from viewmart.operators.quantiles import exact_quantiles
 from viewmart.operators.sampling import stratified_sample
 from viewmart.operators.sets import align, stack
 from viewmart.operators.skew import fits_broadcast, lookup_join
 from viewmart.operators.validation import Field, ValidationError, rule_report, validate
+from viewmart.plans.subscribers import CONTRACTS
+from viewmart.sources.extracts import SCHEMAS
 
 
 @pytest.fixture
@@ -133,3 +138,14 @@ def test_strict_validation_fails_with_every_finding(spark):
 def test_optional_nulls_and_allowed_extras_are_valid(spark):
     rows = frame(spark, "key string, code bigint, note string, more int", [("a", 1, None, 0), ("A", 1, None, 0)])
     assert validate(rows, MODEL, allow_extra=True) is rows
+
+
+def test_days_in_force_are_found_for_a_log_with_the_earliest_and_latest_dates(spark):
+    versions = [
+        ("C01", None, None, None, False, datetime(2022, 4, 1), datetime(2022, 4, 9, 12)),
+        ("C01", None, None, None, False, datetime(2022, 4, 9, 12), datetime(2022, 4, 10)),
+        ("C01", None, None, None, True, datetime(2022, 4, 10), None),
+    ]
+    history = frame(spark, SCHEMAS["contract_dim"], versions)
+    spans = with_days_in_force(history, CONTRACTS, DateWindow(date.min, date.max))
+    assert_rows(spans.select("first_day", "last_day"), [(april(1), april(9)), (april(10), date.max)])

@@ -86,6 +86,11 @@ def file_date(path: Column | str) -> Column:
     return F.try_to_date(F.regexp_extract(path, "0000[0-9]{4}|([0-9]{8})", 1), "yyyyMMdd")
 
 
+def date_literal(day: date) -> Column:
+    """A date that may come from the data. ``F.lit`` fails on years before 1000, which an unset clock reports."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date | None) -> Column:
     """The start of a day as a timestamp without a zone; null for ``None``."""
     return F.lit(day).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import DateWindow, first_day_from
+from viewmart.functions.dates import DateWindow, date_literal, first_day_from
 from viewmart.operators.ordering import KeySequence, greatest_per_key
 from viewmart.operators.skew import lookup_join
 from viewmart.workspace import materialize
@@ -183,8 +183,8 @@ def with_days_in_force(history: DataFrame, dimension: Dimension, window: DateWin
     Grouping by these two leaves a key a number of rows that the calendar bounds, however many versions
     it has, which makes it safe to join with dated facts.
     """
-    first = F.greatest(first_day_from(F.col(dimension.effective_time)), F.lit(window.start))
-    last = F.least(F.date_sub(first_day_from(F.col(dimension.end_time)), 1), F.lit(window.end))
+    first = F.greatest(first_day_from(F.col(dimension.effective_time)), date_literal(window.start))
+    last = F.least(F.date_sub(first_day_from(F.col(dimension.end_time)), 1), date_literal(window.end))
     return history.withColumns({"first_day": first, "last_day": last}).where(first <= last)
 
 

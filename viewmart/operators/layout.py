@@ -1,17 +1,19 @@
 """Rewriting a stored table's files, never its rows, so that it reads faster."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.values import array_literal, sum_or_zero
+from viewmart.functions.values import array_literal
 from viewmart.session import run_side_by_side
+from viewmart.sources.file_sets import FileSet
 from viewmart.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MIN_CLUSTERED_FILES = 16
+CLUSTER_STEP_BYTES = 2**40
 
 # A z-value has at most this many bits, shared among the columns: enough to tell a million files apart.
 _MAX_CURVE_BITS = 24
@@ -52,30 +54,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, parallel_partit
 
 
 def cluster(
-    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, min_files: int = MIN_CLUSTERED_FILES
+    table: Table,
+    columns: Sequence[str],
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_files: int = MIN_CLUSTERED_FILES,
+    step_bytes: int = CLUSTER_STEP_BYTES,
 ) -> None:
     """Rewrite the table in z-order of ``columns``, as at least ``min_files`` files of about ``target_bytes``.
 
-    Each file then covers a narrow range of every one of the columns. This also compacts the table. A
-    partition column needs no place on the curve, since folders already separate its values.
+    Each file then covers a narrow range of every one of the columns. This also compacts the table. Whole
+    partitions are sorted and replaced about ``step_bytes`` at a time, which bounds the size of a shuffle.
     """
     content = table.content()
     if unknown := set(columns) - set(content.schema.names):
         raise ValueError(f"{table.path} has no columns {sorted(unknown)}")
-    [(size,)] = content.files().agg(sum_or_zero("file_size")).collect()
-    files = max(min_files, ceil(size / target_bytes))
-
-    rows = content.rows()
-    order = [name for name in columns if name != content.layout.folder_column]
-    if len(order) > 1:
-        curve_bits = min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS)
-        rows = with_z_value(rows, order, max(1, curve_bits // len(order)), "_z")
-        order = ["_z", *order]
-    if content.layout.column:
-        order = [content.layout.partition(), *order]
-    # Equal keys would share a range. Their source split as the last key lets a hot one fill many files.
-    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(files, *order, "_split")
-    table.save(ranged.sortWithinPartitions(*order).drop("_z", "_split"), "overwrite")
+    for step in _in_steps(dict(file_counts(table).select("partition", "bytes").collect()), step_bytes):
+        files = max(min_files, ceil(sum(step.values()) / target_bytes))
+        table.replace_partitions(_clustered(content.only(step), columns, files), step)
 
 
 def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int, name: str) -> DataFrame:
@@ -98,6 +93,33 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int, name: str)
     return rows.drop(*ranks.values())
 
 
+def _in_steps(sizes: dict, step_bytes: int) -> Iterator[dict]:
+    """Cut partitions with their bytes into groups, each of which ends as soon as it has ``step_bytes``."""
+    step = {}
+    for partition, size in sizes.items():
+        step[partition] = size
+        if sum(step.values()) >= step_bytes:
+            yield step
+            step = {}
+    if step:
+        yield step
+
+
+def _clustered(content: FileSet, columns: Sequence[str], files: int) -> DataFrame:
+    """The rows in z-order, cut into ``files`` ranges. Folders already separate a partition column's values."""
+    rows = content.rows()
+    order = [name for name in columns if name != content.layout.folder_column]
+    if len(order) > 1:
+        curve_bits = min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS)
+        rows = with_z_value(rows, order, max(1, curve_bits // len(order)), "_z")
+        order = ["_z", *order]
+    if content.layout.column:
+        order = [content.layout.partition(), *order]
+    # Equal keys would share a range. Their source split as the last key lets a hot one fill many files.
+    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(files, *order, "_split")
+    return ranged.sortWithinPartitions(*order).drop("_z", "_split")
+
+
 def _slice_starts(rows: DataFrame, columns: Sequence[str], slices: int) -> dict[str, Column]:
     """For each column, an array of the values at which its slices start, from a sample sized by ``slices``."""
     share = min(1.0, _SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1))

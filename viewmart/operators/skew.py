@@ -7,11 +7,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it has at least this many rows and about 1 / MAX_HOT_KEYS of all rows or more.
+# A key is hot if it has about this many rows or more, and is one of the MAX_HOT_KEYS largest.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 1024
 
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -57,15 +58,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or ``None`` if no key is hot.
 
-    One pass with a frequent-items sketch finds them without shuffling the rows. Null counts as a key.
+    They are found by counting a thin sample of the keys, of which null is one. The condition only decides
+    how rows are spread over tasks, so a key that it misjudges still gives the right result.
     """
     # The hash depends on the type, so the cast lets the condition be used on a table with narrower keys too.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(4 * MAX_HOT_KEYS))
-    summary = rows.agg(frequent.alias("frequent"), F.count("*").alias("rows"))
-    enough = F.greatest(F.lit(HOT_KEY_ROWS), F.col("rows") / MAX_HOT_KEYS)
-    [(hashes,)] = summary.select(F.filter("frequent", lambda key: key["count"] >= enough)["item"]).collect()
-    return key_hash.isin(hashes) if hashes else None
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.select(key_hash.alias("hash")).sample(share, seed=0).groupBy("hash").count()
+    hottest = counts.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return key_hash.isin([key.hash for key in hottest]) if hottest else None
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.dates import DateWindow
-from viewmart.operators.sets import stack
 from viewmart.plans.silver import activity, dated_views
+from viewmart.workspace import materialize
 
 # Sketches of 2 ** 14 entries have a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 
+# Large sketches are first merged in this many groups of tasks, so that no task has to merge those of all others.
+_MERGE_GROUPS = 256
+
 
 def daily_reach_sketches(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
     """Per day and category, the number of views and a HyperLogLog sketch of the viewers, to be stored."""
@@ -46,18 +49,19 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0.002) -
     ``share``. So a cut at three quarters of ``share`` separates the two.
     """
     reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(16 / share))
-
-    def heavy_values(column: str) -> DataFrame:
-        frequent = F.call_function("approx_top_k", F.col(column).cast("string"), reported, tracked)
-        summary = table.where(F.col(column).isNotNull()).agg(frequent.alias("top"), F.count("*").alias("total_rows"))
-        return (
-            summary.select(F.inline("top"), "total_rows")
-            .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
-            .select(F.lit(column), "*")
-            .toDF("key_column", "key_value", "estimated_rows", "total_rows")
-        )
-
-    return stack(*map(heavy_values, columns))
+    texts = table.select(*[F.col(column).cast("string") for column in columns])
+    cells = texts.unpivot([], list(columns), "key_column", "key_value").dropna()
+    sketch = F.call_function("approx_top_k_accumulate", "key_value", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", reported)
+    return (
+        _by_merge_group(cells, "key_column")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("key_column")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("key_column", F.inline(frequent).alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
+    )
 
 
 def returning_audience(records: DataFrame, window: DateWindow) -> DataFrame:
@@ -65,8 +69,12 @@ def returning_audience(records: DataFrame, window: DateWindow) -> DataFrame:
 
     Only the days' Theta sketches are paired, so the cost of that step does not grow with the log.
     """
-    sketch = F.theta_sketch_agg("contract", SKETCH_BITS).alias("sketch")
-    days = activity(records).where(window.contains()).groupBy("log_date").agg(sketch)
+    days = materialize(
+        _by_merge_group(activity(records).where(window.contains()), "log_date")
+        .agg(F.theta_sketch_agg("contract", SKETCH_BITS).alias("sketch"))
+        .groupBy("log_date")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
     earlier = days.toDF("date_a", "a").withColumn("date_b", F.explode(F.sequence("date_a", F.lit(window.end))))
     pairs = earlier.where(F.col("date_a") < F.col("date_b")).join(days.toDF("date_b", "b"), "date_b")
     return pairs.select(
@@ -76,3 +84,7 @@ def returning_audience(records: DataFrame, window: DateWindow) -> DataFrame:
         F.theta_sketch_estimate("b").alias("audience_b"),
         F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("audience_both"),
     )
+
+
+def _by_merge_group(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group", *keys)

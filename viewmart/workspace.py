@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from io import BytesIO
 from pathlib import Path
+from threading import RLock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -18,6 +19,7 @@ from viewmart.sources.table import Table
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _shipped_to: set[str] = set()
+_first_use = RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,22 +73,27 @@ def materialize(df: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package, also on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parent
-    # A package that is no folder came from an archive, which spark-submit has shipped already.
-    if context.applicationId in _shipped_to or not package.is_dir():
-        return
+    with _first_use:
+        # A package that is no folder came from an archive, which spark-submit has shipped already.
+        if context.applicationId not in _shipped_to and package.is_dir():
+            storage = Storage(spark, _run_folder(spark))
+            storage.create("viewmart.zip", _zipped(package))
+            context.addPyFile(storage.path("viewmart.zip"))
+            _shipped_to.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    storage = Storage(spark, _run_folder(spark))
-    storage.create("viewmart.zip", content.getvalue())
-    context.addPyFile(storage.path("viewmart.zip"))
-    _shipped_to.add(context.applicationId)
+    return content.getvalue()
 
 
 def _run_folder(spark: SparkSession) -> str:
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        _run_folders[run] = Storage(spark, shared).make_temporary_folder()
-    return _run_folders[run]
+    with _first_use:
+        shared = shared_folder(spark)
+        run = (spark.sparkContext.applicationId, shared)
+        if run not in _run_folders:
+            _run_folders[run] = Storage(spark, shared).make_temporary_folder()
+        return _run_folders[run]
