@@ -90,6 +90,7 @@ def shuffled_rows_per_task(event_log: Path, start: int) -> list[int]:
         reports.last_day_activity,
         reports.usage_by_plan_as_of,
         reports.customer_360,
+        reports.household_groups,
         models.segment_mix_projection,
     ],
 )

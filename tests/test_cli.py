@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import assert_rows, bronze_frame, log_line, record, write_logs
-from viewmart.cli import main
+from viewmart.cli import JOBS, QUERIES, main
 from viewmart.sources.extracts import read_any
 
 
@@ -35,3 +37,16 @@ def test_a_stream_reads_a_folder_of_parquet_files(spark, tmp_path):
     bronze_frame(spark, [record("C01", 1), record("C01", 2)]).write.parquet(str(tmp_path / "records"))
     main(["track_spells", *[f"--{name}={tmp_path}/{name}" for name in ("records", "spells", "run")]])
     assert_rows(read_any(spark, str(tmp_path / "spells")).select("contract", "row_count"), [("C01", 2)])
+
+
+def test_a_stream_reads_a_log_folder(spark, tmp_path):
+    logs = write_logs(tmp_path / "logs", {"20220401.json": [log_line("C01")], "undated.json": [log_line("C02")]})
+    main(["keep_distinct_records", f"--records=logs:{logs}", f"--distinct={tmp_path}/out", f"--run={tmp_path}/run"])
+    assert_rows(read_any(spark, str(tmp_path / "out")), [record("C01")])
+
+
+def test_every_command_is_documented():
+    root = Path(__file__).parents[1]
+    for commands, page in ((JOBS, "README.md"), (QUERIES, "docs/queries.md")):
+        text = (root / page).read_text(encoding="utf-8")
+        assert [command.__name__ for command in commands if f"`{command.__name__}`" not in text] == []

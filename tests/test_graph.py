@@ -57,6 +57,6 @@ def test_a_chain_longer_than_a_block_takes_few_passes(spark):
     chain = [f"link{number}" for number in random.Random(4).sample(range(10**6), 3000)]
     edges, sources = frame(spark, "a string, b string", pairwise(chain)), frame(spark, "node string", [(chain[0],)])
     # The tenth pass finds no side effect left and fails.
-    with patch.object(graph, "_with_labels", wraps=graph._with_labels, side_effect=[DEFAULT] * 9):
+    with patch.object(graph, "_shorter_paths", wraps=graph._shorter_paths, side_effect=[DEFAULT] * 9):
         found = nearest_sources(edges, sources, block_edges=2000)
     assert_rows(found, [(node, steps, chain[0]) for steps, node in enumerate(chain)])

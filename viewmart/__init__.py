@@ -1 +1,15 @@
-"""Viewing logs of set-top boxes, turned into customer profiles with PySpark."""
+"""Viewing logs of set-top boxes, turned into customer profiles with PySpark.
+
+The types that jobs take as arguments can be imported from here. The jobs themselves are in ``viewmart.jobs``
+and ``viewmart.streaming``.
+"""
+
+from viewmart.functions.categories import AppMapping
+from viewmart.functions.dates import DateWindow
+from viewmart.operators.history import Dimension
+from viewmart.session import cluster_session, local_session
+from viewmart.sources.file_sets import Layout
+from viewmart.sources.table import Table
+from viewmart.streaming.runner import Run
+
+__all__ = ["AppMapping", "DateWindow", "Dimension", "Layout", "Run", "Table", "cluster_session", "local_session"]

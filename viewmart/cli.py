@@ -1,4 +1,7 @@
-"""The command line: every job and named query as a command, with its parameters as options."""
+"""The command line: every job and named query as a command, with its parameters as options.
+
+Options follow from a function's signature and help from its docstring, so a new job needs only a line in ``JOBS``.
+"""
 
 import argparse
 import inspect
@@ -22,7 +25,7 @@ from viewmart.quality import queries as quality_queries
 from viewmart.reports import queries as report_queries
 from viewmart.session import cluster_session, local_session
 from viewmart.sources.exports import export
-from viewmart.sources.extracts import read_any
+from viewmart.sources.extracts import read_any, stream_parquet
 from viewmart.sources.log_files import Lines, read_lines
 from viewmart.sources.table import Table
 from viewmart.streaming import devices, viewing
@@ -80,25 +83,36 @@ QUERIES = tuple(
 
 
 def date_window(text: str) -> DateWindow:
+    """A window written as one day, or as its first and last day joined by ``-``."""
     start, _, end = text.partition("-")
     return DateWindow.parse(start, end or start)
 
 
 def app_mapping(text: str) -> AppMapping:
+    """A mapping written as a list of apps, ``=`` and a list of their categories."""
     apps, categories = text.split("=")
     return AppMapping(apps.split(","), categories.split(","))
 
 
 def dimension(text: str) -> Dimension:
+    """A history's key, its attributes and, optionally, its three version columns, joined by ``:``."""
     key, attributes, *version_columns = text.split(":")
     return Dimension(key, tuple(attributes.split(",")), *version_columns)
 
 
 def stream_run(text: str) -> Run:
+    """A checkpoint folder, followed by a comma and an interval for a stream that keeps running."""
     checkpoint, _, interval = text.partition(",")
     return Run(checkpoint, interval or None)
 
 
+def open_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of Parquet files as a stream, or the records of a log folder that is given as ``logs:PATH``."""
+    if path.startswith("logs:"):
+        return stream_ingest.stream_records(spark, path.removeprefix("logs:"))
+    return stream_parquet(spark, path)
+
+
 # Values that are parsed, and refused if malformed, before a session is started.
 _VALUES = {
     date: (parse_day, "YYYYMMDD"),
@@ -116,11 +130,12 @@ _OPENERS = {
     Table: Table,
     DataFrame: read_any,
     Lines: read_lines,
-    Stream: lambda spark, path: spark.readStream.schema(spark.read.parquet(path).schema).parquet(path),
+    Stream: open_stream,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name, by default those of the process, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewmart").setLevel(logging.INFO)
@@ -145,6 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The options that all commands share, and a subcommand for each job and named query."""
     parser = argparse.ArgumentParser(prog="viewmart", description="Viewing logs to customer profiles.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--output", metavar="FOLDER", help="write the resulting rows to a new Parquet folder")
@@ -157,7 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_command(commands, function: Callable) -> None:
     description = inspect.getdoc(function)
-    parser = commands.add_parser(function.__name__, help=description.split("\n\n")[0], description=description)
+    parser = commands.add_parser(
+        function.__name__,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.set_defaults(command=function)
     for name, parameter in inspect.signature(function).parameters.items():
         kind = _without_none(parameter.annotation)
@@ -170,7 +191,7 @@ def _option_form(kind) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     if kind in _OPENERS:
-        return {"metavar": "PATH"}
+        return {"metavar": "[logs:]PATH" if kind is Stream else "PATH"}
     if get_origin(kind) is Sequence:
         return _option_form(get_args(kind)[0]) | {"nargs": "+"}
     parse, form = _VALUES[kind]

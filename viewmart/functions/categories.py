@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def duration_column(category: str) -> str:
+    """The name of the column that holds a category's watch time."""
     return f"{category.lower()}_duration"
 
 
@@ -28,6 +29,7 @@ class AppMapping:
             raise ValueError(f"Categories must give plain, distinct column names, not {self.columns}")
 
     def has_category(self) -> Column:
+        """Whether ``app_name`` is one of the mapping's apps."""
         return F.col("app_name").isin(*self.apps)
 
     def category(self) -> Column:

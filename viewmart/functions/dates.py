@@ -37,16 +37,14 @@ class DateWindow:
 
     @classmethod
     def parse(cls, start: str, end: str, day_format: str = DAY_FORMAT) -> "DateWindow":
+        """The window between two dates given as text."""
         return cls(parse_day(start, day_format), parse_day(end, day_format))
 
     @classmethod
     def ending(cls, end: date, days: int) -> "DateWindow":
+        """The ``days`` days that end with ``end``."""
         return cls(end - timedelta(days - 1), end)
 
-    @classmethod
-    def following(cls, day: date, days: int) -> "DateWindow":
-        return cls(day + timedelta(1), day + timedelta(days))
-
     def __len__(self) -> int:
         return (self.end - self.start).days + 1
 
@@ -57,8 +55,9 @@ class DateWindow:
     def day_after(self) -> date:
         return self.end + timedelta(1)
 
-    def contains(self, day: Column | str = "log_date") -> Column:
-        return (F.col(day) if isinstance(day, str) else day).between(self.start, self.end)
+    def contains(self, column: str = "log_date") -> Column:
+        """Whether a date column lies in the window."""
+        return F.col(column).between(self.start, self.end)
 
     def calendar(self, spark: SparkSession, name: str = "log_date") -> DataFrame:
         """One row for each day."""
@@ -73,6 +72,7 @@ def date_span(rows: DataFrame, column: str = "log_date") -> DateWindow:
 
 
 def day_file_name(day: date) -> str:
+    """The name under which a day's log file is delivered."""
     return f"{day.strftime(DAY_FORMAT)}.json"
 
 

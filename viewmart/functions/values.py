@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # What a box reports when it does not know its own address.
 _UNSET_MACS = ("", "000000000000")
 
+_DAY_SECONDS = 24 * 3600
+
 
 def is_real_contract() -> Column:
     """Boxes without a customer send a placeholder of at most one character, such as ``0``."""
@@ -20,12 +22,7 @@ def is_real_contract() -> Column:
 
 def box_address(mac: str = "mac", keep_separators: bool = False) -> Column:
     """A MAC address with its ASCII letters in upper case and, by default, without ``:`` and ``-``."""
-    text = F.col(mac)
-    if not keep_separators:
-        text = F.replace(F.replace(text, F.lit(":")), F.lit("-"))
-    # upper is much faster than translate, but would also change letters beyond ASCII.
-    is_ascii = F.octet_length(mac) == F.length(mac)
-    return F.when(is_ascii, F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
+    return F.translate(mac, ascii_lowercase + ("" if keep_separators else ":-"), ascii_uppercase)
 
 
 def is_real_box(address: str = "mac") -> Column:
@@ -38,6 +35,11 @@ def positive_seconds() -> Column:
     return F.greatest("total_duration", F.lit(0))
 
 
+def is_impossible_duration() -> Column:
+    """Whether a record claims a negative time or more than a day, which only a faulty box does."""
+    return ~F.col("total_duration").between(0, _DAY_SECONDS)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, and 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -6,14 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.values import box_address, is_real_box, positive_seconds, row_sum
+from viewmart.functions.values import box_address, is_impossible_duration, is_real_box, positive_seconds, row_sum
 from viewmart.operators.ordering import with_position
 from viewmart.plans.silver import activity
 from viewmart.workspace import materialize
 
 SIGNALS = ("boxes", "foreign_boxes", "apps", "mean_daily_hours", "peak_daily_hours", "faulty_records")
 
-_DAY_SECONDS = 24 * 3600
 # The 99.9th percentile of the chi-squared distribution with one degree of freedom for each signal.
 _NORMAL_LIMIT = 22.46
 # Added to every variance, so that a signal which hardly varies does not make its first step enormous.
@@ -103,7 +102,7 @@ def _box_signals(active: DataFrame, devices: DataFrame) -> DataFrame:
 def _hour_signals(active: DataFrame) -> DataFrame:
     days = active.groupBy("contract", "log_date").agg(
         (F.sum(positive_seconds()) / 3600).alias("hours"),
-        F.count_if(~F.col("total_duration").between(0, _DAY_SECONDS)).alias("faulty"),
+        F.count_if(is_impossible_duration()).alias("faulty"),
     )
     return days.groupBy("contract").agg(
         F.avg("hours").alias("mean_daily_hours"),

@@ -19,11 +19,15 @@ def lookalikes(records: DataFrame, k: int = 5, mapping: AppMapping = DEFAULT_MAP
     taste = F.array(*mapping.columns).alias("point")
     tastes = materialize(category_shares(records, mapping).select("contract", taste))
     nearest = nearest_points(_representatives(tastes, k + 1), k + 1)
-    candidates = F.slice(F.sort_array(F.flatten(F.transform("nearest", _contracts_at))), 1, k + 1)
-    lists = materialize(nearest.select("point", candidates.alias("candidates")))
+    candidates = F.slice(F.sort_array(F.flatten(F.transform("nearest", _contracts_at))), 1, k + 1).alias("candidates")
+    lists = materialize(nearest.select("point", F.col("nearest")[0]["payload"].alias("own"), candidates))
 
+    # A rare taste has brought all its contracts along. Only those of the common tastes have to be looked up.
+    is_rare = F.size("own") <= k
+    of_rare = lists.where(is_rare).select(F.explode("own").alias("contract"), "candidates")
+    of_common = lookup_join(tastes, lists.where(~is_rare).drop("own"), ["point"]).drop("point")
     others = F.filter("candidates", lambda candidate: candidate["neighbour"] != F.col("contract"))
-    ranked = lookup_join(tastes, lists, ["point"]).select("contract", F.posexplode(F.slice(others, 1, k)))
+    ranked = of_rare.unionByName(of_common).select("contract", F.posexplode(F.slice(others, 1, k)))
     return ranked.select("contract", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.ordering import with_position
-from viewmart.operators.skew import lookup_join
+from viewmart.operators.skew import Lookup, lookup_join
 from viewmart.sources.file_sets import empty_frame
 from viewmart.workspace import materialize, ship_package
 
-BLOCK_EDGES = 250_000
+# About a second's work for a task.
+BLOCK_EDGES = 50_000
 
 _ENDS = ("a", "b")
 
@@ -32,11 +33,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """For each node reachable from ``sources`` (a ``node`` column): its ``steps`` and the nearest ``source``.
 
-    Of equally near sources the least is given. Neighbouring edges share a block, so a component within one
-    block is done in the first pass, and a path needs a further pass only where it crosses into another.
+    A source goes by its node, or by a ``source`` column if there is one. Of equally near ones the least is given.
+
+    Neighbouring edges share a block, so a component within one block is done in the first pass, and a path
+    needs a further pass only where it crosses into another.
     """
     ship_package(edges.sparkSession)
-    labels = sources.distinct().select("node", F.lit(0).alias("steps"), F.col("node").alias("source"))
+    name = F.min("source" if "source" in sources.columns else "node")
+    labels = sources.groupBy("node").agg(F.lit(0).alias("steps"), name.alias("source"))
     edges = materialize(edges.select(*_ENDS).where(F.col("a") != F.col("b")).distinct())
     size = edges.count()
     if size > block_edges:
@@ -46,16 +50,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
         is_last = size <= block_edges
         labels = materialize(labels)
         blocks = edges.withColumn("block", F.lit(0)) if is_last else _in_blocks(edges, block_edges)
-        labelled = _with_labels(blocks, labels)
-        shorter = labelled.groupBy("block").applyInPandas(_block_paths, "node string, steps int, source string")
-        shorter = materialize(shorter)
+        labelled = _at_both_ends(blocks, labels)
+        shorter = _shorter_paths(labelled)
         labels = _least_per_node(labels.unionByName(shorter), "steps", "source")
         if is_last or shorter.isEmpty():
             return labels
 
         # Labels of this many steps were final before the pass, so their edges have nothing more to pass on.
         is_open = F.coalesce(F.least("steps_a", "steps_b") > settled_steps, F.lit(True))
-        unfinished = lookup_join(labelled.where(is_open), _split_components(labelled), ["component"], "left_semi")
+        unfinished = lookup_join(labelled.where(is_open), _split_components(blocks), ["component"], "left_semi")
         edges = materialize(unfinished.select(*edges.columns))
         size = edges.count()
 
@@ -100,20 +103,24 @@ def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
         passes.append(merges)
         if blocks == 1:
             return passes
-        edges = _with_parent(materialize(_with_parent(edges, "a", merges)), "b", merges)
-
-
-def _with_parent(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
-    paired = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
-    return paired.drop(end).withColumnRenamed("parent", end)
+        edges = _at_both_ends(edges, merges.drop("place")).select("parent_a", "parent_b").toDF(*_ENDS)
 
 
-def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _at_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add what ``nodes`` has for either end of an edge, with the suffix ``_a`` or ``_b``."""
+    lookup = Lookup(nodes, ["node"])
     for end in _ENDS:
-        edges = materialize(lookup_join(edges, labels.toDF(end, f"steps_{end}", f"source_{end}"), [end], "left"))
+        names = {name: f"{name}_{end}" for name in nodes.columns} | {"node": end}
+        edges = lookup.join(edges.withColumnRenamed(end, "node"), "left").withColumnsRenamed(names)
+        if not lookup.is_broadcast:
+            edges = materialize(edges)
     return edges
 
 
+def _shorter_paths(labelled: DataFrame) -> DataFrame:
+    return materialize(labelled.groupBy("block").applyInPandas(_block_paths, "node string, steps int, source string"))
+
+
 def _least_per_node(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("node").agg(F.min(F.struct(*columns)).alias("least")).select("node", "least.*")
 

@@ -21,6 +21,7 @@ def views(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFram
 
 
 def dated_views(records: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
+    """The ``views`` whose day is known."""
     return views(records, mapping).where(F.col("log_date").isNotNull())
 
 

@@ -105,3 +105,9 @@ def unregistered_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes that send logs but were never registered. Addresses are compared without separators and case."""
     devices, changes = load(spark, data_dir, "devices"), load(spark, data_dir, "device_changes")
     return registers.unknown_boxes(load(spark, data_dir, "watch_log"), devices, changes)
+
+
+def firmware_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of negative and over-long durations per box model and firmware, to trace bad data to a release."""
+    devices, changes = load(spark, data_dir, "devices"), load(spark, data_dir, "device_changes")
+    return registers.firmware_faults(load(spark, data_dir, "watch_log"), devices, changes)

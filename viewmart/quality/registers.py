@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.values import box_address, is_real_box, is_real_contract
+from viewmart.functions.values import box_address, is_impossible_duration, is_real_box, is_real_contract
 from viewmart.operators.history import Dimension
-from viewmart.operators.ordering import KeySequence
+from viewmart.operators.ordering import KeySequence, greatest_per_key
+from viewmart.plans.devices import latest_states, snapshot_states, states_after
 
 
 def history_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -79,3 +80,22 @@ def unknown_boxes(records: DataFrame, devices: DataFrame, changes: DataFrame) ->
         (is_real_box() & (F.count("is_entry") == 0)).alias("is_unknown"),
     )
     return boxes.where("is_unknown").drop("is_unknown")
+
+
+def firmware_faults(records: DataFrame, devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per model and firmware: the registered boxes that send logs, and their records with impossible durations.
+
+    Boxes count as the register has them after all changes. An address under several ids goes to the greatest.
+    """
+    present = latest_states(snapshot_states(devices).unionByName(states_after(changes))).where(~F.col("is_deleted"))
+    entries = present.select(box_address().alias("mac"), "device_id", "model", "firmware").where(is_real_box())
+    logged = records.groupBy("mac").agg(
+        F.count("*").alias("rows"), F.count_if(is_impossible_duration()).alias("faulty")
+    )
+    boxes = logged.withColumn("mac", box_address()).join(greatest_per_key(entries, ["mac"], ["device_id"]), "mac")
+    return boxes.groupBy("model", "firmware").agg(
+        F.count_distinct("mac").alias("boxes"),
+        F.sum("rows").alias("row_count"),
+        F.sum("faulty").alias("faulty_rows"),
+        (F.sum("faulty") / F.sum("rows")).alias("fault_rate"),
+    )

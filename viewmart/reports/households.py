@@ -1,10 +1,11 @@
 """Contracts that are tied together by set-top boxes they have both used.
 
-The graph has a node for each contract and each shared box. A box used by many contracts thus gives one
-edge per contract instead of one per pair.
+Contracts are never paired with each other. Most boxes serve one contract and tie nothing, and most of the
+remaining contracts use one shared box and simply take on its result. Only a contract with several shared boxes
+leads on from one to the next, so the graph that has to be searched has just those contracts and their boxes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.values import box_address, is_real_box, is_real_contract, positive_seconds
@@ -12,26 +13,31 @@ from viewmart.operators.graph import connected_components, nearest_sources
 from viewmart.operators.skew import lookup_join
 from viewmart.workspace import materialize
 
-_CONTRACT, _BOX = "c", "b"
-
 
 def households(records: DataFrame) -> DataFrame:
     """Each contract's household: all that chains of shared boxes lead to, named by their least contract."""
     usage = _box_usage(records)
-    contracts = usage.groupBy("contract").agg(F.sum("seconds").alias("seconds"))
-    linked = contracts.withColumn("node", _node(_CONTRACT, "contract")).join(
-        connected_components(_shared_box_edges(usage)), "node", "left"
+    links = _shared_box_links(usage)
+    placed = lookup_join(links, connected_components(_bridges(links)), ["node"], "left")
+    members = materialize(
+        usage.unionByName(placed, allowMissingColumns=True)
+        .groupBy("contract")
+        .agg(F.min(F.coalesce("component", "node")).alias("component"), F.sum("seconds").alias("seconds"))
     )
-    members = materialize(linked.drop("node"))
-    shared = members.where(F.col("component").isNotNull())
-    totals = shared.groupBy("component").agg(
+
+    linked = members.where(F.col("component").isNotNull())
+    totals = linked.groupBy("component").agg(
         F.min("contract").alias("household"),
         F.count("*").alias("household_size"),
         F.sum("seconds").alias("household_seconds"),
     )
-    together = lookup_join(shared, totals, ["component"]).drop("component", "seconds")
-    alone = members.where(F.col("component").isNull()).select("contract", "contract", F.lit(1), "seconds")
-    return together.union(alone)
+    alone = members.where(F.col("component").isNull()).select(
+        "contract",
+        F.col("contract").alias("household"),
+        F.lit(1).alias("household_size"),
+        F.col("seconds").alias("household_seconds"),
+    )
+    return lookup_join(linked, totals, ["component"]).drop("component", "seconds").unionByName(alone)
 
 
 def hops_from(records: DataFrame, origins: DataFrame) -> DataFrame:
@@ -40,31 +46,37 @@ def hops_from(records: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has a ``contract`` column. Those that never appear in the log are ignored.
     """
     usage = _box_usage(records)
-    present = usage.select("contract").distinct().join(origins.select("contract").distinct(), "contract")
-    reached = nearest_sources(_shared_box_edges(usage), present.select(_node(_CONTRACT, "contract").alias("node")))
-    return reached.where(F.col("node").startswith(_CONTRACT)).select(
-        _name("node").alias("contract"),
-        (F.col("steps") / 2).cast("int").alias("hops"),
-        _name("source").alias("nearest_origin"),
-    )
+    links = _shared_box_links(usage)
+    present = materialize(usage.select("contract").distinct().join(origins.select("contract").distinct(), "contract"))
+    first_boxes = lookup_join(links, present, ["contract"], "left_semi").withColumnRenamed("contract", "source")
+    boxes = materialize(nearest_sources(_bridges(links), first_boxes))
+
+    # The way from one box to the next takes two steps, over the contract that has used both.
+    hops = (F.col("steps") / 2 + 1).cast("int")
+    ways = lookup_join(links, boxes, ["node"]).select("contract", hops, "source")
+    all_ways = ways.union(present.select("contract", F.lit(0), "contract")).toDF("contract", "hops", "nearest_origin")
+    shortest = all_ways.groupBy("contract").agg(F.min(F.struct("hops", "nearest_origin")).alias("way"))
+    return shortest.select("contract", "way.*")
 
 
 def _box_usage(records: DataFrame) -> DataFrame:
-    pairs = records.where(is_real_contract()).groupBy("contract", box_address(keep_separators=True).alias("mac"))
+    pairs = records.where(is_real_contract()).groupBy("contract", "mac")
     return materialize(pairs.agg(F.sum(positive_seconds()).alias("seconds")))
 
 
-def _shared_box_edges(usage: DataFrame) -> DataFrame:
-    """Most boxes serve one contract and link nothing. Leaving them out shrinks the graph to a fraction."""
-    boxes = usage.where(is_real_box())
-    shared = boxes.groupBy("mac").count().where(F.col("count") > 1).select("mac")
-    links = lookup_join(boxes, shared, ["mac"], "left_semi")
-    return links.select(_node(_CONTRACT, "contract").alias("a"), _node(_BOX, "mac").alias("b"))
+def _shared_box_links(usage: DataFrame) -> DataFrame:
+    """Each ``contract`` with the graph ``node`` of each box that it shares with another contract."""
+    boxes = usage.withColumn("mac", box_address(keep_separators=True)).where(is_real_box())
+    links = boxes.select("contract", F.concat(F.lit("box "), "mac").alias("node"))
+    return materialize(_with_repeated(links, "node").distinct())
 
 
-def _node(kind: str, name: str) -> Column:
-    return F.concat(F.lit(kind), name)
+def _bridges(links: DataFrame) -> DataFrame:
+    """The edges between the contracts with several shared boxes and those boxes."""
+    leading_on = _with_repeated(links, "contract")
+    return leading_on.select(F.concat(F.lit("contract "), "contract").alias("a"), F.col("node").alias("b"))
 
 
-def _name(node: str) -> Column:
-    return F.substr(node, F.lit(2))
+def _with_repeated(links: DataFrame, column: str) -> DataFrame:
+    repeated = links.groupBy(column).count().where(F.col("count") > 1)
+    return lookup_join(links, repeated.select(column), [column], "left_semi")

@@ -74,6 +74,11 @@ def daily_plan_headcount(spark: SparkSession, data_dir: str, month: DateWindow =
     return subscribers.plan_headcount(load(spark, data_dir, "contract_dim"), month)
 
 
+def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between each two plans per month, which net headcounts hide, to follow upgrades and downgrades."""
+    return subscribers.plan_moves(load(spark, data_dir, "contract_dim"))
+
+
 def usage_by_plan_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch time by the plan that each contract had on the day of viewing, not the one it has now.
 

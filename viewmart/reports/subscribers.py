@@ -12,7 +12,7 @@ from viewmart.functions.dates import DateWindow, date_span
 from viewmart.functions.segments import segment_of
 from viewmart.functions.values import row_sum
 from viewmart.operators.history import with_days_in_force
-from viewmart.operators.ordering import greatest_per_key
+from viewmart.operators.ordering import KeySequence, greatest_per_key
 from viewmart.plans import rfm
 from viewmart.plans.silver import dated_views, views
 from viewmart.plans.subscribers import CONTRACTS, with_subscription
@@ -32,6 +32,22 @@ def plan_headcount(contracts: DataFrame, window: DateWindow) -> DataFrame:
     return daily.groupBy("snapshot_date", "plan_code").agg(F.sum("count").alias("contracts"))
 
 
+def plan_moves(contracts: DataFrame) -> DataFrame:
+    """Per month, how often a contract's next version had another plan, by the plans before and after.
+
+    Of versions that take effect at the same moment the greatest counts. Those without a plan are passed over.
+    """
+    known = contracts.dropna(subset="plan_code")
+    versions = known.groupBy("contract", "effective_time").agg(F.max("plan_code").alias("new_plan"))
+    sequence = KeySequence(known, ["contract"], ["effective_time"])
+    return (
+        sequence.with_adjacent(versions, {"old_plan": F.lag("new_plan")})
+        .where(F.col("old_plan") != F.col("new_plan"))
+        .groupBy(F.trunc("effective_time", "month").alias("month"), "old_plan", "new_plan")
+        .agg(F.count("*").alias("moves"))
+    )
+
+
 def usage_by_plan(records: DataFrame, contracts: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
     """Views per category and the plan that their contract had at 00:00 of the day.
 

@@ -13,6 +13,9 @@ from viewmart.sources.table import Table
 # The month that named queries cover unless they are given another. Its report is dated the day after.
 DEFAULT_MONTH = DateWindow(date(2022, 4, 1), date(2022, 4, 30))
 
+# A backlog is taken a terabyte at a time, so that a failure repeats no more than that. No file is too old.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(2**40), "maxFileAge": "36500d"}
+
 _LOG_FIELDS = (
     "_index string, _type string, _id string, _score bigint, "
     "_source struct<Contract: string, Mac: string, TotalDuration: bigint, AppName: string>"
@@ -51,11 +54,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A source table as a stream of its files. ``options``, such as ``maxBytesPerTrigger``, go to Spark."""
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table of a data folder as a stream of its files."""
     # Spark streams a single file only if it is named by a pattern.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_parquet(spark, f"{data_dir}/{{{name}}}.parquet", SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
+    """Parquet files as they arrive, by default with the schema of those that are there already."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    return reader.options(**FILE_STREAM_OPTIONS | options).parquet(path)
 
 
 def read_any(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import DAY_FORMAT, DateWindow, date_digits, day_file_name
+from viewmart.sources.extracts import FILE_STREAM_OPTIONS
 from viewmart.sources.file_sets import empty_frame
 from viewmart.sources.storage import Storage
 
@@ -55,9 +56,9 @@ def read_day_lines(spark: SparkSession, folder: str, window: DateWindow) -> DayF
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of the files under ``folder`` as they arrive, however old their modification time."""
+    """The lines of the files under ``folder`` as they arrive. ``options`` go to Spark's file source."""
     storage = Storage(spark, folder)
-    reader = spark.readStream.format("text").options(**_OPTIONS | {"maxFileAge": "36500d"} | options)
+    reader = spark.readStream.format("text").options(**_OPTIONS | FILE_STREAM_OPTIONS | options)
     return _with_relative_path(reader.load(storage.folder), storage)
 
 

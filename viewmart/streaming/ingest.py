@@ -1,23 +1,23 @@
 """Streams at the entrance: landing log files, dropping redeliveries and watching resends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import file_date
 from viewmart.jobs.ingest import land
-from viewmart.plans.bronze import BY_DATE
+from viewmart.plans.bronze import BY_DATE, flat_records
 from viewmart.sources.extracts import BRONZE_SCHEMA
 from viewmart.sources.log_files import stream_lines
 from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
 
-# A backlog is taken a terabyte at a time, so that a failure repeats no more than that.
-BATCH_BYTES = 2**40
 
+def stream_records(spark: SparkSession, log_folder: str) -> Stream:
+    """The records that ``ingest_log_files`` would add to bronze, as input for the other streams."""
+    return Stream(flat_records(stream_lines(spark, log_folder)).dropna(subset="log_date"))
 
-def ingest_log_files(
-    log_folder: str, bronze: Table, quarantine: Table, run: Run, batch_bytes: int = BATCH_BYTES
-) -> None:
+
+def ingest_log_files(log_folder: str, bronze: Table, quarantine: Table, run: Run) -> None:
     """Append the records of each new file under a folder to bronze, and its bad lines to the quarantine, once."""
     bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
 
@@ -26,7 +26,7 @@ def ingest_log_files(
         quarantine.save(landing.rejected, batch=batch)
         bronze.save(landing.records, batch=batch)
 
-    run.each_batch(stream_lines(bronze.spark, log_folder, maxBytesPerTrigger=str(batch_bytes)), append)
+    run.each_batch(stream_lines(bronze.spark, log_folder), append)
 
 
 def keep_distinct_records(records: Stream, distinct: Table, run: Run) -> None:
