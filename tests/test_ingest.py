@@ -89,10 +89,11 @@ def test_compressed_files_are_found_by_pattern(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path), ["2022*.gz"]), [("20220401.json.gz", "{}")])
 
 
-def test_files_of_other_dates_are_not_opened(spark, logs):
+def test_files_of_other_dates_are_not_opened(spark, logs, new_table):
     # Not a real archive, so opening it would fail.
     Path(logs, "20220420.json.gz").write_text("made up")
     assert lines_dated(read_lines(spark, logs), DateWindow(april(2), april(2))).count() == 2
+    assert ingest.load_days(logs, new_table("bronze"), DateWindow(april(2), april(2))) == [april(2)]
 
 
 def test_a_restart_skips_finished_days_and_redoes_the_unfinished_one(logs, new_table):

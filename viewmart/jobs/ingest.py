@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +35,23 @@ class RejectedLinesError(ValueError):
     """A strict load met lines that cannot enter bronze. They are in the quarantine table."""
 
 
-class Landing(NamedTuple):
-    """Log lines sorted into a draft of bronze ``records`` and the ``rejected`` rest."""
+class Landing:
+    """The rows of ``parse_lines`` written beside a bronze table in one pass, without changing the table yet.
 
-    records: FileSet
-    rejected: DataFrame
+    Nothing is shuffled, since a file has one date. Rejected lines have no ``log_date``, so they gather in a
+    partition of their own, which is read back for the quarantine and never put in force.
+    """
+
+    def __init__(self, parsed: DataFrame, bronze: Table):
+        self._draft = bronze.draft(parsed, BY_DATE)
+
+    def records(self) -> FileSet:
+        """The accepted records, as a draft that the bronze table can take."""
+        return self._draft.without([None]).select(BRONZE_COLUMNS)
+
+    def rejected(self) -> DataFrame:
+        """The rejected lines with their file and reason."""
+        return rejected_lines(self._draft.only([None]).rows())
 
 
 def read_records(
@@ -63,16 +74,6 @@ def read_nested(spark: SparkSession, log_folder: str) -> DataFrame:
     return nested_records(read_lines(spark, log_folder))
 
 
-def land(lines: DataFrame, bronze: Table) -> Landing:
-    """Parse and write log lines in one pass, without changing what ``bronze`` holds yet.
-
-    Nothing is shuffled, since a file has one date. Rejected lines have no ``log_date``, so they gather in a
-    partition of their own, which is read back for the quarantine and never put in force.
-    """
-    draft = bronze.draft(parse_lines(lines), BY_DATE)
-    return Landing(draft.without([None]).select(BRONZE_COLUMNS), rejected_lines(draft.only([None]).rows()))
-
-
 def quarantine_lines(rejected: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
     """Replace the quarantine table with rejected lines and return them. ``strict`` then fails if there are any."""
     quarantine.save(rejected, "overwrite")
@@ -88,9 +89,9 @@ def load_bronze(log_folder: str, bronze: Table, quarantine: Table, strict: bool
     Malformed lines and undated records replace the quarantine table. With ``strict``, any of those leaves
     bronze as it was. Returns the stored rows.
     """
-    landing = land(read_lines(bronze.spark, log_folder), bronze)
-    quarantine_lines(landing.rejected, quarantine, strict)
-    bronze.save(landing.records, "overwrite")
+    landing = Landing(parse_lines(read_lines(bronze.spark, log_folder)), bronze)
+    quarantine_lines(landing.rejected(), quarantine, strict)
+    bronze.save(landing.records(), "overwrite")
     return bronze.read()
 
 
@@ -104,7 +105,7 @@ class DailyLoad:
     def __init__(self, log_folder: str, bronze: Table, quarantine: Table | None = None):
         self._bronze, self._quarantine = bronze, quarantine
         self._finished = Storage(bronze.spark, f"{bronze.path}/_finished_days")
-        self._lines = read_lines(bronze.spark, log_folder)
+        self._parsed = parse_lines(read_lines(bronze.spark, log_folder))
         bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
         if quarantine:
             quarantine.create_if_absent(_DAILY_QUARANTINE_SCHEMA, _BY_FILE_DATE)
@@ -117,11 +118,11 @@ class DailyLoad:
 
     def write(self, day: date) -> None:
         """Replace the day's partition with the records of the day's files."""
-        landing = land(lines_dated(self._lines, DateWindow(day, day)), self._bronze)
+        landing = Landing(lines_dated(self._parsed, DateWindow(day, day)), self._bronze)
         if self._quarantine:
-            rejected = landing.rejected.withColumn("file_date", file_date("file_path"))
+            rejected = landing.rejected().withColumn("file_date", file_date("file_path"))
             self._quarantine.replace_partitions(rejected, [day])
-        self._bronze.replace_partitions(landing.records, [day])
+        self._bronze.replace_partitions(landing.records(), [day])
 
     def run(self, day: date) -> None:
         """Write the day and record it as finished."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmart.operators import layout
 from viewmart.operators.ordering import with_position
-from viewmart.operators.sets import stack
+from viewmart.operators.sets import align, stack
 from viewmart.plans.bronze import volume
 from viewmart.sources.file_sets import Layout
 from viewmart.sources.table import Table, TableExistsError
@@ -20,8 +20,13 @@ def store_table(
     rows: DataFrame, table: Table, mode: str = "append", partition_by: str | None = None, buckets: int | None = None
 ) -> None:
     """Write rows to a stored table, split by the value of a column or into ``buckets`` by its hash."""
-    split = Layout(partition_by, buckets) if partition_by else None
-    table.save(split.regroup(rows) if split else rows, mode, split)
+    if partition_by:
+        split = Layout(partition_by, buckets)
+        table.save(split.regroup(rows), mode, split)
+    elif buckets:
+        raise ValueError("Buckets need a column to partition by")
+    else:
+        table.save(rows, mode)
 
 
 def audited_writes(table: Table, writes: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -40,18 +45,12 @@ def audited_writes(table: Table, writes: Sequence[tuple[DataFrame, str]]) -> Dat
 
 def compact_bronze(bronze: Table, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
     """Compact a date-partitioned bronze table, and report each date's content and files before and after."""
-    day = F.struct(F.col("log_date")).alias("day")
-
-    def files(name: str) -> DataFrame:
-        counts = layout.file_counts(bronze).withColumn("log_date", F.col("partition").cast("string").cast("date"))
-        return counts.select(day, F.col("files").alias(name))
-
-    before = files("files_before")
+    before = _files_per_date(bronze, "files_before")
     layout.compact(bronze, target_bytes)
-    rows, seconds = volume()
-    content = bronze.read().groupBy(day).agg(rows, F.count_distinct("log_id").alias("distinct_ids"), seconds)
-    report = content.join(before, "day").join(files("files_after"), "day")
-    return report.select("day.*", *report.columns[1:])
+    row_count, duration_sum = volume()
+    distinct_ids = F.count_distinct("log_id").alias("distinct_ids")
+    content = materialize(bronze.read().groupBy("log_date").agg(row_count, distinct_ids, duration_sum))
+    return align(content, before, _files_per_date(bronze, "files_after"))
 
 
 def cluster_table(
@@ -76,14 +75,24 @@ def optimize_and_measure(
     A file has to be read if the value lies in its range. The figures are means over all distinct values of
     the filter's column: a file counts once for each of the values between its least and its greatest.
     """
-    states = [layout.file_ranges(table, columns).withColumn("layout", F.lit("as found"))]
+
+    def ranges_now(name: str) -> DataFrame:
+        return layout.file_ranges(table, columns).withColumn("layout", F.lit(name))
+
+    as_found = ranges_now("as found")
     layout.compact(table, target_bytes)
-    states.append(layout.file_ranges(table, columns).withColumn("layout", F.lit("compacted")))
-    states.append(cluster_table(table, columns, target_bytes, min_files).withColumn("layout", F.lit("z-ordered")))
-    files = materialize(stack(*states))
+    compacted = ranges_now("compacted")
+    layout.cluster(table, columns, target_bytes, min_files)
+    files = materialize(stack(as_found, compacted, ranges_now("z-ordered")))
     return stack(*[_filter_cost(files, table.read(), column) for column in columns])
 
 
+def _files_per_date(bronze: Table, name: str) -> DataFrame:
+    # Spark infers no date type for the partition of a table that is empty or has only undated rows.
+    log_date = F.col("partition").cast("string").cast("date")
+    return layout.file_counts(bronze).select(log_date.alias("log_date"), F.col("files").alias(name))
+
+
 def _filter_cost(files: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     values = with_position(rows.select(column).dropna().distinct(), [column])
     for end in ("min", "max"):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import file_date
-from viewmart.jobs.ingest import land
-from viewmart.plans.bronze import BY_DATE, flat_records
+from viewmart.jobs.ingest import Landing
+from viewmart.plans.bronze import BY_DATE, flat_records, parse_lines
 from viewmart.sources.extracts import BRONZE_SCHEMA
 from viewmart.sources.log_files import stream_lines
 from viewmart.sources.table import Batch, Table
@@ -21,12 +21,12 @@ def ingest_log_files(log_folder: str, bronze: Table, quarantine: Table, run: Run
     """Append the records of each new file under a folder to bronze, and its bad lines to the quarantine, once."""
     bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
 
-    def append(lines: DataFrame, batch: Batch) -> None:
-        landing = land(lines, bronze)
-        quarantine.save(landing.rejected, batch=batch)
-        bronze.save(landing.records, batch=batch)
+    def append(parsed: DataFrame, batch: Batch) -> None:
+        landing = Landing(parsed, bronze)
+        quarantine.save(landing.rejected(), batch=batch)
+        bronze.save(landing.records(), batch=batch)
 
-    run.each_batch(stream_lines(bronze.spark, log_folder), append)
+    run.each_batch(parse_lines(stream_lines(bronze.spark, log_folder)), append)
 
 
 def keep_distinct_records(records: Stream, distinct: Table, run: Run) -> None:
