@@ -83,8 +83,8 @@ def _placed_nodes(edges: DataFrame, block_edges: int) -> DataFrame:
 def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
     """Merge linked nodes until no edge is left. Returns each pass's ``node``, ``parent`` and ``place``.
 
-    A pass merges each node into the node of least hash that it can reach within one of its blocks. With
-    a fresh hash every pass, a constant share of the nodes is expected to go, even along a chain.
+    In each pass every node draws a *lot*, a fresh hash, and is merged into the node of least lot that it can
+    reach within one of its blocks. A constant share of the nodes is expected to go, even along a chain.
     """
     ship_package(edges.sparkSession)
     passes = []

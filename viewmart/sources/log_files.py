@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 Lines = NewType("Lines", DataFrame)
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_SMALL_FILE_BYTES = 256 * 1024
 
 
 class DayFiles(NamedTuple):
@@ -39,7 +40,10 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = N
     paths = [storage.folder] if names is None else [storage.path(name) for name in names]
     if not paths:
         return empty_frame(spark, "file_path string, raw_line string")
-    return _with_relative_path(spark.read.format("text").load(paths, **_OPTIONS), storage)
+    text = spark.read.format("text").load(paths, **_OPTIONS)
+    # Spark counts a tiny file as 4 MB. In one scan, tiny files would take most tasks and crowd the rest into few.
+    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    return _with_relative_path(text.where(~is_small), storage).union(_with_relative_path(text.where(is_small), storage))
 
 
 def read_day_lines(spark: SparkSession, folder: str, window: DateWindow) -> DayFiles:

@@ -60,23 +60,26 @@ class Storage:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.path(name))
 
-    def make_temporary_folder(self) -> str:
+    def folder_until_exit(self) -> str:
         """Make a new subfolder that is removed, with what it holds, when the application exits."""
-        folder = self._hadoop_path(f"viewmart-{uuid4().hex}")
-        self._fs.mkdirs(folder)
+        folder = self._new_subfolder()
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a new subfolder that is removed, with what it holds, at the end of the block."""
-        folder = self._hadoop_path(f"viewmart-{uuid4().hex}")
-        self._fs.mkdirs(folder)
+        folder = self._new_subfolder()
         try:
             yield folder.toString()
         finally:
             self._fs.delete(folder, True)
 
+    def _new_subfolder(self):
+        folder = self._hadoop_path(f"viewmart-{uuid4().hex}")
+        self._fs.mkdirs(folder)
+        return folder
+
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
 

@@ -95,5 +95,5 @@ def _run_folder(spark: SparkSession) -> str:
         shared = shared_folder(spark)
         run = (spark.sparkContext.applicationId, shared)
         if run not in _run_folders:
-            _run_folders[run] = Storage(spark, shared).make_temporary_folder()
+            _run_folders[run] = Storage(spark, shared).folder_until_exit()
         return _run_folders[run]
