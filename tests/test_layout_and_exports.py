@@ -55,6 +55,7 @@ def test_z_ordering_lets_filters_on_either_column_skip_most_files(spark, new_tab
         clustered = report["z-ordered", column]
         assert clustered.mean_files_read == pytest.approx(len(reads) / len(values))
         assert clustered.mean_bytes_read == pytest.approx(sum(file.file_size for file in reads) / len(values))
+        assert len(reads) <= 4 * len(values)
         assert clustered.bytes_skipped_share > 0.5 > report["as found", column].bytes_skipped_share
         assert [report[name, column].files for name in ("as found", "compacted", "z-ordered")] == [8, 1, 16]
 

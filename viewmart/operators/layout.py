@@ -1,6 +1,7 @@
 """Rewriting a stored table's files, never its rows, so that it reads faster."""
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ CLUSTER_STEP_BYTES = 2**40
 
 # A z-value has at most this many bits, shared among the columns: enough to tell a million files apart.
 _MAX_CURVE_BITS = 24
-# Bits beyond those that number the files, so that a file's boundary can fall at a fine step of the curve.
+# Bits beyond those that number the files, which order the rows within a file.
 _SPARE_CURVE_BITS = 6
 _SAMPLE_ROWS_PER_SLICE = 16
 
@@ -60,10 +61,11 @@ def cluster(
     min_files: int = MIN_CLUSTERED_FILES,
     step_bytes: int = CLUSTER_STEP_BYTES,
 ) -> None:
-    """Rewrite the table in z-order of ``columns``, as at least ``min_files`` files of about ``target_bytes``.
+    """Rewrite the table in z-order of ``columns``, as files of about ``target_bytes``.
 
     Each file then covers a narrow range of every one of the columns. This also compacts the table. Whole
-    partitions are sorted and replaced about ``step_bytes`` at a time, which bounds the size of a shuffle.
+    partitions are sorted and replaced about ``step_bytes`` at a time, which bounds the size of a shuffle. A
+    small table is still cut into about ``min_files`` files, so that there are some to skip.
     """
     content = table.content()
     if unknown := set(columns) - set(content.schema.names):
@@ -106,12 +108,14 @@ def _in_steps(sizes: dict, step_bytes: int) -> Iterator[dict]:
 
 
 def _clustered(content: FileSet, columns: Sequence[str], files: int) -> DataFrame:
-    """The rows in z-order, cut into ``files`` ranges. Folders already separate a partition column's values."""
+    """The rows in z-order, cut into about ``files`` parts. Folders already separate a partition column's values."""
     rows = content.rows()
     order = [name for name in columns if name != content.layout.folder_column]
     if len(order) > 1:
-        curve_bits = min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS)
-        rows = with_z_value(rows, order, max(1, curve_bits // len(order)), "_z")
+        bits = max(1, min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS) // len(order))
+        rows = with_z_value(rows, order, bits, "_z")
+        if not content.layout.column:
+            return _cut_at_cells(rows, bits * len(order), files).sortWithinPartitions("_z", *order).drop("_z")
         order = ["_z", *order]
     if content.layout.column:
         order = [content.layout.partition(), *order]
@@ -120,6 +124,24 @@ def _clustered(content: FileSet, columns: Sequence[str], files: int) -> DataFram
     return ranged.sortWithinPartitions(*order).drop("_z", "_split")
 
 
+def _cut_at_cells(rows: DataFrame, curve_bits: int, files: int) -> DataFrame:
+    """Spread rows over about ``files`` tasks, each within one cell: the values of ``_z`` with the same first bits.
+
+    The curve jumps between cells, so a file that ran from one into the next would cover wide ranges. A crowded
+    cell is dealt out to as many tasks as it fills. There are at most as many cells as files.
+    """
+    cell_bits = min(files.bit_length() - 1, curve_bits)
+    cell = F.shiftright("_z", curve_bits - cell_bits)
+    sizes = dict(rows.groupBy(cell).count().collect())
+    rows_per_file = max(1, sum(sizes.values()) / files)
+    pieces = [max(1, round(sizes.get(number, 0) / rows_per_file)) for number in range(2**cell_bits)]
+    *first_tasks, tasks = accumulate(pieces, initial=0)
+
+    first_task, cell_pieces = (F.get(array_literal(values, "int"), cell) for values in (first_tasks, pieces))
+    task = first_task + (F.col("_row") % cell_pieces).cast("int")
+    return rows.withColumn("_row", F.monotonically_increasing_id()).repartitionById(tasks, task).drop("_row")
+
+
 def _slice_starts(rows: DataFrame, columns: Sequence[str], slices: int) -> dict[str, Column]:
     """For each column, an array of the values at which its slices start, from a sample sized by ``slices``."""
     share = min(1.0, _SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1))

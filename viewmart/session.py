@@ -37,9 +37,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One job compiles more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        # Spark's defaults assume remote storage. A local disk lists and opens files at almost no cost.
+        # A local disk lists a month of partitions faster than Spark starts a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-        "spark.sql.files.openCostInBytes": "512k",
     }
     builder = SparkSession.builder.appName("viewmart").master(f"local[{cores}]")
     return _with_defaults(builder.config(map=local | (settings or {})).getOrCreate())
