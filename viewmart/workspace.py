@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmart.sources.storage import Storage
 from viewmart.sources.table import Table
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _shipped_to: set[str] = set()
@@ -70,6 +72,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """``materialize`` a step with large shuffles, and have Spark drop their files as soon as it is stored.
+
+    They would otherwise fill the executors' disks until a garbage collection happens to find them unused.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    if before == "true":
+        return materialize(df)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package, also on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parent
