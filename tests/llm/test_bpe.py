@@ -44,7 +44,8 @@ def test_the_queue_gives_the_lowest_rank_first():
 def test_awkward_and_very_long_pieces(tokenizer):
     rng = random.Random(9)
     long_pieces = ["a" * 5001, " " * 3000 + "x", "=-" * 2000, "".join(rng.choices("etaoinshr", k=20_000)), "漢字" * 900]
-    assert_like_the_library(tokenizer, ["", "I'll've 'S  \n\n x\t", "<|endoftext|>", "\x1c\x1f \x85\xa0 a", *long_pieces])
+    awkward = ["", "I'll've 'S  \n\n x\t", "<|endoftext|>", "\x1c\x1f \x85\xa0\u2003a"]
+    assert_like_the_library(tokenizer, awkward + long_pieces)
 
 
 def test_every_assigned_character(tokenizer):
