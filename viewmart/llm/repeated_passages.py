@@ -194,7 +194,7 @@ class _Search:
 
     @property
     def _anchor_bytes(self) -> int:
-        return min(32, ceil(self.window * 2 / 3))
+        return min(32, ceil(self.window / 2))
 
     @property
     def _most_windows(self) -> int:

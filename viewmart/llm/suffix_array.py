@@ -41,8 +41,9 @@ class _LyndonGroups:
         self.size = np.zeros(length, np.int64)
         self.size[firsts[counts > 0]] = counts[counts > 0]
         self.left, self.right = np.arange(-1, length), np.arange(1, length + 2)
-        # How many times in a row the Lyndon prefix stands at the start of a suffix.
-        self.repeats = np.ones(length, np.int32)
+        # How often a suffix's Lyndon prefix is repeated right after it. That is less than the size of its group,
+        # so the sum of group and repeats orders by both.
+        self.repeats = np.zeros(length, np.int64)
 
     def descend(self) -> None:
         """Process all groups from the greatest down, which leaves each suffix grouped by its Lyndon prefix."""
@@ -56,13 +57,10 @@ class _LyndonGroups:
     def emit(self) -> np.ndarray:
         """Order each group by its repeats and then by the rank of the suffix after them, lowest group first."""
         rank = self.group
-        [slots] = np.nonzero(self.size[rank[self.order]] > 1)
-        members = self.order[slots]
-        groups = rank[members]
-        by_repeats = np.argsort(groups << 32 | self.repeats[members], kind="stable")
-        members = members[by_repeats]
-        classes = np.repeat(*runs(groups, self.repeats[members])) << 32
-        followers = self.right[members]
+        groups = rank[self.order]
+        [slots] = np.nonzero(self.size[groups] > 1)
+        members, groups = self.order[slots], groups[slots]
+        classes, followers = groups + self.repeats[members] << 32, self.right[members]
         awaited = rank[followers]
         awaited = np.maximum.accumulate(np.where(self.size[awaited] > 1, awaited, -1))
 
@@ -70,55 +68,58 @@ class _LyndonGroups:
         while done < len(members):
             blocked = awaited.searchsorted(groups[done])
             ready = slice(done, groups.searchsorted(groups[blocked]) if blocked < len(members) else blocked)
-            in_order = members[ready][np.argsort(classes[ready] + rank[followers[ready]])]
-            rank[in_order] = slots[ready]
-            self.order[slots[ready]] = in_order
+            rank[members[ready][(classes[ready] + rank[followers[ready]]).argsort()]] = slots[ready]
             done = ready.stop
+        self.order[rank[members]] = members
         return self.order
 
     def _final_groups(self, top: int, lookahead: int) -> np.ndarray:
         """The members of the highest groups below slot ``top``, as far as none lies next to one of another."""
-        members = self.order[self.group[self.order[max(top - lookahead, 0)]] : top]
-        groups = self.group[members]
-        if groups[0] != groups[-1]:
-            upper = slice(self.size[groups[0]], None)
-            beside = self.group[np.stack([self.left[members[upper]], self.right[members[upper]]])]
-            highest_touched = np.where(beside < groups[upper], beside, -1).max()
-            members = members[groups.searchsorted(highest_touched, "right") :]
-        return np.sort(members)
-
-    def _unlink(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Take each row of adjacent members out of the tiling: its previous smaller suffix, group and length."""
-        before, after = self.left[members], self.right[members]
-        is_edge = np.ones(len(members) + 1, bool)
-        is_edge[1:-1] = before[1:] != members[:-1]
-        [edges] = is_edge.nonzero()
-        firsts, ends = edges[:-1], edges[1:]
-        parents, followers, lengths = before[firsts], after[ends - 1], ends - firsts
-        if len(firsts) < len(members):
-            self.right[members] = followers.repeat(lengths)
-            self.repeats[members] = ends.repeat(lengths) - np.arange(len(members))
+        bottom = self.group[self.order[max(top - lookahead, 0)]]
+        upper = self.order[bottom + self.size[bottom] : top]
+        if len(upper):
+            groups, on_left, on_right = self.group[upper], self.group[self.left[upper]], self.group[self.right[upper]]
+            touched = np.maximum((on_left + 1) * (on_left < groups), (on_right + 1) * (on_right < groups)).max() - 1
+            if touched >= bottom:
+                bottom = touched + self.size[touched]
+        return np.sort(self.order[bottom:top])
+
+    def _unlink(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take each row of adjacent members out of the tiling. Returns its previous smaller suffix, and its rank."""
+        firsts, parents, followers = members, self.left[members], self.right[members]
+        [joined] = (parents[1:] == members[:-1]).nonzero()
+        if len(joined):
+            starts, lengths = runs(joined - np.arange(len(joined)))
+            lasts = (joined[starts] + lengths).repeat(lengths)
+            self.right[members[joined]] = followers[joined] = followers[lasts]
+            self.repeats[members[joined]] = lasts - joined
+            is_first = np.ones(len(members), bool)
+            is_first[joined + 1] = False
+            firsts, parents, followers = members[is_first], parents[is_first], followers[is_first]
         self.right[parents], self.left[followers] = followers, parents
-        has_parent = slice(int(parents[0] < 0), None)
-        return parents[has_parent], self.group[members[firsts[has_parent]]], lengths[has_parent]
+        if parents[0] < 0:
+            firsts, parents = firsts[1:], parents[1:]
+        return parents, self.group[firsts] + self.repeats[firsts]
 
-    def _extend(self, parents: np.ndarray, appended: np.ndarray, repeats: np.ndarray) -> None:
+    def _extend(self, parents: np.ndarray, appended: np.ndarray) -> None:
         """Move suffixes whose prefix has grown into new groups at the top of their old ones."""
-        old = self.group[parents]
-        growth = old << 32 | appended
-        by_growth = np.lexsort((repeats, growth))
-        parents, old = parents[by_growth], old[by_growth]
+        growth = self.group[parents] << 32 | appended
+        by_growth = growth.argsort()
+        parents, growth = parents[by_growth], growth[by_growth]
+        old = growth >> 32
 
         firsts, leaving = runs(old)
-        self.size[old[firsts]] -= leaving
-        old_end = old + self.size[old]
-        slots = old_end + np.arange(len(parents)) - firsts.repeat(leaving)
-        firsts, sizes = runs(growth[by_growth], repeats[by_growth])
-        self.group[parents] = slots[firsts].repeat(sizes)
-        self.size[slots[firsts]] = sizes
-
-        displaced, vacated = self.order[slots], self.slot[parents]
-        self.slot[parents] = -1
-        displaced, vacated = displaced[self.slot[displaced] >= 0], vacated[vacated < old_end]
+        shrunk = old[firsts]
+        self.size[shrunk] -= leaving
+        ends = shrunk + self.size[shrunk]
+        slots = (ends - firsts).repeat(leaving) + np.arange(len(parents))
+        firsts, sizes = runs(growth)
+        new = slots[firsts]
+        self.group[parents], self.size[new] = new.repeat(sizes), sizes
+
+        vacated = self.slot[parents]
+        self.order[vacated] = -1
+        displaced = self.order[slots]
+        displaced, vacated = displaced.compress(displaced >= 0), vacated.compress(vacated < ends.repeat(leaving))
         self.order[vacated], self.slot[displaced] = displaced, vacated
         self.order[slots], self.slot[parents] = parents, slots
