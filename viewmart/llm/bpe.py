@@ -218,11 +218,18 @@ def decoded(spark: SparkSession, tokenizer: Tokenizer, ids: Column | str) -> Col
     return F.arrow_udf(lambda lists: shared.value.decode(lists), "binary")(ids)
 
 
-def packed(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training jobs map into memory."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_documents`` with two more columns, made in the same pass over each batch.
 
-    def pack(lists: pa.Array) -> pa.Array:
-        values, lengths = flat(lists)
-        return Texts(values.astype("<i4", copy=False).view(np.uint8), 4 * offsets_of(lengths)).to_arrow()
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers, the form that training jobs map into
+    memory, and ``decoded`` the bytes that they decode to.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = shared.value.encode(texts)
+        values, lengths = flat(ids)
+        packed = Texts(values.astype("<i4", copy=False).view(np.uint8), 4 * offsets_of(lengths))
+        return {"ids": ids, "packed": packed.to_arrow(), "decoded": shared.value.decode(ids)}
 
-    return F.arrow_udf(pack, "binary")(ids)
+    return map_texts(docs, there_and_back, "ids array<int>, packed binary, decoded binary", BATCH_BYTES)

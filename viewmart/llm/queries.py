@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm.bpe import Tokenizer, decoded, encode_documents, packed
+from viewmart.llm.bpe import Tokenizer, round_trip
 from viewmart.llm.embeddings import embedding_groups
 from viewmart.llm.jaccard import jaccard_groups
 from viewmart.llm.language_id import LanguageClassifier
@@ -77,12 +77,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(VOCABULARY)
-    return encode_documents(corpus_table(spark, data_dir, "documents"), tokenizer).select(
+    return round_trip(corpus_table(spark, data_dir, "documents"), Tokenizer.load(VOCABULARY)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, tokenizer, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
