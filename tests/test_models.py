@@ -99,7 +99,10 @@ def test_with_few_contracts_all_others_are_lookalikes(spark):
     assert_rows(found, [(a, b, 2**0.5 * ("FILM" in (a, b))) for a in names for b in names if a != b])
 
 
-def test_neighbours_are_exact_with_ties_and_cells_smaller_than_k(spark):
+@pytest.mark.parametrize("outgrown", [{}, {"MAX_SAMPLE_POINTS": 12, "PIECE_POINTS": 40}])
+def test_neighbours_are_exact_with_ties_and_cells_smaller_than_k(spark, monkeypatch, outgrown):
+    for name, value in outgrown.items():
+        monkeypatch.setattr(f"viewmart.operators.neighbours.{name}", value)
     grid = np.array([(x, y) for x in range(12) for y in range(12)] + [(500, -500)], dtype=float)
     points = frame(spark, "point array<double>, payload int", [(list(point), n) for n, point in enumerate(grid)])
     found = nearest_points(points, 6, cell_points=8).selectExpr("point", "nearest.distance")

@@ -2,7 +2,8 @@
 
 Space is cut into cells of about equal population at the medians of a bounded sample. A point's neighbours
 within its own cell give a radius beyond which no better one can lie. The point then visits only those
-cells that reach into that radius.
+cells that reach into that radius. Where the points outgrow the sample, Spark splits crowded cells into pieces,
+and each task cuts its piece further in the same way, so neither a task nor its work per point grows.
 """
 
 from collections import deque
@@ -14,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.skew import shuffle_partitions
+from viewmart.operators.skew import Lookup, shuffle_partitions
 from viewmart.workspace import materialize, ship_package
 
 CELL_POINTS = 512
 MAX_SAMPLE_POINTS = 2_000_000
+# The most points of one cell that a task holds.
+PIECE_POINTS = 200_000
 
 _SAMPLE_POINTS_PER_CELL = 32
 _DISTANCES_AT_ONCE = 50_000
@@ -81,13 +84,13 @@ def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
     def plan_visits(residents: pa.Table) -> pa.Table:
         """Send a cell's points to every cell that can hold one of their nearest."""
         own = _coordinates(residents)
-        radii = _nearest(own, own, k)[1].max(axis=1) if len(own) >= k else np.full(len(own), np.inf)
+        radii = _search(own, own, k, cell_points)[1].max(axis=1) if len(own) >= k else np.full(len(own), np.inf)
         rows, visited = cells.value.near(own, radii)
-        return pa.table({"visited": visited, "point": residents["point"].take(rows)})
+        return pa.table({"cell": visited, "point": residents["point"].take(rows)})
 
     def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """The ``k`` residents of a cell that are nearest to each of its visitors."""
-        found, distances = _nearest(_coordinates(visitors), _coordinates(residents), k)
+        found, distances = _search(_coordinates(visitors), _coordinates(residents), k, cell_points)
         return pa.table(
             {
                 "point": visitors["point"].take(np.repeat(np.arange(len(found)), found.shape[1])),
@@ -100,9 +103,14 @@ def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
     tasks = shuffle_partitions(spark)
     point, payload = "point array<double>", f"payload {dict(points.dtypes)['payload']}"
     settled = materialize(points.mapInArrow(settle, f"{point}, {payload}, cell bigint"))
-    residents = settled.repartition(tasks, "cell").groupBy("cell")
-    visits = residents.applyInArrow(plan_visits, f"visited bigint, {point}")
-    visitors = visits.repartition(tasks, "visited").groupBy("visited")
+    sizes = settled.groupBy("cell").agg(F.ceil(F.count("*") / PIECE_POINTS).alias("pieces"))
+    pieces = Lookup(materialize(sizes), ["cell"])
+    placed = pieces.join(settled).withColumn("piece", F.pmod(F.xxhash64("point"), "pieces"))
+    residents = placed.repartition(tasks, "cell", "piece").groupBy("cell", "piece")
+    visits = materialize(residents.applyInArrow(plan_visits, f"cell bigint, {point}"))
+    each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    visits = pieces.join(visits).select("point", "cell", each_piece).toDF("point", "visited", "visited_piece")
+    visitors = visits.repartition(tasks, "visited", "visited_piece").groupBy("visited", "visited_piece")
     candidates = visitors.cogroup(residents).applyInArrow(visit, f"{point}, distance double, {payload}")
     by_distance = F.sort_array(F.collect_list(F.struct("distance", "payload")))
     return candidates.groupBy("point").agg(F.slice(by_distance, 1, k).alias("nearest"))
@@ -113,6 +121,36 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.reshape(len(rows), -1) if len(rows) else np.empty((0, 0))
 
 
+def _search(queries: np.ndarray, points: np.ndarray, k: int, cell_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_nearest`` by way of cells of the task's own: first in a query's cell, then in those within its radius."""
+    k = min(k, len(points))
+    found, distances = np.zeros((len(queries), k), dtype=np.int64), np.full((len(queries), k), np.inf)
+    cells = _Cells.around(points, 2 * cell_points)
+    residents = dict(_by_cell(*cells.near(points, np.zeros(len(points)))))
+
+    def look(rows: np.ndarray, visited: np.ndarray) -> None:
+        for cell, visitors in _by_cell(rows, visited):
+            nearest, lengths = _nearest(queries[visitors], points[residents[cell]], k)
+            nearest = np.hstack([found[visitors], residents[cell][nearest]])
+            lengths = np.hstack([distances[visitors], lengths])
+            best = np.argpartition(lengths, k - 1, axis=1)[:, :k]
+            found[visitors], distances[visitors] = (np.take_along_axis(side, best, 1) for side in (nearest, lengths))
+
+    if k:
+        rows, homes = cells.near(queries, np.zeros(len(queries)))
+        look(rows, homes)
+        homes = homes[np.argsort(rows)]
+        rows, visited = cells.near(queries, distances.max(axis=1))
+        look(rows[visited != homes[rows]], visited[visited != homes[rows]])
+    return found, distances
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(cells)
+    different, starts = np.unique(cells[order], return_index=True)
+    return zip(different.tolist(), np.split(rows[order], starts)[1:], strict=True)
+
+
 def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and distances of each query's ``k`` nearest ``points``, in no order."""
     k = min(k, len(points))
