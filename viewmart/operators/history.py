@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import DateWindow, date_literal, first_day_from
 from viewmart.operators.ordering import KeySequence, greatest_per_key
-from viewmart.operators.skew import lookup_join
+from viewmart.operators.skew import lookup_join, tiled_join
 from viewmart.workspace import materialize
 
 
@@ -147,7 +147,7 @@ def wide_change_set(history: DataFrame, updates: DataFrame, dimension: Dimension
 
     versions = materialize(history.groupBy(*dimension.update_columns).agg(any_current))
     moment = F.col(dimension.effective_time).alias(dimension.end_time)
-    closing = lookup_join(versions, materialize(updates.groupBy(key, moment).agg(*extremes)), [key]).where(is_hit)
+    closing = tiled_join(versions, materialize(updates.groupBy(key, moment).agg(*extremes)), [key]).where(is_hit)
     closed = closing.withColumns({"change_kind": F.lit("close"), dimension.is_current: F.lit(False)})
 
     columns = ["change_kind", *dimension.columns]

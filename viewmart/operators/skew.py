@@ -7,10 +7,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.workspace import materialize
+
 # A key is hot if it has about this many rows or more, and is one of the MAX_HOT_KEYS largest.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 1024
+TILE_ROWS = 256
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -55,6 +58,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup, keys).join(rows, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, and so very many in the result.
+
+    A key's rows are dealt into bands of about ``TILE_ROWS``, and each band of one side meets each of the other
+    in a tile of its own. Both sides are read twice, so pass materialized rows where that is costly.
+    """
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    split = bands(left, "_across").join(bands(right, "_down"), list(keys)).where("_across > 1 OR _down > 1")
+    split_keys, tile = Lookup(materialize(split), keys), [*keys, "_across", "_down"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = split_keys.join(rows, "left").fillna(1, [own, other])
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # The number of tasks is fixed, since the size of the input says nothing about that of the result.
+        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    tiles = tiled(left, "_across", "_down").join(tiled(right, "_down", "_across").hint("merge"), tile)
+    return tiles.drop("_across", "_down")
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or ``None`` if no key is hot.
 
@@ -74,6 +101,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
+    # Rows are no smaller in memory than in their files, so large files need not be read to be ruled out.
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
+        return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(df.columns) + 1)
     [(size,)] = df.agg(F.sum(row_bytes)).collect()
     return (size or 0) <= limit
