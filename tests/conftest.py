@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables, write_data_folder
 from tests.helpers import as_if_huge
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.session import local_session
 from viewmart.sources.table import Table
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./lake": tmp_path_factory.mktemp("lake").as_uri(),
         "spark.sql.ui.explainMode": "simple",
     }
     session = local_session(memory="4g", settings=settings)
@@ -27,13 +29,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def event_log(spark) -> Path:
-    """The file in which Spark records every task of the session."""
-    [file] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    return file
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
@@ -50,6 +45,11 @@ def new_table(spark, tmp_path):
     return lambda name: Table(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def new_keyed_table(spark, tmp_path):
+    return lambda name: KeyedTable(spark, str(tmp_path / name))
+
+
 @pytest.fixture
 def at_scale(spark):
     with as_if_huge(spark):

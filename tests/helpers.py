@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from viewmart.operators import ordering, skew
 from viewmart.sources.extracts import BRONZE_SCHEMA, SCHEMAS
-from viewmart.sources.storage import Storage
+from viewmart.sources.folders import ParquetFolder
 from viewmart.sources.table import Table
 from viewmart.sql_twins import sql_twin
 
@@ -74,18 +74,37 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def stop_before_publishing(table: Table) -> Iterator[None]:
-    """Expect a block to write to ``table``, and stop it when the files are written but not yet in force."""
-    create = Storage.create
+    """Expect a block to change ``table``, and stop it just before the first step that would take effect."""
 
-    def create_or_stop(storage: Storage, name: str, content: bytes) -> None:
-        if storage.folder == table.path:
-            raise InterruptedError
-        create(storage, name, content)
+    def stopping(kind: type, method: str):
+        original = getattr(kind, method)
 
-    with patch.object(Storage, "create", create_or_stop), pytest.raises(InterruptedError):
+        def stop_or_go(target, *arguments, **options):
+            if target.path == table.path:
+                raise InterruptedError
+            return original(target, *arguments, **options)
+
+        return patch.object(kind, method, stop_or_go)
+
+    with stopping(Table, "_record"), stopping(ParquetFolder, "write"), pytest.raises(InterruptedError):
         yield
 
 
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that after the block holds the metrics of its tasks, from the session's event log."""
+    [event_log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    wait_for_events()
+    tasks, start = [], event_log.stat().st_size
+    yield tasks
+    wait_for_events()
+    with event_log.open("rb") as events:
+        events.seek(start)
+        ends = [line for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line[-1:] == b"\n"]
+    tasks += filter(None, (json.loads(line).get("Task Metrics") for line in ends))
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         df.explain("formatted")

@@ -1,21 +1,20 @@
 """With a third of every table under one key, no task receives that third, and scans read only what they need."""
 
-import json
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of
+from tests.helpers import plan_of, task_metrics
 from viewmart.jobs import queries as jobs
 from viewmart.models import queries as models
 from viewmart.operators import ordering, skew
+from viewmart.operators.history import wide_change_set
 from viewmart.plans import queries as plans
 from viewmart.plans import rfm
+from viewmart.plans.subscribers import CONTRACTS
 from viewmart.quality import queries as quality
 from viewmart.reports import queries as reports
 from viewmart.sources.extracts import DEFAULT_MONTH, SCHEMAS, load
-from viewmart.sources.file_sets import as_struct
+from viewmart.sources.folders import as_struct
 
 ROWS = 30_000
 
@@ -67,14 +66,6 @@ def as_on_a_cluster(spark, monkeypatch):
     return session
 
 
-def shuffled_rows_per_task(event_log: Path, start: int) -> list[int]:
-    with event_log.open("rb") as events:
-        events.seek(start)
-        ends = [line for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line[-1:] == b"\n"]
-    metrics = [json.loads(line).get("Task Metrics") for line in ends]
-    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics if task]
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -94,11 +85,19 @@ def shuffled_rows_per_task(event_log: Path, start: int) -> list[int]:
         models.segment_mix_projection,
     ],
 )
-def test_no_task_receives_a_whole_hot_key(as_on_a_cluster, skewed_dir, event_log, query):
-    start = event_log.stat().st_size
-    query(as_on_a_cluster, skewed_dir).write.save(format="noop", mode="append")
-    as_on_a_cluster.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    assert 0 < max(shuffled_rows_per_task(event_log, start)) < ROWS // 3
+def test_no_task_receives_a_whole_hot_key(as_on_a_cluster, skewed_dir, query):
+    with task_metrics(as_on_a_cluster) as tasks:
+        query(as_on_a_cluster, skewed_dir).write.save(format="noop", mode="append")
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ROWS // 3
+
+
+def test_no_task_emits_most_of_a_contracts_wide_change_set(spark):
+    updates = spark.range(1000).selectExpr(*[f"'x' AS {name}" for name in CONTRACTS.update_columns[:-1]], _MOMENT)
+    updates = updates.toDF(*CONTRACTS.update_columns)
+    versions = updates.withColumns({"is_current": F.lit(True), "end_time": F.col("effective_time")})
+    closed = wide_change_set(versions, updates, CONTRACTS).where("change_kind = 'close'")
+    sizes = [size for _, size in closed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 * 1000 > 2 * max(sizes)
 
 
 def test_profiles_read_only_their_columns_and_dates(spark, skewed_dir):

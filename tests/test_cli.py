@@ -3,8 +3,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import assert_rows, bronze_frame, log_line, record, write_logs
-from viewmart.cli import JOBS, QUERIES, main
-from viewmart.sources.extracts import read_any
+from viewmart.cli import JOBS, QUERIES, main, open_rows
 
 
 def gold_command(folder, window="20220401-20220430", mapping="CHANNEL,VOD=Live,Paid"):
@@ -15,7 +14,7 @@ def gold_command(folder, window="20220401-20220430", mapping="CHANNEL,VOD=Live,P
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path, capsys):
     write_logs(tmp_path / "log-folder", {"20220401.json": [log_line("C01"), log_line("C01", "VOD", 90)]})
     main(gold_command(tmp_path))
-    stored = read_any(spark, str(tmp_path / "gold"))
+    stored = open_rows(spark, str(tmp_path / "gold"))
     assert_rows(stored.select("contract", "live_duration", "paid_duration", "most_watch"), [("C01", 60, 90, "Paid")])
     assert "C01" in capsys.readouterr().out
 
@@ -36,13 +35,18 @@ def test_a_named_query_covers_another_month_and_writes_its_result(spark, awkward
 def test_a_stream_reads_a_folder_of_parquet_files(spark, tmp_path):
     bronze_frame(spark, [record("C01", 1), record("C01", 2)]).write.parquet(str(tmp_path / "records"))
     main(["track_spells", *[f"--{name}={tmp_path}/{name}" for name in ("records", "spells", "run")]])
-    assert_rows(read_any(spark, str(tmp_path / "spells")).select("contract", "row_count"), [("C01", 2)])
+    assert_rows(open_rows(spark, str(tmp_path / "spells")).select("contract", "row_count"), [("C01", 2)])
 
 
 def test_a_stream_reads_a_log_folder(spark, tmp_path):
     logs = write_logs(tmp_path / "logs", {"20220401.json": [log_line("C01")], "undated.json": [log_line("C02")]})
     main(["keep_distinct_records", f"--records=logs:{logs}", f"--distinct={tmp_path}/out", f"--run={tmp_path}/run"])
-    assert_rows(read_any(spark, str(tmp_path / "out")), [record("C01")])
+    assert_rows(open_rows(spark, str(tmp_path / "out")), [record("C01")])
+
+
+def test_rows_can_come_in_another_format(spark, tmp_path):
+    spark.range(2).write.orc(str(tmp_path / "rows"))
+    assert_rows(open_rows(spark, f"orc::{tmp_path}/rows"), [(0,), (1,)])
 
 
 def test_every_command_is_documented():

@@ -51,10 +51,17 @@ def test_an_upsert_can_be_stopped_and_repeated(table, updates, new_table):
     assert dimensions.upsert_dimension(table, updates, quarantine, REMOTES) == (2, 1)
     assert dimensions.upsert_dimension(table, updates, quarantine, REMOTES) == (0, 0)
     assert_rows(table.read(), UPSERTED)
-    assert_rows(quarantine.read(), REJECTED)
+    assert_rows(quarantine.read().drop("delivery"), REJECTED)
     assert closed_files < set(table.read().inputFiles())
 
 
+def test_the_rejects_of_every_extract_are_kept(spark, table, updates, new_table):
+    quarantine, later = new_table("quarantine"), [(None, "green", 2, T2)]
+    for extract in (frame(spark, UPDATES, []), updates, frame(spark, UPDATES, later), frame(spark, UPDATES, OFFERED)):
+        dimensions.upsert_dimension(table, extract, quarantine, REMOTES)
+    assert_rows(quarantine.read().drop("delivery"), REJECTED + later)
+
+
 def test_unchanged_keys_can_be_reopened_once(table, updates, new_table):
     for counts in ((3, 2), (0, 0)):
         assert dimensions.upsert_dimension(table, updates, new_table("quarantine"), REMOTES, True) == counts

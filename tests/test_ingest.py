@@ -3,10 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import april, assert_rows, log_line, record, write_logs
+from tests.helpers import april, assert_rows, log_line, record, stop_before_publishing, write_logs
 from viewmart.functions.dates import DateWindow
 from viewmart.jobs import ingest
-from viewmart.sources.log_files import lines_dated, read_day_lines, read_lines
+from viewmart.jobs.quarantine import RejectedLinesError
+from viewmart.plans.bronze import BRONZE_COLUMNS
+from viewmart.sources.log_files import read_dated_lines, read_day_lines, read_lines
+from viewmart.sources.storage import Storage
+from viewmart.sources.table import Table
+from viewmart.streaming.ingest import ingest_log_files
+from viewmart.streaming.runner import Run
 
 # Log files made up for the test, with some lines damaged on purpose.
 FILES = {
@@ -41,17 +47,51 @@ def logs(tmp_path):
     return write_logs(tmp_path / "logs of 19990101", FILES)
 
 
-def test_loading_twice_leaves_the_same_tables(logs, new_table):
+def test_loading_twice_leaves_the_same_tables(spark, logs, new_table):
     bronze, quarantine = new_table("bronze"), new_table("quarantine")
     for _ in range(2):
         assert_rows(ingest.load_bronze(logs, bronze, quarantine), RECORDS)
         assert_rows(quarantine.read(), REJECTED)
-    assert [Path(folder).name for folder in bronze.folders()] == [f"log_date={april(day)}" for day in (1, 2, 3)]
+    assert list(bronze.folder().files()) == [str(april(day)) for day in (1, 2, 3)]
+    assert sorted(spark.read.parquet(bronze.path).columns) == sorted(BRONZE_COLUMNS)
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_no_name_hides_a_file_but_those_of_markers(tmp_path, new_table, as_stream):
+    names = ["20220401.json", "_late/20220402.json", "_20220403.json", ".x/20220404.json", "20220405T10:00 %41+.json"]
+    names += ["_day=20220406/[a].json", "20220407.json/part-0.json"]
+    files = {name: [log_line("C01"), "[]"] for name in [*names, "_SUCCESS", "_temporary/20220408.json"]}
+    logs, bronze, quarantine = write_logs(tmp_path / "logs", files), new_table("bronze"), new_table("quarantine")
+    for _ in range(2):
+        if as_stream:
+            ingest_log_files(logs, bronze, quarantine, Run(str(tmp_path / "progress")))
+        else:
+            ingest.load_bronze(logs, bronze, quarantine)
+    assert_rows(bronze.read(), [record("C01", day) for day in range(1, 8)])
+    assert_rows(quarantine.read().select("file_path"), [(name.removesuffix("/part-0.json"),) for name in names])
+
+
+def test_a_load_runs_on_a_file_system_that_only_spark_can_reach(spark):
+    logs, bronze = Storage(spark, "viewfs://tests/lake/logs"), Table(spark, "viewfs://tests/lake/bronze")
+    for day, name in enumerate(["20220401.json", "_20220402.json"], start=1):
+        logs.write(name, log_line("C01").encode())
+        loaded = ingest.load_bronze(logs.folder, bronze, Table(spark, "viewfs://tests/lake/quarantine"))
+        assert_rows(loaded, [record("C01", earlier + 1) for earlier in range(day)])
+
+
+def test_the_callers_schema_decides_what_fits(tmp_path, new_table):
+    lines = ['{"_source": {"Watched": 1.5, "Mac": "m"}}', '{"_source": {"Watched": "1.5"}}', '{"_score": "any"}']
+    logs, quarantine = write_logs(tmp_path / "logs", {"20220401.json": lines}), new_table("quarantine")
+    schema = "struct<_source: struct<Watched: double>>"
+    bronze = ingest.load_bronze(logs, new_table("bronze"), quarantine, schema=schema)
+    assert bronze.columns == ["log_date", "watched"]
+    assert_rows(bronze, [(april(1), 1.5), (april(1), None)])
+    assert_rows(quarantine.read(), [("20220401.json", lines[1], "wrong_type")])
 
 
 def test_a_strict_load_writes_no_bronze_but_explains_why(logs, new_table):
     bronze, quarantine = new_table("bronze"), new_table("quarantine")
-    with pytest.raises(ingest.RejectedLinesError, match="wrong_type"):
+    with pytest.raises(RejectedLinesError, match="wrong_type"):
         ingest.load_bronze(logs, bronze, quarantine, strict=True)
     assert not bronze.exists()
     assert_rows(quarantine.read(), REJECTED)
@@ -80,8 +120,8 @@ def test_records_are_read_by_pattern_with_a_schema_of_their_own(spark, tmp_path)
     logs = write_logs(tmp_path, {"new/20220401.json": [line], "undated.json": [line], "20220402.json": [line]})
     schema = "struct<Region: string, _id: string, _source: struct<ScreenSize: int, Contract: string>>"
     records = ingest.read_records(spark, logs, ["new/*.json", "undated.json"], schema)
-    assert records.columns == ["log_id", "log_date", "contract", "region", "screen_size"]
-    assert_rows(records, [("a", april(1), "C01", "North", 55), ("a", None, "C01", "North", 55)])
+    assert records.columns == ["log_id", "log_date", "region", "screen_size", "contract"]
+    assert_rows(records, [("a", april(1), "North", 55, "C01"), ("a", None, "North", 55, "C01")])
 
 
 def test_compressed_files_are_found_by_pattern(spark, tmp_path):
@@ -92,8 +132,9 @@ def test_compressed_files_are_found_by_pattern(spark, tmp_path):
 def test_files_of_other_dates_are_not_opened(spark, logs, new_table):
     # Not a real archive, so opening it would fail.
     Path(logs, "20220420.json.gz").write_text("made up")
-    assert lines_dated(read_lines(spark, logs), DateWindow(april(2), april(2))).count() == 2
-    assert ingest.load_days(logs, new_table("bronze"), DateWindow(april(2), april(2))) == [april(2)]
+    assert read_dated_lines(spark, logs, DateWindow(april(2), april(2))).count() == 2
+    loaded = ingest.load_days(logs, new_table("bronze"), DateWindow(april(2), april(2)), new_table("quarantine"))
+    assert loaded == [april(2)]
 
 
 def test_a_restart_skips_finished_days_and_redoes_the_unfinished_one(logs, new_table):
@@ -109,9 +150,33 @@ def test_a_restart_skips_finished_days_and_redoes_the_unfinished_one(logs, new_t
     assert_rows(ingest.loaded_days_report(bronze.read(), DAYS), report)
 
 
-def test_redoing_a_day_picks_up_a_late_file_without_doubling(logs, new_table):
-    bronze, day = new_table("bronze"), DateWindow(april(1), april(1))
-    ingest.load_days(logs, bronze, day)
-    write_logs(Path(logs), {"late/20220401.json": [log_line("C09")]})
-    ingest.load_days(logs, bronze, day, redo=True)
-    assert_rows(bronze.read(), [*RECORDS[:2], record("C09")])
+def test_the_next_run_picks_up_late_files_without_doubling(logs, new_table):
+    arguments = (logs, new_table("bronze"), DAYS, new_table("quarantine"))
+    ingest.load_days(*arguments)
+    write_logs(Path(logs), {"late/20220401.json": [log_line("C09")], "20220404.json": [log_line("C09")]})
+    assert ingest.load_days(*arguments) == [april(1), april(4)]
+    assert ingest.load_days(*arguments, redo=True) == list(DAYS)
+    assert_rows(arguments[1].read(), [*RECORDS, record("C09"), record("C09", 4)])
+
+
+def test_named_files_are_loaded_once_whenever_they_come(spark, tmp_path, new_table):
+    bronze, quarantine, ledger = map(new_table, ("bronze", "quarantine", "ledger"))
+    logs = write_logs(tmp_path / "logs", {"01.04.22.log": [log_line("C01"), "[]", ""]})
+    days = DateWindow(april(1), april(2))
+    arguments = (logs, bronze, quarantine, ledger, days, ["{d:dd.MM.yy}.log", "late/{d}.json"])
+    ingest.load_day_files(*arguments)
+    write_logs(Path(logs), {"late/20220401.json": [log_line("C02", seconds=5), "null"]})
+    with stop_before_publishing(ledger):
+        ingest.load_day_files(*arguments)
+    write_logs(Path(logs), {"02.04.22.log": []})
+
+    report = [("01.04.22.log", april(1), 1, 1, 60, 1), ("late/20220401.json", april(1), 2, 1, 5, 1)]
+    report += [("02.04.22.log", april(2), 2, 0, 0, 0), ("late/20220402.json", april(2), None, 0, 0, 0)]
+    for _ in range(2):
+        assert_rows(ingest.load_day_files(*arguments), report)
+    assert_rows(bronze.read(), [record("C01"), record("C02", seconds=5)])
+    assert_rows(quarantine.read().select("raw_line"), [("[]",), ("null",)])
+    assert_rows(ingest.read_days(spark, logs, days, "{d:dd.MM.yy}.log"), [record("C01")])
+    for name_format in ("today.json", "{d:yyyy-mm-dd}"):
+        with pytest.raises(ValueError):
+            ingest.read_days(spark, logs, days, name_format)

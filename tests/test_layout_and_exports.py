@@ -1,6 +1,7 @@
 import random
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,12 +19,17 @@ RECORDS = [
 ] + [record(None, None), record("", 1), record("😀 ", None)]
 
 
+def a_share_of(table, files: int) -> int:
+    """The target size at which the table's largest partition fills so many files."""
+    return max(sum(sizes.values()) for sizes in table.folder().files().values()) // files + 1
+
+
 def test_compaction_merges_fragmented_dates_and_leaves_the_others(spark, new_table):
     bronze = new_table("bronze")
     piece = [record("C01", 1, log_id="a"), record("C02", None, seconds=None)]
     for rows in (piece, piece, [*piece, record("C03", 2)]):
-        bronze.save(bronze_frame(spark, rows).coalesce(1), layout=BY_DATE)
-    before, untouched = bronze.read(), bronze.read([april(2)]).inputFiles()
+        bronze.save(bronze_frame(spark, rows).coalesce(1), partition_by=BY_DATE)
+    before, untouched = bronze.read().collect(), bronze.read([april(2)]).inputFiles()
     with stop_before_publishing(bronze):
         maintenance.compact_bronze(bronze)
 
@@ -36,8 +42,8 @@ def test_compaction_merges_fragmented_dates_and_leaves_the_others(spark, new_tab
 
 def test_a_large_partition_is_compacted_into_even_files(spark, new_table):
     table = new_table("copies")
-    table.save(bronze_frame(spark, [record("HOTEL")] * 3000).repartition(12), layout=BY_DATE)
-    layout.compact(table, target_bytes=layout.file_counts(table).first().bytes // 3 + 1)
+    table.save(bronze_frame(spark, [record("HOTEL")] * 3000).repartition(12), partition_by=BY_DATE)
+    layout.compact(table, target_bytes=a_share_of(table, 3))
     sizes = [file.row_count for file in layout.file_ranges(table, []).collect()]
     assert len(sizes) == 3 and sum(sizes) == 3000 and min(sizes) > 800
 
@@ -45,7 +51,8 @@ def test_a_large_partition_is_compacted_into_even_files(spark, new_table):
 def test_z_ordering_lets_filters_on_either_column_skip_most_files(spark, new_table):
     table = new_table("bronze")
     table.save(bronze_frame(spark, RECORDS).repartition(8))
-    report = {(row.layout, row.filter_column): row for row in maintenance.optimize_and_measure(table).collect()}
+    measured = maintenance.optimize_and_measure(table, target_bytes=a_share_of(table, 16))
+    report = {(row.layout, row.filter_column): row for row in measured.collect()}
     assert_rows(table.read(), RECORDS)
 
     files = layout.file_ranges(table, ["log_date", "contract"]).collect()
@@ -57,29 +64,45 @@ def test_z_ordering_lets_filters_on_either_column_skip_most_files(spark, new_tab
         assert clustered.mean_bytes_read == pytest.approx(sum(file.file_size for file in reads) / len(values))
         assert len(reads) <= 4 * len(values)
         assert clustered.bytes_skipped_share > 0.5 > report["as found", column].bytes_skipped_share
-        assert [report[name, column].files for name in ("as found", "compacted", "z-ordered")] == [8, 1, 16]
+        assert [report[name, column].files for name in ("as found", "compacted", "z-ordered")] == [8, 8, 16]
 
 
 def test_z_ordering_spreads_a_third_of_identical_rows_over_files(spark, new_table):
     table, rows = new_table("bronze"), RECORDS + [record("C200", 15)] * 3000
     table.save(bronze_frame(spark, rows).repartition(8))
-    sizes = [file.row_count for file in maintenance.cluster_table(table).collect()]
+    target = a_share_of(table, 16)
+    sizes = [file.row_count for file in maintenance.cluster_table(table, target_bytes=target).collect()]
     assert max(sizes) < len(rows) / 6
     assert_rows(table.read(), rows)
     with pytest.raises(ValueError, match="no columns"):
         layout.cluster(table, ["box"])
 
 
-def test_a_partitioned_table_is_clustered_a_few_partitions_at_a_time(spark, new_table, tmp_path):
+def test_a_partitioned_table_is_clustered_in_steps_and_only_where_it_has_changed(spark, new_table):
     table, rows = new_table("bronze"), [row for row in RECORDS if row[1] in (april(1), april(2), None)]
-    table.save(bronze_frame(spark, rows), layout=BY_DATE)
-    layout.cluster(table, ["log_date", "contract"], min_files=2, step_bytes=1)
+    table.save(bronze_frame(spark, rows), partition_by=BY_DATE)
+    arguments = (table, ["log_date", "contract"], a_share_of(table, 2), 1)
+    assert layout.cluster(*arguments) == ["2022-04-01", "2022-04-02", None]
     assert_rows(table.read(), rows)
-    assert len(list(tmp_path.glob("bronze/_versions/*.json"))) == 1 + 3
     files = layout.file_ranges(table, ["log_date", "contract"]).where("min_log_date = '2022-04-02'")
     first, second = files.orderBy("min_contract").collect()
     assert first.max_contract <= second.min_contract
 
+    assert layout.cluster(*arguments) == []
+    table.save(bronze_frame(spark, [record("C01", 2)]))
+    assert layout.cluster(*arguments) == ["2022-04-02"]
+
+
+def test_an_unpartitioned_table_is_clustered_a_range_of_dates_at_a_time(spark, new_table):
+    table = new_table("bronze")
+    table.save(bronze_frame(spark, RECORDS))
+    arguments = (table, ["log_date", "contract"], a_share_of(table, 12), 4)
+    with patch.object(layout, "_cut_at_cells", wraps=layout._cut_at_cells) as steps:
+        assert layout.cluster(*arguments) == [None]
+    assert steps.call_count == 3
+    assert_rows(table.read(), RECORDS)
+    assert layout.cluster(*arguments) == []
+
 
 def test_a_duration_export_replaces_only_dates_with_new_rows(spark, tmp_path):
     folder = tmp_path / "export"

@@ -1,12 +1,13 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import april, assert_rows, bronze_frame, log_line, record, stop_before_publishing, write_logs
 from viewmart.functions.categories import AppMapping
 from viewmart.jobs import profiles
-from viewmart.jobs.ingest import RejectedLinesError
+from viewmart.jobs.quarantine import RejectedLinesError
 from viewmart.operators.validation import ValidationError
 from viewmart.plans import gold
 from viewmart.sources.extracts import DEFAULT_MONTH
@@ -47,9 +48,9 @@ def logs(tmp_path):
     return write_logs(tmp_path / "logs", files)
 
 
-def test_silver_follows_the_given_mapping_and_comes_back_ordered(bronze, new_table):
+def test_silver_follows_the_given_mapping_and_comes_back_ordered(bronze, new_keyed_table):
     mapping = AppMapping(["OTHER", "VOD", "SPORT"], ["Rest", "Paid", "Paid"])
-    silver = profiles.build_silver(bronze, new_table("silver"), mapping)
+    silver = profiles.build_silver(bronze, new_keyed_table("silver"), mapping)
     assert silver.columns == ["contract", "rest_duration", "paid_duration", "most_watch"]
     assert silver.collect() == [("C01", 0, 50, "Paid"), ("C02", 0, 70, "Paid"), ("C04", 30, 0, "Rest")]
 
@@ -65,17 +66,21 @@ def test_a_strict_run_on_a_bad_line_leaves_the_gold_table_as_it_was(logs, new_ta
     assert_rows(quarantine.read(), [("20220403.json", '{"_id": "cut', "not_json_object")])
 
 
-def test_the_lakehouse_refresh_resumes_at_the_stage_that_failed(logs, new_table):
+def test_the_lakehouse_refresh_resumes_at_the_stage_that_failed(spark, logs, new_table, tmp_path):
     bronze, target, quarantine = map(new_table, ("bronze", "gold", "quarantine"))
     arguments = (bronze, target, quarantine, DEFAULT_MONTH, REPORT_DATE)
     assert profiles.refresh_lakehouse(logs, *arguments, stages=["land"]) is None
-    landed = bronze.read()
+    bronze.save(bronze_frame(spark, [record("0", 1)]))
+    landed = bronze.read().collect()
     with stop_before_publishing(bronze):
         profiles.refresh_lakehouse("not read", *arguments, stages=["optimize", "gold"])
     assert not target.exists()
 
     assert_rows(profiles.refresh_lakehouse("not read", *arguments, stages=["optimize", "gold"]), GOLD)
     assert_rows(bronze.read(), landed)
+    for [name] in bronze.folder().files().values():
+        contracts = pq.ParquetFile(tmp_path / "bronze" / name).read()["contract"].drop_null().to_pylist()
+        assert contracts == sorted(contracts)
     with pytest.raises(ValueError, match="stages"):
         profiles.refresh_lakehouse(logs, *arguments, stages=["silver"])
 
@@ -94,6 +99,22 @@ def test_the_published_name_follows_each_refresh(spark, logs, new_table):
     assert sorted(spark.table("serving.results").inputFiles()) == sorted(target.read().inputFiles())
 
 
+def test_paths_and_names_of_all_layers_follow_a_refresh(spark, logs, new_table, new_keyed_table):
+    bronze, silver, target = new_table("bronze"), new_keyed_table("silver"), new_table("gold")
+    arguments = (logs, bronze, silver, target, new_table("quarantine"), DEFAULT_MONTH, REPORT_DATE)
+    profiles.publish_layers(*arguments, database="layers")
+    write_logs(Path(logs), {"20220331.json": [], "20220501.json": [log_line("C03"), log_line("C03"), "[]"]})
+    report = profiles.publish_layers(*arguments, database="layers")
+    assert_rows(report.where("month(log_date) <> 4"), [(REPORT_DATE, "Relax", "lost customers", 2, 1, 120)])
+
+    records = [record(*view) for view in VIEWING] + [record("C03", REPORT_DATE)] * 2
+    expected = {"bronze": [(log_id, *rest, day) for log_id, day, *rest in records], "gold": GOLD}
+    expected["silver"] = [(*row[:6], row[7]) for row in GOLD]
+    for name, table in {"bronze": bronze, "silver": silver.base, "gold": target}.items():
+        assert_rows(spark.read.parquet(table.path), expected[name])
+        assert_rows(spark.table(f"layers.{name}"), expected[name])
+
+
 def test_invalid_profiles_are_neither_stored_nor_published(spark, logs, new_table, monkeypatch):
     build = gold.profiles
     monkeypatch.setattr(gold, "profiles", lambda *arguments: build(*arguments).replace("C02", "C01"))

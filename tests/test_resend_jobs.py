@@ -38,19 +38,19 @@ def resends(spark):
 @pytest.fixture
 def bronze(spark, new_table):
     table = new_table("bronze")
-    table.save(bronze_frame(spark, STORED), layout=BY_DATE)
+    table.save(bronze_frame(spark, STORED), partition_by=BY_DATE)
     return table
 
 
-def test_resends_reach_bronze_and_silver_across_a_stop_and_a_repeat(bronze, resends, new_table):
-    silver, quarantine = new_table("silver"), new_table("quarantine")
+def test_resends_reach_bronze_and_silver_across_a_stop_and_a_repeat(bronze, resends, new_table, new_keyed_table):
+    silver, quarantine = new_keyed_table("silver"), new_table("quarantine")
     build_silver(bronze.read(), silver)
     untouched = bronze.read([april(9)]).inputFiles()
     with stop_before_publishing(bronze):
         apply_resends(bronze, silver, resends, quarantine)
     assert_rows(bronze.read(), STORED)
 
-    for counts in ((2, 1), (3, 0)):
+    for counts in ((2, 1), (0, 0)):
         assert apply_resends(bronze, silver, resends, quarantine) == counts
         assert_rows(bronze.read(), MERGED)
         assert_rows(silver.read(), category_times(bronze.read()))
@@ -58,13 +58,13 @@ def test_resends_reach_bronze_and_silver_across_a_stop_and_a_repeat(bronze, rese
     assert_rows(quarantine.read().select("resend_id"), [(4,)])
 
 
-def test_a_silver_refresh_rewrites_only_the_buckets_of_changed_contracts(bronze, resends, new_table):
-    silver = new_table("silver")
-    build_silver(bronze.read(), silver, buckets=64)
-    before = set(silver.folders())
+def test_a_silver_refresh_writes_only_the_changed_contracts(bronze, resends, new_keyed_table):
+    silver = new_keyed_table("silver")
+    build_silver(bronze.read(), silver)
+    before = silver.base.folder().files()
     changes = refresh_silver(bronze.read(), silver, resends).select("contract", "change_kind")
     assert_rows(changes, [("C01", "deleted"), ("C02", "updated"), ("C04", "inserted")])
-    assert len(before & set(silver.folders())) == 1
+    assert silver.base.folder().files() == before
 
 
 @pytest.mark.parametrize("ids", [["a", "a"], [None]])

@@ -1,6 +1,7 @@
 """Every stream gives the batch answer when its input comes in pieces, out of order, and a run fails midway."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,8 +66,6 @@ def test_each_log_file_is_ingested_once(tmp_path, new_table):
     [
         (ingest.monitor_resends, "log_resends", queries.stream_resend_lateness),
         (viewing.track_category_usage, "watch_log", queries.stream_sliding_category_usage),
-        (viewing.track_profiles, "watch_log", queries.stream_contract_profiles),
-        (viewing.track_spells, "watch_log", queries.stream_viewing_spells),
     ],
 )
 def test_running_totals(replay, new_table, batch_answer, job, source, query):
@@ -76,6 +75,18 @@ def test_running_totals(replay, new_table, batch_answer, job, source, query):
     assert_rows(table.read(), batch_answer(query))
 
 
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [(viewing.track_profiles, queries.stream_contract_profiles), (viewing.track_spells, queries.stream_viewing_spells)],
+)
+def test_totals_by_contract_with_folds_in_between(replay, new_keyed_table, batch_answer, job, query):
+    table = new_keyed_table("totals")
+    for stream, run in replay("watch_log"):
+        table.fold()
+        job(stream, table, run)
+    assert_rows(table.read(), batch_answer(query))
+
+
 def test_distinct_records(replay, new_table, batch_answer):
     table = new_table("distinct")
     for records, run in replay("watch_log"):
@@ -91,23 +102,32 @@ def test_blocked_viewing_alerts(spark, awkward_dir, replay, new_table, batch_ans
     assert_rows(table.read(), batch_answer(queries.stream_blocked_viewing_alerts))
 
 
-def test_device_mirror(spark, awkward_dir, replay, new_table, batch_answer):
-    table, snapshot = new_table("mirror"), load(spark, str(awkward_dir), "devices")
+def test_device_mirror(spark, awkward_dir, replay, new_keyed_table, batch_answer):
+    table, snapshot = new_keyed_table("mirror"), load(spark, str(awkward_dir), "devices")
     for changes, run in replay("device_changes"):
         devices.mirror_register(changes, snapshot, table, run)
     assert_rows(devices.present_devices(table), batch_answer(queries.stream_device_mirror))
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_device_history(spark, awkward_dir, replay, new_table, batch_answer):
-    table, snapshot = new_table("history"), load(spark, str(awkward_dir), "devices")
+def test_device_history(spark, awkward_dir, replay, new_table, new_keyed_table, batch_answer):
+    table, snapshot = new_keyed_table("history"), load(spark, str(awkward_dir), "devices")
     for changes, run in replay("device_changes"):
-        devices.track_device_history(changes, snapshot, april(1), table, new_table("journal"), run, buckets=2)
+        devices.track_device_history(changes, snapshot, april(1), table, new_table("journal"), run)
     assert_rows(table.read(), batch_answer(queries.stream_device_history))
 
 
-def test_box_activations(replay, new_table, batch_answer):
-    table = new_table("activations")
+def test_fleet_counts_when_a_run_stops_between_its_tables(spark, awkward_dir, replay, new_keyed_table, batch_answer):
+    counts, holders, mirror = map(new_keyed_table, ("counts", "holders", "mirror"))
+    for changes, run in replay("device_changes"):
+        stop = RuntimeError("stopped for the test") if isinstance(run, FailingRun) else None
+        with patch.object(mirror, "upsert", wraps=mirror.upsert, side_effect=stop):
+            devices.track_fleet(changes, load(spark, str(awkward_dir), "devices"), counts, holders, mirror, run)
+    assert_rows(counts.read(), batch_answer(queries.stream_fleet_counts))
+
+
+def test_box_activations(replay, new_table, new_keyed_table, batch_answer):
+    table = new_keyed_table("activations")
     for changes, records, run in replay("device_changes", "watch_log"):
         devices.track_activations(changes, records, table, new_table("events"), run)
-    assert_rows(table.read().drop("week"), batch_answer(queries.stream_box_activation))
+    assert_rows(table.read(), batch_answer(queries.stream_box_activation))

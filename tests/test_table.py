@@ -1,22 +1,27 @@
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.helpers import april, assert_rows, frame, stop_before_publishing
-from viewmart.sources.exports import export
-from viewmart.sources.extracts import read_any
-from viewmart.sources.file_sets import Layout
-from viewmart.sources.table import Batch, Table, TableExistsError
+from viewmart.sources.folders import ParquetFolder
+from viewmart.sources.storage import LEASE_SECONDS, Storage
+from viewmart.sources.table import Batch, ConcurrentWriteError, Table
 
-SCHEMA = "name string, day date"
-OLD = [("a", april(1)), ("", april(2)), (None, None)]
-NEW = [("b", april(2))]
+SCHEMA = "day date, name string"
+OLD = [(april(1), "a"), (april(2), ""), (None, None)]
+NEW = [(april(2), "b")]
 
 
 @pytest.fixture
 def table(spark, new_table):
-    table = new_table("a table")
-    table.save(frame(spark, SCHEMA, OLD), "error", Layout("day"))
+    table = new_table("a [table]")
+    table.save(frame(spark, SCHEMA, OLD), "error", "day")
     return table
 
 
@@ -24,24 +29,24 @@ def table(spark, new_table):
 def test_save_modes(spark, table, mode, expected):
     table.save(frame(spark, SCHEMA, NEW), mode)
     assert_rows(table.read(), expected)
-    assert table.layout == Layout("day")
+    assert table.folder().partition_by == "day"
 
 
 def test_append_is_the_default_and_matches_columns_by_name(spark, table):
-    table.save(frame(spark, SCHEMA, NEW).select("day", "name"))
+    table.save(frame(spark, SCHEMA, NEW).select("name", "day"))
     assert_rows(table.read(), OLD + NEW)
 
 
 def test_refused_writes_change_nothing(spark, table):
     rows = frame(spark, SCHEMA, NEW)
-    with pytest.raises(TableExistsError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         table.save(rows, "error")
     with pytest.raises(ValueError, match="save mode"):
         table.save(rows, "upsert")
     with pytest.raises(ValueError, match="columns"):
         table.save(rows.drop("name"))
     with pytest.raises(TypeError):
-        table.save(rows, "overwrite", Layout("name"))
+        table.save(rows, "overwrite", "name")
     assert_rows(table.read(), OLD)
 
 
@@ -50,52 +55,100 @@ def test_replacing_partitions_leaves_the_files_of_others(spark, table):
     table.replace_partitions(frame(spark, SCHEMA, NEW), [april(2), None])
     assert_rows(table.read(), [OLD[0], *NEW])
     assert table.read([april(1)]).inputFiles() == untouched
-    assert len(table.unused_folders()) == 2
 
 
-def test_a_table_can_be_overwritten_from_itself_while_earlier_readers_go_on(table):
-    before = table.read()
-    table.save(before.where("name = 'a'"), "overwrite")
-    assert_rows(table.read(), OLD[:1])
-    assert_rows(before, OLD)
+def test_reruns_pile_up_nothing_and_other_tools_see_only_the_new_rows(table, tmp_path):
+    counts = set()
+    for _ in range(10):
+        table.save(table.read().where("name = 'a'"), "overwrite")
+        counts.add(len(list(tmp_path.rglob("*"))))
+    assert len(counts) == 1
+    assert ds.dataset(tmp_path / "a [table]", partitioning="hive").to_table().to_pylist() == [
+        {"name": "a", "day": "2022-04-01"}
+    ]
 
 
-def test_a_stopped_write_leaves_the_old_table(spark, table):
+def test_a_write_that_stops_early_leaves_the_old_table(spark, table):
     with stop_before_publishing(table):
         table.save(frame(spark, SCHEMA, NEW), "overwrite")
     assert_rows(table.read(), OLD)
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2022-04-02"]
+    assert table.abandoned_drafts() == []
 
 
-def test_a_draft_can_be_read_before_it_is_put_in_force(spark, table):
-    draft = table.draft(frame(spark, SCHEMA, NEW))
-    assert_rows(draft.rows(), NEW)
-    assert_rows(table.read(), OLD)
-    table.save(draft)
+def test_a_write_that_stops_halfway_is_finished_by_the_next_reader(spark, table):
+    rows = [*NEW, (april(3), "c")]
+    with patch.object(Storage, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        table.replace_partitions(frame(spark, SCHEMA, rows), [april(1), april(2)])
+    assert_rows(Table(spark, table.path).read(), [OLD[2], *rows])
+
+
+def test_an_overwrite_that_stops_after_spark_has_cleared_the_folder_loses_nothing(spark, table):
+    write = ParquetFolder.write
+
+    def clear_and_stop(folder, rows, mode, **options):
+        write(folder, rows.limit(0) if folder.path == table.path else rows, mode, **options)
+        if folder.path == table.path:
+            raise InterruptedError
+
+    with patch.object(ParquetFolder, "write", clear_and_stop), pytest.raises(InterruptedError):
+        table.save(frame(spark, SCHEMA, NEW), "overwrite")
+    assert_rows(Table(spark, table.path).read(), NEW)
+
+
+def test_a_replacement_is_refused_if_another_writer_came_between(spark, table):
+    with table.draft(table.read()) as draft:
+        Table(spark, table.path).add(frame(spark, SCHEMA, NEW))
+        with pytest.raises(ConcurrentWriteError):
+            table.switch(draft, None)
     assert_rows(table.read(), OLD + NEW)
-    with pytest.raises(ValueError, match="Layout"):
-        table.save(table.draft(frame(spark, SCHEMA, NEW), Layout()))
 
 
-def test_a_batch_is_taken_once_per_stream(spark, table):
+def test_a_writer_waits_for_a_lock_until_its_holder_is_taken_for_dead(spark, table, tmp_path):
+    lock = tmp_path / "a [table].work" / "lock"
+    lock.touch()
+    with ThreadPoolExecutor() as pool:
+        waiting = pool.submit(table.save, frame(spark, SCHEMA, NEW))
+        time.sleep(1)
+        assert_rows(Table(spark, table.path).read(), OLD)
+        os.utime(lock, (0, time.time() - LEASE_SECONDS))
+        waiting.result(timeout=60)
+    assert_rows(table.read(), OLD + NEW)
+
+
+def test_a_batch_is_taken_once_per_source(spark, table):
     for batch in (Batch("first", 0), Batch("first", 0), Batch("second", 0)):
-        table.save(frame(spark, SCHEMA, NEW), batch=batch)
+        table.add(frame(spark, SCHEMA, NEW), batch)
     assert_rows(table.read(), OLD + NEW + NEW)
 
 
-def test_buckets_are_hidden_and_can_be_read_alone(spark, new_table):
-    table, rows = new_table("bucketed"), spark.range(40)
-    table.save(rows, layout=Layout("id", 4))
-    assert_rows(table.read(), rows)
-    bucket = {row.id for row in table.read(table.partitions_of(rows.where("id = 7"))).collect()}
-    assert 7 in bucket and len(bucket) < 40
+def test_any_parquet_folder_is_a_table(spark, tmp_path):
+    frame(spark, SCHEMA, OLD).write.parquet(str(tmp_path / "plain"), partitionBy="day")
+    Table(spark, str(tmp_path / "plain")).replace_partitions(frame(spark, SCHEMA, NEW), [april(2)])
+    assert_rows(spark.read.parquet(str(tmp_path / "plain")).select("day", "name"), [OLD[0], OLD[2], *NEW])
+
 
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, name):
+    Path(tmp_path, "other").mkdir()
+    Path(tmp_path, "other", name).write_text("keep this")
+    with pytest.raises(Exception, match="no table|FOOTER"):
+        Table(spark, str(tmp_path / "other")).save(frame(spark, SCHEMA, NEW), "overwrite")
+    assert Path(tmp_path, "other", name).exists()
 
-def test_plain_folders_are_read_but_never_written_into(spark, tmp_path):
-    folder, rows = str(tmp_path / "plain"), frame(spark, SCHEMA, OLD)
-    export(rows, folder, file_format="orc")
-    with pytest.raises(FileExistsError):
-        Table(spark, folder).save(rows, "overwrite")
-    with pytest.raises(FileNotFoundError):
-        Table(spark, folder).read()
-    assert_rows(read_any(spark, folder, "orc"), OLD)
+
+def test_keys_change_without_touching_the_base_until_it_is_folded(spark, new_keyed_table):
+    table = new_keyed_table("keyed")
+    table.overwrite(frame(spark, SCHEMA, OLD))
+    files = table.base.read().inputFiles()
+    table.upsert(frame(spark, SCHEMA, [(april(2), "x"), (april(2), "y"), (april(5), "z")]), ["day"])
+    table.replace_keys(frame(spark, "day date", [(None,), (april(5),)]), frame(spark, SCHEMA, [(april(5), "w")]))
+    expected = [(april(1), "a"), (april(2), "x"), (april(2), "y"), (april(5), "w")]
+    assert_rows(table.read(), expected)
+    assert table.base.read().inputFiles() == files
+
+    with stop_before_publishing(table.changes):
+        table.fold()
+    assert_rows(table.read(), expected)
+    table.fold()
+    assert_rows(spark.read.parquet(table.base.path), expected)
+    assert table.changes.read().isEmpty()

@@ -7,9 +7,9 @@ and ``viewmart.streaming``.
 from viewmart.functions.categories import AppMapping
 from viewmart.functions.dates import DateWindow
 from viewmart.operators.history import Dimension
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.session import cluster_session, local_session
-from viewmart.sources.file_sets import Layout
 from viewmart.sources.table import Table
 from viewmart.streaming.runner import Run
 
-__all__ = ["AppMapping", "DateWindow", "Dimension", "Layout", "Run", "Table", "cluster_session", "local_session"]
+__all__ = ["AppMapping", "DateWindow", "Dimension", "KeyedTable", "Run", "Table", "cluster_session", "local_session"]

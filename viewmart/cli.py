@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.categories import AppMapping
 from viewmart.functions.dates import DateWindow, parse_day
-from viewmart.jobs import dimensions, exports, ingest, maintenance, profiles, resends
+from viewmart.jobs import dimensions, exports, ingest, maintenance, profiles, quarantine, resends, retention
 from viewmart.jobs import queries as job_queries
 from viewmart.models import queries as model_queries
 from viewmart.operators.history import Dimension
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.plans import queries as plan_queries
 from viewmart.quality import deliveries
 from viewmart.quality import queries as quality_queries
 from viewmart.reports import queries as report_queries
 from viewmart.session import cluster_session, local_session
 from viewmart.sources.exports import export
-from viewmart.sources.extracts import read_any, stream_parquet
+from viewmart.sources.extracts import stream_parquet
 from viewmart.sources.log_files import Lines, read_lines
 from viewmart.sources.table import Table
 from viewmart.streaming import devices, viewing
@@ -36,6 +37,8 @@ from viewmart.streaming.runner import Run, Stream
 JOBS = (
     ingest.load_bronze,
     ingest.load_days,
+    ingest.load_day_files,
+    quarantine.replay_quarantine,
     ingest.read_records,
     ingest.read_days,
     ingest.read_nested,
@@ -47,6 +50,7 @@ JOBS = (
     profiles.logs_to_gold,
     profiles.refresh_lakehouse,
     profiles.publish_gold,
+    profiles.publish_layers,
     profiles.backfill_segments,
     dimensions.store_history,
     dimensions.upsert_dimension,
@@ -56,10 +60,14 @@ JOBS = (
     resends.apply_resends,
     resends.merge_resends,
     resends.refresh_silver,
+    retention.expire_days,
+    retention.list_terminated,
+    retention.erase_contracts,
     exports.export_durations,
     exports.export_by_date,
     maintenance.store_table,
     maintenance.compact_bronze,
+    maintenance.fold_changes,
     maintenance.cluster_table,
     maintenance.optimize_and_measure,
     stream_ingest.ingest_log_files,
@@ -70,6 +78,7 @@ JOBS = (
     viewing.track_spells,
     viewing.alert_blocked_viewing,
     devices.mirror_register,
+    devices.track_fleet,
     devices.track_device_history,
     devices.track_activations,
 )
@@ -106,10 +115,18 @@ def stream_run(text: str) -> Run:
     return Run(checkpoint, interval or None)
 
 
-def open_stream(spark: SparkSession, path: str) -> DataFrame:
+def open_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a Parquet folder or file, or with ``FORMAT::PATH`` those of any format Spark has."""
+    file_format, separator, rest = path.partition("::")
+    if separator:
+        return spark.read.format(file_format).load(rest)
+    return spark.read.parquet(path) if path.endswith(".parquet") else KeyedTable(spark, path).read()
+
+
+def open_stream(spark: SparkSession, path: str, run: Run) -> DataFrame:
     """A folder of Parquet files as a stream, or the records of a log folder that is given as ``logs:PATH``."""
     if path.startswith("logs:"):
-        return stream_ingest.stream_records(spark, path.removeprefix("logs:"))
+        return stream_ingest.stream_records(spark, path.removeprefix("logs:"), run)
     return stream_parquet(spark, path)
 
 
@@ -128,9 +145,9 @@ _VALUES = {
 # Values that are given as a path and opened with the session.
 _OPENERS = {
     Table: Table,
-    DataFrame: read_any,
+    KeyedTable: KeyedTable,
+    DataFrame: open_rows,
     Lines: read_lines,
-    Stream: open_stream,
 }
 
 
@@ -147,6 +164,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         kind = _without_none(parameter.annotation)
         if kind is SparkSession:
             values[name] = spark
+        elif kind is Stream:
+            values[name] = open_stream(spark, options[name], options["run"])
         elif name in options:
             values[name] = _OPENERS[kind](spark, options[name]) if kind in _OPENERS else options[name]
     result = command(**values)
@@ -190,8 +209,8 @@ def _add_command(commands, function: Callable) -> None:
 def _option_form(kind) -> dict:
     if kind is bool:
         return {"action": "store_true"}
-    if kind in _OPENERS:
-        return {"metavar": "[logs:]PATH" if kind is Stream else "PATH"}
+    if kind is Stream or kind in _OPENERS:
+        return {"metavar": {Stream: "[logs:]PATH", DataFrame: "[FORMAT::]PATH"}.get(kind, "PATH")}
     if get_origin(kind) is Sequence:
         return _option_form(get_args(kind)[0]) | {"nargs": "+"}
     parse, form = _VALUES[kind]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,23 @@ def duration_column(category: str) -> str:
     return f"{category.lower()}_duration"
 
 
+def with_most_watched(pivot: DataFrame, suffix: str = "_duration") -> DataFrame:
+    """Add ``most_watch`` and ``top_duration``: the label and value of the largest column that ends in ``suffix``.
+
+    A column's label is its name without the suffix, and of equals the last by code point wins. Nulls are passed
+    over, and a row with nothing else gets nulls.
+    """
+    measures = [
+        F.when(F.col(f"`{name}`").isNotNull(), F.struct(F.col(f"`{name}`").alias("top"), F.lit(label).alias("label")))
+        for name in pivot.columns
+        if (label := name.removesuffix(suffix)) != name and name != "top_duration"
+    ]
+    if not measures:
+        raise ValueError(f"No column of {pivot.columns} ends in {suffix!r}")
+    best = F.array_max(F.array(*measures))
+    return pivot.withColumns({"most_watch": best["label"], "top_duration": best["top"]})
+
+
 class AppMapping:
     """Two lists of equal length that give each app its category. Apps may share a category."""
 

@@ -1,5 +1,6 @@
 """Date windows, and the dates that log files carry in their paths."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -10,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "%Y%m%d"
+DAY_FILE = "{d}.json"
 
 _EPOCH = date(1970, 1, 1)
+# The fields of Spark's date patterns, longest first, and how strftime spells them.
+_PATTERN_FIELDS = {"yyyy": "%Y", "yy": "%y", "MMMM": "%B", "MMM": "%b", "MM": "%m", "dd": "%d", "DDD": "%j"}
 
 
 def parse_day(text: str, day_format: str = DAY_FORMAT) -> date:
@@ -51,6 +55,9 @@ class DateWindow:
     def __iter__(self) -> Iterator[date]:
         return (self.start + timedelta(offset) for offset in range(len(self)))
 
+    def __contains__(self, day: date | None) -> bool:
+        return day is not None and self.start <= day <= self.end
+
     @property
     def day_after(self) -> date:
         return self.end + timedelta(1)
@@ -71,9 +78,29 @@ def date_span(rows: DataFrame, column: str = "log_date") -> DateWindow:
     return DateWindow(first, last) if first else DateWindow(_EPOCH, _EPOCH)
 
 
-def day_file_name(day: date) -> str:
-    """The name under which a day's log file is delivered."""
-    return f"{day.strftime(DAY_FORMAT)}.json"
+def day_file_name(day: date, name_format: str = DAY_FILE) -> str:
+    """The name of a day's log file: ``{d}`` stands for the day as yyyyMMdd, and ``{d:yyyy-MM-dd}`` in that pattern."""
+
+    def spelt(placeholder: re.Match) -> str:
+        pattern = placeholder[1] or "yyyyMMdd"
+        fields = re.sub("|".join(_PATTERN_FIELDS), lambda field: _PATTERN_FIELDS[field[0]], pattern)
+        if re.search(r"(?<!%)[A-Za-z]", fields):
+            raise ValueError(f"A date pattern is made of {', '.join(_PATTERN_FIELDS)}, unlike {pattern!r}")
+        return day.strftime(fields)
+
+    name, placeholders = re.subn(r"\{d(?::([^}]+))?\}", spelt, name_format)
+    if not placeholders:
+        raise ValueError(f"The name format {name_format!r} has no {{d}} for the day")
+    return name
+
+
+def path_date(path: str) -> date | None:
+    """``file_date`` for one path."""
+    digits = re.search("[0-9]{8}", path)
+    try:
+        return date.fromisoformat(digits[0]) if digits else None
+    except ValueError:
+        return None
 
 
 def date_digits(path: Column | str) -> Column:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.dates import DateWindow, midnight
+from viewmart.jobs.quarantine import quarantine_delivery
 from viewmart.operators import history
 from viewmart.operators.history import Dimension
 from viewmart.operators.validation import validate
 from viewmart.plans import gold
 from viewmart.plans.subscribers import CONTRACTS
-from viewmart.sources.file_sets import Layout
 from viewmart.sources.table import Table
 from viewmart.workspace import materialize
 
@@ -33,7 +33,7 @@ class VersionCounts(NamedTuple):
 
 def store_history(versions: DataFrame, table: Table, dimension: Dimension = CONTRACTS, mode: str = "error") -> None:
     """Store a Type 2 history in the layout that the upsert jobs maintain."""
-    table.save(versions, mode, Layout(dimension.is_current))
+    table.save(versions, mode, dimension.is_current)
 
 
 def upsert_dimension(
@@ -45,12 +45,12 @@ def upsert_dimension(
 ) -> VersionCounts:
     """Apply an extract to a stored history: close the versions that it changes and open their successors.
 
-    Only the latest update of a key counts. Updates without key or time replace the quarantine table. With
+    Only the latest update of a key counts. Updates without key or time go to the quarantine table. With
     ``reopen_unchanged``, every listed key gets a new version, whether or not an attribute has changed.
     """
     current = _current_rows(table, dimension)
     dimension.check(current, updates)
-    quarantine.save(updates.where(~history.is_applicable(dimension)), "overwrite")
+    quarantine_delivery(updates.where(~history.is_applicable(dimension)), quarantine)
     latest = materialize(history.latest_updates(updates, dimension))
     return _replace_current(table, history.upsert(current, latest, dimension, reopen_unchanged), dimension)
 
@@ -78,18 +78,18 @@ def refresh_profile_history(
 
 
 def _current_rows(table: Table, dimension: Dimension) -> DataFrame:
-    if table.layout != Layout(dimension.is_current):
+    if table.folder().partition_by != dimension.is_current:
         raise ValueError(f"{table.path} is not partitioned by {dimension.is_current}; see store_history")
     return table.read([True])
 
 
 def _replace_current(table: Table, outcome: DataFrame, dimension: Dimension) -> VersionCounts:
     """Store what has become of the current rows, unless that is no change. The files written give the counts."""
-    draft = table.draft(outcome)
-    rows_by_flag = dict(draft.rows().groupBy(dimension.is_current).count().collect())
-    added = sum(rows_by_flag.values()) - table.read([True]).count()
-    counts = VersionCounts(opened=added, closed=rows_by_flag.get(False, 0))
-    if any(counts):
-        table.replace_partitions(draft, [True])
+    with table.draft(outcome) as draft:
+        rows_by_flag = dict(draft.folder.rows().groupBy(dimension.is_current).count().collect())
+        added = sum(rows_by_flag.values()) - table.read([True]).count()
+        counts = VersionCounts(opened=added, closed=rows_by_flag.get(False, 0))
+        if any(counts):
+            table.switch(draft, [True])
     log.info("%s: opened %d versions and closed %d", table.path, *counts)
     return counts

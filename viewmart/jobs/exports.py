@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import DateWindow
 from viewmart.plans.bronze import flat_records, volume
 from viewmart.sources.exports import export
-from viewmart.sources.log_files import lines_dated, read_lines
+from viewmart.sources.log_files import read_dated_lines
 from viewmart.workspace import materialize
 
 
@@ -15,7 +15,7 @@ def export_durations(spark: SparkSession, log_folder: str, folder: str, window:
 
     Returns the volume of every date in the folder afterwards, and whether it was ``replaced``.
     """
-    records = flat_records(lines_dated(read_lines(spark, log_folder), window))
+    records = flat_records(read_dated_lines(spark, log_folder, window))
     durations = materialize(records.select("log_date", "total_duration"))
     write_durations(durations, folder)
 

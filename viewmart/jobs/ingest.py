@@ -1,17 +1,20 @@
-"""Reading log files, and loading them into the bronze table all at once or day by day."""
+"""Reading log files, and loading them into the bronze table all at once, day by day or file by file."""
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import DateWindow, file_date
-from viewmart.functions.values import sum_or_zero
+from viewmart.functions.dates import DAY_FILE, DateWindow, day_file_name, file_date, path_date
+from viewmart.functions.values import array_literal, sum_or_zero
+from viewmart.jobs.quarantine import quarantine_lines
 from viewmart.plans.bronze import (
-    BRONZE_COLUMNS,
     BY_DATE,
+    accepted_records,
     flat_records,
     nested_records,
     parse_lines,
@@ -20,38 +23,17 @@ from viewmart.plans.bronze import (
 )
 from viewmart.session import run_side_by_side
 from viewmart.sources.extracts import BRONZE_SCHEMA, LOG_SCHEMA
-from viewmart.sources.file_sets import FileSet, Layout
-from viewmart.sources.log_files import lines_dated, read_day_lines, read_lines
-from viewmart.sources.storage import Storage
-from viewmart.sources.table import Table
+from viewmart.sources.log_files import list_files, read_day_lines, read_files, read_lines
+from viewmart.sources.storage import Storage, literal
+from viewmart.sources.table import Batch, Table
+from viewmart.workspace import materialize, short_lived_work
 
 log = logging.getLogger(__name__)
 
-_DAILY_QUARANTINE_SCHEMA = "file_path string, raw_line string, reason string, file_date date"
-_BY_FILE_DATE = Layout("file_date")
+QUARANTINE_SCHEMA = "file_path string, raw_line string, reason string"
 
-
-class RejectedLinesError(ValueError):
-    """A strict load met lines that cannot enter bronze. They are in the quarantine table."""
-
-
-class Landing:
-    """The rows of ``parse_lines`` written beside a bronze table in one pass, without changing the table yet.
-
-    Nothing is shuffled, since a file has one date. Rejected lines have no ``log_date``, so they gather in a
-    partition of their own, which is read back for the quarantine and never put in force.
-    """
-
-    def __init__(self, parsed: DataFrame, bronze: Table):
-        self._draft = bronze.draft(parsed, BY_DATE)
-
-    def records(self) -> FileSet:
-        """The accepted records, as a draft that the bronze table can take."""
-        return self._draft.without([None]).select(BRONZE_COLUMNS)
-
-    def rejected(self) -> DataFrame:
-        """The rejected lines with their file and reason."""
-        return rejected_lines(self._draft.only([None]).rows())
+_LEDGER_SCHEMA = "file_path string, loaded_run int, row_count bigint, duration_sum bigint, rejected_lines bigint"
+_NAMED_FILES = "named files"
 
 
 def read_records(
@@ -64,9 +46,13 @@ def read_records(
     return flat_records(read_lines(spark, log_folder, names), schema)
 
 
-def read_days(spark: SparkSession, log_folder: str, window: DateWindow) -> DataFrame:
-    """The records of a window's ``yyyyMMdd.json`` files as bronze rows. Bad lines and missing days are skipped."""
-    return flat_records(read_day_lines(spark, log_folder, window).lines)
+def read_days(spark: SparkSession, log_folder: str, window: DateWindow, name_format: str = DAY_FILE) -> DataFrame:
+    """The records of a window's day files as bronze rows. Bad lines and missing days are skipped.
+
+    In ``name_format``, ``{d}`` stands for the day as yyyyMMdd, and ``{d:yyyy-MM-dd}`` for it in that pattern.
+    """
+    lines = read_day_lines(spark, log_folder, window, name_format).lines
+    return flat_records(lines, day=_day_of_file(_day_files(window, [name_format])))
 
 
 def read_nested(spark: SparkSession, log_folder: str) -> DataFrame:
@@ -74,79 +60,73 @@ def read_nested(spark: SparkSession, log_folder: str) -> DataFrame:
     return nested_records(read_lines(spark, log_folder))
 
 
-def quarantine_lines(rejected: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
-    """Replace the quarantine table with rejected lines and return them. ``strict`` then fails if there are any."""
-    quarantine.save(rejected, "overwrite")
-    stored = quarantine.read()
-    if strict and (reasons := dict(stored.groupBy("reason").count().collect())):
-        raise RejectedLinesError(f"Lines were rejected: {reasons}; see {quarantine.path}")
-    return stored
-
-
-def load_bronze(log_folder: str, bronze: Table, quarantine: Table, strict: bool = False) -> DataFrame:
+def load_bronze(
+    log_folder: str, bronze: Table, quarantine: Table, strict: bool = False, schema: str = LOG_SCHEMA
+) -> DataFrame:
     """Replace the bronze table with the records of all files under a folder, partitioned by date.
 
-    Malformed lines and undated records replace the quarantine table. With ``strict``, any of those leaves
-    bronze as it was. Returns the stored rows.
+    ``schema`` alone decides which fields become columns and which lines fit. The other lines and undated records
+    replace the quarantine table. With ``strict``, any of those leaves bronze as it was. Returns the stored rows.
+    Each line is parsed once, and nothing is shuffled, since a file has one date.
     """
-    landing = Landing(parse_lines(read_lines(bronze.spark, log_folder)), bronze)
-    quarantine_lines(landing.rejected(), quarantine, strict)
-    bronze.save(landing.records(), "overwrite")
+    with short_lived_work(bronze.spark):
+        parsed = materialize(parse_lines(read_lines(bronze.spark, log_folder), schema))
+        quarantine_lines(rejected_lines(parsed, schema), quarantine, strict)
+        bronze.save(accepted_records(parsed, schema), "overwrite", BY_DATE)
     return bronze.read()
 
 
 class DailyLoad:
-    """Loads one day's files into that day's partition, and keeps a record of the finished days.
+    """Loads one day's files into that day's partition, and keeps a record of each finished day's files.
 
     A day is recorded only after its rows are in place, and writing a day replaces what it had. So a run
     that stops at any point is simply done again.
     """
 
-    def __init__(self, log_folder: str, bronze: Table, quarantine: Table | None = None):
-        self._bronze, self._quarantine = bronze, quarantine
+    def __init__(self, log_folder: str, bronze: Table, quarantine: Table):
+        self._log_folder, self._bronze, self._quarantine = log_folder, bronze, quarantine
         self._finished = Storage(bronze.spark, f"{bronze.path}/_finished_days")
-        self._parsed = parse_lines(read_lines(bronze.spark, log_folder))
+        self._files: dict[date | None, dict[str, int]] = defaultdict(dict)
+        for path, size in list_files(bronze.spark, log_folder).items():
+            self._files[path_date(path)][path] = size
+        if undated := self._files[None]:
+            log.warning("No daily load takes these files, which have no date: %s", ", ".join(undated))
         bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
-        if quarantine:
-            quarantine.create_if_absent(_DAILY_QUARANTINE_SCHEMA, _BY_FILE_DATE)
-        if bronze.layout != BY_DATE or (quarantine and quarantine.layout != _BY_FILE_DATE):
+        quarantine.create_if_absent(f"{QUARANTINE_SCHEMA}, file_date date", "file_date")
+        if (bronze.folder().partition_by, quarantine.folder().partition_by) != (BY_DATE, "file_date"):
             raise ValueError("A daily load needs tables that are partitioned by date")
 
-    def finished_days(self) -> set[date]:
-        """The days that ``run`` has completed, in this or an earlier process."""
-        return {date.fromisoformat(name) for name in self._finished.names("????-??-??")}
+    def is_finished(self, day: date) -> bool:
+        """Whether some run has loaded the day from the files, by name and size, that it has now."""
+        return self._finished.read_text(day.isoformat()) == json.dumps(self._files[day])
 
     def write(self, day: date) -> None:
-        """Replace the day's partition with the records of the day's files."""
-        landing = Landing(lines_dated(self._parsed, DateWindow(day, day)), self._bronze)
-        if self._quarantine:
-            rejected = landing.rejected().withColumn("file_date", file_date("file_path"))
+        """Replace the day's partitions with the content of its files. A day without files keeps what it has."""
+        if not self._files[day]:
+            return
+        spark = self._bronze.spark
+        with short_lived_work(spark):
+            parsed = materialize(parse_lines(read_files(spark, self._log_folder, list(self._files[day]))))
+            rejected = rejected_lines(parsed).withColumn("file_date", file_date("file_path"))
             self._quarantine.replace_partitions(rejected, [day])
-        self._bronze.replace_partitions(landing.records(), [day])
+            self._bronze.replace_partitions(accepted_records(parsed), [day])
 
     def run(self, day: date) -> None:
         """Write the day and record it as finished."""
         self.write(day)
-        if not self._finished.exists(day.isoformat()):
-            self._finished.create(day.isoformat(), b"")
-        log.info("Loaded %s into %s", day, self._bronze.path)
+        self._finished.write(day.isoformat(), json.dumps(self._files[day]).encode())
+        log.info("Loaded %d files of %s into %s", len(self._files[day]), day, self._bronze.path)
 
 
 def load_days(
-    log_folder: str,
-    bronze: Table,
-    days: DateWindow,
-    quarantine: Table | None = None,
-    redo: bool = False,
-    parallel_days: int = 8,
+    log_folder: str, bronze: Table, days: DateWindow, quarantine: Table, redo: bool = False, parallel_days: int = 8
 ) -> list[date]:
-    """Load each day that is not finished yet, or with ``redo`` every day, and return those days.
+    """Load each day that is unfinished or whose files have changed, or with ``redo`` every day. Returns those days.
 
     Days are independent, so several run side by side when catching up.
     """
     load = DailyLoad(log_folder, bronze, quarantine)
-    finished = set() if redo else load.finished_days()
-    pending = [day for day in days if day not in finished]
+    pending = [day for day in days if redo or not load.is_finished(day)]
     run_side_by_side(bronze.spark, load.run, pending, parallel_days)
     return pending
 
@@ -160,3 +140,67 @@ def loaded_days_report(bronze: DataFrame, days: DateWindow) -> DataFrame:
         F.count("contract").alias("contracts"),
         sum_or_zero("duration_sum").alias("duration_sum"),
     )
+
+
+def load_day_files(
+    log_folder: str,
+    bronze: Table,
+    quarantine: Table,
+    ledger: Table,
+    days: DateWindow,
+    name_formats: Sequence[str] = (DAY_FILE,),
+) -> DataFrame:
+    """Add to bronze those of a window's named day files that have arrived and are not in the ``ledger`` yet.
+
+    Each format gives a name for each day, as in ``read_days``. Missing files are logged and looked for again by
+    the next run. Returns each name with its day, the run that loaded it, and its records and rejected lines.
+
+    Bronze and the quarantine note the files that they take along with the rows, and the ledger is written
+    last, so a stopped run can be repeated.
+    """
+    spark, expected = bronze.spark, _day_files(days, name_formats)
+    bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
+    quarantine.create_if_absent(QUARANTINE_SCHEMA)
+    ledger.create_if_absent(_LEDGER_SCHEMA)
+
+    loaded, storage = dict(ledger.read().select("file_path", "loaded_run").collect()), Storage(spark, log_folder)
+    new = [name for name in expected if name not in loaded and storage.exists(name)]
+    if missing := sorted(expected.keys() - {*loaded, *new}):
+        log.warning("Missing log files in %s: %s", log_folder, ", ".join(missing))
+    if new:
+        with short_lived_work(spark):
+            lines = read_lines(spark, log_folder, map(literal, new))
+            parsed = materialize(parse_lines(lines, day=_day_of_file(expected)))
+            for table, part in ((quarantine, rejected_lines), (bronze, accepted_records)):
+                taken = [name for name in table.last_mark(_NAMED_FILES) or [] if name not in loaded]
+                untaken = parsed.where(~F.col("file_path").isin(taken))
+                table.add(part(untaken), Batch(_NAMED_FILES, sorted({*taken, *new})))
+            ledger.add(_ledger_entries(parsed, new, max(loaded.values(), default=0) + 1))
+
+    names = _names(spark, list(expected)).withColumn("log_date", _day_of_file(expected))
+    return names.join(ledger.read(), "file_path", "left").fillna(0, ["row_count", "duration_sum", "rejected_lines"])
+
+
+def _day_files(days: DateWindow, name_formats: Sequence[str]) -> dict[str, date]:
+    return {day_file_name(day, name_format): day for name_format in name_formats for day in days}
+
+
+def _day_of_file(days: dict[str, date]) -> Column:
+    by_name = F.map_from_arrays(array_literal(list(days), "string"), array_literal(list(days.values()), "date"))
+    return by_name[F.col("file_path")]
+
+
+def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(array_literal(names, "string")).alias("file_path"))
+
+
+def _ledger_entries(parsed: DataFrame, names: Sequence[str], run: int) -> DataFrame:
+    """A row for each file, also for one without lines."""
+    is_accepted = F.col("log_date").isNotNull()
+    with_empty_files = parsed.unionByName(_names(parsed.sparkSession, names), allowMissingColumns=True)
+    return with_empty_files.groupBy("file_path").agg(
+        F.lit(run).alias("loaded_run"),
+        F.count_if(is_accepted).alias("row_count"),
+        sum_or_zero(F.when(is_accepted, F.col("total_duration"))).alias("duration_sum"),
+        F.count("reason").alias("rejected_lines"),
+    )

@@ -2,31 +2,26 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.values import array_literal
 from viewmart.operators import layout
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.operators.ordering import with_position
 from viewmart.operators.sets import align, stack
 from viewmart.plans.bronze import volume
-from viewmart.sources.file_sets import Layout
-from viewmart.sources.table import Table, TableExistsError
+from viewmart.sources.folders import regroup
+from viewmart.sources.table import Table
 from viewmart.workspace import materialize
 
 BRONZE_FILTER_COLUMNS = ("log_date", "contract")
 
 
-def store_table(
-    rows: DataFrame, table: Table, mode: str = "append", partition_by: str | None = None, buckets: int | None = None
-) -> None:
-    """Write rows to a stored table, split by the value of a column or into ``buckets`` by its hash."""
-    if partition_by:
-        split = Layout(partition_by, buckets)
-        table.save(split.regroup(rows), mode, split)
-    elif buckets:
-        raise ValueError("Buckets need a column to partition by")
-    else:
-        table.save(rows, mode)
+def store_table(rows: DataFrame, table: Table, mode: str = "append", partition_by: str | None = None) -> None:
+    """Write rows to a stored table in one of Spark's save modes, optionally partitioned by a column."""
+    table.save(regroup(rows, partition_by) if partition_by else rows, mode, partition_by)
 
 
 def audited_writes(table: Table, writes: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -36,10 +31,12 @@ def audited_writes(table: Table, writes: Sequence[tuple[DataFrame, str]]) -> Dat
         try:
             table.save(rows, mode)
             refused = False
-        except TableExistsError:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
             refused = True
         step = [F.lit(number).alias("write_no"), F.lit(mode).alias("save_mode"), F.lit(refused).alias("refused")]
-        reports.append(table.read().agg(*step, *volume()))
+        reports.append(materialize(table.read().agg(*step, *volume())))
     return stack(*reports)
 
 
@@ -53,22 +50,21 @@ def compact_bronze(bronze: Table, target_bytes: int = layout.TARGET_FILE_BYTES)
     return align(content, before, _files_per_date(bronze, "files_after"))
 
 
+def fold_changes(table: KeyedTable) -> None:
+    """Move the changes that streams and refreshes have made to a keyed table into its own folder."""
+    table.fold()
+
+
 def cluster_table(
-    table: Table,
-    columns: Sequence[str] = BRONZE_FILTER_COLUMNS,
-    target_bytes: int = layout.TARGET_FILE_BYTES,
-    min_files: int = layout.MIN_CLUSTERED_FILES,
+    table: Table, columns: Sequence[str] = BRONZE_FILTER_COLUMNS, target_bytes: int = layout.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Z-order a table, and report each new file's row count and ranges of the columns."""
-    layout.cluster(table, columns, target_bytes, min_files)
+    layout.cluster(table, columns, target_bytes)
     return layout.file_ranges(table, columns)
 
 
 def optimize_and_measure(
-    table: Table,
-    columns: Sequence[str] = BRONZE_FILTER_COLUMNS,
-    target_bytes: int = layout.TARGET_FILE_BYTES,
-    min_files: int = layout.MIN_CLUSTERED_FILES,
+    table: Table, columns: Sequence[str] = BRONZE_FILTER_COLUMNS, target_bytes: int = layout.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact and then z-order a table, and tell for each layout what an equality filter has to read.
 
@@ -77,20 +73,20 @@ def optimize_and_measure(
     """
 
     def ranges_now(name: str) -> DataFrame:
-        return layout.file_ranges(table, columns).withColumn("layout", F.lit(name))
+        return materialize(layout.file_ranges(table, columns).withColumn("layout", F.lit(name)))
 
     as_found = ranges_now("as found")
     layout.compact(table, target_bytes)
     compacted = ranges_now("compacted")
-    layout.cluster(table, columns, target_bytes, min_files)
-    files = materialize(stack(as_found, compacted, ranges_now("z-ordered")))
+    layout.cluster(table, columns, target_bytes)
+    files = stack(as_found, compacted, ranges_now("z-ordered"))
     return stack(*[_filter_cost(files, table.read(), column) for column in columns])
 
 
 def _files_per_date(bronze: Table, name: str) -> DataFrame:
-    # Spark infers no date type for the partition of a table that is empty or has only undated rows.
-    log_date = F.col("partition").cast("string").cast("date")
-    return layout.file_counts(bronze).select(log_date.alias("log_date"), F.col("files").alias(name))
+    files = bronze.folder().files()
+    days, counts = array_literal(list(files), "date"), array_literal(list(map(len, files.values())), "bigint")
+    return bronze.spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(days, counts))).toDF("log_date", name)
 
 
 def _filter_cost(files: DataFrame, rows: DataFrame, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building the silver and gold tables, and publishing gold."""
+"""Building the silver and gold tables, and publishing them."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.dates import DateWindow
-from viewmart.jobs.ingest import load_bronze, quarantine_lines
+from viewmart.jobs.ingest import load_bronze
+from viewmart.jobs.quarantine import quarantine_lines
 from viewmart.operators import layout
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.operators.validation import validate
 from viewmart.plans import gold as gold_plan
 from viewmart.plans import rfm
-from viewmart.plans.bronze import parse_lines, rejected_lines
+from viewmart.plans.bronze import BY_DATE, accepted_records, parse_lines, rejected_lines, volume
 from viewmart.plans.silver import category_times
 from viewmart.sources.catalog import publish
-from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
 from viewmart.sources.log_files import read_lines
 from viewmart.sources.table import Table
-from viewmart.workspace import materialize
+from viewmart.workspace import materialize, short_lived_work
 
 LAKEHOUSE_STAGES = ("land", "optimize", "gold")
 
 
-def build_silver(
-    bronze: DataFrame, silver: Table, mapping: AppMapping = DEFAULT_MAPPING, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Replace the silver table, bucketed by contract for later refreshes. Returns it ordered by contract."""
-    by_contract = Layout("contract", buckets)
-    silver.save(by_contract.regroup(category_times(bronze, mapping)), "overwrite", by_contract)
+def build_silver(bronze: DataFrame, silver: KeyedTable, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Replace the silver table, and return it ordered by contract."""
+    silver.overwrite(category_times(bronze, mapping))
     return silver.read().orderBy("contract")
 
 
@@ -38,7 +36,7 @@ def build_gold(
 ) -> DataFrame:
     """Replace the gold table with the profiles of a date window. Invalid profiles leave it as it was."""
     profiles = gold_plan.profiles(bronze, window, report_date, mapping)
-    gold.save(validate(profiles, gold_plan.gold_model(mapping)), "overwrite", Layout())
+    gold.save(validate(profiles, gold_plan.gold_model(mapping)), "overwrite")
     return gold.read()
 
 
@@ -57,7 +55,8 @@ def logs_to_gold(
     gold as it was. The files are parsed once for both tables.
     """
     lines = read_lines(gold.spark, log_folder)
-    parsed = materialize(parse_lines(lines).select(*lines.columns, "reason", *gold_plan.INPUT_COLUMNS))
+    wanted = parse_lines(lines).where(F.col("log_date").isNull() | window.contains())
+    parsed = materialize(wanted.select(*lines.columns, "reason", *gold_plan.INPUT_COLUMNS))
     quarantine_lines(rejected_lines(parsed), quarantine, strict)
     return build_gold(parsed.where(F.col("reason").isNull()), gold, window, report_date, mapping)
 
@@ -71,6 +70,7 @@ def refresh_lakehouse(
     report_date: date,
     mapping: AppMapping = DEFAULT_MAPPING,
     stages: Sequence[str] = LAKEHOUSE_STAGES,
+    target_bytes: int = layout.TARGET_FILE_BYTES,
 ) -> DataFrame | None:
     """Land all log files in bronze, compact and cluster it, and build gold for a window from it.
 
@@ -82,8 +82,8 @@ def refresh_lakehouse(
     if "land" in stages:
         load_bronze(log_folder, bronze, quarantine)
     if "optimize" in stages:
-        # One rewrite does both: the clustered files are written at the compaction's target size.
-        layout.cluster(bronze, ["log_date", "contract"])
+        # Clustering compacts too: it gives each date as few files as the target size allows.
+        layout.cluster(bronze, ["log_date", "contract"], target_bytes)
     return build_gold(bronze.read(), gold, window, report_date, mapping) if "gold" in stages else None
 
 
@@ -105,11 +105,51 @@ def publish_gold(
     return published.groupBy("type_of_customers", "most_watch").agg(F.count("*").alias("contracts"), *sums)
 
 
+def publish_layers(
+    log_folder: str,
+    bronze: Table,
+    silver: KeyedTable,
+    gold: Table,
+    quarantine: Table,
+    window: DateWindow,
+    report_date: date,
+    mapping: AppMapping = DEFAULT_MAPPING,
+    database: str = "logcontent",
+    database_location: str | None = None,
+) -> DataFrame:
+    """Build bronze, silver and gold from log files, and publish them under those names in a database.
+
+    Silver and gold cover ``window``. Invalid profiles leave all three tables as they were. Returns, read through
+    the published names, bronze's daily volume by the contracts' favourite and segment.
+    """
+    spark = bronze.spark
+    with short_lived_work(spark):
+        parsed = materialize(parse_lines(read_lines(spark, log_folder)))
+        quarantine_lines(rejected_lines(parsed), quarantine)
+        records = accepted_records(parsed)
+        profiles = build_gold(records, gold, window, report_date, mapping)
+        silver.overwrite(profiles.select("contract", *mapping.columns, "most_watch"))
+        bronze.save(records, "overwrite", BY_DATE)
+
+    tables = {"bronze": bronze, "silver": silver.base, "gold": gold}
+    named = {name: spark.table(publish(table, database, name, database_location)) for name, table in tables.items()}
+    # Summed up by day, a contract has no more rows than the calendar, so the joins meet no hot key.
+    days = named["bronze"].groupBy("contract", "log_date").agg(*volume())
+    for layer, column in (("silver", "most_watch"), ("gold", "type_of_customers")):
+        days = days.join(named[layer].select("contract", column), "contract", "left")
+    return days.groupBy("log_date", "most_watch", "type_of_customers").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("contract").alias("contracts"),
+        F.sum("duration_sum").alias("duration_sum"),
+    )
+
+
 def backfill_segments(bronze: DataFrame, segments: Table, report_dates: Sequence[date], days: int = 30) -> DataFrame:
     """Store the RFM segments of some report dates, each from the ``days`` before it, in its own partition."""
     scored = rfm.with_scores_by(rfm.trailing_measures(bronze, report_dates, days), "reported_date")
     rows = scored.select("reported_date", "contract", "rfm", "type_of_customers")
-    by_report = Layout("reported_date")
-    segments.create_if_absent(rows.schema, by_report)
-    segments.replace_partitions(segments.draft(rows, by_report), report_dates)
+    segments.create_if_absent(rows.schema, "reported_date")
+    if segments.folder().partition_by != "reported_date":
+        raise ValueError(f"{segments.path} is not partitioned by reported_date")
+    segments.replace_partitions(rows, report_dates)
     return segments.read()

@@ -8,16 +8,27 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.functions.dates import DateWindow
-from viewmart.jobs import dimensions, exports, maintenance, profiles, resends
+from viewmart.jobs import dimensions, exports, maintenance, profiles, resends, retention
+from viewmart.jobs.quarantine import replay_quarantine
 from viewmart.operators.history import Dimension
-from viewmart.plans.bronze import BY_DATE, flatten_resends
+from viewmart.operators.keyed_table import keyed_work_table
+from viewmart.operators.layout import TARGET_FILE_BYTES
+from viewmart.plans.bronze import (
+    BRONZE_COLUMNS,
+    BY_DATE,
+    accepted_records,
+    flatten_resends,
+    parse_lines,
+    rejected_lines,
+)
 from viewmart.plans.gold import profile_dimension
 from viewmart.plans.subscribers import CONTRACTS
 from viewmart.sources.extracts import DEFAULT_MONTH, load
 from viewmart.sources.table import Table
-from viewmart.workspace import work_folder, work_table
+from viewmart.workspace import materialize, work_folder, work_table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +39,7 @@ def job_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Views of all dates count, undated ones too. A tie for the favourite goes to the alphabetically last
     category. Rehearses ``build_silver``.
     """
-    return profiles.build_silver(load(spark, data_dir, "watch_log"), work_table(spark, "silver"))
+    return profiles.build_silver(load(spark, data_dir, "watch_log"), keyed_work_table(spark, "silver"))
 
 
 def job_bronze_to_gold(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
@@ -112,8 +123,7 @@ def merge_resends_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     The newest resend of an id replaces every stored row with that id, or is inserted if there is none.
     Rehearses ``merge_resends``.
     """
-    bronze = work_table(spark, "bronze")
-    bronze.save(load(spark, data_dir, "watch_log"), layout=BY_DATE)
+    bronze = _bronze_copy(spark, data_dir)
     resends.merge_resends(bronze, load(spark, data_dir, "log_resends"), work_table(spark, "quarantine"))
     return bronze.read()
 
@@ -124,7 +134,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the contracts that gain or lose a view are summed again. A deleted row has null durations. Rehearses
     ``refresh_silver``.
     """
-    bronze, silver = load(spark, data_dir, "watch_log"), work_table(spark, "silver")
+    bronze, silver = load(spark, data_dir, "watch_log"), keyed_work_table(spark, "silver")
     profiles.build_silver(bronze, silver)
     return resends.refresh_silver(bronze, silver, load(spark, data_dir, "log_resends"))
 
@@ -148,7 +158,7 @@ def regroup_by_date_export(spark: SparkSession, data_dir: str, compression: str
     return exports.export_by_date(load(spark, data_dir, "watch_log"), work_folder(spark, "export"), compression)
 
 
-def zorder_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def zorder_bronze_table(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Bronze after clustering by date and contract together, so that a filter on either skips most files.
 
     The rows are unchanged. The ranges of the new files are stored in a table of their own. Rehearses
@@ -156,11 +166,57 @@ def zorder_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze, ranges = work_table(spark, "bronze"), work_table(spark, "file-ranges")
     bronze.save(load(spark, data_dir, "watch_log"))
-    ranges.save(maintenance.cluster_table(bronze))
+    ranges.save(maintenance.cluster_table(bronze, target_bytes=target_bytes))
     log.info("The ranges of the files of %s are in %s", bronze.path, ranges.path)
     return bronze.read()
 
 
+def job_bronze_retention(
+    spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH, keep_days: int = 14
+) -> DataFrame:
+    """Daily totals by tier, after two weekly runs have replaced old bronze records by their summaries.
+
+    The runs are on the day after the month and a week before. Rehearses ``expire_days``.
+    """
+    bronze, summaries = _bronze_copy(spark, data_dir), work_table(spark, "summaries")
+    for run_date in (month.day_after - timedelta(weeks=1), month.day_after):
+        retention.expire_days(bronze, summaries, run_date, keep_days)
+    recent = retention.daily_summaries(bronze.read()).withColumn("tier", F.lit("bronze"))
+    tiers = summaries.read().withColumn("tier", F.lit("summary")).unionByName(recent)
+    return tiers.select("log_date", "contract", "app_name", "tier", "row_count", "duration_sum", "watch_seconds")
+
+
+def job_erase_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What erasing the terminated customers takes out of bronze, both histories and the box register.
+
+    Their boxes stay in the register, without a holder. Rehearses ``list_terminated`` and ``erase_contracts``.
+    """
+    dimension = _history_copy(spark, data_dir, "contract_dim", CONTRACTS)
+    history = _history_copy(spark, data_dir, "profile_history", profile_dimension())
+    devices, erasure_list = work_table(spark, "devices"), work_table(spark, "erasure-list")
+    devices.save(load(spark, data_dir, "devices"))
+    retention.list_terminated(dimension.read(), erasure_list)
+    return retention.erase_contracts(erasure_list.read(), _bronze_copy(spark, data_dir), dimension, history, devices)
+
+
+def job_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined log line, and the bronze record that it becomes if its wrong types can be mended.
+
+    Rehearses ``replay_quarantine``.
+    """
+    bronze, quarantine = work_table(spark, "bronze"), work_table(spark, "quarantine")
+    parsed = materialize(parse_lines(load(spark, data_dir, "log_lines")))
+    bronze.save(accepted_records(parsed), partition_by=BY_DATE)
+    quarantine.save(rejected_lines(parsed))
+    return replay_quarantine(quarantine, bronze).select("line_id", "recovered", *BRONZE_COLUMNS)
+
+
+def _bronze_copy(spark: SparkSession, data_dir: str) -> Table:
+    table = work_table(spark, "bronze")
+    table.save(load(spark, data_dir, "watch_log"), partition_by=BY_DATE)
+    return table
+
+
 def _history_copy(spark: SparkSession, data_dir: str, name: str, dimension: Dimension) -> Table:
     table = work_table(spark, name)
     dimensions.store_history(load(spark, data_dir, name), table, dimension)

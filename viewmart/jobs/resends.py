@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.values import row_sum
-from viewmart.operators.merge import KeyRewrite, MergeCounts, merge_into
-from viewmart.operators.skew import lookup_join
+from viewmart.jobs.quarantine import quarantine_delivery
+from viewmart.operators.key_filter import KeyFilter
+from viewmart.operators.keyed_table import KeyedTable
+from viewmart.operators.merge import MergeCounts, merge_into
 from viewmart.plans.bronze import latest_resends, resend_differences
 from viewmart.plans.silver import views
 from viewmart.sources.table import Table
@@ -18,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def apply_resends(
-    bronze: Table, silver: Table, resends: DataFrame, quarantine: Table, mapping: AppMapping = DEFAULT_MAPPING
+    bronze: Table, silver: KeyedTable, resends: DataFrame, quarantine: Table, mapping: AppMapping = DEFAULT_MAPPING
 ) -> MergeCounts:
     """Bring silver and then bronze up to date. In this order, a stopped run can simply be repeated."""
     refresh_silver(bronze.read(), silver, resends, mapping)
@@ -26,15 +28,15 @@ def apply_resends(
 
 
 def merge_resends(bronze: Table, resends: DataFrame, quarantine: Table) -> MergeCounts:
-    """Merge the newest resend of each record into bronze. Those without an id replace the quarantine table."""
-    quarantine.save(resends.where(F.col("_id").isNull()), "overwrite")
+    """Merge the newest resend of each record into bronze. Those without an id go to the quarantine table."""
+    quarantine_delivery(resends.where(F.col("_id").isNull()), quarantine)
     counts = merge_into(bronze, latest_resends(resends), "log_id")
     log.info("%s: updated %d records and inserted %d", bronze.path, *counts)
     return counts
 
 
 def refresh_silver(
-    bronze: DataFrame, silver: Table, resends: DataFrame, mapping: AppMapping = DEFAULT_MAPPING
+    bronze: DataFrame, silver: KeyedTable, resends: DataFrame, mapping: AppMapping = DEFAULT_MAPPING
 ) -> DataFrame:
     """Merge the contracts that resends affect into silver, and return the changes.
 
@@ -43,15 +45,16 @@ def refresh_silver(
     applying the same resends again finds nothing to change.
     """
     durations, old, new = F.struct(*mapping.columns), F.col("old"), F.col("new")
-    sums = _corrected_sums(bronze, resends, mapping)
-    before = silver.read().select("contract", durations.alias("old"))
+    sums = materialize(_corrected_sums(bronze, resends, mapping))
+    before = silver.read(KeyFilter(sums, ["contract"])).select("contract", durations.alias("old"))
     after = sums.select("contract", F.when(row_sum(mapping.columns) > 0, durations).alias("new"))
     differing = after.join(before, "contract", "left").where(~old.eqNullSafe(new))
     kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     changes = materialize(differing.select("contract", kind.alias("change_kind"), "new.*"))
 
-    remaining = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
-    KeyRewrite(silver, changes).replace_with(remaining.withColumn("most_watch", mapping.most_watched()))
+    if not changes.isEmpty():
+        remaining = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
+        silver.replace_keys(changes.select("contract"), remaining.withColumn("most_watch", mapping.most_watched()))
     return changes
 
 
@@ -61,6 +64,6 @@ def _corrected_sums(bronze: DataFrame, resends: DataFrame, mapping: AppMapping)
     differences = views(resend_differences(bronze, resends, ["contract", "app_name", "total_duration"]), mapping)
     deltas = materialize(differences.groupBy("contract").agg(*mapping.sums(seconds * F.col("copies"))))
 
-    affected = lookup_join(views(bronze, mapping), deltas.select("contract"), ["contract"], "left_semi")
+    affected = KeyFilter(deltas, ["contract"]).matching(views(bronze, mapping))
     parts = affected.groupBy("contract").agg(*mapping.sums(seconds)).unionByName(deltas)
     return parts.groupBy("contract").agg(*[F.sum(name).alias(name) for name in mapping.columns])

@@ -1,32 +1,33 @@
 """Rewriting a stored table's files, never its rows, so that it reads faster."""
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from hashlib import sha256
+from itertools import pairwise
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.values import array_literal
-from viewmart.session import run_side_by_side
-from viewmart.sources.file_sets import FileSet
+from viewmart.sources.folders import ParquetFolder
 from viewmart.sources.table import Table
+from viewmart.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-MIN_CLUSTERED_FILES = 16
-CLUSTER_STEP_BYTES = 2**40
+# What one Spark job rewrites at most: a terabyte at the default size, which bounds its shuffle.
+STEP_FILES = 8192
+STEP_PARTITIONS = 64
 
-# A z-value has at most this many bits, shared among the columns: enough to tell a million files apart.
-_MAX_CURVE_BITS = 24
+_MAX_RANK_BITS = 14
 # Bits beyond those that number the files, which order the rows within a file.
 _SPARE_CURVE_BITS = 6
-_SAMPLE_ROWS_PER_SLICE = 16
-
-
-def file_counts(table: Table) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` in each ``partition``."""
-    files = table.content().files()
-    return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+_SAMPLE_ROWS_PER_FILE = 128
+_CLUSTERED_NOTE = "_clustered"
 
 
 def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
@@ -34,55 +35,71 @@ def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
     extremes = []
     for name in columns:
         extremes += [F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")]
-    rows = table.content().rows_with_files()
+    rows = table.folder().scan([""], "file_path", "file_size")
     return rows.groupBy("file_path", "file_size").agg(F.count("*").alias("row_count"), *extremes)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, parallel_partitions: int = 8) -> list:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
     """Rewrite fragmented partitions as files of about ``target_bytes``, and return those partitions.
 
     A partition is left alone unless half its files would do. No row is shuffled: each task joins a few
-    small files into one. Partitions are replaced one by one, so a stopped run keeps those that it finished.
+    small files into one. Partitions are replaced in steps, so a stopped run keeps those that it finished.
     """
-    sizes = file_counts(table).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-    needed = dict(sizes.where(F.col("files") >= 2 * F.col("needed")).select("partition", "needed").collect())
+    found = table.folder().files()
+    needed = {partition: _files_needed(sizes, target_bytes) for partition, sizes in found.items()}
+    needed = {partition: files for partition, files in needed.items() if len(found[partition]) >= 2 * files}
 
-    def rewrite(partition) -> None:
-        table.replace_partitions(table.read([partition]).coalesce(needed[partition]), [partition])
+    def merged(folder: ParquetFolder) -> list[DataFrame]:
+        steps = _in_steps(needed, STEP_FILES)
+        return [reduce(DataFrame.union, [folder.rows([p]).coalesce(files) for p, files in s.items()]) for s in steps]
 
-    run_side_by_side(table.spark, rewrite, needed, parallel_partitions)
+    if needed:
+        table.rearrange(needed, merged)
     return list(needed)
 
 
 def cluster(
-    table: Table,
-    columns: Sequence[str],
-    target_bytes: int = TARGET_FILE_BYTES,
-    min_files: int = MIN_CLUSTERED_FILES,
-    step_bytes: int = CLUSTER_STEP_BYTES,
-) -> None:
-    """Rewrite the table in z-order of ``columns``, as files of about ``target_bytes``.
-
-    Each file then covers a narrow range of every one of the columns. This also compacts the table. Whole
-    partitions are sorted and replaced about ``step_bytes`` at a time, which bounds the size of a shuffle. A
-    small table is still cut into about ``min_files`` files, so that there are some to skip.
+    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, step_files: int = STEP_FILES
+) -> list[str | None]:
+    """Rewrite each partition in z-order of ``columns``, as files of about ``target_bytes``. Returns those rewritten.
+
+    Each file then covers a narrow range of every one of the columns, and a partition below the target size is
+    one file. Partitions that have not changed since they were last clustered this way are left alone.
+
+    One sample of the rows decides all boundaries. About ``step_files`` are then sorted at a time: whole
+    partitions, or in an unpartitioned table a range of the first column.
     """
-    content = table.content()
-    if unknown := set(columns) - set(content.schema.names):
+    folder = table.folder()
+    if unknown := set(columns) - set(folder.schema.names):
         raise ValueError(f"{table.path} has no columns {sorted(unknown)}")
-    for step in _in_steps(dict(file_counts(table).select("partition", "bytes").collect()), step_bytes):
-        files = max(min_files, ceil(sum(step.values()) / target_bytes))
-        table.replace_partitions(_clustered(content.only(step), columns, files), step)
+
+    def note(partition: str | None, sizes: Mapping[str, int]) -> tuple[str, str]:
+        digest = sha256(json.dumps([list(columns), target_bytes, sizes]).encode()).hexdigest()
+        return f"{folder.subfolder(partition)}/{_CLUSTERED_NOTE}", digest
+
+    needed = {}
+    for partition, sizes in folder.files().items():
+        name, digest = note(partition, sizes)
+        if folder.storage.read_text(name) != digest:
+            needed[partition] = _files_needed(sizes, target_bytes)
+
+    order = [name for name in columns if name != folder.partition_by]
+    for step in _in_steps(needed, step_files):
+        table.rearrange(step, lambda stored, files=step: _z_ordered(stored, files, order, step_files))
+        for partition, sizes in folder.files().items():
+            if partition in step:
+                name, digest = note(partition, sizes)
+                folder.storage.write(name, digest.encode())
+    return list(needed)
 
 
-def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int, name: str) -> DataFrame:
+def with_z_value(rows: DataFrame, starts: Mapping[str, Column], bits: int, name: str) -> DataFrame:
     """Add the interleaved bits of each column's rank, so that rows close in it are close in every column.
 
-    Ranks count the ``2 ** bits`` equally filled slices of a column, whatever its type or distribution.
-    Each step of the binary search for a row's slice yields the next bit. Nulls come first.
+    ``starts`` has, for each column, an array of the values at which its ``2 ** bits`` slices start, and the rank
+    is the number of a row's slice. Each step of the binary search for it yields the next bit. Nulls come first.
     """
-    starts = _slice_starts(rows, columns, 2**bits)
-    ranks = {column: f"_rank_{column}" for column in columns}
+    ranks = {column: f"_rank_{column}" for column in starts}
     rows = rows.withColumns({counter: F.lit(0) for counter in (name, *ranks.values())})
     for bit in reversed(range(bits)):
         z_value, narrowed = F.col(name), {}
@@ -95,62 +112,90 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int, name: str)
     return rows.drop(*ranks.values())
 
 
-def _in_steps(sizes: dict, step_bytes: int) -> Iterator[dict]:
-    """Cut partitions with their bytes into groups, each of which ends as soon as it has ``step_bytes``."""
+def _files_needed(sizes: Mapping[str, int], target_bytes: int) -> int:
+    return ceil(sum(sizes.values()) / target_bytes)
+
+
+def _in_steps(files: Mapping, step_files: int) -> Iterator[dict]:
+    """Cut partitions with their numbers of files into groups, each of which ends as soon as it is full."""
     step = {}
-    for partition, size in sizes.items():
-        step[partition] = size
-        if sum(step.values()) >= step_bytes:
+    for partition, count in files.items():
+        step[partition] = count
+        if sum(step.values()) >= step_files or len(step) == STEP_PARTITIONS:
             yield step
             step = {}
     if step:
         yield step
 
 
-def _clustered(content: FileSet, columns: Sequence[str], files: int) -> DataFrame:
-    """The rows in z-order, cut into about ``files`` parts. Folders already separate a partition column's values."""
-    rows = content.rows()
-    order = [name for name in columns if name != content.layout.folder_column]
-    if len(order) > 1:
-        bits = max(1, min(files.bit_length() + _SPARE_CURVE_BITS, _MAX_CURVE_BITS) // len(order))
-        rows = with_z_value(rows, order, bits, "_z")
-        if not content.layout.column:
-            return _cut_at_cells(rows, bits * len(order), files).sortWithinPartitions("_z", *order).drop("_z")
-        order = ["_z", *order]
-    if content.layout.column:
-        order = [content.layout.partition(), *order]
-    # Equal keys would share a range. Their source split as the last key lets a hot one fill many files.
-    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(files, *order, "_split")
-    return ranged.sortWithinPartitions(*order).drop("_z", "_split")
-
-
-def _cut_at_cells(rows: DataFrame, curve_bits: int, files: int) -> DataFrame:
-    """Spread rows over about ``files`` tasks, each within one cell: the values of ``_z`` with the same first bits.
+def _z_ordered(folder: ParquetFolder, files: Mapping, order: Sequence[str], step_files: int) -> list[DataFrame]:
+    """The rows of some partitions, each cut into about so many files, in parts of about ``step_files``."""
+    names = array_literal([partition or "" for partition in files], "string")
+    number = F.array_position(names, F.coalesce(folder.partition().cast("string"), F.lit(""))) - 1
+    rows, counts = folder.rows(files), list(files.values())
+    share = min(1.0, _SAMPLE_ROWS_PER_FILE * sum(counts) / max(rows.count(), 1))
+    rows = rows.withColumn("_partition", number.cast("int"))
+    sample = materialize(rows.select("_partition", *order).sample(share, seed=0))
+
+    n_ranges = ceil(sum(counts) / step_files) if order and not folder.partition_by else 1
+    parts = []
+    for in_range, part in _ranges(sample, order[0], n_ranges) if n_ranges > 1 else [(F.lit(True), 1.0)]:
+        picked = _collected(sample.where(in_range), order)
+        cut = _cut_at_cells(rows.where(in_range), picked, order, [ceil(count * part) for count in counts])
+        # The writer would replace any order that does not begin with the partition column.
+        in_order = cut.sortWithinPartitions(*filter(None, [folder.partition_by]), "_z", *order)
+        parts.append(in_order.select(*folder.schema.names))
+    return parts
+
+
+def _ranges(sample: DataFrame, column: str, count: int) -> list[tuple[Column, float]]:
+    """Conditions that split a column into about ``count`` ranges, each with its share of the rows."""
+    share = min(1.0, _SAMPLE_ROWS_PER_FILE * count / max(sample.count(), 1))
+    picked = _collected(sample.sample(share, seed=1), [column])
+    values = picked.sort_by(column)[f"_text_{column}"].drop_null().to_pylist()
+    # A value that fills more than a range gets one range, which starts at its first place.
+    places = sorted({values.index(value) for value in values[:: max(1, ceil(len(values) / count))]} - {0})
+    bounds = [F.lit(values[place]).cast(sample.schema[column].dataType) for place in places]
+    from_lower = [F.lit(True), *[F.col(column) >= bound for bound in bounds]]
+    below_upper = [*[(F.col(column) < bound) | F.col(column).isNull() for bound in bounds], F.lit(True)]
+    sizes = [end - start for start, end in pairwise([len(values) - len(picked), *places, len(values)])]
+    shares = [max(size, 1) / max(len(picked), 1) for size in sizes]
+    return [(lower & upper, part) for lower, upper, part in zip(from_lower, below_upper, shares, strict=True)]
+
+
+def _collected(sample: DataFrame, columns: Sequence[str]) -> pa.Table:
+    """A sample with each of ``columns`` also as the text from which Spark can cast it back."""
+    return sample.select("*", *[F.col(name).cast("string").alias(f"_text_{name}") for name in columns]).toArrow()
+
+
+def _cut_at_cells(rows: DataFrame, sample: pa.Table, order: Sequence[str], files: Sequence[int]) -> DataFrame:
+    """Spread each ``_partition`` over about its ``files`` tasks, each within a cell: ``_z`` with the same first bits.
 
     The curve jumps between cells, so a file that ran from one into the next would cover wide ranges. A crowded
-    cell is dealt out to as many tasks as it fills. There are at most as many cells as files.
+    cell is dealt out to as many tasks as it fills. A partition has at most as many cells as files.
     """
-    cell_bits = min(files.bit_length() - 1, curve_bits)
-    cell = F.shiftright("_z", curve_bits - cell_bits)
-    sizes = dict(rows.groupBy(cell).count().collect())
-    rows_per_file = max(1, sum(sizes.values()) / files)
-    pieces = [max(1, round(sizes.get(number, 0) / rows_per_file)) for number in range(2**cell_bits)]
-    *first_tasks, tasks = accumulate(pieces, initial=0)
-
-    first_task, cell_pieces = (F.get(array_literal(values, "int"), cell) for values in (first_tasks, pieces))
-    task = first_task + (F.col("_row") % cell_pieces).cast("int")
-    return rows.withColumn("_row", F.monotonically_increasing_id()).repartitionById(tasks, task).drop("_row")
-
-
-def _slice_starts(rows: DataFrame, columns: Sequence[str], slices: int) -> dict[str, Column]:
-    """For each column, an array of the values at which its slices start, from a sample sized by ``slices``."""
-    share = min(1.0, _SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1))
-    in_order = [F.sort_array(F.collect_list(column)).cast("array<string>").alias(column) for column in columns]
-    [sample] = rows.select(*columns).sample(share, seed=0).agg(*in_order).collect()
-
-    starts = {}
-    for column, data_type in rows.select(*columns).dtypes:
-        values = sample[column]
-        picks = [values[number * len(values) // slices] for number in range(slices)] if values else []
-        starts[column] = array_literal(picks, data_type)
-    return starts
+    bits = min(_MAX_RANK_BITS, max(1, min(max(files).bit_length() + _SPARE_CURVE_BITS, 30) // max(len(order), 1)))
+    types, starts, z_values = dict(rows.dtypes), {}, np.zeros(len(sample), np.int64)
+    for place, column in enumerate(reversed(order)):
+        values = sample.sort_by(column)[f"_text_{column}"].drop_null()
+        firsts = np.arange(2**bits if len(values) else 0) * len(values) // 2**bits
+        starts = {column: array_literal(values.take(firsts).to_pylist(), types[column])} | starts
+        ranks = firsts.searchsorted(pc.rank(sample[column], tiebreaker="max")) - 1
+        for bit in range(bits):
+            z_values |= (np.where(sample[column].is_valid(), ranks, 0) >> bit & 1) << bit * len(order) + place
+
+    shifts, first_cells, pieces = [], [], []
+    for number, count in enumerate(files):
+        cell_bits = min(count.bit_length() - 1, bits * len(order))
+        shifts.append(bits * len(order) - cell_bits)
+        first_cells.append(len(pieces))
+        sizes = np.bincount(z_values[sample["_partition"].to_numpy() == number] >> shifts[-1], minlength=2**cell_bits)
+        pieces += [max(1, round(count * size / max(sizes.sum(), 1))) for size in sizes]
+
+    def at(values: Sequence[int], index: str) -> Column:
+        return F.get(array_literal(values, "int"), F.col(index))
+
+    cell = at(first_cells, "_partition") + F.call_function("shiftright", F.col("_z"), at(shifts, "_partition"))
+    task = at(np.cumsum([0, *pieces]), "_cell") + (F.col("_row") % at(pieces, "_cell")).cast("int")
+    placed = with_z_value(rows, starts, bits, "_z").withColumn("_cell", cell)
+    return placed.withColumn("_row", F.monotonically_increasing_id()).repartitionById(sum(pieces), task)

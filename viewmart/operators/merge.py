@@ -1,17 +1,19 @@
-"""Keyed changes to stored tables. Only the partitions that hold a changed key are rewritten."""
+"""Merging rows into a stored table by key. Only the partitions in which a row changes are rewritten."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.skew import Lookup, lookup_join
-from viewmart.sources.table import Batch, Table
+from viewmart.operators.key_filter import KeyFilter
+from viewmart.operators.skew import lookup_join
+from viewmart.sources.folders import regroup
+from viewmart.sources.table import Table
 from viewmart.workspace import materialize
 
 
 class MergeCounts(NamedTuple):
-    """The stored rows that a merge has updated, and the source rows that it has inserted."""
+    """The stored rows that a merge has changed, and the source rows that it has inserted."""
 
     updated: int
     inserted: int
@@ -20,54 +22,27 @@ class MergeCounts(NamedTuple):
 def merge_into(table: Table, source: DataFrame, key: str) -> MergeCounts:
     """Give every stored row the values of the ``source`` row with its key, and insert the other source rows.
 
-    Stored keys may repeat or be null; source keys may not. A first pass reads only the key and partition
-    columns, to find the partitions to rewrite.
+    Stored keys may repeat or be null; source keys may not. Only the stored rows that pass a ``KeyFilter`` are
+    joined. The others of a rewritten partition go from their old file to a new one without being shuffled.
     """
-    stored, layout = table.read(), table.layout
-    if dict(source.dtypes) != dict(stored.dtypes):
-        raise ValueError(f"Cannot merge {dict(source.dtypes)} into {dict(stored.dtypes)}")
-    source = materialize(source)
+    folder = table.folder()
+    folder.check(source)
+    source = materialize(source.select(*folder.schema.names))
     [(offered, distinct_keys)] = source.agg(F.count("*"), F.count_distinct(key)).collect()
     if offered != distinct_keys:
         raise ValueError(f"Values of {key} are null or occur more than once in the merge source")
 
-    source_keys = Lookup(source.select(key), [key])
-    matches = materialize(source_keys.join(stored.select(key, layout.partition().alias("_partition")), "left_semi"))
-    matches_per_partition = dict(matches.groupBy("_partition").count().collect())
-    matched_keys = matches.select(key).distinct()
-
-    updated = lookup_join(matches.select(key), source, [key])
-    inserted = source.join(matched_keys, key, "left_anti")
-    kept = source_keys.join(table.read(matches_per_partition), "left_anti")
-    rows = kept.unionByName(updated).unionByName(inserted)
-    # After a broadcast join, the kept rows of a partition still lie together as they were read.
-    table.replace_partitions(rows if source_keys.is_broadcast else layout.regroup(rows), matches_per_partition)
-    return MergeCounts(sum(matches_per_partition.values()), offered - matched_keys.count())
-
-
-class KeyRewrite:
-    """The part of a bucketed table that some keys lie in, to be read and then replaced.
-
-    ``keys`` has the table's bucket column. It is read several times, so it should be materialized.
-    """
-
-    def __init__(self, table: Table, keys: DataFrame):
-        self._table, self._layout = table, table.layout
-        if not self._layout.buckets:
-            raise ValueError(f"{table.path} is not bucketed by a key")
-        self._keys = Lookup(keys.select(self._layout.column).distinct(), [self._layout.column])
-        self._buckets = table.partitions_of(keys)
-
-    def stored_rows(self) -> DataFrame:
-        """The rows that the keys have now."""
-        return self._stored("left_semi")
-
-    def replace_with(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the keys' only rows. A key that has none among them is deleted."""
-        if self._buckets:
-            content = self._stored("left_anti").unionByName(rows)
-            self._table.replace_partitions(self._layout.regroup(content), self._buckets, batch)
-
-    def _stored(self, how: str) -> DataFrame:
-        buckets = self._table.content().only(self._buckets)
-        return self._keys.join(buckets.rows(), how) if buckets.folders else buckets.rows()
+    keys, row = KeyFilter(source, [key]), F.struct(*source.columns)
+    candidates = keys.candidates(folder.rows()).select(key, folder.partition().alias("_partition"), row.alias("_old"))
+    paired = materialize(lookup_join(candidates, source.select(key, row.alias("_new")), [key], "left"))
+    updates = dict(paired.where(F.col("_old") != F.col("_new")).groupBy("_partition").count().collect())
+    inserted = source.join(paired.select(key).distinct(), key, "left_anti")
+
+    counts = MergeCounts(sum(updates.values()), inserted.count())
+    if any(counts):
+        partition = F.col("_partition")
+        is_rewritten = partition.isin(list(updates)) | (partition.isNull() & F.lit(None in updates))
+        joined = paired.where(is_rewritten).select(F.coalesce("_new", "_old").alias("row")).select("row.*")
+        moved = regroup(joined.unionByName(inserted), folder.partition_by)
+        table.replace_partitions(keys.others(folder.rows(updates)).unionByName(moved), updates)
+    return counts

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 from viewmart.functions.dates import date_digits, file_date
 from viewmart.functions.json_text import is_blank, is_json_object, parsed_object
 from viewmart.functions.values import sum_or_zero
+from viewmart.operators.key_filter import KeyFilter
 from viewmart.operators.ordering import greatest_per_key
-from viewmart.operators.skew import lookup_join
 from viewmart.sources.extracts import LOG_SCHEMA
-from viewmart.sources.file_sets import Layout
 from viewmart.workspace import materialize
 
-BY_DATE = Layout("log_date")
+# Bronze tables are partitioned by this column.
+BY_DATE = "log_date"
 
 BRONZE_COLUMNS = (
     "log_id",
@@ -33,43 +33,80 @@ BRONZE_COLUMNS = (
 # The columns of a record's envelope. Every other field keeps its own name, in snake case.
 _ENVELOPE_COLUMNS = {"_index": "log_index", "_type": "log_type", "_id": "log_id", "_score": "score"}
 
+# The log schema with any JSON value in the place of its two numbers.
+_UNTYPED_SCHEMA = LOG_SCHEMA.replace("bigint", "variant")
+
 # Of several rows with one id, the greatest in this order is taken for the true one.
 _COPY_PRECEDENCE = ("log_date", "total_duration", "contract", "mac", "app_name", "score", "log_type", "log_index")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the bronze columns to ``file_path`` and ``raw_line`` rows, or a ``reason`` to reject the line.
+def parse_lines(lines: DataFrame, schema: str = LOG_SCHEMA, day: Column | None = None) -> DataFrame:
+    """Add the ``record_columns`` to ``file_path`` and ``raw_line`` rows, or a ``reason`` to reject the line.
 
     Blank lines are dropped. The reasons, by precedence, are ``not_json_object``, ``wrong_type`` and
     ``no_date``. Only lines that do not fit the schema are parsed a second time, to tell the first two
-    apart. Only accepted lines have a ``log_date``, and only rejected ones keep their text.
+    apart. Only accepted lines have a ``log_date``, which is ``day`` or else the date in their path, and only
+    rejected ones keep their text.
     """
-    record = F.explode_outer(parsed_object("raw_line", LOG_SCHEMA))
+    record = F.explode_outer(parsed_object("raw_line", schema))
     fits = F.col("record").isNotNull()
     misfit = F.when(is_json_object("raw_line"), "wrong_type").otherwise("not_json_object")
     is_rejected = F.col("log_date").isNull()
     return (
         lines.where(~is_blank("raw_line"))
         .withColumn("record", record)
-        .withColumns(_flat_fields(LOG_SCHEMA, F.col("record")))
-        .withColumn("log_date", F.when(fits, file_date("file_path")))
+        .withColumns(_flat_fields(schema, F.col("record")))
+        .withColumn("log_date", F.when(fits, file_date("file_path") if day is None else day))
         .withColumn("reason", F.when(~fits, misfit).when(is_rejected, "no_date"))
         .withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
         .drop("record")
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def record_columns(schema: str = LOG_SCHEMA) -> list[str]:
+    """The columns of bronze under a log schema: the envelope and the date, then the other fields in order."""
+    names = ["log_date", *_flat_fields(schema, F.col("record"))]
+    return list(dict.fromkeys([*[name for name in BRONZE_COLUMNS[:5] if name in names], *names]))
+
+
+def accepted_records(parsed: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
+    """The rows of ``parse_lines`` that enter bronze, with only its columns."""
+    return parsed.where(F.col("reason").isNull()).select(*record_columns(schema))
+
+
+def rejected_lines(parsed: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
     """The rows of ``parse_lines`` that cannot enter bronze, as they came in and with their ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*BRONZE_COLUMNS)
+    return parsed.where(F.col("reason").isNotNull()).drop(*record_columns(schema))
 
 
-def flat_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
-    """The lines that fit ``schema`` as bronze rows, dated by their file. Further fields of it follow those."""
-    fields = _flat_fields(schema, F.col("record")) | {"log_date": file_date("file_path")}
-    names = [name for name in dict.fromkeys([*BRONZE_COLUMNS, *fields]) if name in fields]
+def flat_records(lines: DataFrame, schema: str = LOG_SCHEMA, day: Column | None = None) -> DataFrame:
+    """The lines that fit ``schema`` as bronze rows, dated by ``day`` or else by their path."""
+    fields = _flat_fields(schema, F.col("record")) | {"log_date": file_date("file_path") if day is None else day}
     records = lines.withColumn("record", F.explode(parsed_object("raw_line", schema)))
-    return records.withColumns(fields).select(*names)
+    return records.withColumns(fields).select(*record_columns(schema))
+
+
+def with_repairs(lines: DataFrame) -> DataFrame:
+    """Add to rejected lines whether they are ``recovered`` by mending wrong types, and if so the bronze columns.
+
+    A score that is no integer becomes null. A duration given as digits in quotes, with or without an ``s``, or
+    with a fraction, becomes the integer. A line that is cut off or has no date stays rejected.
+    """
+    parsed = lines.withColumn("record", F.explode_outer(parsed_object("raw_line", _UNTYPED_SCHEMA)))
+    parsed = parsed.withColumns(_flat_fields(_UNTYPED_SCHEMA, F.col("record")) | {"log_date": file_date("file_path")})
+
+    given, kind = F.col("total_duration"), F.coalesce(F.schema_of_variant("total_duration"), F.lit("VOID"))
+    from_text = F.regexp_extract(given.try_cast("string"), r"\A([0-9]+)s?\z", 1).try_cast("bigint")
+    seconds = F.when(kind == "STRING", from_text).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), given.try_cast("bigint"))
+    mended = parsed.withColumns(
+        {
+            "recovered": F.isnotnull("record") & F.isnotnull("log_date") & ((kind == "VOID") | seconds.isNotNull()),
+            "score": F.when(F.schema_of_variant("score") == "BIGINT", F.col("score").try_cast("bigint")),
+            "total_duration": seconds,
+        }
+    )
+    record = [F.when(F.col("recovered"), F.col(name)).alias(name) for name in BRONZE_COLUMNS]
+    return mended.select(*lines.columns, "recovered", *record)
 
 
 def nested_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
@@ -96,7 +133,7 @@ def resend_differences(records: DataFrame, resends: DataFrame, columns: Sequence
     record, or else is one new row. So any sum over bronze changes by that sum over these rows, weighted.
     """
     corrections = materialize(latest_resends(resends).select("log_id", *columns))
-    matched = lookup_join(records, corrections.select("log_id"), ["log_id"], "left_semi")
+    matched = KeyFilter(corrections, ["log_id"]).matching(records)
     replaced = materialize(matched.groupBy("log_id", *columns).agg(F.count("*").alias("copies")))
     stored_copies = replaced.groupBy("log_id").agg(F.sum("copies").alias("copies"))
     added = corrections.join(stored_copies, "log_id", "left").fillna({"copies": 1})

@@ -7,6 +7,7 @@ report date, which is the day after it, and the length of the period that freque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.functions.categories import with_most_watched
 from viewmart.functions.dates import DateWindow, midnight
 from viewmart.functions.segments import segment_of, with_recent_best
 from viewmart.functions.values import sum_or_zero
@@ -62,6 +63,18 @@ def pivot_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.group_times(records, catalog, CATALOG_GROUPS)
 
 
+def most_watch_any_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most watched column of each row of two pivots: that by the app catalog, and the profile history.
+
+    Labels come from the pivots' own column names, so no app mapping is needed.
+    """
+    catalog = pivot_by_catalog(spark, data_dir).withColumn("effective_time", midnight(None))
+    pivots = {"catalog": catalog, "history": load(spark, data_dir, "profile_history")}
+    columns = ["contract", "effective_time", "most_watch", "top_duration"]
+    labelled = [with_most_watched(pivot).withColumn("pivot_name", F.lit(name)) for name, pivot in pivots.items()]
+    return sets.stack(*[rows.select("pivot_name", *columns) for rows in labelled])
+
+
 def rfm_segments(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
     """Every contract's RFM measures, code and segment, by exact terciles.
 

@@ -4,26 +4,28 @@ from viewmart.sources.table import Table
 
 
 def publish(table: Table, database: str, name: str, database_location: str | None = None) -> str:
-    """Point ``database.name`` at the table's current files, copying no rows. Returns the full name.
+    """Register the table's folder as ``database.name``, copying no rows. Returns the full name.
 
-    Database and table are created if absent. Publishing again after a refresh moves the name to the new
-    files in one catalog update. Names and locations are bound as parameters, never put into statement
-    text, and storage credentials stay in the session's configuration.
+    Database and table are created if absent. Publish again after a refresh to make new partitions known. A name
+    that stands for another external folder is moved to this one. Names and locations are bound as parameters,
+    never put into statement text, and storage credentials stay in the session's configuration.
     """
-    spark, full_name = table.spark, f"{database}.{name}"
-    folders = table.folders()
-    if table.layout.column or len(folders) != 1:
-        raise ValueError(f"Only an unpartitioned table written in one piece can be published: {table.path}")
-    values = {"database": database, "home": database_location, "name": full_name, "files": folders[0]}
+    spark, full_name, folder = table.spark, f"{database}.{name}", table.folder()
+    values = {"database": database, "home": database_location, "name": full_name, "files": table.path}
+    home = " LOCATION :home" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){home}", values)
 
-    location = " LOCATION :home" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){location}", values)
-    rows = table.read()
-    if not spark.catalog.tableExists(full_name):
-        spark.catalog.createTable(full_name, path=folders[0], source="parquet", schema=rows.schema)
-    elif [(column.name, column.dataType) for column in spark.catalog.listColumns(full_name)] != rows.dtypes:
-        raise ValueError(f"{full_name} exists with other columns than {table.path}")
-    else:
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :files", values)
-        spark.catalog.refreshTable(full_name)
+    if spark.catalog.tableExists(full_name):
+        details = {key: value for key, value, _ in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", values).collect()}
+        if details.get("Type") != "EXTERNAL" or dict(spark.table(full_name).dtypes) != dict(folder.rows([]).dtypes):
+            raise ValueError(f"{full_name} exists, and is not an external table with the columns of {table.path}")
+        if Table(spark, details["Location"]).path != table.path:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", values)
+
+    partitioned = f"PARTITIONED BY (`{folder.partition_by}`)" if folder.partition_by else ""
+    shape = f"({folder.schema.toNullable().toDDL()}) USING parquet {partitioned}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {shape} LOCATION :files", values)
+    if folder.partition_by:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", values)
+    spark.catalog.refreshTable(full_name)
     return full_name

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.dates import DateWindow
-from viewmart.sources.table import Table
 
 # The month that named queries cover unless they are given another. Its report is dated the day after.
 DEFAULT_MONTH = DateWindow(date(2022, 4, 1), date(2022, 4, 30))
@@ -64,9 +63,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | None = None, **
     """Parquet files as they arrive, by default with the schema of those that are there already."""
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     return reader.options(**FILE_STREAM_OPTIONS | options).parquet(path)
-
-
-def read_any(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The stored table at ``path``, or else its files in any format that the deployment provides."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.format(file_format).load(path)

@@ -2,29 +2,41 @@
 
 Files are read as text and parsed afterwards (see ``plans.bronze``), because Spark's JSON reader accepts
 arrays and trailing text on a line, which have to be quarantined. ``file_path`` is relative to the log
-folder, so digits in the folder's own name are never taken for a date. A filter on it, such as
-``lines_dated``, is decided on the file listing, and the other files are not opened. As everywhere in Spark,
-files and folders whose names start with ``_`` or ``.`` are passed over, which suits unfinished uploads.
+folder, so digits in the folder's own name are never taken for a date. A folder ``x.json`` of ``part-`` files,
+as Spark writes one, counts as one file.
+
+Every file is read but for the ``MARKERS``. Spark's readers cannot open a file whose name starts with ``_`` or
+``.`` or holds a colon, so such a file is read from a copy under another name.
 """
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, NewType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.dates import DAY_FORMAT, DateWindow, date_digits, day_file_name
+from viewmart.functions.dates import DAY_FILE, DateWindow, day_file_name, path_date
+from viewmart.session import run_side_by_side
 from viewmart.sources.extracts import FILE_STREAM_OPTIONS
-from viewmart.sources.file_sets import empty_frame
-from viewmart.sources.storage import Storage
+from viewmart.sources.folders import empty_frame
+from viewmart.sources.storage import Storage, literal
+from viewmart.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
 Lines = NewType("Lines", DataFrame)
 
+# What writers leave beside their data: success markers, checksums and unfinished output.
+MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|.*\.crc|.*\._COPYING_")
+
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _SMALL_FILE_BYTES = 256 * 1024
+_AWKWARD_NAME = re.compile(r"(^[_.]|/[_.]|:)[^/]*$")
+# A name such as "_day=1" is taken for a partition, and listed.
+_MISSED_BY_STREAMS = re.compile(r"(^|/)(\.|_[^=/]*(/|$))|:[^/]*$")
+_COPIES_AT_ONCE = 8
 
 
 class DayFiles(NamedTuple):
@@ -34,47 +46,107 @@ class DayFiles(NamedTuple):
     missing: list[str]
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, patterns: Iterable[str] | None = None) -> dict[str, int]:
+    """The path and size of every log file under ``folder``, or of those with the given names or glob patterns."""
+    storage, found = Storage(spark, folder), {}
+    for pattern in [""] if patterns is None else patterns:
+        matches = storage.files(pattern, MARKERS)
+        if not matches and not storage.exists(pattern):
+            raise FileNotFoundError(storage.path(pattern))
+        found |= matches
+    return found
+
+
+def read_lines(spark: SparkSession, folder: str, patterns: Iterable[str] | None = None) -> DataFrame:
     """The lines of all files under ``folder``, or of those with the given names or glob patterns."""
-    storage = Storage(spark, folder)
-    paths = [storage.folder] if names is None else [storage.path(name) for name in names]
-    if not paths:
-        return empty_frame(spark, "file_path string, raw_line string")
-    text = spark.read.format("text").load(paths, **_OPTIONS)
-    # Spark counts a tiny file as 4 MB. In one scan, tiny files would take most tasks and crowd the rest into few.
-    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
-    return _with_relative_path(text.where(~is_small), storage).union(_with_relative_path(text.where(is_small), storage))
+    return read_files(spark, folder, list(list_files(spark, folder, patterns)))
+
 
+def read_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of some of the ``list_files``. A file that cannot be read fails the job."""
+    storage, lines = Storage(spark, folder), empty_frame(spark, "file_path string, raw_line string")
+    awkward = set(filter(_AWKWARD_NAME.search, paths))
+    if ordinary := [literal(storage.path(path)) for path in paths if path not in awkward]:
+        text = spark.read.format("text").load(ordinary, **_OPTIONS)
+        # Spark counts a tiny file as 4 MB. In one scan, tiny files would take most tasks and crowd the rest into few.
+        is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+        for part in (text.where(~is_small), text.where(is_small)):
+            lines = lines.union(_as_lines(part, _relative_path(storage)))
+    if awkward:
+        copies = Storage(spark, work_folder(spark, "renamed-logs"))
+        _copy(spark, storage, awkward, copies)
+        text = spark.read.format("text").load(copies.folder, **_OPTIONS)
+        lines = lines.union(_as_lines(text, _original_path(copies)))
+    return lines
 
-def read_day_lines(spark: SparkSession, folder: str, window: DateWindow) -> DayFiles:
-    """The lines of the window's ``yyyyMMdd.json`` files, without listing the folder.
+
+def read_dated_lines(spark: SparkSession, folder: str, window: DateWindow) -> DataFrame:
+    """The lines of the files dated within ``window``. No other file is opened."""
+    return read_files(spark, folder, [path for path in list_files(spark, folder) if path_date(path) in window])
+
+
+def read_day_lines(spark: SparkSession, folder: str, window: DateWindow, name_format: str = DAY_FILE) -> DayFiles:
+    """The lines of the window's day files, named by ``day_file_name``, without listing the folder.
 
     Days without a file are logged and returned, and do not stop the read.
     """
     storage = Storage(spark, folder)
-    names = [day_file_name(day) for day in window]
+    names = [day_file_name(day, name_format) for day in window]
     missing = [name for name in names if not storage.exists(name)]
     if missing:
         log.warning("Missing log files in %s: %s", folder, ", ".join(missing))
-    return DayFiles(read_lines(spark, folder, [name for name in names if name not in missing]), missing)
+    return DayFiles(read_lines(spark, folder, [literal(name) for name in names if name not in missing]), missing)
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of the files under ``folder`` as they arrive. ``options`` go to Spark's file source."""
-    storage = Storage(spark, folder)
-    reader = spark.readStream.format("text").options(**_OPTIONS | FILE_STREAM_OPTIONS | options)
-    return _with_relative_path(reader.load(storage.folder), storage)
+class LogStream:
+    """The ``lines`` of the files under a folder as they arrive.
+
+    A stream's listing also passes over folders whose names start with ``_`` or ``.``. The files that it would
+    miss are streamed from ``copies_folder``, which must be the same in every run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, copies_folder: str):
+        self._spark, self._storage, self._copies = spark, Storage(spark, folder), Storage(spark, copies_folder)
+        self._copies.write("_SUCCESS", b"")
+        self.copy_missed_files()
+        reader = spark.readStream.format("text").options(**_OPTIONS | FILE_STREAM_OPTIONS)
+        in_place = reader.load(self._storage.folder).where(~F.col("_metadata.file_path").rlike(":[^/]*$"))
+        copied = _as_lines(reader.load(self._copies.folder), _original_path(self._copies))
+        self.lines = _as_lines(in_place, _relative_path(self._storage)).union(copied)
+
+    def copy_missed_files(self) -> None:
+        """Look for new files that the stream cannot see. They come in its next micro-batch."""
+        paths = list_files(self._spark, self._storage.folder)
+        _copy(self._spark, self._storage, filter(_MISSED_BY_STREAMS.search, paths), self._copies)
+
+
+def _copy(spark: SparkSession, storage: Storage, paths: Iterable[str], copies: Storage) -> None:
+    """Copy files that are not there yet. Each name gets a ``+`` in front, and percent codes for ``%`` and ``:``."""
+
+    def copy(path: str) -> None:
+        name = "+" + path.replace("%", "%25").replace(":", "%3A").replace("/", "/+")
+        if not copies.exists(name):
+            log.info("Reading %s from a copy, since Spark cannot open it by this name", storage.path(path))
+            storage.copy(path, copies, name)
 
+    run_side_by_side(spark, copy, paths, _COPIES_AT_ONCE)
 
-def lines_dated(lines: DataFrame, window: DateWindow) -> DataFrame:
-    """The lines of the files dated within ``window``."""
-    return lines.where(date_digits("file_path").isin([day.strftime(DAY_FORMAT) for day in window]))
 
+def _original_path(copies: Storage) -> Column:
+    return _decoded(F.regexp_replace(_relative_path(copies), r"(^|/)\+", "$1"))
 
-def _with_relative_path(text: DataFrame, storage: Storage) -> DataFrame:
+
+def _relative_path(storage: Storage) -> Column:
     uri, prefix = F.col("_metadata.file_path"), storage.uri_prefix()
-    encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
-    # A space stands as %20, whose digits would run into a date. A plus sign is itself, unlike in a form.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    return text.select(relative.alias("file_path"), F.col("value").alias("raw_line"))
+    return _decoded(F.substr(uri, F.instr(uri, prefix) + len(prefix)))
+
+
+def _decoded(encoded: Column) -> Column:
+    """A space stands as %20, whose digits would run into a date. A plus sign is itself, unlike in a form."""
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+
+
+def _as_lines(text: DataFrame, path: Column) -> DataFrame:
+    lines, path = text.select(path.alias("file_path"), F.col("value").alias("raw_line")), F.col("file_path")
+    without_part = F.regexp_replace(path, r"(?<=\.json)/part-[^/]*$", "")
+    return lines.withColumn("file_path", F.when(path.contains("/part-"), without_part).otherwise(path))

@@ -4,18 +4,25 @@ They go through the session's Hadoop configuration, so local, ``hdfs://`` and ``
 and endpoints and credentials stay in the deployment's settings.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+import time
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from threading import Event, Thread
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A lock that its holder has not renewed for this long belongs to a process that has died.
+LEASE_SECONDS = 60
+
 
 class Storage:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(folder)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -30,35 +37,57 @@ class Storage:
         uri = self._root.toUri()
         return f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path component of every match of a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names(pattern)``, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._hadoop_path(name))
-        try:
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names in the folder or in one of its subfolders, in order; none if it is absent."""
+        entries = self._fs.listStatus(self._hadoop_path(subfolder)) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def files(self, pattern: str = "", skip: re.Pattern | None = None) -> dict[str, int]:
+        """The name and size of each file at or below the matches of a glob pattern.
+
+        Files and folders whose own name matches ``skip`` are passed over.
+        """
+        found = {}
+        waiting = list(self._fs.globStatus(self._new_path(f"{literal(self.folder)}/{pattern}")) or [])
+        while waiting:
+            entry = waiting.pop()
+            path = entry.getPath()
+            name = path.toString()[len(self.folder) + 1 :]
+            if skip and skip.fullmatch(name.rpartition("/")[2]):
+                continue
+            if entry.isDirectory():
+                waiting += self._fs.listStatus(path)
+            else:
+                found[name] = entry.getLen()
+        return dict(sorted(found.items()))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or ``None`` if there is none."""
+        if not self.exists(name):
+            return None
+        with closing(self._unchecked.open(self._hadoop_path(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
 
-    def create(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
-        target, draft = self._hadoop_path(name), self._hadoop_path(f"{name}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+    def write(self, name: str, content: bytes) -> None:
+        """Create or update a small file, whose new content appears whole or not at all."""
+        with self._output(name) as stream:
             stream.write(content)
-        finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(self.path(name))
+
+    def copy(self, name: str, target: "Storage", new_name: str) -> None:
+        """Stream a file into another folder, where it appears whole or not at all."""
+        with closing(self._unchecked.open(self._hadoop_path(name))) as source, target._output(new_name) as stream:
+            self._jvm.org.apache.commons.io.IOUtils.copyLarge(source, stream)
+
+    def move(self, name: str, target: "Storage") -> None:
+        """Give a file the same name below another folder of this file system."""
+        path = target._hadoop_path(name)
+        if not self._fs.exists(path.getParent()):
+            self._fs.mkdirs(path.getParent())
+        if not self._fs.rename(self._hadoop_path(name), path):
+            raise OSError(f"Cannot move {self.path(name)} to {target.folder}")
 
     def folder_until_exit(self) -> str:
         """Make a new subfolder that is removed, with what it holds, when the application exits."""
@@ -67,13 +96,65 @@ class Storage:
         return folder.toString()
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[str]:
-        """Make a new subfolder that is removed, with what it holds, at the end of the block."""
+    def temporary_folder(self, is_needed: Callable[[str], bool] = lambda _: False) -> Iterator[str]:
+        """Make a new subfolder that is removed, with what it holds, at the end of the block unless it ``is_needed``."""
         folder = self._new_subfolder()
         try:
             yield folder.toString()
         finally:
-            self._fs.delete(folder, True)
+            if not is_needed(folder.toString()):
+                self._fs.delete(folder, True)
+
+    @contextmanager
+    def lock(self, name: str) -> Iterator[None]:
+        """Wait until no living process holds the lock file ``name``, and hold it for the block."""
+        path, released = self._hadoop_path(name), Event()
+        while not self._try_lock(path):
+            time.sleep(LEASE_SECONDS / 100)
+
+        def renew() -> None:
+            while not released.wait(LEASE_SECONDS / 4):
+                self._unchecked.create(path, True).close()
+
+        renewer = Thread(target=renew, daemon=True)
+        renewer.start()
+        try:
+            yield
+        finally:
+            released.set()
+            renewer.join()
+            self._fs.delete(path, False)
+
+    def _try_lock(self, path) -> bool:
+        held = self._fs.globStatus(self._new_path(literal(path.toString())))
+        if held and time.time() - held[0].getModificationTime() / 1000 < LEASE_SECONDS:
+            return False
+        try:
+            self._unchecked.create(path, bool(held)).close()
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.toString():
+                raise
+            return False
+        return True
+
+    @contextmanager
+    def _output(self, name: str) -> Iterator:
+        target, unfinished = self._hadoop_path(name), self._hadoop_path(f".{uuid4().hex}")
+        with closing(self._unchecked.create(unfinished, False)) as stream:
+            yield stream
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        # A local rename replaces its target. Other file systems have to be told to.
+        if not self._unchecked.rename(unfinished, target):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf()).rename(unfinished, target, options)
+
+    @property
+    def _unchecked(self):
+        """The file system without the checksum files of a local one, which fail on a name with a colon."""
+        return self._fs.getRaw() if self.folder.startswith("file:") else self._fs
 
     def _new_subfolder(self):
         folder = self._hadoop_path(f"viewmart-{uuid4().hex}")
@@ -83,5 +164,7 @@ class Storage:
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(pattern)) or []
+
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,180 +1,258 @@
-"""Parquet tables that change all at once.
+"""Stored tables: plain Parquet folders that a stopped job leaves as they were, or as they were meant to be.
 
-Spark's own overwrite deletes the old files before the new ones are complete, and cannot read the folder
-that it replaces. So Spark writes every change to a new folder, and then a small list of the folders in force
-is published. A job that stops at any point leaves the old table or the new one::
-
-    <table>/_data/write=<id>/[<partition>=<value>/]part-*.parquet
-    <table>/_versions/<number>.json
-
-One process writes to a table at a time. Nothing is deleted; ``unused_folders`` names what may go.
+Any tool can read a table by its path. Spark's overwrite, however, cannot read the folder that it replaces, and
+deletes old files before the new ones are complete. So a change is first written as a *draft*, in the folder
+``<table>.work``, and noted there as pending. Then Spark overwrites the replaced partitions from the draft, and the
+draft's other files are moved in. Both steps can be repeated, and whoever opens the table after a stop does so.
 """
 
 import json
-from collections.abc import Iterable
-from dataclasses import asdict
-from threading import Lock
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from threading import RLock
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DateType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from viewmart.sources.file_sets import FileSet, Layout, as_struct, folder_value
-from viewmart.sources.storage import Storage
+from viewmart.sources.folders import ParquetFolder, empty_frame
+from viewmart.sources.storage import Storage, literal
 
 SAVE_MODES = ("append", "error", "ignore", "overwrite")
 
-# Types whose values come back unchanged from a folder name.
-_PARTITION_TYPES = (BooleanType, DateType, IntegralType)
+_STATE = "state.json"
 
 
-class TableExistsError(RuntimeError):
-    """A write in mode ``error`` found a table in place."""
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table while a replacement for it was being drafted. Run the job again."""
 
 
 class Batch(NamedTuple):
-    """A micro-batch of a stream. A table takes each one once, however often it is offered."""
+    """A piece of input from some ``source``, such as a micro-batch. ``mark`` is any JSON value that names it.
 
-    stream: str
-    number: int
+    A table remembers each source's last batch together with its rows, and does not take that one again.
+    """
 
+    source: str
+    mark: Any
 
-class _Version(NamedTuple):
-    number: int
-    content: FileSet | None
-    last_batches: dict[str, int]
 
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
+class Draft(NamedTuple):
+    """Written rows that are not part of their table yet, and the table's last change before they were written."""
+
+    folder: ParquetFolder
+    after_change: str | None
 
 
 class Table:
-    """A stored table at ``path``, which need not exist yet."""
+    """A stored table at ``path``, which need not exist yet. Threads may share it to change different partitions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._storage = Storage(spark, path)
-        self._publishing = Lock()
         self.path = self._storage.folder
+        self._work = Storage(spark, f"{self.path}.work")
+        self._writer, self._turn, self._holds_lock = uuid4().hex, RLock(), False
 
     def exists(self) -> bool:
-        return self._storage.last_name("_versions/*.json") is not None
+        return self._stored() is not None
 
-    def content(self) -> FileSet:
-        """The files in force now. Later writes do not affect them."""
-        content = self._newest().content
-        if content is None:
+    def folder(self) -> ParquetFolder:
+        """The table's files, schema and partition column."""
+        if (stored := self._stored()) is None:
             raise FileNotFoundError(f"No stored table at {self.path}")
-        return content
-
-    @property
-    def layout(self) -> Layout:
-        return self.content().layout
+        return stored
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or of the given ones."""
-        content = self.content()
-        return (content if partitions is None else content.only(partitions)).rows()
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows."""
-        return self.content().paths()
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They can go once no reader or writer is at work."""
-        found = []
-        for write in self._storage.names("_data/*"):
-            parts = self._storage.names(f"_data/{write}/*=*")
-            found += [f"{write}/{part}" for part in parts] or [write]
-        return sorted({self._storage.path(f"_data/{name}") for name in found} - set(self.folders()))
+        """The rows of all partitions or of the given ones. They can be used until those are replaced."""
+        return self.folder().rows(partitions)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions of this table that ``rows`` belong to."""
-        return [partition for (partition,) in rows.select(self.layout.partition()).distinct().collect()]
+        return [partition for (partition,) in rows.select(self.folder().partition()).distinct().collect()]
 
-    def create_if_absent(self, schema: StructType | str, layout: Layout | None = None) -> None:
+    def last_mark(self, source: str) -> Any:
+        """The mark of the last ``Batch`` taken from a source, or ``None``."""
+        return self._state()["marks"].get(source)
+
+    def has_taken(self, batch: Batch | None) -> bool:
+        return batch is not None and self.last_mark(batch.source) == batch.mark
+
+    def abandoned_drafts(self) -> list[str]:
+        """The folders of drafts that killed runs have left behind. Only an operator removes those."""
+        self._state()
+        return [self._work.path(name) for name in self._work.names() if name.startswith("viewmart-")]
+
+    def create_if_absent(self, schema: StructType | str, partition_by: str | None = None) -> None:
         """Make an empty table, unless there is one."""
-        self.save(self._file_set(as_struct(schema), layout or Layout(), {}), "ignore")
+        if not self.exists():
+            self.save(empty_frame(self.spark, schema), "ignore", partition_by)
 
-    def save(
-        self, rows: DataFrame | FileSet, mode: str = "append", layout: Layout | None = None, batch: Batch | None = None
-    ) -> None:
-        """Store rows, or a ``draft``. If the table exists, ``mode`` decides, as in ``DataFrameWriter.mode``.
+    def save(self, rows: DataFrame, mode: str = "append", partition_by: str | None = None, **options) -> None:
+        """Write rows in one of Spark's save modes. ``options`` go to its writer.
 
-        ``layout`` applies when the table is made or overwritten; without one it keeps what it has.
+        ``partition_by`` applies when the table is made or overwritten; without it the table keeps what it has.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
-        if mode == "overwrite" or not self.exists():
-            self._refuse_foreign_files()
-            self._publish(rows if isinstance(rows, FileSet) else self.draft(rows, layout), None, batch)
-        elif mode == "append":
-            self.replace_partitions(rows, [], batch)
-        elif mode == "error":
-            raise TableExistsError(self.path)
-
-    def replace_partitions(self, rows: DataFrame | FileSet, partitions: Iterable, batch: Batch | None = None) -> None:
-        """In one step, empty the given partitions and add rows, or a ``draft``, wherever they belong.
-
-        Threads may share a ``Table`` to replace different partitions side by side.
-        """
-        stored = self.content()
-        if _types(rows.schema) != _types(stored.schema):
-            raise ValueError(f"{self.path} has the columns {_types(stored.schema)}, not {_types(rows.schema)}")
-        draft = rows if isinstance(rows, FileSet) else self.draft(rows, stored.layout)
-        if draft.layout != stored.layout:
-            raise ValueError(f"{self.path} has {stored.layout}, not {draft.layout}")
-        self._publish(draft, partitions, batch)
-
-    def draft(self, rows: DataFrame, layout: Layout | None = None) -> FileSet:
-        """Write ``rows``, as they are spread over tasks, without putting them in force.
-
-        The files can be inspected, and then be handed to ``save`` or ``replace_partitions``.
+        with self._exclusive():
+            if (stored := self._stored()) is None:
+                self._create(rows, partition_by, options)
+            elif mode == "overwrite":
+                like = replace(stored, schema=rows.schema, partition_by=partition_by or stored.partition_by)
+                with self._draft([rows], like, options) as draft:
+                    self.switch(draft, None)
+            else:
+                stored.write(rows, mode, **options)
+                self._record(self._state() | ({"change": self._new_change()} if mode == "append" else {}))
+
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Append all of ``rows`` or none, and none if the table has taken ``batch`` already."""
+        self.replace_partitions(rows, [], batch)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch | None = None) -> None:
+        """In one step, empty the given partitions and add ``rows`` wherever they belong."""
+        if not self.has_taken(batch):
+            with self.draft(rows) as draft:
+                self.switch(draft, partitions, batch)
+
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+        """Write ``rows`` beside the table. Within the block they can be inspected and handed to ``switch``."""
+        with self._draft([rows], self.folder(), {}) as draft:
+            yield draft
+
+    def switch(self, draft: Draft, partitions: Iterable | None, batch: Batch | None = None) -> None:
+        """Put a draft in the place of some partitions, or of the whole table if ``partitions`` is ``None``."""
+        emptied = {""} if partitions is None else set(map(draft.folder.subfolder, partitions))
+        with self._exclusive():
+            state = self._state()
+            if self.has_taken(batch):
+                return
+            if emptied and state["change"] != draft.after_change and not state["change"].startswith(self._writer):
+                raise ConcurrentWriteError(self.path)
+            marks = state["marks"] | ({batch.source: batch.mark} if batch else {})
+            pending = {"draft": _last_name(draft.folder.path), "emptied": sorted(filter(self._storage.exists, emptied))}
+            self._record(_shape_of(draft.folder) | {"change": self._new_change(), "marks": marks, "pending": pending})
+            self._finish_pending()
+
+    def rearrange(self, partitions: Iterable, arrange: Callable[[ParquetFolder], Sequence[DataFrame]]) -> None:
+        """Rewrite partitions as the parts that ``arrange`` makes of the same rows, with a file for each task.
+
+        Old and new files are interchangeable here, so a partitioned table needs no draft: Spark replaces the
+        partitions of each part when it is complete. No two parts may then have rows of the same partition.
         """
-        self._refuse_foreign_files()
-        layout = layout or (self.layout if self.exists() else Layout())
-        name, column = f"write=w{uuid4().hex}", layout.folder_column
-        labelled = rows.withColumn(column, layout.partition()) if layout.buckets else rows
-        if column and not isinstance(labelled.schema[column].dataType, _PARTITION_TYPES):
-            raise TypeError(f"Partition by a date, integer or boolean column, or bucket by {column!r}")
-        labelled.write.parquet(self._storage.path(f"_data/{name}"), partitionBy=column, compression="zstd")
-
-        if column is None:
-            return self._file_set(rows.schema, layout, {folder_value(None): [name]})
-        parts = self._storage.names(f"_data/{name}/{column}=*")
-        return self._file_set(rows.schema, layout, {part.split("=")[1]: [f"{name}/{part}"] for part in parts})
-
-    def _publish(self, draft: FileSet, replaced: Iterable | None, batch: Batch | None) -> None:
-        """Put ``draft`` in the place of the ``replaced`` partitions, or of the whole table if that is ``None``."""
-        with self._publishing:
-            old = self._newest()
-            if old.holds(batch):
+        with self._exclusive():
+            stored = self.folder()
+            if stored.partition_by:
+                for part in arrange(stored):
+                    stored.write(part, "overwrite", partitionOverwriteMode="dynamic")
+            else:
+                with self._draft(arrange(stored), stored, {}) as draft:
+                    self.switch(draft, partitions)
+
+    def _create(self, rows: DataFrame, partition_by: str | None, options: dict) -> None:
+        if foreign := set(self._storage.names()) - {"_temporary"}:
+            raise FileExistsError(f"{self.path} holds {sorted(foreign)} and is no table")
+        folder = ParquetFolder(self.spark, self.path, rows.schema, partition_by)
+        folder.check(rows)
+        self._record(_shape_of(folder) | {"change": self._new_change(), "marks": {}})
+        # This clears what a killed first attempt has left in the writer's own temporary folder.
+        folder.write(rows, "overwrite", **options)
+
+    @contextmanager
+    def _draft(self, parts: Sequence[DataFrame], like: ParquetFolder, options: dict) -> Iterator[Draft]:
+        def is_pending(path: str) -> bool:
+            with self._turn:
+                return self._recorded().get("pending", {}).get("draft") == _last_name(path)
+
+        after_change = self._state()["change"]
+        with self._work.temporary_folder(is_pending) as path:
+            folder = replace(like, path=path)
+            for rows in parts:
+                folder.write(rows, "append", **options)
+            yield Draft(folder, after_change)
+
+    def _finish_pending(self) -> None:
+        state = self._recorded()
+        if (pending := state.pop("pending", None)) is None:
+            return
+        stored = self._folder_in(state)
+        draft = replace(stored, path=self._work.path(pending["draft"]))
+        drafted = {draft.subfolder(partition): names for partition, names in draft.files().items()}
+        emptied = set(pending["emptied"])
+        if "" in emptied:
+            stored.write(_file_by_file(draft).rows(), "overwrite", partitionOverwriteMode="static")
+        else:
+            if refilled := emptied & drafted.keys():
+                stored.write(draft.scan(refilled), "overwrite", partitionOverwriteMode="dynamic")
+            for subfolder in emptied - drafted.keys():
+                no_rows = draft.scan([]).drop(stored.partition_by)
+                ParquetFolder(self.spark, self._storage.path(subfolder), no_rows.schema).write(no_rows, "overwrite")
+            for subfolder in drafted.keys() - emptied:
+                for name in drafted[subfolder]:
+                    draft.storage.move(name, self._storage)
+        self._record(state)
+
+    def _stored(self) -> ParquetFolder | None:
+        """The table's folder. One that another tool has written is taken as Spark finds it."""
+        state = self._state()
+        if not (self._storage.exists("_SUCCESS") or any(name[0] not in "_." for name in self._storage.names())):
+            return None
+        if "schema" in state:
+            return self._folder_in(state)
+        partition_by = next((name.partition("=")[0] for name in self._storage.names() if "=" in name), None)
+        return ParquetFolder(self.spark, self.path, self.spark.read.parquet(literal(self.path)).schema, partition_by)
+
+    def _folder_in(self, state: dict) -> ParquetFolder:
+        return ParquetFolder(self.spark, self.path, StructType.fromJson(state["schema"]), state["partition_by"])
+
+    def _state(self) -> dict:
+        """What is recorded about the table, once no change is pending."""
+        with self._turn:
+            while "pending" in (state := self._recorded()):
+                with self._exclusive():
+                    self._finish_pending()
+            return state
+
+    def _recorded(self) -> dict:
+        return {"change": None, "marks": {}} | json.loads(self._work.read_text(_STATE) or "{}")
+
+    def _record(self, state: dict) -> None:
+        self._work.write(_STATE, json.dumps(state).encode())
+
+    def _new_change(self) -> str:
+        return f"{self._writer}-{uuid4().hex}"
+
+    @contextmanager
+    def _exclusive(self) -> Iterator[None]:
+        """Keep other threads and processes from changing the table. Blocks may be nested."""
+        with self._turn:
+            if self._holds_lock:
+                yield
                 return
-            content = draft if replaced is None else old.content.without(replaced).plus(draft)
-            record = {
-                "schema": content.schema.jsonValue(),
-                "layout": asdict(content.layout),
-                "folders": content.folders,
-                "batches": old.last_batches | ({batch.stream: batch.number} if batch else {}),
-            }
-            self._storage.create(f"_versions/{old.number + 1:010d}.json", json.dumps(record).encode())
-
-    def _newest(self) -> _Version:
-        name = self._storage.last_name("_versions/*.json")
-        if name is None:
-            return _Version(0, None, {})
-        record = json.loads(self._storage.read_text(f"_versions/{name}"))
-        content = self._file_set(StructType.fromJson(record["schema"]), Layout(**record["layout"]), record["folders"])
-        return _Version(int(name.removesuffix(".json")), content, record["batches"])
-
-    def _file_set(self, schema: StructType, layout: Layout, folders: dict[str, list[str]]) -> FileSet:
-        return FileSet(self.spark, self._storage.path("_data"), schema, layout, folders)
-
-    def _refuse_foreign_files(self) -> None:
-        if self._storage.last_name("[!_.]*") and not self.exists():
-            raise FileExistsError(f"{self.path} holds files that are not a stored table")
-
-
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+            with self._work.lock("lock"):
+                self._holds_lock = True
+                try:
+                    yield
+                finally:
+                    self._holds_lock = False
+
+
+def _shape_of(folder: ParquetFolder) -> dict:
+    """What folder names cannot tell: the place and type of the partition column, and the columns of no rows."""
+    return {"schema": folder.schema.jsonValue(), "partition_by": folder.partition_by}
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _file_by_file(folder: ParquetFolder) -> ParquetFolder:
+    """The folder in a session that reads each file in a task of its own, so that a copy has the same files."""
+    session = SparkSession(folder.spark.sparkContext, folder.spark._jsparkSession.cloneSession())
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(key, "64g")
+    return replace(folder, spark=session)

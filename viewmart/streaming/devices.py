@@ -1,84 +1,102 @@
 """Streams of the box register's change feed, which may repeat changes and deliver them out of order."""
 
+from collections.abc import Sequence
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.values import box_address, is_real_box
-from viewmart.operators.merge import KeyRewrite
+from viewmart.operators.key_filter import KeyFilter
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.operators.skew import lookup_join
 from viewmart.plans import devices
-from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
 from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
 from viewmart.workspace import materialize
 
 _ACTIVATION_SCHEMA = "lsn bigint, device_id bigint, first_view_date date, row_count bigint, watch_seconds bigint"
-_BY_WEEK = Layout("week")
+_RELEASE = ("model", "firmware")
+_HOLDER = (*_RELEASE, "contract")
 
 
-def mirror_register(
-    changes: Stream, snapshot: DataFrame, mirror: Table, run: Run, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def mirror_register(changes: Stream, snapshot: DataFrame, mirror: KeyedTable, run: Run) -> None:
     """Keep a copy of the register, loaded from ``snapshot`` on the first run. Read it with ``present_devices``.
 
     Each row keeps the log position that it reflects, and deleted boxes stay as markers, so that a late
     older change can neither undo a newer one nor bring a box back.
     """
-    layout = Layout("device_id", buckets)
-    mirror.save(layout.regroup(devices.snapshot_states(snapshot)), "ignore", layout)
+    mirror.base.save(devices.snapshot_states(snapshot), "ignore")
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(devices.states_after(rows))
-        boxes = KeyRewrite(mirror, arrived)
-        boxes.replace_with(devices.latest_states(boxes.stored_rows().unionByName(arrived)), batch)
+        _, after = _before_and_after(mirror, rows)
+        mirror.upsert(after, ["device_id"], batch)
 
     run.each_batch(changes, merge)
 
 
-def present_devices(mirror: Table) -> DataFrame:
+def present_devices(mirror: KeyedTable) -> DataFrame:
     """The boxes that exist according to a table kept by ``mirror_register``."""
     return mirror.read().where(~F.col("is_deleted")).select("device_id", *devices.BOX_COLUMNS)
 
 
+def track_fleet(
+    changes: Stream, snapshot: DataFrame, counts: KeyedTable, holders: KeyedTable, mirror: KeyedTable, run: Run
+) -> None:
+    """Keep the ``counts`` of boxes, of those in stock and of their contracts per model and firmware.
+
+    Nothing is counted anew. A micro-batch takes back what its boxes were, according to ``mirror``, and adds what
+    they become. ``holders`` has each contract's boxes per model and firmware, which tells when a contract gains
+    its first or loses its last. The tables are written against that order, so that a repeated batch finds
+    unchanged whatever it still needs.
+    """
+    states = devices.snapshot_states(snapshot)
+    held = _totals(states.withColumn("boxes", F.lit(1)), _HOLDER, ["boxes"])
+    for table, first_rows in ((mirror, states), (holders, held), (counts, _release_counts(held, F.lit(1)))):
+        if not table.base.exists():
+            table.base.save(first_rows)
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        boxes_before, boxes_after = map(materialize, _before_and_after(mirror, rows))
+        moves = _signed(boxes_before, boxes_after).where(~F.col("is_deleted")).withColumnRenamed("sign", "boxes")
+        held_before, held_after = _added_up(holders, _totals(moves, _HOLDER, ["boxes"]), _HOLDER)
+        _, counted = _added_up(counts, _release_counts(_signed(held_before, held_after), F.col("sign")), _RELEASE)
+        counts.replace_keys(counted.select(*_RELEASE), counted.where("boxes > 0"), batch)
+        holders.replace_keys(held_after.select(*_HOLDER), held_after.where("boxes > 0"), batch)
+        mirror.upsert(boxes_after, ["device_id"], batch)
+
+    run.each_batch(changes, update)
+
+
 def track_device_history(
-    changes: Stream,
-    snapshot: DataFrame,
-    snapshot_date: date,
-    history: Table,
-    journal: Table,
-    run: Run,
-    buckets: int = DEFAULT_BUCKETS,
+    changes: Stream, snapshot: DataFrame, snapshot_date: date, history: KeyedTable, journal: Table, run: Run
 ) -> None:
     """Keep a Type 2 history of the register, starting from a snapshot taken at 00:00 of ``snapshot_date``.
 
     A change that seemed to change nothing can matter once an earlier one turns up. So all states are kept
     in ``journal``, and the versions of each box that a micro-batch touches are derived anew from it.
     """
-    layout = Layout("device_id", buckets)
-    journal.save(layout.regroup(devices.snapshot_states(snapshot, snapshot_date)), "ignore", layout)
-    history.save(layout.regroup(devices.snapshot_versions(snapshot, snapshot_date)), "ignore", layout)
+    journal.save(devices.snapshot_states(snapshot, snapshot_date), "ignore")
+    history.base.save(devices.snapshot_versions(snapshot, snapshot_date), "ignore")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        arrived = journal.draft(journal.layout.regroup(devices.states_after(rows)))
-        journal.save(arrived, batch=batch)
-        touched = arrived.rows()
-        states = KeyRewrite(journal, touched).stored_rows()
-        KeyRewrite(history, touched).replace_with(devices.device_versions(states), batch)
+        arrived = materialize(devices.states_after(rows))
+        journal.add(arrived, batch)
+        states = materialize(KeyFilter(arrived, ["device_id"]).matching(journal.read()))
+        history.replace_keys(arrived.select("device_id"), devices.device_versions(states), batch)
 
     run.each_batch(changes, update)
 
 
 def track_activations(
-    changes: Stream, records: Stream, activations: Table, events: Table, run: Run, days: int = 7
+    changes: Stream, records: Stream, activations: KeyedTable, events: Table, run: Run, days: int = 7
 ) -> None:
     """Keep the viewing of each newly registered box in its first ``days``, whichever stream is ahead.
 
     Without a watermark, Spark's stream-stream join would hold every log row in its state for good. Instead
-    ``events`` keeps the registrations and one total per box and day. Both tables are partitioned by a
-    ``week`` number, and each micro-batch joins the two kinds of events again for the weeks that it affects.
+    ``events`` keeps the registrations and one total per box and day, partitioned by a ``week`` number. Each
+    micro-batch joins the two kinds of events again, for its own boxes and the weeks that it affects.
     """
     registrations = changes.where(F.col("op") == "c").select(
         box_address("new_row.mac").alias("mac"), F.col("changed_at").cast("date").alias("day"), "lsn", "device_id"
@@ -86,23 +104,58 @@ def track_activations(
     viewing = records.where(F.col("log_date").isNotNull() & (F.col("total_duration") > 0)).select(
         box_address().alias("mac"), F.col("log_date").alias("day"), "total_duration"
     )
-    activations.create_if_absent(f"{_ACTIVATION_SCHEMA}, week bigint", _BY_WEEK)
+    activations.base.create_if_absent(_ACTIVATION_SCHEMA)
     weeks_reached = range(ceil((days - 1) / 7) + 1)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         totals = rows.groupBy("mac", "day", "lsn", "device_id").agg(
             F.count("*").alias("rows"), F.sum("total_duration").alias("seconds")
         )
-        arrived = events.draft(totals.withColumn("week", F.floor(F.unix_date("day") / 7)), _BY_WEEK)
-        events.save(arrived, batch=batch)
+        arrived = materialize(totals.withColumn("week", F.floor(F.unix_date("day") / 7)))
+        events.create_if_absent(arrived.schema, "week")
+        events.add(arrived, batch)
 
-        affected = {week - step for week in events.partitions_of(arrived.rows()) for step in weeks_reached}
+        affected = {week - step for week in events.partitions_of(arrived) for step in weeks_reached}
         watched = {week + step for week in affected for step in weeks_reached}
-        activations.replace_partitions(_first_days(events.read(affected), events.read(watched), days), affected)
+        own = materialize(KeyFilter(arrived, ["mac"]).matching(events.read(watched)))
+        activations.upsert(_first_days(own.where(F.col("week").isin(affected)), own, days), ["lsn"], batch)
 
     run.each_batch(registrations.where(is_real_box()).unionByName(viewing, allowMissingColumns=True), update)
 
 
+def _before_and_after(mirror: KeyedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The states of the boxes that ``changes`` concern, as the mirror has them and as they become."""
+    arrived = materialize(devices.states_after(changes))
+    before = mirror.read(KeyFilter(arrived, ["device_id"]))
+    return before, devices.latest_states(before.unionByName(arrived))
+
+
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
+def _totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def _release_counts(held: DataFrame, sign: Column) -> DataFrame:
+    """What the boxes of some holders add to, or with a negative sign take from, their model and firmware."""
+    boxes, in_stock = F.col("boxes"), F.col("contract").isNull()
+    shares = {
+        "boxes": sign * boxes,
+        "in_stock": F.when(in_stock, sign * boxes).otherwise(0),
+        "contracts": F.when(~in_stock & (boxes > 0), sign).otherwise(0),
+    }
+    return _totals(held.withColumns(shares), _RELEASE, list(shares))
+
+
+def _added_up(table: KeyedTable, steps: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``table`` has for the keys of ``steps``, and those rows with the steps added."""
+    steps = materialize(steps)
+    before = materialize(table.read(KeyFilter(steps, key)))
+    return before, materialize(_totals(before.unionByName(steps), key, steps.columns[len(key) :]))
+
+
 def _first_days(registration_events: DataFrame, viewing_events: DataFrame, days: int) -> DataFrame:
     """Each registration with the totals of its box over its first ``days``, if there are any."""
     is_registration = F.col("lsn").isNotNull()
@@ -116,7 +169,7 @@ def _first_days(registration_events: DataFrame, viewing_events: DataFrame, days:
     waiting = registrations.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
     return (
         lookup_join(waiting, materialize(daily), ["mac", "day"])
-        .groupBy("lsn", "device_id", "week")
+        .groupBy("lsn", "device_id")
         .agg(
             F.min("day").alias("first_view_date"),
             F.sum("rows").alias("row_count"),

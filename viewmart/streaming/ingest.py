@@ -4,44 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import file_date
-from viewmart.jobs.ingest import Landing
-from viewmart.plans.bronze import BY_DATE, flat_records, parse_lines
+from viewmart.jobs.ingest import QUARANTINE_SCHEMA
+from viewmart.operators.key_filter import KeyFilter
+from viewmart.plans.bronze import BY_DATE, accepted_records, flat_records, parse_lines, rejected_lines
 from viewmart.sources.extracts import BRONZE_SCHEMA
-from viewmart.sources.log_files import stream_lines
+from viewmart.sources.folders import regroup
+from viewmart.sources.log_files import LogStream
 from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
+from viewmart.workspace import materialize
 
 
-def stream_records(spark: SparkSession, log_folder: str) -> Stream:
-    """The records that ``ingest_log_files`` would add to bronze, as input for the other streams."""
-    return Stream(flat_records(stream_lines(spark, log_folder)).dropna(subset="log_date"))
+def stream_records(spark: SparkSession, log_folder: str, run: Run) -> Stream:
+    """The records that ``ingest_log_files`` would add to bronze, as input for the stream with this ``run``."""
+    return Stream(flat_records(_stream_lines(spark, log_folder, run)).dropna(subset="log_date"))
 
 
 def ingest_log_files(log_folder: str, bronze: Table, quarantine: Table, run: Run) -> None:
     """Append the records of each new file under a folder to bronze, and its bad lines to the quarantine, once."""
     bronze.create_if_absent(BRONZE_SCHEMA, BY_DATE)
+    quarantine.create_if_absent(QUARANTINE_SCHEMA)
 
     def append(parsed: DataFrame, batch: Batch) -> None:
-        landing = Landing(parsed, bronze)
-        quarantine.save(landing.rejected(), batch=batch)
-        bronze.save(landing.records(), batch=batch)
+        parsed = materialize(parsed)
+        quarantine.add(rejected_lines(parsed), batch)
+        bronze.add(accepted_records(parsed), batch)
 
-    run.each_batch(parse_lines(stream_lines(bronze.spark, log_folder)), append)
+    run.each_batch(parse_lines(_stream_lines(bronze.spark, log_folder, run)), append)
 
 
 def keep_distinct_records(records: Stream, distinct: Table, run: Run) -> None:
     """Append each distinct bronze record to a table once, however late a copy of it arrives.
 
-    The table itself is the memory, and a micro-batch reads only the dates that it has. ``dropDuplicates``
-    would hold the whole log in the state store, and send all copies of a record to one task.
+    The table itself is the memory. A micro-batch reads only the dates that it has, and shuffles only the stored
+    records that hash like one of its own. ``dropDuplicates`` would hold the whole log in the state store, and
+    send all copies of a record to one task.
     """
     distinct.create_if_absent(records.schema, BY_DATE)
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        seen = distinct.read(distinct.partitions_of(rows))
+        rows = materialize(rows)
+        seen = KeyFilter(rows, rows.columns).candidates(distinct.read(distinct.partitions_of(rows)))
         both = seen.withColumn("is_seen", F.lit(True)).unionByName(rows.withColumn("is_seen", F.lit(False)))
         compared = both.groupBy(*rows.columns).agg(F.bool_or("is_seen").alias("is_seen"))
-        distinct.save(BY_DATE.regroup(compared.where(~F.col("is_seen")).drop("is_seen")), batch=batch)
+        distinct.add(regroup(compared.where(~F.col("is_seen")).drop("is_seen"), BY_DATE), batch)
 
     run.each_batch(records, append_unseen)
 
@@ -59,3 +65,9 @@ def monitor_resends(resends: Stream, hourly: Table, run: Run, allowed_days: int
         F.max("lag").alias("max_lag_days"),
     )
     run.each_batch(hours, lambda rows, _: hourly.save(rows, "overwrite"), "complete")
+
+
+def _stream_lines(spark: SparkSession, log_folder: str, run: Run) -> DataFrame:
+    stream = LogStream(spark, log_folder, f"{run.checkpoint}/renamed-logs")
+    run.chores.append(stream.copy_missed_files)
+    return stream.lines

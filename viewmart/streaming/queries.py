@@ -7,6 +7,7 @@ the stream itself, which each docstring names.
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.dates import DateWindow
+from viewmart.operators.keyed_table import keyed_work_table
 from viewmart.plans.bronze import volume
 from viewmart.sources.extracts import DEFAULT_MONTH, load, load_stream
 from viewmart.streaming import devices, ingest, viewing
@@ -49,7 +50,7 @@ def stream_contract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A customer who is active without a view has no favourite. Replays ``track_profiles``.
     """
-    profiles = work_table(spark, "profiles")
+    profiles = keyed_work_table(spark, "profiles")
     viewing.track_profiles(load_stream(spark, data_dir, "watch_log"), profiles, _replay(spark))
     return profiles.read()
 
@@ -59,7 +60,7 @@ def stream_viewing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One day without viewing ends a spell, until a late record fills it. Replays ``track_spells``.
     """
-    spells = work_table(spark, "spells")
+    spells = keyed_work_table(spark, "spells")
     viewing.track_spells(load_stream(spark, data_dir, "watch_log"), spells, _replay(spark))
     return spells.read()
 
@@ -79,17 +80,28 @@ def stream_device_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For each box the change with the greatest log position decides. Replays ``mirror_register``.
     """
-    mirror, changes = work_table(spark, "mirror"), load_stream(spark, data_dir, "device_changes")
+    mirror, changes = keyed_work_table(spark, "mirror"), load_stream(spark, data_dir, "device_changes")
     devices.mirror_register(changes, load(spark, data_dir, "devices"), mirror, _replay(spark))
     return devices.present_devices(mirror)
 
 
+def stream_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boxes, boxes in stock and contracts per model and firmware, kept current from the change feed.
+
+    A pair that has lost its last box has no row. Replays ``track_fleet``.
+    """
+    counts, holders, mirror = (keyed_work_table(spark, name) for name in ("fleet", "holders", "mirror"))
+    changes, snapshot = load_stream(spark, data_dir, "device_changes"), load(spark, data_dir, "devices")
+    devices.track_fleet(changes, snapshot, counts, holders, mirror, _replay(spark))
+    return counts.read()
+
+
 def stream_device_history(spark: SparkSession, data_dir: str, month: DateWindow = DEFAULT_MONTH) -> DataFrame:
     """The Type 2 history of the box register, from its snapshot at the month's start and its change feed.
 
     Versions from the snapshot have no ``start_lsn``. Replays ``track_device_history``.
     """
-    history, journal = work_table(spark, "device-history"), work_table(spark, "device-journal")
+    history, journal = keyed_work_table(spark, "device-history"), work_table(spark, "device-journal")
     changes, snapshot = load_stream(spark, data_dir, "device_changes"), load(spark, data_dir, "devices")
     devices.track_device_history(changes, snapshot, month.start, history, journal, _replay(spark))
     return history.read()
@@ -100,10 +112,10 @@ def stream_box_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A registration that is absent here may be an installation that failed. Replays ``track_activations``.
     """
-    activations, events = work_table(spark, "activations"), work_table(spark, "box-events")
+    activations, events = keyed_work_table(spark, "activations"), work_table(spark, "box-events")
     changes, records = load_stream(spark, data_dir, "device_changes"), load_stream(spark, data_dir, "watch_log")
     devices.track_activations(changes, records, activations, events, _replay(spark))
-    return activations.read().drop("week")
+    return activations.read()
 
 
 def _replay(spark: SparkSession) -> Run:

@@ -6,7 +6,7 @@ the records seen so far, lies in stored tables, of which a micro-batch reads the
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NewType
 
 from pyspark.sql import DataFrame
@@ -23,10 +23,12 @@ class Run:
 
     Without an ``interval`` a run takes what has arrived and ends, which suits a scheduler. With one, such
     as ``"5 minutes"``, it goes on until it is stopped. Either way the next run resumes from ``checkpoint``.
+    While it lasts, each of its ``chores`` is called once a minute.
     """
 
     checkpoint: str
     interval: str | None = None
+    chores: list[Callable[[], None]] = field(default_factory=list, compare=False)
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append") -> None:
         """Call ``handle`` with each micro-batch, and wait for the run to end.
@@ -45,4 +47,7 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
-        writer.start(checkpointLocation=self.checkpoint).awaitTermination()
+        query = writer.start(checkpointLocation=self.checkpoint)
+        while not query.awaitTermination(60):
+            for chore in self.chores:
+                chore()

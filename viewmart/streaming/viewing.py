@@ -7,11 +7,11 @@ from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
 from viewmart.functions.dates import DateWindow
 from viewmart.functions.values import array_literal, positive_seconds, row_sum, sum_or_zero
 from viewmart.operators.history import with_days_in_force
-from viewmart.operators.merge import KeyRewrite
+from viewmart.operators.key_filter import KeyFilter
+from viewmart.operators.keyed_table import KeyedTable
 from viewmart.operators.skew import Lookup, lookup_join
 from viewmart.plans.silver import activity, dated_views, is_watching
 from viewmart.plans.subscribers import CONTRACTS
-from viewmart.sources.file_sets import DEFAULT_BUCKETS, Layout
 from viewmart.sources.table import Batch, Table
 from viewmart.streaming.runner import Run, Stream
 from viewmart.workspace import materialize
@@ -41,9 +41,7 @@ def track_category_usage(
     run.each_batch(daily, store_windows, "complete")
 
 
-def track_profiles(
-    records: Stream, profiles: Table, run: Run, mapping: AppMapping = DEFAULT_MAPPING, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def track_profiles(records: Stream, profiles: KeyedTable, run: Run, mapping: AppMapping = DEFAULT_MAPPING) -> None:
     """Keep each contract's category times and RFM measures, upserting the contracts that a micro-batch changes.
 
     A contract's state is its sums and its set of active dates, whatever its number of records.
@@ -65,16 +63,11 @@ def track_profiles(
         F.size("dates").cast("bigint").alias("active_days"),
         "monetary",
     )
-    profiles.create_if_absent(changed.schema, Layout("contract", buckets))
-
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        rows = materialize(rows)
-        KeyRewrite(profiles, rows).replace_with(rows, batch)
-
-    run.each_batch(changed, upsert, "update")
+    profiles.base.create_if_absent(changed.schema)
+    run.each_batch(changed, lambda rows, batch: profiles.upsert(materialize(rows), ["contract"], batch), "update")
 
 
-def track_spells(records: Stream, spells: Table, run: Run, buckets: int = DEFAULT_BUCKETS) -> None:
+def track_spells(records: Stream, spells: KeyedTable, run: Run) -> None:
     """Keep each contract's spells of viewing on consecutive days. A late record can join two spells into one.
 
     Without a watermark, Spark's session windows could only put out all spells of all time in every
@@ -87,12 +80,12 @@ def track_spells(records: Stream, spells: Table, run: Run, buckets: int = DEFAUL
         F.lit(1).cast("bigint").alias("row_count"),
         F.col("total_duration").alias("watch_seconds"),
     )
-    spells.create_if_absent(one_day_spells.schema, Layout("contract", buckets))
+    spells.base.create_if_absent(one_day_spells.schema)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
         days = materialize(_combined(rows.withColumn("spell", F.col("first_date"))))
-        contracts = KeyRewrite(spells, days)
-        contracts.replace_with(_joined_spells(contracts.stored_rows().unionByName(days)), batch)
+        stored = spells.read(KeyFilter(days, ["contract"]))
+        spells.upsert(_joined_spells(stored.unionByName(days)), ["contract"], batch)
 
     run.each_batch(one_day_spells, extend)
 
@@ -114,7 +107,7 @@ def alert_blocked_viewing(records: Stream, contracts: DataFrame, alerts: Table,
     def append_alerts(rows: DataFrame, batch: Batch) -> None:
         suspects = materialize(ever_blocked.join(rows, "left_semi"))
         if days := [day for (day,) in suspects.select("log_date").distinct().collect()]:
-            alerts.save(lookup_join(suspects, _status_per_day(blocked, days), ["contract", "log_date"]), batch=batch)
+            alerts.add(lookup_join(suspects, _status_per_day(blocked, days), ["contract", "log_date"]), batch)
 
     run.each_batch(watching, append_alerts)
 

@@ -95,7 +95,7 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder came from an archive, which spark-submit has shipped already.
         if context.applicationId not in _shipped_to and package.is_dir():
             storage = Storage(spark, _run_folder(spark))
-            storage.create("viewmart.zip", _zipped(package))
+            storage.write("viewmart.zip", _zipped(package))
             context.addPyFile(storage.path("viewmart.zip"))
             _shipped_to.add(context.applicationId)
 
