@@ -1,13 +1,15 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
-from unittest.mock import DEFAULT, patch
+from unittest.mock import patch
 
 import pytest
 
 from tests.helpers import assert_rows, frame
 from viewmart.operators import graph
 from viewmart.operators.graph import connected_components, nearest_sources
+from viewmart.reports.households import hops_from, households
+from viewmart.sources.extracts import load
 
 chance = random.Random(3)
 CHAIN = [f"chain{number}" for number in chance.sample(range(1000), 40)]
@@ -53,10 +55,28 @@ def test_nearest_sources_equal_a_breadth_first_search(spark, block_edges):
     assert_rows(found, [(node, *label) for node, label in breadth_first(SOURCES).items()])
 
 
-def test_a_chain_longer_than_a_block_takes_few_passes(spark):
-    chain = [f"link{number}" for number in random.Random(4).sample(range(10**6), 3000)]
+@pytest.mark.parametrize(
+    ("names", "block_edges"), [(range(201), 50), (random.Random(4).sample(range(10**6), 3001), 150)]
+)
+def test_a_chain_takes_a_pass_only_where_it_crosses_into_another_block(spark, names, block_edges):
+    chain, in_blocks, blocks = [f"n{name}" for name in names], graph._in_blocks, {}
     edges, sources = frame(spark, "a string, b string", pairwise(chain)), frame(spark, "node string", [(chain[0],)])
-    # The tenth pass finds no side effect left and fails.
-    with patch.object(graph, "_shorter_paths", wraps=graph._shorter_paths, side_effect=[DEFAULT] * 9):
-        found = nearest_sources(edges, sources, block_edges=2000)
+
+    def note_blocks(*arguments):
+        dealt = in_blocks(*arguments)
+        blocks.update(dealt.select("a", "block").collect())
+        return dealt
+
+    with patch.object(graph, "_in_blocks", note_blocks):
+        with patch.object(graph, "_shorter_paths", wraps=graph._shorter_paths) as passes:
+            found = nearest_sources(edges, sources, block_edges)
     assert_rows(found, [(node, steps, chain[0]) for steps, node in enumerate(chain)])
+    crossings = sum(blocks[a] != blocks[b] for a, b in pairwise(chain[:-1]))
+    assert passes.call_count <= crossings + 2 <= 4 * len(set(blocks.values()))
+
+
+def test_households_and_hops_are_the_same_in_small_blocks(spark, awkward_dir):
+    records = load(spark, str(awkward_dir), "watch_log")
+    origins = frame(spark, "contract string", [("C03",), ("C20",)])
+    assert_rows(households(records, block_edges=15), households(records))
+    assert_rows(hops_from(records, origins, block_edges=15), hops_from(records, origins))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewmart.operators.ordering import with_position
 from viewmart.operators.skew import Lookup, lookup_join
-from viewmart.sources.file_sets import empty_frame
+from viewmart.sources.folders import empty_frame
 from viewmart.workspace import materialize, ship_package
 
 # About a second's work for a task.
@@ -35,47 +35,44 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_edges: int = BLO
 
     A source goes by its node, or by a ``source`` column if there is one. Of equally near ones the least is given.
 
-    Neighbouring edges share a block, so a component within one block is done in the first pass, and a path
-    needs a further pass only where it crosses into another.
+    Edges are dealt into blocks once, so that neighbours tend to share one. A component within a block is done in
+    the first pass, a path needs a further pass only where it crosses into another, and a pass visits only the
+    blocks that have something new to spread.
     """
-    ship_package(edges.sparkSession)
     name = F.min("source" if "source" in sources.columns else "node")
-    labels = sources.groupBy("node").agg(F.lit(0).alias("steps"), name.alias("source"))
+    labels = materialize(sources.groupBy("node").agg(F.lit(0).alias("steps"), name.alias("source")))
     edges = materialize(edges.select(*_ENDS).where(F.col("a") != F.col("b")).distinct())
-    size = edges.count()
-    if size > block_edges:
-        edges = lookup_join(edges, _placed_nodes(edges, block_edges).withColumnRenamed("node", "a"), ["a"])
-
-    for settled_steps in count():
-        is_last = size <= block_edges
-        labels = materialize(labels)
-        blocks = edges.withColumn("block", F.lit(0)) if is_last else _in_blocks(edges, block_edges)
-        labelled = _at_both_ends(blocks, labels)
-        shorter = _shorter_paths(labelled)
-        labels = _least_per_node(labels.unionByName(shorter), "steps", "source")
-        if is_last or shorter.isEmpty():
+    placed = lookup_join(edges, _placed_nodes(edges, block_edges).withColumnRenamed("node", "a"), ["a"])
+    blocks = _in_blocks(placed, block_edges)
+    members = materialize(blocks.select(F.explode(F.array(*_ENDS)).alias("node"), "block").distinct())
+
+    news = labels.select("node", F.lit(-1).alias("finder"))
+    while True:
+        reached = lookup_join(members, news, ["node"]).where(F.col("block") != F.col("finder"))
+        active = materialize(reached.select("block").distinct())
+        if active.isEmpty():
             return labels
-
-        # Labels of this many steps were final before the pass, so their edges have nothing more to pass on.
-        is_open = F.coalesce(F.least("steps_a", "steps_b") > settled_steps, F.lit(True))
-        unfinished = lookup_join(labelled.where(is_open), _split_components(blocks), ["component"], "left_semi")
-        edges = materialize(unfinished.select(*edges.columns))
-        size = edges.count()
+        in_active = Lookup(active, ["block"])
+        known = lookup_join(in_active.join(members, "left_semi"), labels, ["node"])
+        shorter = _shorter_paths(in_active.join(blocks, "left_semi"), known)
+        labels = materialize(_least_per_node(labels.unionByName(shorter.drop("finder")), "steps", "source"))
+        news = shorter.select("node", "finder")
 
 
 def _placed_nodes(edges: DataFrame, block_edges: int) -> DataFrame:
     """Each linked ``node``, its ``component``, and a ``place`` in it that is close to those of its neighbours.
 
-    Both come from the last pass that the node, or what it was merged into, took part in.
+    A place lists those of the node and of what it was merged into, from the last pass back to the first.
     """
     passes = _contract(edges, block_edges)
     if not passes:
-        return empty_frame(edges.sparkSession, "node string, component string, place bigint")
+        return empty_frame(edges.sparkSession, "node string, component string, place array<bigint>")
     # The last merges are the smallest, so they are composed from the back.
     placed = passes.pop().withColumnRenamed("parent", "component")
     for merges in reversed(passes):
         paired = lookup_join(merges, placed.toDF("parent", "component", "later_place"), ["parent"], "left")
-        latest = {"component": F.coalesce("component", "parent"), "place": F.coalesce("later_place", "place")}
+        place = F.concat(F.coalesce("later_place", F.array()), "place")
+        latest = {"component": F.coalesce("component", "parent"), "place": place}
         placed = materialize(paired.withColumns(latest).select("node", "component", "place"))
     return placed
 
@@ -99,10 +96,9 @@ def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
             .groupBy(F.pmod(F.xxhash64("lot_a", "lot_b"), F.lit(blocks)))
             .applyInPandas(_block_components, "node string, lot bigint, parent string, place bigint")
         )
-        merges = materialize(_least_per_node(proposals, "lot", "parent", "place").drop("lot"))
+        chosen = _least_per_node(proposals, "lot", "parent", "place")
+        merges = materialize(chosen.select("node", "parent", F.array("place").alias("place")))
         passes.append(merges)
-        if blocks == 1:
-            return passes
         edges = _at_both_ends(edges, merges.drop("place")).select("parent_a", "parent_b").toDF(*_ENDS)
 
 
@@ -117,8 +113,11 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def _shorter_paths(labelled: DataFrame) -> DataFrame:
-    return materialize(labelled.groupBy("block").applyInPandas(_block_paths, "node string, steps int, source string"))
+def _shorter_paths(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """The best new label of each node that gets one, and as ``finder`` the block that found it."""
+    sides = blocks.toDF(*blocks.columns).groupBy("block").cogroup(known.toDF(*known.columns).groupBy("block"))
+    found = sides.applyInPandas(_block_paths, "node string, steps int, source string, finder bigint")
+    return materialize(_least_per_node(found, "steps", "source", "finder"))
 
 
 def _least_per_node(rows: DataFrame, *columns: str) -> DataFrame:
@@ -126,13 +125,11 @@ def _least_per_node(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _in_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
-    numbered = with_position(edges, ["component", "place", *_ENDS])
-    return numbered.withColumn("block", F.floor(F.col("position") / block_edges))
-
-
-def _split_components(edges: DataFrame) -> DataFrame:
-    spans = edges.groupBy("component").agg((F.min("block") < F.max("block")).alias("is_split"))
-    return spans.where("is_split").select("component")
+    """Cut the edges in order of place, but not within what the last pass took for one node, if that fits a block."""
+    numbered = with_position(edges, ["component", "place", *_ENDS]).withColumn("place", F.col("place")[0])
+    start = F.when(F.count("*") <= block_edges, F.min("position")).alias("start")
+    started = lookup_join(numbered, numbered.groupBy("component", "place").agg(start), ["component", "place"])
+    return materialize(started.select(*_ENDS, F.floor(F.coalesce("start", "position") / block_edges).alias("block")))
 
 
 def _block_components(edges: pd.DataFrame) -> pd.DataFrame:
@@ -149,13 +146,10 @@ def _block_components(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(reached.values(), columns=["node", "lot", "parent", "place"])
 
 
-def _block_paths(edges: pd.DataFrame) -> pd.DataFrame:
+def _block_paths(edges: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
     """Spread the known ``(steps, source)`` labels over a block, and return those that got better."""
-    neighbours, known = _neighbours(edges), {}
-    for end in _ENDS:
-        labelled = edges[[end, f"steps_{end}", f"source_{end}"]].dropna()
-        known |= {node: (int(steps), source) for node, steps, source in labelled.itertuples(index=False)}
-
+    neighbours = _neighbours(edges)
+    known = {node: (steps, source) for node, steps, source in labels[["node", "steps", "source"]].itertuples(False)}
     queue = sorted((steps, source, node) for node, (steps, source) in known.items())
     reached = {}
     while queue:
@@ -167,7 +161,7 @@ def _block_paths(edges: pd.DataFrame) -> pd.DataFrame:
             if neighbour not in reached:
                 heapq.heappush(queue, (steps + 1, source, neighbour))
     better = [(node, *label) for node, label in reached.items() if label != known.get(node)]
-    return pd.DataFrame(better, columns=["node", "steps", "source"])
+    return pd.DataFrame(better, columns=["node", "steps", "source"]).assign(finder=edges["block"].iloc[0])
 
 
 def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:

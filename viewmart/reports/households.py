@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.values import box_address, is_real_box, is_real_contract, positive_seconds
-from viewmart.operators.graph import connected_components, nearest_sources
+from viewmart.operators.graph import BLOCK_EDGES, connected_components, nearest_sources
 from viewmart.operators.skew import lookup_join
 from viewmart.workspace import materialize
 
 
-def households(records: DataFrame) -> DataFrame:
+def households(records: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each contract's household: all that chains of shared boxes lead to, named by their least contract."""
     usage = _box_usage(records)
     links = _shared_box_links(usage)
-    placed = lookup_join(links, connected_components(_bridges(links)), ["node"], "left")
+    placed = lookup_join(links, connected_components(_bridges(links), block_edges), ["node"], "left")
     members = materialize(
         usage.unionByName(placed, allowMissingColumns=True)
         .groupBy("contract")
@@ -40,7 +40,7 @@ def households(records: DataFrame) -> DataFrame:
     return lookup_join(linked, totals, ["component"]).drop("component", "seconds").unionByName(alone)
 
 
-def hops_from(records: DataFrame, origins: DataFrame) -> DataFrame:
+def hops_from(records: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The contracts that shared boxes tie to one of ``origins``, with the ``hops`` to the nearest of those.
 
     ``origins`` has a ``contract`` column. Those that never appear in the log are ignored.
@@ -49,7 +49,7 @@ def hops_from(records: DataFrame, origins: DataFrame) -> DataFrame:
     links = _shared_box_links(usage)
     present = materialize(usage.select("contract").distinct().join(origins.select("contract").distinct(), "contract"))
     first_boxes = lookup_join(links, present, ["contract"], "left_semi").withColumnRenamed("contract", "source")
-    boxes = materialize(nearest_sources(_bridges(links), first_boxes))
+    boxes = nearest_sources(_bridges(links), first_boxes, block_edges)
 
     # The way from one box to the next takes two steps, over the contract that has used both.
     hops = (F.col("steps") / 2 + 1).cast("int")
