@@ -23,6 +23,8 @@ from viewmart.workspace import materialize, ship_package
 BLOCK_EDGES = 50_000
 
 _ENDS = ("a", "b")
+# The first pass takes smaller blocks, so that no task ever gets a whole graph.
+_FIRST_PASS_SPLIT = 4
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -88,7 +90,7 @@ def _contract(edges: DataFrame, block_edges: int) -> list[DataFrame]:
     for seed in count():
         links = edges.where(F.col("a") != F.col("b"))
         edges = materialize(links.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct())
-        blocks = ceil(edges.count() / block_edges)
+        blocks = ceil(edges.count() / block_edges) * (1 if passes else _FIRST_PASS_SPLIT)
         if blocks == 0:
             return passes
         proposals = (
