@@ -15,7 +15,8 @@ class KeyedTable:
     """A ``base`` table, and beside it in ``<path>.changes`` the new rows of the keys changed since.
 
     A change appends only its own rows, whatever the size of the table. ``read`` gives each key its latest
-    rows. ``fold`` moves those into the base, where other tools see them too.
+    rows. ``fold`` moves those into the base, where other tools see them too. The first rows of an empty
+    table go there at once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,6 +61,11 @@ class KeyedTable:
                     self.changes.switch(no_changes, None)
 
     def _append(self, rows: DataFrame, key: Sequence[str], batch: Batch | None) -> None:
+        if self.base.has_taken(batch):
+            return
+        if not self.changes.exists() and self.base.read().isEmpty():
+            self.base.add(rows.where("is_row").drop("is_row"), batch)
+            return
         revision = max(self._revisions(), default=0) + 1
         rows = rows.withColumns({"change_key": F.struct(*key), "revision": F.lit(revision)})
         self.changes.create_if_absent(rows.schema, "revision")
