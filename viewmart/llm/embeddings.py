@@ -24,7 +24,7 @@ from viewmart.operators.ordering import with_position
 from viewmart.operators.skew import lookup_join, shuffle_partitions
 from viewmart.workspace import materialize, ship_package
 
-# A task joins two blocks of this many vectors, and multiplies two leaves at a time.
+# A task joins two blocks of at most this many vectors, and multiplies two leaves at a time.
 BLOCK_VECTORS = 4096
 LEAF_VECTORS = 256
 # Spark splits an interval of blocks into this many at each level.
@@ -116,10 +116,13 @@ class GridJoin:
         project = F.arrow_udf(lambda vectors: self._coordinate_lists(vectors), "array<double>")
         points = materialize(nodes.select("node", "copies", "embedding", project("embedding").alias("at")))
         cell = F.transform("at", lambda x: F.floor(x / sqrt(self._reach)))
-        points = with_position(points, [cell, "node"]).withColumn("block", F.expr(f"position div {BLOCK_VECTORS}"))
+        n_points = points.count()
+        n_blocks = INTERVAL_SPLIT * ceil(n_points / (INTERVAL_SPLIT * BLOCK_VECTORS))
+        block = F.expr(f"position * {n_blocks} div {max(n_points, 1)}")
+        points = with_position(points, [cell, "node"]).withColumn("block", block)
 
         boxes = materialize(self._boxes(points.withColumns({"low": F.col("at"), "high": F.col("at")}), 1))
-        pairs = self.near_blocks(boxes, ceil(nodes.count() / BLOCK_VECTORS))
+        pairs = self.near_blocks(boxes, n_blocks)
         blocks = points.groupBy("block").agg(
             F.collect_list(F.struct("position", "node", "copies", "embedding")).alias("points")
         )

@@ -8,7 +8,6 @@ one undecided document for each source, and these residuals meet in a tree of ev
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,7 @@ def _rounded(docs: DataFrame, weights: Weights, budget: float, max_repeats: floa
     undecided = lookup_join(units, _with_targets(sources, budget, max_repeats), ["origin"]).withColumns(
         {"copies": F.when(F.col("words") > 0, F.col("rate")).otherwise(0.0), "lot": F.xxhash64("unit", F.lit(seed))}
     )
-    n_blocks, merged, decided = max(1, ceil(units.count() / BLOCK_ROWS)), 1, []
+    n_blocks, merged, decided = TREE_FAN_IN * (units.count() // (TREE_FAN_IN * BLOCK_ROWS) + 1), 1, []
     while True:
         # As blocks merge, they are split by source instead, so that a task's load stays bounded.
         block = F.floor(F.pmod("lot", F.lit(n_blocks)) / merged) * merged + F.pmod(F.xxhash64("origin"), F.lit(merged))
