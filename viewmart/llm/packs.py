@@ -28,6 +28,9 @@ PACK_BYTES = 8 << 20
 # The most parcels that one pack or shard makes.
 FAN_OUT = 1024
 
+# A function from columns of records to columns of records.
+Step = Callable[..., Sequence[np.ndarray]]
+
 PARCELS = "place long, records long, columns array<binary>, widths array<int>"
 _PARCEL_TYPES = {
     "place": pa.int64(),
@@ -68,10 +71,14 @@ class Post:
         route = [np.full(len(addresses), sender, self._place_type), addresses.astype(self._place_type)]
         return self._parcels([*route, *columns], hop=1)
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Sent parcels, grouped by the place that they are for."""
+    def deliver(self, parcels: DataFrame, thin_out: Step | None = None, *types: DTypeLike) -> GroupedData:
+        """Sent parcels, grouped by the place that they are for.
+
+        At each stop on the way, ``thin_out(*columns)`` returns which records go on, then their columns. The
+        others are delivered at that stop, so that records which all packs send need not all meet in one shard.
+        """
         for hop in range(2, self.hops + 1):
-            parcels = parcels.groupBy("place").applyInArrow(self._forwarder(hop), PARCELS)
+            parcels = parcels.groupBy("place").applyInArrow(self._forwarder(hop, thin_out, types), PARCELS)
         return parcels.select("*").groupBy("place")
 
     def open(self, parcels: pa.Table, *types: DTypeLike) -> list[np.ndarray]:
@@ -89,20 +96,27 @@ class Post:
         places[np.argsort(asked, kind="stable")] = np.argsort(senders, kind="stable")
         return [column[places] for column in columns]
 
-    def answer(self, parcels: DataFrame, reply: Callable[..., Sequence[np.ndarray]], *types: DTypeLike) -> DataFrame:
+    def answer(self, parcels: DataFrame, reply: Step, *types: DTypeLike, thin_out: Step | None = None) -> DataFrame:
         """Call ``reply(senders, *columns)`` at each shard, and send the ``(addresses, *columns)`` it returns."""
 
         def at_shard(key: tuple, delivered: pa.Table) -> pa.Table:
             return self.send(key[0].as_py(), *reply(*self.open(delivered, *types)))
 
-        return self.deliver(parcels).applyInArrow(at_shard, PARCELS)
+        return self.deliver(parcels, thin_out, *types).applyInArrow(at_shard, PARCELS)
 
     @property
     def _place_type(self) -> np.dtype:
         return np.min_scalar_type(self.places)
 
-    def _forwarder(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda parcels: self._parcels(_raw_columns(parcels), hop)
+    def _forwarder(self, hop: int, thin_out: Step | None, types: Sequence[DTypeLike]) -> Callable:
+        def forward(key: tuple, parcels: pa.Table) -> pa.Table:
+            senders, addresses, *columns = _raw_columns(parcels)
+            if thin_out:
+                goes_on, *columns = thin_out(*(column.view(kind) for column, kind in zip(columns, types, strict=True)))
+                addresses = np.where(goes_on, addresses.view(self._place_type), key[0].as_py())
+            return self._parcels([senders, addresses, *columns], hop)
+
+        return forward
 
     def _parcels(self, columns: list[np.ndarray], hop: int) -> pa.Table:
         senders, addresses = (column.view(self._place_type) for column in columns[:2])

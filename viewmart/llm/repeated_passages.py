@@ -14,6 +14,7 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,14 @@ from viewmart.llm.packs import PARCELS, Packs, Post, ordered_ids
 from viewmart.llm.suffix_array import suffix_array
 from viewmart.llm.texts import Texts, eight_bytes
 
-# An anchor with this many different fragments is too much for one task. Its windows are spread one by one.
+# An anchor with very many different fragments is too much for one task, so its windows are spread one by one.
+# One in this many different fragments, picked by hash, marks its anchor as that crowded.
 CROWDED_VARIANTS = 8192
 # The text of one suffix array, which takes about a hundred times as much memory to build.
 SUFFIX_ARRAY_BYTES = 256 << 10
 
 _WINDOWS_AT_ONCE = 1 << 17
-_VARIANT_BITS = 15
+_FRAGMENTS_AT_ONCE = 1 << 18
 _PRIVATE, _SHARED, _CROWDED = range(3)
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -65,18 +67,19 @@ def _without_repeats(docs: DataFrame, min_bytes: int, *carried: Column, whole_ch
     post, carried_columns = packs.post, docs.select(*carried).schema
     search = _Search(post, min_bytes, CROWDED_VARIANTS, whole_characters, tuple(carried_columns.names))
 
-    standings = post.answer(packs.ask(search.list_anchors), search.rate_anchors, np.uint32, np.uint16, bool)
+    standings = post.answer(packs.ask(search.list_anchors), search.rate_anchors, np.uint32, np.uint8)
     fragments = packs.receive(standings, search.send_fragments, PARCELS)
-    repeats = post.answer(fragments, search.find_repeats, *search.fragment_types)
+    repeats = post.answer(fragments, search.find_repeats, *search.fragment_types, thin_out=search.close)
     return packs.receive(repeats, search.cut, StructType([*StructType.fromDDL(_RESULT), *carried_columns]))
 
 
 class _Fragments(NamedTuple):
-    """Where fragments start in their pack, how many windows they have, and a key: anchor, then variant."""
+    """Where fragments start in their pack, how many windows they have, their anchors, and whether they mark a crowd."""
 
     starts: np.ndarray
     windows: np.ndarray
-    keys: np.ndarray
+    anchors: np.ndarray
+    marks_crowd: np.ndarray
 
     def take(self, which: np.ndarray | slice) -> "_Fragments":
         return _Fragments(*(column[which] for column in self))
@@ -84,7 +87,7 @@ class _Fragments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """The five steps of the search, in order. They run in turn on a pack and on a shard."""
+    """The steps of the search, in order. They run in turn on a pack and on a shard."""
 
     post: Post
     window: int
@@ -93,60 +96,55 @@ class _Search:
     carried: tuple[str, ...]
 
     def list_anchors(self, pack: pa.Table) -> tuple[np.ndarray, ...]:
-        """Each different anchor and variant of a pack, and whether several of its rows have that anchor."""
+        """Each different anchor of a pack, and whether there it is private to a row, shared or crowded."""
         texts = Texts.of(pack["text"])
-        starts, _, keys = self._fragments(texts)
-        firsts, counts = runs(keys >> _VARIANT_BITS)
+        starts, _, anchors, marks_crowd = self._fragments(texts)
+        firsts, _ = runs(anchors)
         end_of_first_row = texts.offsets[texts.offsets.searchsorted(np.minimum.reduceat(starts, firsts), "right")]
-        in_several_rows = np.repeat(np.maximum.reduceat(starts, firsts) >= end_of_first_row, counts)
-
-        different, _ = runs(keys)
-        anchors, variants = np.divmod(keys[different], 1 << _VARIANT_BITS)
-        shards = self.post.shard_of(anchors)
-        return shards, (anchors >> 17).astype(np.uint32), variants.astype(np.uint16), in_several_rows[different]
-
-    def rate_anchors(self, packs, anchors, variants, in_several_rows) -> tuple[np.ndarray, np.ndarray]:
-        """Reply to each record whether its anchor is private to a row, shared or crowded."""
-        order = np.argsort(anchors.astype(np.int64) << _VARIANT_BITS | variants)
-        anchors, senders = anchors[order], packs[order]
-        firsts, counts = runs(anchors)
-        is_shared = np.logical_or.reduceat(in_several_rows[order] | (senders != senders[firsts].repeat(counts)), firsts)
-        _, n_variants = runs(anchors[runs(anchors, variants[order])[0]])
-        standings = np.empty(len(order), np.uint8)
-        standings[order] = np.select([~is_shared, n_variants < self.crowded_variants], [_PRIVATE, _SHARED], _CROWDED)[
-            owners_of(counts)
-        ]
-        return packs, standings
+        is_shared = np.maximum.reduceat(starts, firsts) >= end_of_first_row
+        standings = np.select([np.logical_or.reduceat(marks_crowd, firsts), is_shared], [_CROWDED, _SHARED], _PRIVATE)
+        return self.post.shard_of(anchors[firsts]), _short(anchors[firsts]), standings.astype(np.uint8)
 
-    def send_fragments(self, place: int, pack: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Send the fragments of shared anchors, each only for the least id that has it in this pack.
+    def rate_anchors(self, packs, anchors, standings) -> tuple[np.ndarray, np.ndarray]:
+        """Reply to each record with the standing of its anchor in all packs together."""
+        codes, _ = pd.factorize(anchors)
+        overall = np.where(np.bincount(codes) > 1, _SHARED, _PRIVATE).astype(np.uint8)
+        np.maximum.at(overall, codes, standings)
+        return packs, overall[codes]
 
-        Its other holders lose it whatever the other packs hold. They are sent without their bytes to the shard
-        with this pack's number, so that no number of copies adds to the load of one shard.
-        """
+    def send_fragments(self, place: int, pack: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Send the fragments of shared anchors and the windows of crowded ones. Closed ones stay at this place."""
         texts, ids = Texts.of(pack["text"]), ordered_ids(pack)
         fragments = self._fragments(texts)
-        different, counts = runs(fragments.keys)
-        asked = self.post.shard_of(fragments.keys[different] >> _VARIANT_BITS)
-        standings = self.post.replies(parcels, asked, np.uint8)[0].repeat(counts)
+        firsts, counts = runs(fragments.anchors)
+        [standings] = self.post.replies(parcels, self.post.shard_of(fragments.anchors[firsts]), np.uint8)
+        standings = standings.repeat(counts)
         fragments, is_crowded = fragments.take(standings != _PRIVATE), standings[standings != _PRIVATE] == _CROWDED
 
         from_each_byte = sliding_window_view(np.append(texts.data, np.zeros(self._width, np.uint8)), self._width)
-        records = [[np.empty(0, kind) for kind in (np.int64, *self.fragment_types)]]
-        for part in slices(fragments.windows, 4 * _WINDOWS_AT_ONCE):
+        sent = [self.post.send(place, np.empty(0), *(np.empty(0, kind) for kind in self.fragment_types))]
+        for part in slices(np.where(is_crowded, fragments.windows, 1), _FRAGMENTS_AT_ONCE):
             pieces, origins = _split(fragments.take(part), np.where(is_crowded[part], 1, self._most_windows))
             content = from_each_byte[pieces.starts]
             content *= np.arange(self._width) < (pieces.windows + self.window - 1)[:, None]
-            anchors = np.where(is_crowded[part][origins], _hash_rows(content), pieces.keys) >> _VARIANT_BITS
-            labels = (anchors >> 17).astype(np.uint32)
+            is_single = is_crowded[part][origins]
+            pieces.anchors[is_single] = _hash_rows(content[is_single])
             holders = ids[texts.offsets.searchsorted(pieces.starts, "right") - 1]
-            _, kinds, least_holders = _different_fragments(labels, holders, pieces.windows, content)
-            is_open = holders == least_holders[kinds]
-            content *= is_open[:, None]
-            columns = labels * is_open, holders, pieces.starts, pieces.windows, is_open, _as_values(content)
-            typed = (column.astype(kind) for column, kind in zip(columns, self.fragment_types, strict=True))
-            records.append([np.where(is_open, self.post.shard_of(anchors), place), *typed])
-        return self.post.send(place, *map(np.concatenate, zip(*records, strict=True)))
+            columns = _short(pieces.anchors), holders, *pieces[:2], np.ones(len(holders)), _as_values(content)
+            is_open, *columns = self.close(*map(np.asarray, columns, self.fragment_types))
+            sent.append(self.post.send(place, np.where(is_open, self.post.shard_of(pieces.anchors), place), *columns))
+        return pa.concat_tables(sent)
+
+    def close(self, anchors, holders, starts, windows, is_open, content) -> tuple[np.ndarray, ...]:
+        """Of equal fragments leave only those of the least holder open. Returns which these are, and the records.
+
+        The other holders lose the fragment whatever else the corpus holds. So their records need no bytes and no
+        particular shard, and no number of copies adds to the load of one.
+        """
+        content = content.view(np.uint8).reshape(-1, self._width)
+        _, kinds, least_holders = _different_fragments(anchors, holders, windows * is_open, content)
+        is_open = is_open & (holders == least_holders[kinds])
+        return is_open, anchors * is_open, holders, starts, windows, is_open, _as_values(content * is_open[:, None])
 
     def find_repeats(self, packs, anchors, holders, starts, windows, is_open, content) -> tuple[np.ndarray, ...]:
         """Reply with the start of each fragment that has repeated windows, and a bit for each of its windows."""
@@ -205,23 +203,23 @@ class _Search:
         return 8 * ceil((self.window + self._most_windows - 1) / 8)
 
     def _fragments(self, texts: Texts) -> _Fragments:
-        """All windows of all texts, as fragments in the order of their keys."""
+        """All windows of all texts, as fragments in the order of their anchors."""
         n_windows = np.maximum(texts.lengths - self.window + 1, 0)
         stretches = np.column_stack([n_windows, texts.lengths - n_windows]).ravel()
         # For each byte the number of its text, from 1, or 0 if no window starts there.
         rows = np.outer(np.arange(1, len(n_windows) + 1), [1, 0]).astype(np.int32).ravel().repeat(stretches)
-        parts = [_Fragments(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+        parts = [_Fragments(*(np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, bool)))]
         for base in range(0, len(texts.data) - self.window + 1, _WINDOWS_AT_ONCE):
             hashes = _string_hashes(texts.data[base : base + _WINDOWS_AT_ONCE + self.window - 1], self._anchor_bytes)
-            anchors = _sliding_minimum(hashes, self._most_windows)
-            starts, windows = runs(anchors, rows[base : base + len(anchors)])
-            found = _Fragments(starts, windows, mix(anchors[starts])).take(rows[base + starts] > 0)
-            (starts, windows, keys), _ = _split(found, np.full(len(found.starts), self._most_windows))
+            least = _sliding_minimum(hashes, self._most_windows)
+            starts, windows = runs(least, rows[base : base + len(least)])
             sums = np.concatenate([np.zeros(1, np.uint64), hashes.cumsum()])
-            variants = mix(sums[starts + windows + self._most_windows - 1] - sums[starts]) >> (64 - _VARIANT_BITS)
-            parts.append(_Fragments(base + starts, windows, keys >> _VARIANT_BITS << _VARIANT_BITS | variants))
+            variants = mix(sums[starts + windows + self._most_windows - 1] - sums[starts])
+            found = _Fragments(base + starts, windows, mix(least[starts]), variants % self.crowded_variants == 0)
+            found = found.take(rows[found.starts] > 0)
+            parts.append(_split(found, np.full(len(found.starts), self._most_windows))[0])
         fragments = _Fragments(*map(np.concatenate, zip(*parts, strict=True)))
-        return fragments.take(np.argsort(fragments.keys))
+        return fragments.take(np.argsort(fragments.anchors))
 
     def _first_holders(self, content: np.ndarray, windows: np.ndarray, holders: np.ndarray) -> np.ndarray:
         """For each window of each fragment, the least holder of any fragment with the same window."""
@@ -244,9 +242,9 @@ def _split(fragments: _Fragments, most_windows: np.ndarray) -> tuple[_Fragments,
     """Cut each fragment into pieces of at most so many windows. Also returns each piece's fragment."""
     counts = -(-fragments.windows // most_windows)
     origins = owners_of(counts)
-    (starts, windows, keys), most = fragments.take(origins), most_windows[origins]
+    (starts, windows, *rest), most = fragments.take(origins), most_windows[origins]
     skipped = ranges(0, counts) * most
-    return _Fragments(starts + skipped, np.minimum(windows - skipped, most), keys), origins
+    return _Fragments(starts + skipped, np.minimum(windows - skipped, most), *rest), origins
 
 
 def _different_fragments(anchors, holders, windows, content) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -281,6 +279,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Enough of a hash to tell nearly all anchors of one shard apart."""
+    return (anchors >> 32).astype(np.uint32)
+
+
 def _hash_rows(content: np.ndarray) -> np.ndarray:
     eights = content.view(np.uint64)
     return mix(eights + mix(np.arange(eights.shape[1], dtype=np.uint64))).sum(axis=1)
