@@ -8,7 +8,7 @@ lost executor repeats only its part of the current stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm.bpe import Tokenizer, decoded, encode_documents
+from viewmart.llm.bpe import Tokenizer, round_trip
 from viewmart.llm.jaccard import drop_near_duplicates
 from viewmart.llm.mixing import mix_sources
 from viewmart.llm.quality import keep_good_documents
@@ -40,10 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, with a digest of what they decode to. Null is empty."""
-    tokenizer = Tokenizer.load(VOCABULARY)
-    digest = F.sha2(decoded(spark, tokenizer, "ids"), 256).alias("decoded_sha256")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encode_documents(docs, tokenizer).select("doc_id", n_tokens, "ids", digest)
+    return round_trip(docs, Tokenizer.load(VOCABULARY)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
