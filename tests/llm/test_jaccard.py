@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, task_metrics
 from tests.llm.corpus import CLASHING, ODD_ROWS, brute_force_groups, documents, edited, prose, words_of
 from viewmart.llm import voronoi_join
 from viewmart.llm.jaccard import drop_near_duplicates, jaccard_groups
@@ -64,6 +64,30 @@ def test_a_tight_ball_is_linked_without_comparing_its_pairs(spark):
     assert_rows(findings.groupBy("n_links").agg(F.count("*"), F.count_distinct("joins")), [(199, 200, 1)])
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_the_cost_of_grouping_a_loose_cloud_grows_with_its_size_and_not_with_its_pairs(spark):
+    rng, shuffled = random.Random(3), []
+    original = prose(rng, 80)
+    for size in (500, 2000):
+        rows = [("all", f"copy {n}", 1, 76, edited(rng, original, 1 + n % 2 * 2)) for n in range(size)]
+        nodes = frame(spark, "region string, node string, copies long, n_shingles long, text string", rows)
+        with task_metrics(spark) as tasks:
+            findings = voronoi_join.VoronoiJoin(5, Fraction(3, 5), count_links=False).findings(nodes).collect()
+        assert len({row.node for row in findings}) == size
+        shuffled.append(sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks))
+    assert shuffled[1] < 5 * shuffled[0]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_texts_longer_than_a_block(spark, monkeypatch, count_links):
+    monkeypatch.setattr(voronoi_join, "BLOCK_SHINGLES", 4096)
+    rng = random.Random(4)
+    original = prose(rng, 20_000)
+    rows = list(enumerate(edited(rng, original, n_edits) for n_edits in (0, 1, 400, 900)))
+    found = jaccard_groups(documents(spark, rows), count_links=count_links)
+    assert_rows(found, [row[: len(found.columns)] for row in brute_force(rows)])
+
+
 def test_no_documents(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
@@ -71,4 +95,4 @@ def test_no_documents(spark):
 def test_the_query_on_sample_data(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = corpus_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert_rows(near_duplicate_texts(spark, folder), brute_force(rows))
+    assert_rows(near_duplicate_texts(spark, folder), [row[:3] for row in brute_force(rows)])

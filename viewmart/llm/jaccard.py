@@ -30,19 +30,21 @@ from viewmart.workspace import materialize, materialize_and_release
 _PROFILE = "doc_id long, row_key long, n_shingles long, node string, holders array<string>, text string"
 
 
-def jaccard_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.75, count_links: bool = True) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns a row for each row: ``doc_id``, its ``n_shingles``, the least id that links lead to as
-    ``component_id``, and the ``n_links`` it has to other rows. The join is exact, but for shingles being told
-    apart by 64-bit hashes.
+    ``component_id``, and with ``count_links`` the ``n_links`` it has to other rows. The join is exact, but for
+    shingles being told apart by 64-bit hashes. Counting compares all pairs of a loose cloud of near copies,
+    which finding the groups alone does not.
 
     A text with fewer than ``n_words`` words is one shingle. A null or wordless text links with nothing. Every
     row is a document of its own, so repeated rows link with each other; a null id names a group only if the
     group has no other.
     """
-    grouped = _grouped(docs, n_words, threshold, count_links=True)
-    return grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    grouped = _grouped(docs, n_words, threshold, count_links)
+    groups = grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.75) -> DataFrame:

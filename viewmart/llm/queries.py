@@ -67,7 +67,7 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of those that share three quarters of their five-word shingles."""
-    return jaccard_groups(corpus_table(spark, data_dir, "documents"), n_words=5, threshold=0.75)
+    return jaccard_groups(corpus_table(spark, data_dir, "documents"), n_words=5, threshold=0.75, count_links=False)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ MAX_SPLITS = 8
 # Far above the rounding error of a distance. It is always applied towards comparing more pairs.
 _SLACK = 1e-9
 _MEMBER = "region string, node string, copies long, n_shingles long, text string, is_guest boolean"
+_SIZES = ("host_blocks", "probe_blocks", "core_copies")
 _MEMBER_COLUMNS = ("region", "node", "copies", "n_shingles", "text", "is_guest")
 
 
@@ -44,8 +45,8 @@ _MEMBER_COLUMNS = ("region", "node", "copies", "n_shingles", "text", "is_guest")
 class VoronoiJoin:
     """Links texts whose sets of ``n_words``-word shingles have at least the Jaccard similarity ``threshold``.
 
-    Without ``count_links`` the groups are the same, but links that add nothing to them may go uncounted. That
-    doubles the radius of the cores.
+    Without ``count_links`` the groups are the same, but links that add nothing to them may go uncounted. A core
+    then takes in every text that is known to be connected to it, so the cost of a cloud of near copies stays linear.
     """
 
     n_words: int
@@ -64,11 +65,13 @@ class VoronoiJoin:
                 break
 
         members = reduce(DataFrame.unionByName, finished)
-        in_cores = members.where("is_core").select(
+        found = members.where("is_core").select(
             "node", (F.col("core_copies") - F.col("copies")).alias("n_links"), F.col("pivot").alias("joins")
         )
-        tiles = _tiled(members).groupBy("region", "probe_block", "host_block")
-        return in_cores.unionByName(tiles.applyInArrow(lambda tile: self._compare(tile), FINDINGS))
+        if not self.count_links:
+            large, newly_linked = self._grow_cores(members.where("host_blocks > 1"))
+            members, found = members.where("host_blocks = 1").unionByName(large), found.unionByName(newly_linked)
+        return found.unionByName(self._compared(_tiled(members)).drop("region"))
 
     @property
     def _radius(self) -> float:
@@ -96,12 +99,29 @@ class VoronoiJoin:
                 f"{_MEMBER}, pivot string, is_core boolean, is_ball boolean",
             )
         )
-        after = placed.groupBy("region").agg(
-            _blocks(is_host).alias("host_blocks"),
-            _blocks(~F.col("is_core")).alias("probe_blocks"),
-            F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_copies"),
-        )
-        return materialize_and_release(lookup_join(placed, after, ["region"]))
+        return materialize_and_release(_with_sizes(placed))
+
+    def _grow_cores(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare each probe with just one block of the core, and take it in if that links. Also returns those links.
+
+        Of a cloud of near copies this leaves only true outliers to be compared with everything.
+        """
+        probe_block = F.pmod(F.xxhash64("node"), "probe_blocks")
+        is_sampled = F.col("is_core") & (F.pmod(F.xxhash64("node"), "host_blocks") == 0) & (F.col("probe_blocks") > 0)
+        probes = _in_tiles(members.where(~F.col("is_core")), True, probe_block, F.lit(0))
+        hosts = _in_tiles(members.where(is_sampled), False, _each_of("probe_blocks"), F.lit(0))
+        found = materialize_and_release(self._compared(probes.union(hosts)))
+
+        linked = found.select("region", "node").distinct().withColumn("is_linked", F.lit(True))
+        grown = members.join(linked, ["region", "node"], "left").fillna(False, "is_linked")
+        roles = {"is_core": F.col("is_core") | F.col("is_linked"), "is_guest": F.col("is_guest") & ~F.col("is_linked")}
+        grown = materialize_and_release(grown.withColumns(roles).drop("is_linked", *_SIZES))
+        return _with_sizes(grown), found.drop("region")
+
+    def _compared(self, tiles: DataFrame) -> DataFrame:
+        """The ``FINDINGS`` of each tile, with its ``region``."""
+        by_tile = tiles.groupBy("region", "probe_block", "host_block")
+        return by_tile.applyInArrow(lambda tile: self._compare(tile), f"{FINDINGS}, region string")
 
     def _pivots(self, hosts: pa.Table) -> pa.Table:
         """Take hosts from the most central one outwards, except those too near a pivot to divide anything."""
@@ -125,9 +145,9 @@ class VoronoiJoin:
         rows, places = np.nonzero((excess <= 2 * self._radius + _SLACK) & (numbers <= homes[:, None]))
         is_guest = places != homes[rows]
         core_radius = self._radius / 2 if self.count_links else self._radius
-        region, copied = members["region"][0].as_py(), members.take(rows)
+        region, copied = pivots["region"][0].as_py(), members.take(rows)
         placed = {
-            "region": [f"{region}/{place}" for place in places],
+            "region": pa.array([f"{region}/{place}" for place in places], pa.string()),
             **{name: copied[name] for name in ("node", "copies", "n_shingles", "text")},
             "is_guest": is_guest,
             "pivot": pivots["node"].take(places),
@@ -148,23 +168,30 @@ class VoronoiJoin:
         counts = tile["is_guest"].to_numpy()[a] | tile["is_core"].to_numpy()[b] | (rank[a] < rank[b])
         tally = LinkTally(tile["node"], tile["copies"].to_numpy())
         tally.add(a[counts], b[counts])
-        return tally.findings()
+        findings = tally.findings()
+        return findings.append_column("region", pa.repeat(tile["region"][0], len(findings)))
 
     def _sets(self, rows: pa.Table) -> ShingleSets:
         return ShingleSets.of(rows["text"], self.n_words)
 
 
+def _with_sizes(members: DataFrame) -> DataFrame:
+    is_core = F.col("is_core")
+    sizes = _blocks(~F.col("is_guest")), _blocks(~is_core), F.sum(F.when(is_core, F.col("copies")))
+    return lookup_join(members, members.groupBy("region").agg(*sizes).toDF("region", *_SIZES), ["region"])
+
+
 def _tiled(members: DataFrame) -> DataFrame:
     """Copy members so that each block of *probes*, all that are not in the core, meets each block of hosts."""
     members, lot = members.where(F.col("probe_blocks") > 0), F.xxhash64("node")
-    columns = ["region", "node", "copies", "text", "is_guest", "is_core"]
-    probes = members.where(~F.col("is_core")).select(
-        *columns, F.lit(True), F.pmod(lot, "probe_blocks"), _each_of("host_blocks")
-    )
-    hosts = members.where(~F.col("is_guest")).select(
-        *columns, F.lit(False), _each_of("probe_blocks"), F.pmod(lot, "host_blocks")
-    )
-    return probes.union(hosts).toDF(*columns, "is_probe", "probe_block", "host_block")
+    probes = _in_tiles(members.where(~F.col("is_core")), True, F.pmod(lot, "probe_blocks"), _each_of("host_blocks"))
+    hosts = _in_tiles(members.where(~F.col("is_guest")), False, _each_of("probe_blocks"), F.pmod(lot, "host_blocks"))
+    return probes.union(hosts)
+
+
+def _in_tiles(members: DataFrame, is_probe: bool, probe_block: Column, host_block: Column) -> DataFrame:
+    tile = F.lit(is_probe).alias("is_probe"), probe_block.alias("probe_block"), host_block.alias("host_block")
+    return members.select("region", "node", "copies", "text", "is_guest", "is_core", *tile)
 
 
 def _blocks(is_counted: Column) -> Column:
