@@ -29,7 +29,7 @@ N_COMMON_TERMS = 16
 # A term is telling if its G statistic against the label is above this: one in a thousand by chance.
 _LEAST_G = 10.83
 _STEPS, _STEP_SIZE = 300, 0.05
-_WEIGHT_DECAY, _FACTOR_DECAY = 0.05, 3.0
+_WEIGHT_DECAY, _FACTOR_DECAY = 0.05, 10.0
 
 
 class Examples(NamedTuple):
@@ -51,9 +51,14 @@ class FactorizationMachine:
 
     @staticmethod
     def fit(examples: Examples, labels: np.ndarray, n_terms: int, rank: int) -> "FactorizationMachine":
-        """Minimize the penalized logistic loss with Adam, then set the bias as if both labels were equally common."""
+        """Minimize the penalized logistic loss with Adam, then set the bias as if both labels were equally common.
+
+        The penalty on a term's weight grows with the texts that have it under both labels. Otherwise everyday
+        words would stand in for the bias, and enough of them would outweigh an insult.
+        """
         parameters = np.append(np.zeros(1 + n_terms), np.random.default_rng(0).normal(0, 0.05, rank * n_terms))
-        decay = np.repeat([0.01, _WEIGHT_DECAY, _FACTOR_DECAY], [1, n_terms, rank * n_terms])
+        under_both = np.minimum(*(np.bincount(examples.terms, labels[examples.rows] == y, n_terms) for y in (0, 1)))
+        decay = np.concatenate([[0.01], _WEIGHT_DECAY + under_both / 10, np.full(rank * n_terms, _FACTOR_DECAY)])
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
 
         def machine() -> FactorizationMachine:
@@ -100,14 +105,14 @@ class Vocabulary:
     buckets: np.ndarray
 
     def examples(self, texts: pa.Array) -> Examples:
-        """How often each text has each term, on a scale from 1 for once to below 2.
+        """How often each text has each term, up to three times, on a scale that ends at 2.
 
         Nothing is divided by the length of a text, so a few toxic words count as much in a long one.
         """
         buckets, rows = _terms(texts)
         terms = self._numbers[buckets]
         cells, counts = np.unique(rows[terms >= 0] << 16 | terms[terms >= 0], return_counts=True)
-        return Examples(cells >> 16, cells & 0xFFFF, 2 - 1 / counts, len(texts))
+        return Examples(cells >> 16, cells & 0xFFFF, np.minimum(counts, 3) / 1.5, len(texts))
 
     @cached_property
     def _numbers(self) -> np.ndarray:
