@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import april, assert_rows, frame, plan_of
 from viewmart.functions.dates import DateWindow
 from viewmart.operators.history import with_days_in_force
+from viewmart.operators.key_filter import KeyFilter
 from viewmart.operators.ordering import KeySequence, with_position
 from viewmart.operators.quantiles import exact_quantiles
 from viewmart.operators.sampling import stratified_sample
@@ -50,6 +51,13 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
 
 
 @pytest.mark.usefixtures("no_coalescing")
+def test_a_key_filter_finds_null_and_keys_of_another_width(spark):
+    keys = KeyFilter(frame(spark, "id int", [(7,), (None,), (-1,)]), ["id"])
+    rows = spark.range(5000).union(frame(spark, "id long", [(7,), (None,), (2**40,)]))
+    assert_rows(keys.matching(rows), [(7,), (7,), (None,)])
+    assert keys.candidates(rows).count() == rows.count() - keys.others(rows).count() < 10
+
+
 def test_positions_run_through_all_ranges(spark):
     numbered = with_position(spark.range(1000).repartition(5), [F.desc("id")])
     assert_rows(numbered, [(value, 999 - value) for value in range(1000)])

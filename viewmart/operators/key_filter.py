@@ -26,7 +26,9 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame, columns: Sequence[str]):
         self._keys, self._columns = keys.select(*columns), list(columns)
-        n_words, key_hash = min(MAX_WORDS, _SPARE_WORDS + ceil(keys.count() / _KEYS_PER_WORD)), F.xxhash64(*columns)
+        n_words = min(MAX_WORDS, _SPARE_WORDS + ceil(keys.count() / _KEYS_PER_WORD))
+        # The hash depends on the type, so the cast lets the filter be used on rows with wider or narrower keys.
+        key_hash = F.xxhash64(*[F.col(name).try_cast(keys.schema[name].dataType) for name in columns])
         self._word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % n_words
         places = [F.shiftright(key_hash, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
         bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
