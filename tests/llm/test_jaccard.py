@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from viewmart.llm import voronoi_join
 from viewmart.llm.jaccard import drop_near_duplicates, jaccard_groups
 from viewmart.llm.queries import corpus_table, near_duplicate_texts
 
+NODES = "region string, node string, copies long, n_shingles long, text string, earlier array<long>"
+
 
 def shingles(text: str | None) -> set:
     words = words_of(text)
@@ -36,6 +39,15 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS]
 
 
+def templated(n_texts: int) -> list[tuple]:
+    """Texts of six common passages each, which chain them all together, and variants of every tenth one."""
+    rng = random.Random(5)
+    passages = [prose(rng, rng.randrange(15, 25)) for _ in range(n_texts)]
+    texts = [rng.sample(passages, 6) for _ in range(n_texts)]
+    texts += [variant for text in texts[::10] for variant in (text[1:], text[:-1], [*text, "end"], ["start", *text])]
+    return list(enumerate(map(" ".join, texts)))
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(voronoi_join, "BLOCK_TEXTS", 16)
@@ -58,8 +70,8 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.usefixtures("small_blocks")
 def test_a_tight_ball_is_linked_without_comparing_its_pairs(spark):
     original = prose(random.Random(3), 300)
-    rows = [("all", f"copy {n}", 1, 297, f"{original} {n}") for n in range(200)]
-    nodes = frame(spark, "region string, node string, copies long, n_shingles long, text string", rows)
+    rows = [("all", f"copy {n}", 1, 297, f"{original} {n}", []) for n in range(200)]
+    nodes = frame(spark, NODES, rows)
     findings = voronoi_join.VoronoiJoin(5, Fraction(3, 4), count_links=True).findings(nodes)
     assert_rows(findings.groupBy("n_links").agg(F.count("*"), F.count_distinct("joins")), [(199, 200, 1)])
 
@@ -69,8 +81,8 @@ def test_the_cost_of_grouping_a_loose_cloud_grows_with_its_size_and_not_with_its
     rng, shuffled = random.Random(3), []
     original = prose(rng, 80)
     for size in (500, 2000):
-        rows = [("all", f"copy {n}", 1, 76, edited(rng, original, 1 + n % 2 * 2)) for n in range(size)]
-        nodes = frame(spark, "region string, node string, copies long, n_shingles long, text string", rows)
+        rows = [("all", f"copy {n}", 1, 76, edited(rng, original, 1 + n % 2 * 2), []) for n in range(size)]
+        nodes = frame(spark, NODES, rows)
         with task_metrics(spark) as tasks:
             findings = voronoi_join.VoronoiJoin(5, Fraction(3, 5), count_links=False).findings(nodes).collect()
         assert len({row.node for row in findings}) == size
@@ -78,6 +90,27 @@ def test_the_cost_of_grouping_a_loose_cloud_grows_with_its_size_and_not_with_its
     assert shuffled[1] < 5 * shuffled[0]
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("count_links", [True, False])
+def test_texts_of_common_passages_start_in_small_regions_and_each_link_counts_once(spark, count_links):
+    rows, join = templated(400), voronoi_join.VoronoiJoin
+    with patch.object(join, "findings", autospec=True, side_effect=join.findings) as findings:
+        found = jaccard_groups(documents(spark, rows), count_links=count_links)
+    assert_rows(found, [row[: len(found.columns)] for row in brute_force(rows)])
+    _, nodes = findings.call_args.args
+    assert max(size for _, size in nodes.groupBy("region").count().collect()) < len(rows) / 10
+    assert not nodes.where("size(earlier) > 0").isEmpty()
+
+
+def test_pivots_that_prune_nothing_do_not_multiply_a_region(spark):
+    rng = random.Random(6)
+    rows = [("all", f"text {n}", 1, 16, prose(rng, 20), []) for n in range(1000)]
+    with task_metrics(spark) as tasks:
+        findings = voronoi_join.VoronoiJoin(5, Fraction(3, 4), count_links=True).findings(frame(spark, NODES, rows))
+        assert findings.where("n_links > 0 OR node != joins").collect() == []
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("count_links", [True, False])
 def test_texts_longer_than_a_block(spark, monkeypatch, count_links):
     monkeypatch.setattr(voronoi_join, "BLOCK_SHINGLES", 4096)

@@ -3,7 +3,9 @@
 The links are found by ``VoronoiJoin``. Unrelated texts are all at distance 1 from each other, where no pivot can
 tell them apart, so the join does not start from one region with everything in it. It starts from *islands*
 between which there can be no link: two similar sets share one of the rarest shingles of each, so a document is
-on the island of the first holders of its rarest shingles.
+on the island of the first holders of its rarest shingles. Texts put together from common passages can chain a
+whole corpus into one island. Where that is less work, an island is therefore parted into a region for each
+holder, and its documents are copied to those of all their holders.
 """
 
 from dataclasses import dataclass
@@ -22,7 +24,7 @@ from viewmart.llm.links import groups_of
 from viewmart.llm.packs import Packs, Post, ordered_ids
 from viewmart.llm.shingles import ShingleSets
 from viewmart.llm.texts import row_key
-from viewmart.llm.voronoi_join import VoronoiJoin
+from viewmart.llm.voronoi_join import VoronoiJoin, most_work
 from viewmart.operators.graph import connected_components
 from viewmart.operators.skew import lookup_join
 from viewmart.workspace import materialize, materialize_and_release
@@ -77,7 +79,7 @@ def _grouped(docs: DataFrame, n_words: int, threshold: float, count_links: bool)
             *[F.first(name).alias(name) for name in ("n_shingles", "holders", "text")],
         )
     )
-    findings = VoronoiJoin(n_words, least, count_links).findings(_on_shared_islands(nodes))
+    findings = VoronoiJoin(n_words, least, count_links).findings(_in_first_regions(nodes))
 
     own = ["doc_id", "identity", "n_shingles"]
     linked = lookup_join(linkable.select(*own, "node"), groups_of(nodes, findings), ["node"])
@@ -90,16 +92,26 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key").alias("identity")
 
 
-def _on_shared_islands(nodes: DataFrame) -> DataFrame:
-    """The nodes that are not alone on their island, with the island as their ``region``."""
+def _in_first_regions(nodes: DataFrame) -> DataFrame:
+    """The nodes in each ``region`` where they are not alone, with the ``earlier`` regions that they are in too."""
     home = F.col("holders")[0]
     bridges = nodes.select(home.alias("a"), F.explode("holders").alias("b"))
     islands = connected_components(bridges).withColumnRenamed("node", "home")
-    placed = lookup_join(nodes.select("node", home.alias("home")), islands, ["home"], "left")
-    placed = materialize(placed.select("node", F.coalesce("component", "home").alias("region")))
-    shared = placed.groupBy("region").count().where("count > 1").select("region")
-    members = lookup_join(placed, shared, ["region"], "left_semi")
-    return materialize_and_release(nodes.select("node", "copies", "n_shingles", "text").join(members, "node"))
+    placed = lookup_join(nodes.select("node", "n_shingles", "holders", home.alias("home")), islands, ["home"], "left")
+
+    # A node's seat 0 is on its whole island, and its other seats are with its holders.
+    island = F.coalesce("component", "home")
+    each_seat = F.posexplode(F.array_prepend("holders", island)).alias("seat", "region")
+    seats = materialize(placed.select("node", "n_shingles", island.alias("island"), each_seat))
+    seats, layout = seats.withColumn("is_parted", F.col("seat") > 0), ["island", "is_parted"]
+    regions = seats.groupBy(*layout, "region").agg(F.count("*").alias("n_nodes"), most_work().alias("work"))
+    regions = materialize(regions.where("n_nodes > 1"))
+    cheaper = regions.groupBy("island").agg(F.min_by("is_parted", F.struct("work", "is_parted")).alias("is_parted"))
+    taken = lookup_join(seats, lookup_join(regions, cheaper, layout, "left_semi"), [*layout, "region"], "left_semi")
+
+    earlier = F.slice("holders", 1, F.greatest(F.col("seat") - 1, F.lit(0))).cast("array<long>").alias("earlier")
+    members = nodes.join(taken.select("node", "seat", "region"), "node")
+    return materialize_and_release(members.select("region", "node", "copies", "n_shingles", "text", earlier))
 
 
 @dataclass(frozen=True)

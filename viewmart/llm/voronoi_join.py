@@ -4,7 +4,8 @@ A region is split around *pivots*, a few of its texts that lie far apart. Each t
 its nearest pivot. By the triangle inequality it can have a partner in another region only if that pivot is at
 most twice the join radius farther away, and there it is copied as a *guest*. Guests are compared with hosts but
 not with each other, and hosts visit only regions of a lower number, so every pair meets exactly once. Regions
-are split again until they are small or have no two distant texts.
+are split again until they are small or have no two distant texts. A region takes about as many pivots as its
+hosts fill blocks, so a split that prunes nothing makes no more copies than comparing all blocks would.
 
 What then stays large is a ball of near copies. The texts of its *core*, close to the pivot, are known to link
 without being compared. The others are compared in tiles of bounded size, as many as it takes.
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.llm.arrays import mix
+from viewmart.llm.arrays import flat, mix
 from viewmart.llm.links import FINDINGS, LinkTally
 from viewmart.llm.shingles import ShingleSets
 from viewmart.operators.skew import lookup_join
@@ -36,9 +37,9 @@ MAX_SPLITS = 8
 
 # Far above the rounding error of a distance. It is always applied towards comparing more pairs.
 _SLACK = 1e-9
-_MEMBER = "region string, node string, copies long, n_shingles long, text string, is_guest boolean"
+_MEMBER = "region string, node string, copies long, n_shingles long, text string, earlier array<long>, is_guest boolean"
 _SIZES = ("host_blocks", "probe_blocks", "core_copies")
-_MEMBER_COLUMNS = ("region", "node", "copies", "n_shingles", "text", "is_guest")
+_NODE_COLUMNS = ("node", "copies", "n_shingles", "text", "earlier")
 
 
 @dataclass(frozen=True)
@@ -54,10 +55,14 @@ class VoronoiJoin:
     count_links: bool
 
     def findings(self, nodes: DataFrame) -> DataFrame:
-        """The ``FINDINGS`` within each ``region`` of ``nodes``: ``node``, ``copies``, ``n_shingles``, ``text``."""
+        """The ``FINDINGS`` within each ``region`` of ``nodes``: ``node``, ``copies``, ``n_shingles``, ``text``.
+
+        A node may be in several regions, and in each lists the numbers of its ``earlier`` ones. A link is counted
+        in the first region that has both its ends.
+        """
         members, finished = nodes.withColumn("is_guest", F.lit(False)), []
         for level in range(1, MAX_SPLITS + 1):
-            placed = self._split(members.select(*_MEMBER_COLUMNS), level)
+            placed = self._split(members.select("region", *_NODE_COLUMNS, "is_guest"), level)
             is_final = F.col("is_ball") | (F.col("host_blocks") == 1) | F.lit(level == MAX_SPLITS)
             finished.append(placed.where(is_final))
             members = placed.where(~is_final)
@@ -82,6 +87,7 @@ class VoronoiJoin:
         is_host, lot = ~F.col("is_guest"), F.xxhash64("node", F.lit(level))
         before = members.groupBy("region").agg(
             _blocks(F.lit(True)).alias("blocks"),
+            (_blocks(is_host) + 1).alias("most_pivots"),
             F.greatest(F.ceil(F.count_if(is_host) / PIVOT_CANDIDATES), _blocks(is_host)).alias("stride"),
             F.min(F.when(is_host, lot)).alias("least_lot"),
         )
@@ -131,7 +137,7 @@ class VoronoiJoin:
         for host in np.argsort(distances.sum(axis=1), kind="stable"):
             if (distances[host, chosen] > 2 * self._radius).all():
                 chosen.append(host)
-        return hosts.select(["region", "blocks", "node", "text"]).take(chosen)
+        return hosts.select(["region", "blocks", "node", "text"]).take(chosen[: hosts["most_pivots"][0].as_py()])
 
     def _place(self, members: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = pivots.sort_by("node")
@@ -144,22 +150,30 @@ class VoronoiJoin:
 
         rows, places = np.nonzero((excess <= 2 * self._radius + _SLACK) & (numbers <= homes[:, None]))
         is_guest = places != homes[rows]
-        core_radius = self._radius / 2 if self.count_links else self._radius
         region, copied = pivots["region"][0].as_py(), members.take(rows)
         placed = {
             "region": pa.array([f"{region}/{place}" for place in places], pa.string()),
-            **{name: copied[name] for name in ("node", "copies", "n_shingles", "text")},
+            **{name: copied[name] for name in _NODE_COLUMNS},
             "is_guest": is_guest,
             "pivot": pivots["node"].take(places),
-            "is_core": ~is_guest & (distances[rows, places] <= core_radius - _SLACK),
+            "is_core": ~is_guest & self._fits_core(copied, distances[rows, places]),
             "is_ball": np.full(len(rows), len(pivots) == 1),
         }
         return pa.table(placed)
 
+    def _fits_core(self, members: pa.Table, to_pivot: np.ndarray) -> np.ndarray:
+        """To count the links of a core unseen, all its texts must link with each other and not have met before."""
+        if self.count_links:
+            return (to_pivot <= self._radius / 2 - _SLACK) & (_earlier_regions(members).sizes == 0)
+        return to_pivot <= self._radius - _SLACK
+
     def _compare(self, tile: pa.Table) -> pa.Table:
         probes, hosts = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
         common, union = self._sets(probes).overlaps(self._sets(hosts))
-        a, b = np.nonzero(common * self.threshold.denominator >= union * self.threshold.numerator)
+        is_link = common * self.threshold.denominator >= union * self.threshold.numerator
+        if self.count_links:
+            is_link &= _earlier_regions(probes).overlaps(_earlier_regions(hosts))[0] == 0
+        a, b = np.nonzero(is_link)
         b += len(probes)
 
         # Two hosts outside the core meet twice, each as the other's probe.
@@ -175,6 +189,15 @@ class VoronoiJoin:
         return ShingleSets.of(rows["text"], self.n_words)
 
 
+def most_work() -> Column:
+    """An aggregate over the nodes of a region: the shingles that its tiles hold if pivots prune nothing."""
+    return F.sum("n_shingles").cast("double") * _blocks(F.lit(True))
+
+
+def _earlier_regions(members: pa.Table) -> ShingleSets:
+    return ShingleSets(*flat(members["earlier"]))
+
+
 def _with_sizes(members: DataFrame) -> DataFrame:
     is_core = F.col("is_core")
     sizes = _blocks(~F.col("is_guest")), _blocks(~is_core), F.sum(F.when(is_core, F.col("copies")))
@@ -191,7 +214,7 @@ def _tiled(members: DataFrame) -> DataFrame:
 
 def _in_tiles(members: DataFrame, is_probe: bool, probe_block: Column, host_block: Column) -> DataFrame:
     tile = F.lit(is_probe).alias("is_probe"), probe_block.alias("probe_block"), host_block.alias("host_block")
-    return members.select("region", "node", "copies", "text", "is_guest", "is_core", *tile)
+    return members.select("region", "node", "copies", "text", "earlier", "is_guest", "is_core", *tile)
 
 
 def _blocks(is_counted: Column) -> Column:
