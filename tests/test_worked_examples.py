@@ -74,6 +74,14 @@ def test_order_totals(spark):
     assert_rows(found, [(number, *total) for number, total in enumerate(totals)])
 
 
+def test_only_the_last_value_of_an_order_has_to_be_an_amount(spark):
+    valid = ['{"a": {"x": 1, "x": 2}, "a": 7}', '{"a": "x", "\\u0061": 0.7e1}', '{"\\"": 9, "\\\\": null, "\\"": 7}']
+    invalid = [f'{{"a": 7, "a": {value}}}' for value in ('"7"', '""', "true", "false", "[7]", '{"x": 1, "x": 2}')]
+    found = order_totals(frame(spark, "batch_id long, payload string", enumerate(valid + invalid)))
+    totals = [(True, 1, 7.0)] * len(valid) + [(False, None, None)] * len(invalid)
+    assert_rows(found, [(number, *total) for number, total in enumerate(totals)])
+
+
 def test_change_classes(spark):
     stored = [version("same", None, JANUARY), version("tied", "a", JANUARY), version("left", "a", JANUARY)]
     offers = [("same", None), ("tied", "a"), ("tied", "b"), ("back", "a"), (None, "a")]

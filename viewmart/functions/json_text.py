@@ -37,6 +37,15 @@ def parsed_object(text: str, object_type: str) -> Column:
     return F.get(F.transform(F.array(parsed), only_item), 0)
 
 
+def with_marked_strings(text: str, mark: str) -> Column:
+    """JSON text with a letter put at the start of every string, keys included.
+
+    Parsed as text, ``"5"`` and ``5`` are then still told apart. A variant would do so too, but refuses any value
+    that holds a repeated key.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{mark}$1')
+
+
 def is_json_object(text: str) -> Column:
     """Whether a column's text is exactly one JSON object, whatever it holds."""
     return parsed_object(text, "map<string, string>").isNotNull()

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.json_text import parsed_object
+from viewmart.functions.json_text import parsed_object, with_marked_strings
+
+_TEXT_MARK = "s"
+# How a marked text, true, false, an array and an object begin.
+_NO_AMOUNT = [_TEXT_MARK, "t", "f", "[", "{"]
 
 
 def order_totals(batches: DataFrame) -> DataFrame:
@@ -11,9 +15,8 @@ def order_totals(batches: DataFrame) -> DataFrame:
 
     A repeated order number counts once, with its last amount. Each row is handled where it is read.
     """
-    parsed = batches.select(
-        "batch_id", F.explode_outer(parsed_object("payload", "map<string, variant>")).alias("orders")
-    )
+    marked = batches.withColumn("payload", with_marked_strings("payload", _TEXT_MARK))
+    parsed = marked.select("batch_id", F.explode_outer(parsed_object("payload", "map<string, string>")).alias("orders"))
     entries = parsed.withColumn("orders", F.sort_array(F.transform(F.map_entries("orders"), _typed_entry)))
 
     def is_last(entry: Column, index: Column) -> Column:
@@ -31,7 +34,7 @@ def order_totals(batches: DataFrame) -> DataFrame:
 
 
 def _typed_entry(entry: Column, position: Column) -> Column:
-    is_amount = F.schema_of_variant(entry["value"]).rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)")
+    is_amount = ~entry["value"].substr(1, 1).isin(_NO_AMOUNT)
     return F.struct(
         entry["key"].alias("order"),
         position.alias("position"),
