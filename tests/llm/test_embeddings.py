@@ -45,6 +45,20 @@ def test_distant_blocks_are_skipped(spark):
     assert_rows(pairs, [(a, b) for a in range(100) for b in (a, a + 1) if b < 100])
 
 
+def test_the_axes_rule_out_most_pairs_of_two_blocks_but_none_at_the_threshold():
+    rng, n = np.random.default_rng(1), 1500
+    # Each vector of the second block is turned from one of the first by just the angle that still links.
+    own, across = np.linalg.qr(rng.normal(size=(n, 24, 2))).Q.transpose(2, 0, 1)
+    partners = rng.permutation(n)
+    units = np.concatenate([own, (0.95 * own + np.sqrt(1 - 0.95**2) * across)[partners]])
+    at = np.column_stack([np.zeros(2 * n), units])
+    is_compared = np.zeros((n, n), bool)
+    for left, right in embeddings.GridJoin(0.95, np.eye(24)).candidates(at, range(n), range(n, 2 * n)):
+        is_compared[np.ix_(left, right - n)] = True
+    assert is_compared[partners, np.arange(n)].all()
+    assert is_compared.mean() < 0.1
+
+
 def test_no_vectors(spark):
     assert embeddings.embedding_groups(frame(spark, SCHEMA, [])).collect() == []
 

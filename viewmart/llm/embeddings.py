@@ -3,7 +3,8 @@
 Unit vectors reach a cosine threshold when they are within a distance *epsilon*. They are projected on their
 leading principal axes, where no distance grows, and sorted by their cells in a grid of that width. Intervals of
 this order are then joined recursively: Spark splits them down to pairs of blocks, and tasks go on down to a few
-hundred vectors. Two intervals are skipped as soon as their bounding boxes are more than epsilon apart.
+hundred vectors. Two intervals are skipped as soon as their bounding boxes are more than epsilon apart. In the
+leaves that remain, only vectors that have a neighbour on the axes are compared in full.
 
 The result is always exact. How much is skipped depends on the data: if no axis spreads the vectors over several
 epsilons, most blocks are compared, in tasks that stay of equal, bounded size.
@@ -11,6 +12,7 @@ epsilons, most blocks are compared, in tasks that stay of equal, bounded size.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import ceil, sqrt
 
 import numpy as np
@@ -24,17 +26,18 @@ from viewmart.operators.ordering import with_position
 from viewmart.operators.skew import lookup_join, shuffle_partitions
 from viewmart.workspace import materialize, ship_package
 
-# A task joins two blocks of at most this many vectors, and multiplies two leaves at a time.
-BLOCK_VECTORS = 4096
-LEAF_VECTORS = 256
+# A task joins two blocks of at most this many vectors and components, and multiplies two leaves at a time.
+BLOCK_VECTORS = 16_384
+BLOCK_COMPONENTS = 1 << 22
+LEAF_VECTORS = 512
 # Spark splits an interval of blocks into this many at each level.
 INTERVAL_SPLIT = 8
 
-# Far above the rounding error of a squared distance. It is applied towards skipping less.
-_SLACK = 1e-9
+# Far above the rounding error of a squared distance in single precision. It is applied towards skipping less.
+_SLACK = 1e-4
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, n_axes: int = 16) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, n_axes: int = 24) -> DataFrame:
     """Link all rows (``vec_id``, ``embedding``) whose cosine, in double precision, is at least ``threshold``.
 
     Returns a row for each row: ``vec_id``, its ``n_links`` to other rows, the least id that links lead to as
@@ -116,8 +119,8 @@ class GridJoin:
         project = F.arrow_udf(lambda vectors: self._coordinate_lists(vectors), "array<double>")
         points = materialize(nodes.select("node", "copies", "embedding", project("embedding").alias("at")))
         cell = F.transform("at", lambda x: F.floor(x / sqrt(self._reach)))
-        n_points = points.count()
-        n_blocks = INTERVAL_SPLIT * ceil(n_points / (INTERVAL_SPLIT * BLOCK_VECTORS))
+        n_points, block_vectors = points.count(), min(BLOCK_VECTORS, ceil(BLOCK_COMPONENTS / len(self.axes)))
+        n_blocks = INTERVAL_SPLIT * ceil(n_points / (INTERVAL_SPLIT * block_vectors))
         block = F.expr(f"position * {n_blocks} div {max(n_points, 1)}")
         points = with_position(points, [cell, "node"]).withColumn("block", block)
 
@@ -139,7 +142,9 @@ class GridJoin:
     def _coordinates(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Places on the axes, after one more coordinate that puts vectors of different lengths out of reach."""
         lengths = whole(vectors).value_lengths().to_numpy()
-        return np.column_stack([3.0 * lengths, _unit_rows(vectors, len(self.axes)) @ self.axes])
+        leaves = (vectors[start : start + LEAF_VECTORS] for start in range(0, len(vectors), LEAF_VECTORS))
+        on_axes = np.concatenate([_unit_rows(leaf, len(self.axes)) @ self.axes for leaf in leaves])
+        return np.column_stack([3.0 * lengths, on_axes])
 
     def _coordinate_lists(self, vectors: pa.Array) -> pa.Array:
         coordinates = self._coordinates(vectors)
@@ -177,26 +182,48 @@ class GridJoin:
         """Join a block with itself, or two blocks with each other."""
         tile = tile.sort_by("block")
         points = pa.Table.from_struct_array(whole(tile["points"]).flatten()).sort_by("position")
-        units, at = _unit_rows(points["embedding"]), self._coordinates(points["embedding"])
-        tally = LinkTally(points["node"], points["copies"].to_numpy())
-
-        first = slice(0, len(tile["points"][0]))
-        for left, right in self._near_leaves(at, first, first if len(tile) == 1 else slice(first.stop, len(points))):
-            [found] = np.nonzero((units[left] @ units[right].T).ravel() >= self.threshold)
-            a, b = np.divmod(found, right.stop - right.start) + np.array([[left.start], [right.start]])
+        vectors = whole(points["embedding"])
+        at, tally = self._coordinates(vectors), LinkTally(points["node"], points["copies"].to_numpy())
+
+        first = range(len(tile["points"][0]))
+        for left, right in self.candidates(at, first, first if len(tile) == 1 else range(first.stop, len(points))):
+            left_units, right_units = np.split(_unit_rows(vectors.take(np.append(left, right))), [len(left)])
+            rows, columns = np.divmod(np.flatnonzero(left_units @ right_units.T >= self.threshold), len(right))
+            a, b = left[rows], right[columns]
             is_link = (a < b) & (at[a, 0] == at[b, 0])
             tally.add(a[is_link], b[is_link])
         return tally.findings()
 
-    def _near_leaves(self, at: np.ndarray, left: slice, right: slice) -> Iterator[tuple[slice, slice]]:
+    def candidates(self, at: np.ndarray, left: range, right: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each two near leaves of two intervals, the points that have one of the other leaf within epsilon."""
+        # With these two more columns, the product of two rows is their squared distance.
+        on_axes, squares, ones = at[:, 1:], (at[:, 1:] ** 2).sum(axis=1), np.ones(len(at))
+        as_left = np.column_stack([on_axes, squares, ones]).astype(np.float32)
+        as_right = np.column_stack([-2 * on_axes, ones, squares]).astype(np.float32)
+        for a, b in self._near_leaves(at, left, right):
+            squared = as_left[a.start : a.stop] @ as_right[b.start : b.stop].T
+            if squared.min() <= self._reach:
+                is_near = squared <= self._reach
+                yield a.start + np.flatnonzero(is_near.any(axis=1)), b.start + np.flatnonzero(is_near.any(axis=0))
+
+    def _near_leaves(self, at: np.ndarray, left: range, right: range) -> Iterator[tuple[range, range]]:
         """Halve two intervals, the longer one first, for as long as their boxes are within epsilon."""
-        gaps = np.maximum(at[left].min(0) - at[right].max(0), at[right].min(0) - at[left].max(0)).clip(min=0)
-        if left.start >= right.stop or gaps @ gaps > self._reach:
-            return
-        longer = max(left, right, key=lambda interval: interval.stop - interval.start)
-        if longer.stop - longer.start <= LEAF_VECTORS:
-            yield left, right
-            return
-        middle = (longer.start + longer.stop) // 2
-        for half in (slice(longer.start, middle), slice(middle, longer.stop)):
-            yield from self._near_leaves(at, *((half, right) if longer is left else (left, half)))
+
+        @cache
+        def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+            points = at[interval.start : interval.stop]
+            return points.min(axis=0), points.max(axis=0)
+
+        waiting = [(left, right)]
+        while waiting:
+            a, b = waiting.pop()
+            (low_a, high_a), (low_b, high_b) = box(a), box(b)
+            gaps = np.maximum(low_a - high_b, low_b - high_a).clip(min=0)
+            if a.start >= b.stop or gaps @ gaps > self._reach:
+                continue
+            if max(len(a), len(b)) <= LEAF_VECTORS:
+                yield a, b
+            elif len(a) >= len(b):
+                waiting += [(a[: len(a) // 2], b), (a[len(a) // 2 :], b)]
+            else:
+                waiting += [(a, b[: len(b) // 2]), (a, b[len(b) // 2 :])]
