@@ -157,3 +157,10 @@ def test_days_in_force_are_found_for_a_log_with_the_earliest_and_latest_dates(sp
     history = frame(spark, SCHEMAS["contract_dim"], versions)
     spans = with_days_in_force(history, CONTRACTS, DateWindow(date.min, date.max))
     assert_rows(spans.select("first_day", "last_day"), [(april(1), april(9)), (april(10), date.max)])
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_hot_struct_key_is_salted_whichever_side_may_hold_nulls(spark):
+    rows = spark.range(20).selectExpr("named_struct('shelf', id div 19) AS key")
+    names = frame(spark, "key struct<shelf: long>, name string", [({"shelf": 0}, "hot"), ({"shelf": None}, "none")])
+    assert_rows(lookup_join(rows, names, ["key"], "left").select("name"), [("hot",)] * 19 + [(None,)])

@@ -89,7 +89,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     how rows are spread over tasks, so a key that it misjudges still gives the right result.
     """
     # The hash depends on the type, so the cast lets the condition be used on a table with narrower keys too.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys])
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key_hash.alias("hash")).sample(share, seed=0).groupBy("hash").count()
     hottest = counts.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
