@@ -1,8 +1,16 @@
 """Strict parsing of JSON text, in the JVM."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+# The letter that ``with_marked_strings`` puts at the start of every string.
+TEXT_MARK = "s"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,7 +23,7 @@ def is_blank(text: str) -> Column:
     return ~F.col(text).rlike(r"[^ \t]")
 
 
-def parsed_object(text: str, object_type: str) -> Column:
+def parsed_object(text: Column | str, object_type: str) -> Column:
     """``text`` as an array of one struct or map, or null unless it is exactly one object of that type.
 
     Explode the array to get at the object. Catalyst does not push filters through a generator, so the
@@ -26,7 +34,7 @@ def parsed_object(text: str, object_type: str) -> Column:
     if the text is well formed to its end.
     """
     seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, f"items array<{object_type}>, seal bigint, error string", _STRICT)
 
     def only_item(result: Column) -> Column:
@@ -34,18 +42,51 @@ def parsed_object(text: str, object_type: str) -> Column:
         is_whole = result["error"].isNull() & (result["seal"] == seal)
         return F.when(is_whole & (F.size(items) == 1) & F.get(items, 0).isNotNull(), items)
 
-    return F.get(F.transform(F.array(parsed), only_item), 0)
+    return _once(parsed, only_item)
+
+
+def parsed_record(text: str, struct_type: str) -> Column:
+    """Like ``parsed_object``, but of a repeated key only the last value has to be of the right type.
+
+    ``from_json`` gives up at a wrong value even if a later one replaces it. So a text that does not fit, and only
+    such a text, is written anew with the last value of each field and parsed again.
+    """
+    marked = _once(with_marked_strings(text), lambda value: _last_values(value, StructType.fromDDL(struct_type)))
+    rewritten = F.regexp_replace(marked, f'"{TEXT_MARK}({_REST_OF_STRING})', '"$1')
+    second_try = _once(rewritten, lambda value: parsed_object(value, struct_type))
+    return F.coalesce(parsed_object(text, struct_type), second_try)
 
 
-def with_marked_strings(text: str, mark: str) -> Column:
+def with_marked_strings(text: str) -> Column:
     """JSON text with a letter put at the start of every string, keys included.
 
     Parsed as text, ``"5"`` and ``5`` are then still told apart. A variant would do so too, but refuses any value
     that holds a repeated key.
     """
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{mark}$1')
+    return F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{TEXT_MARK}$1')
 
 
 def is_json_object(text: str) -> Column:
     """Whether a column's text is exactly one JSON object, whatever it holds."""
     return parsed_object(text, "map<string, string>").isNotNull()
+
+
+def _last_values(value: Column, kind: DataType) -> Column:
+    """JSON for a value that was read as text from marked JSON. An object keeps each field of ``kind`` once."""
+
+    def each_field(found: Column) -> Column:
+        layout = ",".join(json.dumps(TEXT_MARK + name).replace("%", "%%") + ":%s" for name in kind.names)
+        values = [_last_values(found[TEXT_MARK + field.name], field.dataType) for field in kind]
+        return F.format_string(f"{{{layout}}}", *values)
+
+    quoted = F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
+    forms = [F.when(value.startswith(TEXT_MARK), quoted)]
+    if isinstance(kind, StructType):
+        as_texts = ", ".join(f"`{TEXT_MARK}{name.replace('`', '``')}`: string" for name in kind.names)
+        forms.append(F.get(F.transform(parsed_object(value, f"struct<{as_texts}>"), each_field), 0))
+    return F.coalesce(*forms, value, F.lit("null"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

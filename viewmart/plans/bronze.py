@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmart.functions.dates import date_digits, file_date
-from viewmart.functions.json_text import is_blank, is_json_object, parsed_object
+from viewmart.functions.json_text import is_blank, is_json_object, parsed_record
 from viewmart.functions.values import sum_or_zero
 from viewmart.operators.key_filter import KeyFilter
 from viewmart.operators.ordering import greatest_per_key
@@ -44,11 +44,11 @@ def parse_lines(lines: DataFrame, schema: str = LOG_SCHEMA, day: Column | None =
     """Add the ``record_columns`` to ``file_path`` and ``raw_line`` rows, or a ``reason`` to reject the line.
 
     Blank lines are dropped. The reasons, by precedence, are ``not_json_object``, ``wrong_type`` and
-    ``no_date``. Only lines that do not fit the schema are parsed a second time, to tell the first two
-    apart. Only accepted lines have a ``log_date``, which is ``day`` or else the date in their path, and only
-    rejected ones keep their text.
+    ``no_date``. Only lines that do not fit the schema are parsed more than once. A repeated key has its
+    last value. Only accepted lines have a ``log_date``, which is ``day`` or else the date in their path, and
+    only rejected ones keep their text.
     """
-    record = F.explode_outer(parsed_object("raw_line", schema))
+    record = F.explode_outer(parsed_record("raw_line", schema))
     fits = F.col("record").isNotNull()
     misfit = F.when(is_json_object("raw_line"), "wrong_type").otherwise("not_json_object")
     is_rejected = F.col("log_date").isNull()
@@ -82,7 +82,7 @@ def rejected_lines(parsed: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
 def flat_records(lines: DataFrame, schema: str = LOG_SCHEMA, day: Column | None = None) -> DataFrame:
     """The lines that fit ``schema`` as bronze rows, dated by ``day`` or else by their path."""
     fields = _flat_fields(schema, F.col("record")) | {"log_date": file_date("file_path") if day is None else day}
-    records = lines.withColumn("record", F.explode(parsed_object("raw_line", schema)))
+    records = lines.withColumn("record", F.explode(parsed_record("raw_line", schema)))
     return records.withColumns(fields).select(*record_columns(schema))
 
 
@@ -92,7 +92,7 @@ def with_repairs(lines: DataFrame) -> DataFrame:
     A score that is no integer becomes null. A duration given as digits in quotes, with or without an ``s``, or
     with a fraction, becomes the integer. A line that is cut off or has no date stays rejected.
     """
-    parsed = lines.withColumn("record", F.explode_outer(parsed_object("raw_line", _UNTYPED_SCHEMA)))
+    parsed = lines.withColumn("record", F.explode_outer(parsed_record("raw_line", _UNTYPED_SCHEMA)))
     parsed = parsed.withColumns(_flat_fields(_UNTYPED_SCHEMA, F.col("record")) | {"log_date": file_date("file_path")})
 
     given, kind = F.col("total_duration"), F.coalesce(F.schema_of_variant("total_duration"), F.lit("VOID"))
@@ -111,7 +111,7 @@ def with_repairs(lines: DataFrame) -> DataFrame:
 
 def nested_records(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
     """The lines that fit ``schema``, neither renamed nor flattened, with the ``date_digits`` of their path."""
-    return lines.select(F.inline(parsed_object("raw_line", schema)), date_digits("file_path").alias("date_digits"))
+    return lines.select(F.inline(parsed_record("raw_line", schema)), date_digits("file_path").alias("date_digits"))
 
 
 def flatten_resends(resends: DataFrame, *keep: str) -> DataFrame:

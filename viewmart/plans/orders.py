@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.json_text import parsed_object, with_marked_strings
+from viewmart.functions.json_text import TEXT_MARK, parsed_object, with_marked_strings
 
-_TEXT_MARK = "s"
 # How a marked text, true, false, an array and an object begin.
-_NO_AMOUNT = [_TEXT_MARK, "t", "f", "[", "{"]
+_NO_AMOUNT = [TEXT_MARK, "t", "f", "[", "{"]
 
 
 def order_totals(batches: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def order_totals(batches: DataFrame) -> DataFrame:
 
     A repeated order number counts once, with its last amount. Each row is handled where it is read.
     """
-    marked = batches.withColumn("payload", with_marked_strings("payload", _TEXT_MARK))
+    marked = batches.withColumn("payload", with_marked_strings("payload"))
     parsed = marked.select("batch_id", F.explode_outer(parsed_object("payload", "map<string, string>")).alias("orders"))
     entries = parsed.withColumn("orders", F.sort_array(F.transform(F.map_entries("orders"), _typed_entry)))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmart.functions.dates import DateWindow, file_date
-from viewmart.functions.json_text import is_blank, parsed_object
+from viewmart.functions.json_text import is_blank, parsed_object, parsed_record
 from viewmart.functions.values import sum_or_zero
 from viewmart.sources.extracts import LOG_SCHEMA
 from viewmart.sources.log_files import Lines
@@ -15,7 +15,7 @@ def file_inventory(lines: Lines) -> DataFrame:
     """Each file's date, size, and its numbers of good, blank and malformed lines."""
     measured = lines.select(
         "file_path",
-        parsed_object("raw_line", LOG_SCHEMA).isNotNull().alias("is_good"),
+        parsed_record("raw_line", LOG_SCHEMA).isNotNull().alias("is_good"),
         is_blank("raw_line").alias("is_blank"),
         (F.octet_length("raw_line") + 1).alias("bytes"),
     )
