@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import april, task_metrics
 from viewmart.jobs.profiles import build_silver
 from viewmart.jobs.resends import refresh_silver
+from viewmart.operators.history import Dimension, upsert
 from viewmart.operators.merge import merge_into
 from viewmart.plans.bronze import BY_DATE
 from viewmart.sources.extracts import stream_parquet
@@ -115,3 +116,15 @@ def test_a_merge_shuffles_no_untouched_row_and_its_repeat_rewrites_nothing(spark
     files = bronze.folder().files()
     assert merge_into(bronze, records(spark, CHANGED, 5), "log_id") == (0, 0)
     assert bronze.folder().files() == files
+
+
+def test_a_small_upsert_leaves_the_history_unshuffled(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    since, until = "TIMESTAMP_NTZ '2022-03-01' AS effective_time", "CAST(NULL AS timestamp_ntz) AS end_time"
+    stored = spark.range(ROWS).selectExpr("id", "'basic' AS plan", "true AS is_current", since, until)
+    offered = "if(id % 2 = 0, 'basic', 'plus') AS plan", "TIMESTAMP_NTZ '2022-04-01' AS effective_time"
+    with task_metrics(spark) as tasks:
+        outcome = upsert(stored, spark.range(2 * CHANGED).selectExpr("id", *offered), Dimension("id", ["plan"]))
+        counts = dict(outcome.groupBy("is_current").count().collect())
+    assert counts == {True: ROWS, False: CHANGED}
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 10 * CHANGED

@@ -81,6 +81,8 @@ def upsert(history: DataFrame, latest: DataFrame, dimension: Dimension, reopen_u
     Current rows whose attributes differ from the update's are closed at its time. The update opens a
     version unless a current row already has its attributes, so applying it twice changes nothing. With
     ``reopen_unchanged``, a different effective time is enough of a difference.
+
+    Updates that fit a broadcast leave the history unshuffled: only the keys that they confirm are moved.
     """
     dimension.check(history, latest)
     key, is_current = dimension.key, F.col(dimension.is_current)
@@ -91,8 +93,8 @@ def upsert(history: DataFrame, latest: DataFrame, dimension: Dimension, reopen_u
     paired = lookup_join(history, offers, [key], "left")
     existing = _close(paired, dimension, is_current & (state != F.col("_offer")), F.col("_since"))
 
-    in_force = history.where(is_current).select(key, state.alias("_state")).distinct()
-    fresh = latest.withColumn("_state", state).join(in_force, [key, "_state"], "left_anti")
+    confirmed = paired.where(is_current & (state == F.col("_offer"))).select(key).distinct()
+    fresh = latest.join(confirmed, key, "left_anti")
     return existing.unionByName(_open(fresh, history, dimension).select(*dimension.columns))
 
 
