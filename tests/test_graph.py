@@ -56,7 +56,13 @@ def test_nearest_sources_equal_a_breadth_first_search(spark, block_edges):
 
 
 @pytest.mark.parametrize(
-    ("names", "block_edges"), [(range(201), 50), (random.Random(4).sample(range(10**6), 3001), 150)]
+    ("names", "block_edges"),
+    [
+        pytest.param(range(201), 50, id="short"),
+        pytest.param(random.Random(4).sample(range(10**6), 3001), 150, id="random"),
+        pytest.param(range(3001), 150, id="ascending"),
+        pytest.param(range(9000, 5999, -1), 150, id="descending"),
+    ],
 )
 def test_a_chain_takes_a_pass_only_where_it_crosses_into_another_block(spark, names, block_edges):
     chain, in_blocks, blocks = [f"n{name}" for name in names], graph._in_blocks, {}
