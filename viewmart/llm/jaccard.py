@@ -55,9 +55,9 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     Of rows that are equal in id and text at most one stays, also if they have no words.
     """
     grouped = _grouped(docs, n_words, threshold, count_links=False)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
+    leaders = materialize(grouped.where(F.col("identity") == F.col("leader")).select("identity").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), row_key())
-    kept = rows.select("row", _identity()).join(leaders, "identity", "left_semi")
+    kept = lookup_join(rows.select("row", _identity()), leaders, ["identity"], "left_semi")
     turn = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return kept.withColumn("turn", turn).where("turn = 1").select("row.*")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewmart.llm.arrays import mix, runs, whole
 from viewmart.llm.texts import row_key, word_count
 from viewmart.operators.ordering import with_position
-from viewmart.operators.skew import lookup_join
+from viewmart.operators.skew import lookup_join, shuffle_partitions
 from viewmart.workspace import materialize, ship_package
 
 # The documents that a task rounds at once, and the blocks whose residuals meet in one block of the next level.
@@ -41,8 +41,7 @@ def plan_mix(
     the same mix. Null is a source like any other. A null or wordless text gets no copies. Rows that are equal
     in id, text and source are rounded as one.
     """
-    units = _rounded(docs, weights, budget, max_repeats, seed)
-    rows = units.withColumn("turn", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = _each_row(_rounded(docs, weights, budget, max_repeats, seed))
     return rows.select("unit.doc_id", "unit.origin.source", "size", "source_size", "target", "copies")
 
 
@@ -51,7 +50,7 @@ def mix_sources(
 ) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``plan_mix`` decides."""
     copies = _rounded(docs, weights, budget, max_repeats, seed).where("copies > 0").select("unit", "copies")
-    taken = docs.select(F.struct("*").alias("row"), _unit()).join(copies, "unit")
+    taken = lookup_join(docs.select(F.struct("*").alias("row"), _unit()), copies, ["unit"])
     return taken.withColumn("turn", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -61,6 +60,19 @@ def _unit() -> Column:
     return F.struct(row_key(), F.col("doc_id").cast("long").alias("doc_id"), origin).alias("unit")
 
 
+def _each_row(units: DataFrame) -> DataFrame:
+    """Each unit ``n_rows`` times. One that has more rows than a block is repeated by several tasks."""
+    n_rows = F.col("n_rows")
+    blocks = (
+        units.where(n_rows > BLOCK_ROWS)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(BLOCK_ROWS))))
+        .repartition(shuffle_partitions(units.sparkSession), "unit", "start")
+        .withColumn("n_rows", F.least(n_rows - F.col("start"), F.lit(BLOCK_ROWS)))
+    )
+    bounded = units.where(n_rows <= BLOCK_ROWS).unionByName(blocks.drop("start"))
+    return bounded.withColumn("turn", F.explode(F.sequence(F.lit(1), n_rows)))
+
+
 def _rounded(docs: DataFrame, weights: Weights, budget: float, max_repeats: float, seed: int) -> DataFrame:
     if min(budget, max_repeats, *(weights.values() if isinstance(weights, Mapping) else weights)) < 0 or not weights:
         raise ValueError("Give some weights; neither they nor budget or max_repeats may be negative")

@@ -21,10 +21,13 @@ from pyspark.sql.types import StructType
 
 from viewmart.llm.arrays import runs
 from viewmart.llm.texts import ROW_BYTES, id_and_text, row_key
-from viewmart.workspace import ship_package
+from viewmart.operators.skew import Lookup
+from viewmart.workspace import materialize, ship_package
 
 # The text in a pack. A task needs about thirty times as much memory.
 PACK_BYTES = 8 << 20
+# Rows that are equal in id and text form a *pile* if together they fill more than this share of a pack.
+PILE_SHARE = 1 / 8
 # The most parcels that one pack or shard makes.
 FAN_OUT = 1024
 
@@ -147,9 +150,20 @@ class Packs:
     def __init__(self, docs: DataFrame, *carried: Column):
         spark = docs.sparkSession
         ship_package(spark)
-        self._rows = id_and_text(docs, row_key(), *carried)
-        [(size,)] = self._rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).collect()
+        rows = id_and_text(docs, row_key(), *carried)
+        n_bytes = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
+        is_pile = (F.count("*") > 1) & (n_bytes > PILE_SHARE * PACK_BYTES)
+        keys = rows.groupBy("row_key").agg(n_bytes.alias("n_bytes"), is_pile.alias("is_pile"))
+        [(size, has_piles)] = keys.agg(F.sum("n_bytes"), F.bool_or("is_pile")).collect()
+
         self.post = Post.between(max(spark.sparkContext.defaultParallelism, ceil((size or 0) / PACK_BYTES)))
+        placed = rows.withColumn("place", F.pmod("row_key", F.lit(self.post.places)))
+        self._rows = self._spread(placed, keys.where("is_pile").select("row_key")) if has_piles else placed
+
+    @property
+    def carried(self) -> StructType:
+        """The carried columns as a step gets them."""
+        return self._rows.drop("doc_id", "text", "row_key", "place").schema
 
     def ask(self, questions: Callable[[pa.Table], Sequence[np.ndarray]]) -> DataFrame:
         """Send the ``(addresses, *columns)`` that ``questions`` returns for each pack."""
@@ -171,7 +185,14 @@ class Packs:
         return self._groups().cogroup(self.post.deliver(parcels)).applyInArrow(at_pack, schema)
 
     def _groups(self) -> GroupedData:
-        return self._rows.withColumn("place", F.pmod("row_key", F.lit(self.post.places))).groupBy("place")
+        return self._rows.select("*").groupBy("place")
+
+    def _spread(self, placed: DataFrame, pile_keys: DataFrame) -> DataFrame:
+        """No hash parts equal rows, so piles are dealt by row number, and stored lest a rerun deal them otherwise."""
+        piles = Lookup(materialize(pile_keys), ["row_key"])
+        place = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(self.post.places))
+        dealt = materialize(piles.join(placed, "left_semi").withColumn("place", place))
+        return piles.join(placed, "left_anti").unionByName(dealt).select(*placed.columns)
 
 
 def ordered_ids(pack: pa.Table) -> np.ndarray:

@@ -64,7 +64,7 @@ def _without_repeats(docs: DataFrame, min_bytes: int, *carried: Column, whole_ch
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     packs = Packs(docs, *carried)
-    post, carried_columns = packs.post, docs.select(*carried).schema
+    post, carried_columns = packs.post, packs.carried
     search = _Search(post, min_bytes, CROWDED_VARIANTS, whole_characters, tuple(carried_columns.names))
 
     standings = post.answer(packs.ask(search.list_anchors), search.rate_anchors, np.uint32, np.uint8)
