@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import flat, list_array, offsets_of, ranges, runs, slices, whole
+from viewmart.llm.memory import release_memory
 from viewmart.llm.texts import Texts, map_texts, strings, text_slices
 from viewmart.workspace import ship_package
 
@@ -106,13 +107,11 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is empty."""
-        chunks, counts = [], []
-        for rows in text_slices(texts):
-            found = [self.pattern.findall(text) for text in strings(texts[rows])]
-            chunks.append(pa.array(list(chain.from_iterable(found)), pa.string()))
-            counts += map(len, found)
-        pieces = whole(pa.chunked_array(chunks, pa.string())).cast(pa.binary()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        pieces, counts = self._split(texts)
+        release_memory(texts)
+        piece_ids = self._encode_pieces(pieces.dictionary)
+        release_memory(texts)
+        ids = piece_ids.take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(np.array(counts, np.int64))), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -130,6 +129,15 @@ class Tokenizer:
         places = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[places] == pairs, self._pair_ranks[places], self.none)
 
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+        """The pieces of all texts, and how many each text has."""
+        chunks, counts = [], []
+        for rows in text_slices(texts):
+            found = [self.pattern.findall(text) for text in strings(texts[rows])]
+            chunks.append(pa.array(list(chain.from_iterable(found)), pa.string()))
+            counts += map(len, found)
+        return whole(pa.chunked_array(chunks, pa.string())).cast(pa.binary()).dictionary_encode(), counts
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token stands for itself, even if no sequence of merges leads to it."""
         texts, whole_ids = Texts.of(pieces, after=b" "), pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmart.llm.arrays import runs
+from viewmart.llm.memory import releasing_memory
 from viewmart.llm.texts import ROW_BYTES, id_and_text, row_key
 from viewmart.operators.skew import Lookup
 from viewmart.workspace import materialize, ship_package
@@ -103,7 +104,8 @@ class Post:
         """Call ``reply(senders, *columns)`` at each shard, and send the ``(addresses, *columns)`` it returns."""
 
         def at_shard(key: tuple, delivered: pa.Table) -> pa.Table:
-            return self.send(key[0].as_py(), *reply(*self.open(delivered, *types)))
+            with releasing_memory(delivered):
+                return self.send(key[0].as_py(), *reply(*self.open(delivered, *types)))
 
         return self.deliver(parcels, thin_out, *types).applyInArrow(at_shard, PARCELS)
 
@@ -170,7 +172,9 @@ class Packs:
         post = self.post
 
         def at_pack(key: tuple, pack: pa.Table) -> pa.Table:
-            return post.send(key[0].as_py(), *questions(_in_order(pack)))
+            pack = _in_order(pack)
+            with releasing_memory(pack):
+                return post.send(key[0].as_py(), *questions(pack))
 
         return self._groups().applyInArrow(at_pack, PARCELS)
 
@@ -180,7 +184,9 @@ class Packs:
         """The rows that ``step(place, pack, delivered parcels)`` returns for each pack."""
 
         def at_pack(key: tuple, pack: pa.Table, delivered: pa.Table) -> pa.Table:
-            return step(key[0].as_py(), _in_order(pack), delivered)
+            pack = _in_order(pack)
+            with releasing_memory(pack, delivered):
+                return step(key[0].as_py(), pack, delivered)
 
         return self._groups().cogroup(self.post.deliver(parcels)).applyInArrow(at_pack, schema)
 

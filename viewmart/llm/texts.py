@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, slices, whole
+from viewmart.llm.memory import releasing_memory
 from viewmart.workspace import ship_package
 
 # A word is a run of anything but ASCII white space.
@@ -162,7 +163,9 @@ def map_texts(
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, slice_bytes):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **compute(batch["text"])})
+            with releasing_memory(batch):
+                computed = compute(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **computed})
 
     ship_package(docs.sparkSession)
     return id_and_text(docs).mapInArrow(each_slice, f"doc_id long, {columns}")
