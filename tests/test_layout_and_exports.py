@@ -6,7 +6,16 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import april, assert_rows, bronze_frame, log_line, record, stop_before_publishing, write_logs
+from tests.helpers import (
+    april,
+    assert_rows,
+    bronze_frame,
+    log_line,
+    record,
+    stop_before_publishing,
+    task_metrics,
+    write_logs,
+)
 from viewmart.functions.dates import DateWindow
 from viewmart.jobs import exports, maintenance
 from viewmart.operators import layout
@@ -40,6 +49,15 @@ def test_compaction_merges_fragmented_dates_and_leaves_the_others(spark, new_tab
     assert layout.compact(bronze) == []
 
 
+def test_each_date_is_compacted_by_a_task_of_its_own(spark, new_table):
+    table, rows = new_table("bronze"), [record(f"C{n}", day) for day in (1, 2, 3, None) for n in range(10)]
+    table.save(bronze_frame(spark, rows), partition_by=BY_DATE, maxRecordsPerFile=4)
+    with task_metrics(spark) as tasks:
+        layout.compact(table)
+    assert [written for task in tasks if (written := task["Output Metrics"]["Records Written"])] == [10] * 4
+    assert_rows(table.read(), rows)
+
+
 def test_a_large_partition_is_compacted_into_even_files(spark, new_table):
     table = new_table("copies")
     table.save(bronze_frame(spark, [record("HOTEL")] * 3000).repartition(12), partition_by=BY_DATE)

@@ -50,6 +50,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str | N
     needed = {partition: files for partition, files in needed.items() if len(found[partition]) >= 2 * files}
 
     def merged(folder: ParquetFolder) -> list[DataFrame]:
+        # Spark would otherwise run a union of one-task parts as one task, which then sorts the whole table.
+        folder = folder.with_settings({"spark.sql.unionOutputPartitioning": "false"})
         steps = _in_steps(needed, STEP_FILES)
         return [reduce(DataFrame.union, [folder.rows([p]).coalesce(files) for p, files in s.items()]) for s in steps]
 

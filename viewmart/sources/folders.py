@@ -2,8 +2,8 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,13 @@ class ParquetFolder:
     def storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
+    def with_settings(self, settings: Mapping[str, str]) -> "ParquetFolder":
+        """The folder in a copy of its session, so that ``settings`` hold only for what is done with its rows."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return replace(self, spark=session)
+
     def partition(self) -> Column:
         """The partition that a row belongs to."""
         return F.col(self.partition_by) if self.partition_by else F.lit(None).cast("int")

@@ -252,7 +252,4 @@ def _last_name(path: str) -> str:
 
 def _file_by_file(folder: ParquetFolder) -> ParquetFolder:
     """The folder in a session that reads each file in a task of its own, so that a copy has the same files."""
-    session = SparkSession(folder.spark.sparkContext, folder.spark._jsparkSession.cloneSession())
-    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(key, "64g")
-    return replace(folder, spark=session)
+    return folder.with_settings({f"spark.sql.files.{key}": "64g" for key in ("maxPartitionBytes", "openCostInBytes")})
