@@ -20,6 +20,7 @@ from viewmart.functions.dates import DateWindow
 from viewmart.jobs import exports, maintenance
 from viewmart.operators import layout
 from viewmart.plans.bronze import BY_DATE
+from viewmart.sources.storage import Storage
 
 chance = random.Random(1)
 RECORDS = [
@@ -85,6 +86,32 @@ def test_z_ordering_lets_filters_on_either_column_skip_most_files(spark, new_tab
         assert [report[name, column].files for name in ("as found", "compacted", "z-ordered")] == [8, 8, 16]
 
 
+def test_rearranging_a_whole_table_writes_only_one_file_twice(spark, new_table):
+    table = new_table("bronze")
+    table.save(bronze_frame(spark, RECORDS))
+    with task_metrics(spark) as tasks:
+        table.rearrange([None], lambda folder: [folder.rows().repartition(12)])
+    assert sum(task["Output Metrics"]["Records Written"] > 0 for task in tasks) == 13
+    assert len(table.read().inputFiles()) == 12
+    assert_rows(table.read(), RECORDS)
+
+
+@pytest.mark.parametrize("partition_by", [None, BY_DATE])
+def test_a_replacement_that_stops_between_two_files_is_finished_by_the_next_reader(spark, new_table, partition_by):
+    table, rows, move = new_table("bronze"), [record("C01", day) for day in (1, 2, 3, 4, None)], Storage.move
+    table.save(bronze_frame(spark, [record("OLD", 9)]), partition_by=partition_by)
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with patch.object(Storage, "move", move_and_stop), pytest.raises(InterruptedError):
+        table.save(bronze_frame(spark, rows), "overwrite", maxRecordsPerFile=1)
+    assert not Path(table.path.removeprefix("file:"), "_SUCCESS").exists()
+    assert_rows(new_table("bronze").read(), rows)
+    assert table.folder().storage.exists("_SUCCESS")
+
+
 def test_z_ordering_spreads_a_third_of_identical_rows_over_files(spark, new_table):
     table, rows = new_table("bronze"), RECORDS + [record("C200", 15)] * 3000
     table.save(bronze_frame(spark, rows).repartition(8))

@@ -3,7 +3,8 @@
 Any tool can read a table by its path. Spark's overwrite, however, cannot read the folder that it replaces, and
 deletes old files before the new ones are complete. So a change is first written as a *draft*, in the folder
 ``<table>.work``, and noted there as pending. Then Spark overwrites the replaced partitions from the draft, and the
-draft's other files are moved in. Both steps can be repeated, and whoever opens the table after a stop does so.
+draft's other files are moved in. To replace a whole table, Spark overwrites it with just one of the draft's files.
+Both steps can be repeated, and whoever opens the table after a stop does so.
 """
 
 import json
@@ -23,6 +24,7 @@ from viewmart.sources.storage import Storage, literal
 SAVE_MODES = ("append", "error", "ignore", "overwrite")
 
 _STATE = "state.json"
+_WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -184,7 +186,15 @@ class Table:
         drafted = {draft.subfolder(partition): names for partition, names in draft.files().items()}
         emptied = set(pending["emptied"])
         if "" in emptied:
-            stored.write(_file_by_file(draft).rows(), "overwrite", partitionOverwriteMode="static")
+            sizes = {name: size for files in drafted.values() for name, size in files.items()}
+            if "copied" not in pending:
+                pending["copied"] = sorted(sizes, key=sizes.get)[:1]
+                smallest = _file_by_file(draft).scan(pending["copied"])
+                stored.write(smallest, "overwrite", partitionOverwriteMode="static", **_WITHOUT_SUCCESS_MARKER)
+                self._record(state | {"pending": pending})
+            for name in sizes.keys() - pending["copied"]:
+                draft.storage.move(name, self._storage)
+            self._storage.write("_SUCCESS", b"")
         else:
             if refilled := emptied & drafted.keys():
                 stored.write(draft.scan(refilled), "overwrite", partitionOverwriteMode="dynamic")
