@@ -11,6 +11,7 @@ from tests.helpers import (
     assert_rows,
     bronze_frame,
     log_line,
+    plan_of,
     record,
     stop_before_publishing,
     task_metrics,
@@ -123,6 +124,30 @@ def test_z_ordering_spreads_a_third_of_identical_rows_over_files(spark, new_tabl
         layout.cluster(table, ["box"])
 
 
+def test_long_files_are_sorted_in_short_runs_and_keep_their_ranges(spark, new_table):
+    at_once, in_runs = new_table("at-once"), new_table("in-runs")
+    for table in (at_once, in_runs):
+        table.save(bronze_frame(spark, RECORDS).coalesce(1))
+    target = a_share_of(at_once, 2)
+    expected = maintenance.cluster_table(at_once, target_bytes=target).drop("file_path", "file_size").collect()
+    with patch.object(layout, "RUN_ROWS", 400), task_metrics(spark) as tasks:
+        files = maintenance.cluster_table(in_runs, target_bytes=target)
+    sorts = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks if task["Peak Execution Memory"]]
+    assert sum(sorts) >= len(RECORDS) and max(sorts) < 800
+    assert len(expected) == 2
+    assert_rows(files.drop("file_path", "file_size"), expected)
+    assert_rows(in_runs.read(), RECORDS)
+
+
+def test_the_ranges_of_files_are_found_without_sorting_their_rows(spark, new_table):
+    table = new_table("bronze")
+    table.save(bronze_frame(spark, RECORDS).coalesce(1))
+    [size] = table.folder().files()[None].values()
+    files = layout.file_ranges(table, ["log_date", "contract"])
+    assert "Sort" not in plan_of(files)
+    assert_rows(files.drop("file_path"), [(size, len(RECORDS), april(1), april(30), "", "😀 ")])
+
+
 def test_a_partitioned_table_is_clustered_in_steps_and_only_where_it_has_changed(spark, new_table):
     table, rows = new_table("bronze"), [row for row in RECORDS if row[1] in (april(1), april(2), None)]
     table.save(bronze_frame(spark, rows), partition_by=BY_DATE)

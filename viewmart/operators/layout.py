@@ -22,6 +22,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # What one Spark job rewrites at most: a terabyte at the default size, which bounds its shuffle.
 STEP_FILES = 8192
 STEP_PARTITIONS = 64
+# About the most rows that a task puts in z-order. Unpacked, the rows of a file take many times its size.
+RUN_ROWS = 1_000_000
 
 _MAX_RANK_BITS = 14
 # Bits beyond those that number the files, which order the rows within a file.
@@ -36,7 +38,9 @@ def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         extremes += [F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")]
     rows = table.folder().scan([""], "file_path", "file_size")
-    return rows.groupBy("file_path", "file_size").agg(F.count("*").alias("row_count"), *extremes)
+    # For the extremes of a text Spark sorts all rows, unless an aggregate such as mode makes it keep objects by key.
+    size = F.mode("file_size").alias("file_size")
+    return rows.groupBy("file_path").agg(size, F.count("*").alias("row_count"), *extremes)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
@@ -69,7 +73,8 @@ def cluster(
     one file. Partitions that have not changed since they were last clustered this way are left alone.
 
     One sample of the rows decides all boundaries. About ``step_files`` are then sorted at a time: whole
-    partitions, or in an unpartitioned table a range of the first column.
+    partitions, or in an unpartitioned table a range of the first column. In such a table a file of more than
+    ``RUN_ROWS`` is put together from sorted stretches of the curve, in any order.
     """
     folder = table.folder()
     if unknown := set(columns) - set(folder.schema.names):
@@ -135,7 +140,10 @@ def _z_ordered(folder: ParquetFolder, files: Mapping, order: Sequence[str], step
     names = array_literal([partition or "" for partition in files], "string")
     number = F.array_position(names, F.coalesce(folder.partition().cast("string"), F.lit(""))) - 1
     rows, counts = folder.rows(files), list(files.values())
-    share = min(1.0, _SAMPLE_ROWS_PER_FILE * sum(counts) / max(rows.count(), 1))
+    file_rows = max(rows.count(), 1) / sum(counts)
+    share = min(1.0, _SAMPLE_ROWS_PER_FILE / file_rows)
+    # The writer of a partitioned table sorts each file's rows anyway, so runs would save nothing there.
+    runs = 1 if folder.partition_by else ceil(file_rows / RUN_ROWS)
     rows = rows.withColumn("_partition", number.cast("int"))
     sample = materialize(rows.select("_partition", *order).sample(share, seed=0))
 
@@ -143,10 +151,11 @@ def _z_ordered(folder: ParquetFolder, files: Mapping, order: Sequence[str], step
     parts = []
     for in_range, part in _ranges(sample, order[0], n_ranges) if n_ranges > 1 else [(F.lit(True), 1.0)]:
         picked = _collected(sample.where(in_range), order)
-        cut = _cut_at_cells(rows.where(in_range), picked, order, [ceil(count * part) for count in counts])
+        cut, n_files = _cut_at_cells(rows.where(in_range), picked, order, [ceil(n * part) for n in counts], runs)
         # The writer would replace any order that does not begin with the partition column.
         in_order = cut.sortWithinPartitions(*filter(None, [folder.partition_by]), "_z", *order)
-        parts.append(in_order.select(*folder.schema.names))
+        by_file = in_order.repartitionById(n_files, "_file") if runs > 1 else in_order
+        parts.append(by_file.select(*folder.schema.names))
     return parts
 
 
@@ -170,11 +179,12 @@ def _collected(sample: DataFrame, columns: Sequence[str]) -> pa.Table:
     return sample.select("*", *[F.col(name).cast("string").alias(f"_text_{name}") for name in columns]).toArrow()
 
 
-def _cut_at_cells(rows: DataFrame, sample: pa.Table, order: Sequence[str], files: Sequence[int]) -> DataFrame:
-    """Spread each ``_partition`` over about its ``files`` tasks, each within a cell: ``_z`` with the same first bits.
+def _cut_at_cells(
+    rows: DataFrame, sample: pa.Table, order: Sequence[str], files: Sequence[int], runs: int
+) -> tuple[DataFrame, int]:
+    """Add each row's ``_z`` and ``_file``, and spread the rows over about ``runs`` tasks for each file.
 
-    The curve jumps between cells, so a file that ran from one into the next would cover wide ranges. A crowded
-    cell is dealt out to as many tasks as it fills. A partition has at most as many cells as files.
+    Each ``_partition`` gets about its ``files``. Also returns the number of all files.
     """
     bits = min(_MAX_RANK_BITS, max(1, min(max(files).bit_length() + _SPARE_CURVE_BITS, 30) // max(len(order), 1)))
     types, starts, z_values = dict(rows.dtypes), {}, np.zeros(len(sample), np.int64)
@@ -186,18 +196,30 @@ def _cut_at_cells(rows: DataFrame, sample: pa.Table, order: Sequence[str], files
         for bit in range(bits):
             z_values |= (np.where(sample[column].is_valid(), ranks, 0) >> bit & 1) << bit * len(order) + place
 
+    sampled = [z_values[sample["_partition"].to_numpy() == number] for number in range(len(files))]
+    n_files, file = _pieces(sampled, bits * len(order), files)
+    placed = with_z_value(rows, starts, bits, "_z").withColumn("_row", F.monotonically_increasing_id())
+    n_runs, run = _pieces(sampled, bits * len(order), [count * runs for count in files])
+    return placed.withColumn("_file", file).repartitionById(n_runs, run), n_files
+
+
+def _pieces(sampled: Sequence[np.ndarray], z_bits: int, counts: Sequence[int]) -> tuple[int, Column]:
+    """Cut each partition, by its ``sampled`` z-values, into about so many pieces. Returns their number, and a row's.
+
+    A piece lies within a cell: ``_z`` with the same first bits. The curve jumps between cells, so a file that ran
+    from one into the next would cover wide ranges. A crowded cell is dealt out to as many pieces as it fills. A
+    partition has at most as many cells as pieces.
+    """
     shifts, first_cells, pieces = [], [], []
-    for number, count in enumerate(files):
-        cell_bits = min(count.bit_length() - 1, bits * len(order))
-        shifts.append(bits * len(order) - cell_bits)
+    for z_values, count in zip(sampled, counts, strict=True):
+        cell_bits = min(count.bit_length() - 1, z_bits)
+        shifts.append(z_bits - cell_bits)
         first_cells.append(len(pieces))
-        sizes = np.bincount(z_values[sample["_partition"].to_numpy() == number] >> shifts[-1], minlength=2**cell_bits)
-        pieces += [max(1, round(count * size / max(sizes.sum(), 1))) for size in sizes]
+        sizes = np.bincount(z_values >> shifts[-1], minlength=2**cell_bits)
+        pieces += [max(1, round(count * size / max(len(z_values), 1))) for size in sizes]
 
-    def at(values: Sequence[int], index: str) -> Column:
-        return F.get(array_literal(values, "int"), F.col(index))
+    def at(values: Sequence[int], index: Column | str) -> Column:
+        return F.get(array_literal(values, "int"), index)
 
     cell = at(first_cells, "_partition") + F.call_function("shiftright", F.col("_z"), at(shifts, "_partition"))
-    task = at(np.cumsum([0, *pieces]), "_cell") + (F.col("_row") % at(pieces, "_cell")).cast("int")
-    placed = with_z_value(rows, starts, bits, "_z").withColumn("_cell", cell)
-    return placed.withColumn("_row", F.monotonically_increasing_id()).repartitionById(sum(pieces), task)
+    return sum(pieces), at(np.cumsum([0, *pieces]), cell) + (F.col("_row") % at(pieces, cell)).cast("int")
