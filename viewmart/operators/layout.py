@@ -145,7 +145,7 @@ def _z_ordered(folder: ParquetFolder, files: Mapping, order: Sequence[str], step
     # The writer of a partitioned table sorts each file's rows anyway, so runs would save nothing there.
     runs = 1 if folder.partition_by else ceil(file_rows / RUN_ROWS)
     rows = rows.withColumn("_partition", number.cast("int"))
-    sample = materialize(rows.select("_partition", *order).sample(share, seed=0))
+    sample = materialize(rows.select("_partition", *order).sample(fraction=share, seed=0))
 
     n_ranges = ceil(sum(counts) / step_files) if order and not folder.partition_by else 1
     parts = []
@@ -162,7 +162,7 @@ def _z_ordered(folder: ParquetFolder, files: Mapping, order: Sequence[str], step
 def _ranges(sample: DataFrame, column: str, count: int) -> list[tuple[Column, float]]:
     """Conditions that split a column into about ``count`` ranges, each with its share of the rows."""
     share = min(1.0, _SAMPLE_ROWS_PER_FILE * count / max(sample.count(), 1))
-    picked = _collected(sample.sample(share, seed=1), [column])
+    picked = _collected(sample.sample(fraction=share, seed=1), [column])
     values = picked.sort_by(column)[f"_text_{column}"].drop_null().to_pylist()
     # A value that fills more than a range gets one range, which starts at its first place.
     places = sorted({values.index(value) for value in values[:: max(1, ceil(len(values) / count))]} - {0})
