usage_by_plan_as_of: shuffle the views once instead of twice

Symptom: The report shuffled 72 MB for 57 MB of input.
Evidence: Daily sums still left 1.4 of 2.4 million log rows, and were shuffled once to be made (32 MB) and again to be joined by contract (32 MB).
Fix: Views meet their contract's versions in one shuffle and one sort, without a broadcast. Hot contracts are still summed by day first, and so is the whole log if a trial shows that this halves its rows. The trial is stored under spark.checkpoint.dir.
Effect: at 1 GB of input CPU 402 -> 439 s, shuffle 0.75 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.50 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 457 -> 353 MB; at 6 GB of input CPU 1241 -> 1199 s, shuffle 4.55 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.99 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 814 -> 671 MB; with hot keys, at 1 GB of input CPU 391 -> 349 s, shuffle 0.67 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 457 -> 353 MB.

@@ -1,10 +1,10 @@
 """Viewing set against plans, areas and stored profiles.
 
-The log is always reduced to a few rows per contract before it meets another table, so that a contract with
+A hot contract's log is always reduced to a few rows before it meets another table, so that a contract with
 thousands of boxes weighs no more in a join than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.categories import DEFAULT_MAPPING, AppMapping
@@ -13,9 +13,14 @@ from viewmart.functions.segments import segment_of
 from viewmart.functions.values import row_sum
 from viewmart.operators.history import with_days_in_force
 from viewmart.operators.ordering import KeySequence, greatest_per_key
+from viewmart.operators.skew import hot_key_test
 from viewmart.plans import rfm
 from viewmart.plans.silver import dated_views, views
 from viewmart.plans.subscribers import CONTRACTS, with_subscription
+from viewmart.workspace import materialize
+
+# One contract in so many is summed by day as a trial, to learn how much that shrinks the log.
+_CONTRACTS_PER_TRIAL = 200
 
 
 def plan_headcount(contracts: DataFrame, window: DateWindow) -> DataFrame:
@@ -51,21 +56,26 @@ def plan_moves(contracts: DataFrame) -> DataFrame:
 def usage_by_plan(records: DataFrame, contracts: DataFrame, mapping: AppMapping = DEFAULT_MAPPING) -> DataFrame:
     """Views per category and the plan that their contract had at 00:00 of the day.
 
-    Of overlapping versions the latest counts, so every view is counted once.
+    Of overlapping versions the latest counts, so every view is counted once. A contract's views and its spans,
+    whose number the calendar bounds, meet in one shuffle and one sort. A join would have to group its matches again.
     """
-    daily = (
-        dated_views(records, mapping)
-        .groupBy("contract", "log_date", "category")
-        .agg(F.count("*").alias("views"), F.sum("total_duration").alias("seconds"))
-    )
+    viewed, window = _views_and_window(records, mapping)
     spans = (
-        with_days_in_force(contracts, CONTRACTS, date_span(records))
-        .groupBy(F.col("contract").alias("holder"), "first_day", "last_day")
+        with_days_in_force(contracts, CONTRACTS, window)
+        .groupBy("contract", "first_day", "last_day")
         .agg(F.max(F.struct("effective_time", "plan_code")).alias("version"))
+        .select("contract", F.struct("version", "first_day", "last_day").alias("span"))
+    )
+    # Only the views are given the spans. Handing them to each other too would take the square of their number.
+    spans_first = F.col("span").isNotNull().cast("int").desc()
+    own_spans = Window.partitionBy("contract").orderBy(spans_first).rangeBetween(Window.unboundedPreceding, -1)
+    in_force = F.filter("spans", lambda span: F.col("log_date").between(span["first_day"], span["last_day"]))
+    attributed = (
+        viewed.unionByName(spans, allowMissingColumns=True)
+        .withColumn("spans", F.collect_list("span").over(own_spans))
+        .where(F.col("span").isNull())
+        .withColumn("version", F.array_max(in_force)["version"])
     )
-    is_in_force = F.col("log_date").between(F.col("first_day"), F.col("last_day"))
-    candidates = daily.join(spans, (F.col("contract") == F.col("holder")) & is_in_force, "left")
-    attributed = candidates.groupBy(*daily.columns).agg(F.max("version").alias("version"))
     has_version = F.col("version").isNotNull().alias("has_version")
     return attributed.groupBy(has_version, "version.plan_code", "category").agg(
         F.sum("views").alias("view_count"),
@@ -148,3 +158,31 @@ def customer_overview(
         "previous_seconds",
         (F.col("monetary") - F.col("previous_seconds")).alias("change_seconds"),
     )
+
+
+def _views_and_window(records: DataFrame, mapping: AppMapping) -> tuple[DataFrame, DateWindow]:
+    """The dated views as ``views`` and ``seconds``, summed by day where that pays, and the window of their dates.
+
+    Daily sums are shuffled once to be made and again to meet their contract, single views only once. So hot
+    contracts are always summed, and the others only if a trial shows that it leaves less than half the rows.
+    """
+    viewed = dated_views(records, mapping).select(
+        "contract", F.lit(1).alias("views"), "log_date", "category", F.col("total_duration").alias("seconds")
+    )
+    if (is_hot := hot_key_test(records, ["contract"])) is None:
+        is_hot = F.lit(False)
+    is_summed = is_hot | (F.xxhash64("contract") % _CONTRACTS_PER_TRIAL == 0)
+    # The other views leave just their dates, so the window needs no scan of its own.
+    masked = {name: F.when(is_summed, F.col(name)) for name in viewed.columns if name != "log_date"}
+    days = materialize(_daily_sums(viewed.withColumns(masked)))
+    summed, rest = days.dropna(subset="contract"), viewed.where(~is_summed)
+
+    [(views_per_sum,)] = summed.where(~is_hot).agg(F.avg("views")).collect()
+    if (views_per_sum or 0) > 2:
+        rest = _daily_sums(rest)
+    return rest.unionByName(summed), date_span(days)
+
+
+def _daily_sums(viewed: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("views", "seconds")]
+    return viewed.groupBy("contract", "log_date", "category").agg(*sums)
