@@ -1,8 +1,9 @@
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
 
-from tests.helpers import april, assert_rows, bronze_frame, frame, record, stop_before_publishing
+from tests.helpers import april, as_if_huge, assert_rows, bronze_frame, frame, record, stop_before_publishing
 from viewmart.jobs.profiles import build_silver
 from viewmart.jobs.resends import apply_resends, refresh_silver
 from viewmart.operators.merge import merge_into
@@ -72,3 +73,29 @@ def test_a_merge_refuses_ambiguous_source_keys(spark, bronze, ids):
     with pytest.raises(ValueError, match="more than once"):
         merge_into(bronze, bronze_frame(spark, [record("C01", log_id=log_id) for log_id in ids]), "log_id")
     assert_rows(bronze.read(), STORED)
+
+
+@pytest.mark.parametrize(("partition_by", "size"), [(BY_DATE, nullcontext), (BY_DATE, as_if_huge), (None, nullcontext)])
+def test_a_merge_counts_and_keeps_null_repeated_and_unchanged_rows(spark, new_table, partition_by, size):
+    def merge(rows):
+        with size(spark):
+            return merge_into(table, bronze_frame(spark, rows), "log_id")
+
+    table = new_table("bronze")
+    same, hot, blank = record("C01", 1, log_id="same"), record("C02", 2, log_id="hot"), ("blank", *[None] * 8)
+    kept = [same, hot, record(None, None), record("C03", 1), record("C03", 5, log_id="")]
+    changed = [*[record("C02", 1, log_id="hot")] * 6, record("C04", None, log_id="blank")]
+    table.save(bronze_frame(spark, kept + changed), partition_by=partition_by)
+    new = [record("C05", 5, log_id="new"), record(None, None, log_id="undated")]
+
+    assert merge([]) == (0, 0)
+    for counts in ((7, 2), (0, 0)):
+        assert merge([same, hot, blank, *new]) == counts
+        assert_rows(table.read(), [*kept, *[hot] * 6, blank, *new])
+
+
+def test_a_merge_into_an_empty_table_inserts_every_row(spark, new_table):
+    table, rows = new_table("bronze"), [record("C01", 1, log_id="a"), record(None, None, log_id="b")]
+    table.save(bronze_frame(spark, []), partition_by=BY_DATE)
+    assert merge_into(table, bronze_frame(spark, rows), "log_id") == (0, 2)
+    assert_rows(table.read(), rows)

@@ -118,6 +118,14 @@ def test_a_merge_shuffles_no_untouched_row_and_its_repeat_rewrites_nothing(spark
     assert bronze.folder().files() == files
 
 
+def test_a_merge_finds_its_matches_in_one_scan_of_the_table(spark, new_table):
+    bronze = new_table("bronze")
+    bronze.save(records(spark, ROWS, 60), partition_by=BY_DATE)
+    with task_metrics(spark) as tasks:
+        assert merge_into(bronze, records(spark, CHANGED, 60), "log_id") == (0, 0)
+    assert ROWS <= sum(task["Input Metrics"]["Records Read"] for task in tasks) < ROWS + 50 * CHANGED
+
+
 def test_a_small_upsert_leaves_the_history_unshuffled(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
     since, until = "TIMESTAMP_NTZ '2022-03-01' AS effective_time", "CAST(NULL AS timestamp_ntz) AS end_time"

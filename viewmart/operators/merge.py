@@ -27,22 +27,38 @@ def merge_into(table: Table, source: DataFrame, key: str) -> MergeCounts:
     """
     folder = table.folder()
     folder.check(source)
-    source = materialize(source.select(*folder.schema.names))
-    [(offered, distinct_keys)] = source.agg(F.count("*"), F.count_distinct(key)).collect()
+    row, partition = F.struct(*folder.schema.names), F.col("_partition")
+    offers = materialize(source.select(key, row.alias("_new")))
+    [(offered, distinct_keys)] = offers.agg(F.count("*"), F.count_distinct(key)).collect()
     if offered != distinct_keys:
         raise ValueError(f"Values of {key} are null or occur more than once in the merge source")
 
-    keys, row = KeyFilter(source, [key]), F.struct(*source.columns)
+    keys = KeyFilter(offers, [key])
     candidates = keys.candidates(folder.rows()).select(key, folder.partition().alias("_partition"), row.alias("_old"))
-    paired = materialize(lookup_join(candidates, source.select(key, row.alias("_new")), [key], "left"))
-    updates = dict(paired.where(F.col("_old") != F.col("_new")).groupBy("_partition").count().collect())
-    inserted = source.join(paired.select(key).distinct(), key, "left_anti")
+    outcome = materialize(_merged(materialize(candidates), offers, key))
+    changes = outcome.groupBy(partition).agg(F.count_if("_is_updated"), F.count_if("_is_inserted")).collect()
+    updates = {value: updated for value, updated, _ in changes if updated}
 
-    counts = MergeCounts(sum(updates.values()), inserted.count())
+    counts = MergeCounts(sum(updates.values()), sum(inserted for _, _, inserted in changes))
     if any(counts):
-        partition = F.col("_partition")
         is_rewritten = partition.isin(list(updates)) | (partition.isNull() & F.lit(None in updates))
-        joined = paired.where(is_rewritten).select(F.coalesce("_new", "_old").alias("row")).select("row.*")
-        moved = regroup(joined.unionByName(inserted), folder.partition_by)
+        moved = regroup(outcome.where(is_rewritten | F.col("_is_inserted")).select("_row.*"), folder.partition_by)
         table.replace_partitions(keys.others(folder.rows(updates)).unionByName(moved), updates)
     return counts
+
+
+def _merged(stored: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+    """The ``_row`` that each stored row or unmatched offer becomes, and the ``_partition`` that it lay in.
+
+    Both sides are read several times, so they should be materialized.
+    """
+    old, new = F.col("_old"), F.col("_new")
+    paired = lookup_join(stored, offers, [key], "left")
+    # Spark adds this filter to the offers of the join above. With it here too, both joins can share one shuffle.
+    unmatched = offers.where(F.col(key).isNotNull()).join(stored.select(key).distinct(), key, "left_anti")
+    return paired.unionByName(unmatched, allowMissingColumns=True).select(
+        F.coalesce(new, old).alias("_row"),
+        "_partition",
+        (old != new).alias("_is_updated"),
+        old.isNull().alias("_is_inserted"),
+    )
