@@ -1,16 +1,18 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.helpers import april, assert_rows, frame, stop_before_publishing
+from tests.helpers import april, assert_rows, frame, stop_before_publishing, task_metrics
 from viewmart.sources.folders import ParquetFolder
-from viewmart.sources.storage import LEASE_SECONDS, Storage
+from viewmart.sources.storage import LEASE_SECONDS, Storage, literal
 from viewmart.sources.table import Batch, ConcurrentWriteError, Table
 
 SCHEMA = "day date, name string"
@@ -57,6 +59,31 @@ def test_replacing_partitions_leaves_the_files_of_others(spark, table):
     assert table.read([april(1)]).inputFiles() == untouched
 
 
+def test_replacing_partitions_writes_only_their_smallest_files_twice(spark, table):
+    many, few = [(day, str(n)) for day in (april(2), None) for n in range(500)], [*NEW, (None, None)]
+    rows = frame(spark, SCHEMA, many + few).repartitionById(2, F.col("name").rlike("[0-9]").cast("int"))
+    with task_metrics(spark) as tasks:
+        table.replace_partitions(rows, [april(2), None])
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == len(many) + 2 * len(few)
+    assert_rows(spark.read.parquet(literal(table.path)).select("day", "name"), [OLD[0], *many, *few])
+
+
+@pytest.mark.parametrize(
+    ("kind", "step", "call"), [(Table, "_record", 2), (Storage, "move", 1), (Storage, "move", 3), (Table, "_record", 3)]
+)
+def test_replacing_partitions_loses_and_doubles_no_row_wherever_it_stops(spark, table, kind, step, call):
+    rows, original, calls = [*NEW, (None, None), (april(3), "c")] * 4, getattr(kind, step), count(1)
+
+    def stop_or_go(*arguments):
+        if next(calls) == call:
+            raise InterruptedError
+        return original(*arguments)
+
+    with patch.object(kind, step, stop_or_go), pytest.raises(InterruptedError):
+        table.replace_partitions(frame(spark, SCHEMA, rows), [april(1), april(2), None])
+    assert_rows(Table(spark, table.path).read(), rows)
+
+
 def test_reruns_pile_up_nothing_and_other_tools_see_only_the_new_rows(table, tmp_path):
     counts = set()
     for _ in range(10):

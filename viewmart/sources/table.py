merge_resends_into_bronze: write replaced partitions once

Symptom: After the merge had drafted the changed dates, their 1.4 million rows were read and written all over again.
Evidence: Publishing a draft sent every file of a replaced partition through Spark's overwrite. That stage took 10 task seconds, as long as the draft itself.
Fix: Overwrite each partition with only its smallest drafted file and move the others in, as whole tables already are replaced. The overwrite is recorded before the first move, so a stopped run resumes without losing rows. Every job that replaces partitions gains from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 685 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.38 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 590 -> 590 MB; at 6 GB of input CPU 3229 -> 2299 s, shuffle 2.56 -> 1.95 GB, spill 3.04 -> 0.76 GB, read 18.19 -> 13.86 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 921 -> 921 MB; with hot keys, at 1 GB of input CPU 953 -> 817 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.33 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 623 -> 623 MB.

@@ -2,8 +2,8 @@
 
 Any tool can read a table by its path. Spark's overwrite, however, cannot read the folder that it replaces, and
 deletes old files before the new ones are complete. So a change is first written as a *draft*, in the folder
-``<table>.work``, and noted there as pending. Then Spark overwrites the replaced partitions from the draft, and the
-draft's other files are moved in. To replace a whole table, Spark overwrites it with just one of the draft's files.
+``<table>.work``, and noted there as pending. Then Spark overwrites each replaced partition, or the whole table, with
+just the smallest of its drafted files, and the draft's other files are moved in.
 Both steps can be repeated, and whoever opens the table after a stop does so.
 """
 
@@ -184,9 +184,9 @@ class Table:
         stored = self._folder_in(state)
         draft = replace(stored, path=self._work.path(pending["draft"]))
         drafted = {draft.subfolder(partition): names for partition, names in draft.files().items()}
+        sizes = {name: size for files in drafted.values() for name, size in files.items()}
         emptied = set(pending["emptied"])
         if "" in emptied:
-            sizes = {name: size for files in drafted.values() for name, size in files.items()}
             if "copied" not in pending:
                 pending["copied"] = sorted(sizes, key=sizes.get)[:1]
                 smallest = _file_by_file(draft).scan(pending["copied"])
@@ -196,14 +196,16 @@ class Table:
                 draft.storage.move(name, self._storage)
             self._storage.write("_SUCCESS", b"")
         else:
-            if refilled := emptied & drafted.keys():
-                stored.write(draft.scan(refilled), "overwrite", partitionOverwriteMode="dynamic")
+            if "copied" not in pending and (refilled := emptied & drafted.keys()):
+                pending["copied"] = sorted(min(drafted[subfolder], key=sizes.get) for subfolder in refilled)
+                stored.write(draft.scan(pending["copied"]), "overwrite", partitionOverwriteMode="dynamic")
+                # Once a file has been moved in, repeating the overwrite would lose it.
+                self._record(state | {"pending": pending})
             for subfolder in emptied - drafted.keys():
                 no_rows = draft.scan([]).drop(stored.partition_by)
                 ParquetFolder(self.spark, self._storage.path(subfolder), no_rows.schema).write(no_rows, "overwrite")
-            for subfolder in drafted.keys() - emptied:
-                for name in drafted[subfolder]:
-                    draft.storage.move(name, self._storage)
+            for name in sizes.keys() - pending.get("copied", []):
+                draft.storage.move(name, self._storage)
         self._record(state)
 
     def _stored(self) -> ParquetFolder | None:
